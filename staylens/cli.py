@@ -1,0 +1,391 @@
+"""The command line: one subcommand for each job and stream, and ``query`` for the ready-made queries."""
+
+from __future__ import annotations
+
+import argparse
+import inspect
+from argparse import Namespace
+from collections.abc import Callable, Sequence
+from datetime import timedelta
+from typing import Any
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from staylens.jobs import daily_statistics, end_to_end, monitoring, publishing, splitting, training
+from staylens.operators.alerts import STANDARD_RULES, AlertRule
+from staylens.operators.classifier import TRAINING, TrainingSettings
+from staylens.operators.counters import CPU_RULE, RecordingRule
+from staylens.operators.dashboards import LOG_SIZE, REPLICA_COUNT
+from staylens.operators.datasets import SEED, TEST_SHARE
+from staylens.operators.tuning import STRENGTHS
+from staylens.operators.windows import LATENESS, WINDOWS, SlidingWindows
+from staylens.plans.catalog import all_queries
+from staylens.session import build_session, local_settings
+from staylens.sources.dataset import stream_parquet
+from staylens.sources.models import load_model
+from staylens.sources.schemas import CHAT_MESSAGE, SAMPLE
+from staylens.sources.tables import read_table
+from staylens.sources.text_files import read_labelled_csv
+from staylens.sources.topics import Topic, open_topic
+from staylens.streaming import alerting, dispatch, ingest, metric_store, model_watch, rated_tables, scoring, statistics
+from staylens.streaming.runner import Progress
+
+Argument = tuple[str, dict[str, Any]]
+Command = Callable[[SparkSession, Namespace], StreamingQuery | None]
+
+_COMMANDS: dict[Command, Sequence[Argument]] = {}
+
+
+def command(*arguments: Argument) -> Callable[[Command], Command]:
+    """Make a function the subcommand of its name, described by its docstring."""
+
+    def register(run: Command) -> Command:
+        _COMMANDS[run] = arguments
+        return run
+
+    return register
+
+
+def argument(name: str, description: str, **settings: Any) -> Argument:
+    return name, {"help": description + (" (default: %(default)s)" if "default" in settings else ""), **settings}
+
+
+def seconds(text: str) -> timedelta:
+    return timedelta(seconds=float(text))
+
+
+REVIEWS = argument("reviews", "the review topic")
+RATINGS = argument("ratings", "the rating topic")
+STATISTICS = argument("statistics", "the statistics topic")
+RAW = argument("raw", "folder of raw CSV files")
+TRAIN = argument("train", "folder of labelled training CSV files")
+TEST = argument("test", "folder of labelled test CSV files")
+MODEL = argument("model", "the model folder")
+READINGS = argument("readings", "table of raw broker readings")
+CONFIG = argument("config", "folder with the tables bean_filters, relabel_rules and scrape_targets")
+SAMPLES = argument("samples", "table of metric samples")
+TABLE = argument("table", "the result table")
+OUTPUT = argument("output", "a new folder for the results")
+OVERWRITE = argument("--overwrite", "supersede the model in an existing folder", action="store_true")
+RULES = argument("--rules", "JSON file of alert rules to use instead of the standard ones")
+CLOSING = argument("--lateness", "seconds for which a window stays open", type=seconds, default=LATENESS)
+WINDOW = (
+    argument("--window", "window size in seconds", type=seconds, default=WINDOWS.size),
+    argument("--slide", "seconds between window starts", type=seconds, default=WINDOWS.slide),
+)
+STREAM = (
+    argument("--progress", "shared folder for the stream's position and state", required=True),
+    argument("--follow", "wait for new input instead of stopping when caught up", action="store_true"),
+    argument("--max-batch-bytes", "the most that one batch reads from a folder", type=int),
+)
+
+
+def _topic(spark: SparkSession, args: Namespace, name: str) -> Topic:
+    return open_topic(spark, getattr(args, name), getattr(args, "max_batch_bytes", None))
+
+
+def _progress(args: Namespace) -> Progress:
+    return Progress(args.progress, args.follow)
+
+
+def _windows(args: Namespace) -> SlidingWindows:
+    return SlidingWindows(args.window, args.slide)
+
+
+def _sample_stream(spark: SparkSession, args: Namespace) -> DataFrame:
+    return stream_parquet(spark, args.samples, SAMPLE, args.max_batch_bytes)
+
+
+def _rules(spark: SparkSession, args: Namespace) -> Sequence[AlertRule]:
+    return monitoring.load_alert_rules(spark, args.rules) if args.rules else STANDARD_RULES
+
+
+@command(
+    RAW,
+    OUTPUT,
+    argument("--test-share", "share of the records to hold out", type=float, default=TEST_SHARE),
+    argument("--seed", "seed of the choice", type=int, default=SEED),
+)
+def split(spark: SparkSession, args: Namespace) -> None:
+    """Split raw CSV files into training and test files, and export the test reviews without labels."""
+    splitting.split_dataset(spark, args.raw, args.output, args.test_share, args.seed)
+
+
+@command(
+    TRAIN,
+    TEST,
+    MODEL,
+    OVERWRITE,
+    argument("--reg-strength", "elastic-net strength", type=float, default=TRAINING.reg_strength),
+    argument("--l1-share", "share of the L1 penalty", type=float, default=TRAINING.l1_share),
+    argument("--max-iterations", "most iterations", type=int, default=TRAINING.max_iterations),
+    argument("--tolerance", "improvement below which fitting stops", type=float, default=TRAINING.tolerance),
+)
+def train(spark: SparkSession, args: Namespace) -> None:
+    """Train and save the rating classifier, and report its precision, recall and F1."""
+    settings = TrainingSettings(args.reg_strength, args.l1_share, args.max_iterations, args.tolerance)
+    print(training.train_classifier(spark, args.train, args.test, args.model, settings, args.overwrite))
+
+
+@command(TRAIN, MODEL, OVERWRITE, argument("--strengths", "the candidates", type=float, nargs="+", default=STRENGTHS))
+def tune(spark: SparkSession, args: Namespace) -> None:
+    """Choose the regularisation strength on held-out training reviews, and save the winner."""
+    reviews = read_labelled_csv(spark, args.train).select("review", "rating")
+    tuning = training.tune_classifier(reviews, args.model, args.strengths, overwrite=args.overwrite)
+    for strength, f1 in tuning.validation_f1.items():
+        print(f"strength {strength}: validation F1 {f1:.6f}", "(chosen)" if strength == tuning.chosen_strength else "")
+
+
+@command(MODEL, RATINGS, TABLE)
+def rescore(spark: SparkSession, args: Namespace) -> None:
+    """Rate the history of rated messages again, flagging the ratings that change."""
+    training.rescore_history(load_model(spark, args.model), _topic(spark, args, "ratings"), args.table)
+
+
+@command(argument("lines", "file or folder of JSON lines"), REVIEWS)
+def publish(spark: SparkSession, args: Namespace) -> None:
+    """Load stored reviews into the review topic, one keyless message per line."""
+    publishing.publish_lines(spark, args.lines, _topic(spark, args, "reviews"))
+
+
+@command(RATINGS, argument("target", "the topic to replay to"))
+def republish(spark: SparkSession, args: Namespace) -> None:
+    """Replay rated reviews to another topic in uniform JSON, under stable keys."""
+    publishing.republish_rated(_topic(spark, args, "ratings"), _topic(spark, args, "target"))
+
+
+@command(argument("chat", "folder that chat messages arrive in"), REVIEWS, *STREAM)
+def ingest_chat(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Turn the guests' chat texts into review messages."""
+    chat = stream_parquet(spark, args.chat, CHAT_MESSAGE, args.max_batch_bytes)
+    return ingest.start_chat_ingest(chat, _topic(spark, args, "reviews"), _progress(args))
+
+
+@command(REVIEWS, TABLE, *STREAM)
+def quarantine(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Collect the review messages that scoring drops, each with its reason."""
+    return ingest.start_quarantine(_topic(spark, args, "reviews"), args.table, _progress(args))
+
+
+@command(
+    MODEL,
+    REVIEWS,
+    RATINGS,
+    *STREAM,
+    argument("--model-version", "a version to use instead of the newest", type=int),
+    argument("--keep-record-time", "publish under each review's own time", action="store_true"),
+    argument("--random-keys", "use random instead of derived UUID keys", action="store_true"),
+)
+def score(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Rate every valid review on the review topic and publish it to the rating topic."""
+    reviews, ratings = _topic(spark, args, "reviews"), _topic(spark, args, "ratings")
+    return scoring.start_scoring(
+        spark, args.model, reviews, ratings, _progress(
+            args
+        ), args.model_version, args.keep_record_time, args.random_keys
+    )
+
+
+@command(
+    RATINGS,
+    STATISTICS,
+    *STREAM,
+    *WINDOW,
+    argument("--lateness", "publish changes only, and forget windows after this many seconds", type=seconds),
+)
+def window_statistics(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Publish sliding statistics of review length, rating and scoring latency."""
+    ratings, published = _topic(spark, args, "ratings"), _topic(spark, args, "statistics")
+    return statistics.start_window_statistics(ratings, published, _progress(args), _windows(args), args.lateness)
+
+
+@command(RATINGS, TABLE, *STREAM, *WINDOW, CLOSING)
+def closed_windows(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Append each window's statistics to a table once, when it closes."""
+    ratings = _topic(spark, args, "ratings")
+    return statistics.start_closed_windows(ratings, args.table, _progress(args), _windows(args), args.lateness)
+
+
+@command(RATINGS, TABLE, *STREAM, *WINDOW, CLOSING)
+def late_dropping(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Keep window statistics that drop and count the records that come too late."""
+    ratings = _topic(spark, args, "ratings")
+    return statistics.start_late_dropping(ratings, args.table, _progress(args), _windows(args), args.lateness)
+
+
+@command(RATINGS, TABLE, *STREAM, *WINDOW)
+def rating_mix(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Keep each rating's count per sliding window."""
+    return rated_tables.start_rating_mix(_topic(spark, args, "ratings"), args.table, _progress(args), _windows(args))
+
+
+@command(RATINGS, TABLE, *STREAM, *WINDOW)
+def distinct_reviews(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Keep an estimate of the different review texts per sliding window."""
+    ratings = _topic(spark, args, "ratings")
+    return rated_tables.start_distinct_reviews(ratings, args.table, _progress(args), _windows(args))
+
+
+@command(RATINGS, TABLE, *STREAM)
+def archive(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Archive the rated stream, with retried and replayed messages only once."""
+    return rated_tables.start_archive(_topic(spark, args, "ratings"), args.table, _progress(args))
+
+
+@command(RATINGS, argument("test", "table of review_id, review and rating"), TABLE, *STREAM, *WINDOW)
+def served_accuracy(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Watch the served model's accuracy on replayed test reviews."""
+    ratings, labelled = _topic(spark, args, "ratings"), read_table(spark, args.test)
+    return model_watch.start_served_accuracy(ratings, labelled, args.table, _progress(args), _windows(args))
+
+
+@command(REVIEWS, TRAIN, TABLE, *STREAM)
+def unseen_terms(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Track the hourly share of incoming terms that training never saw."""
+    reviews, labelled = _topic(spark, args, "reviews"), read_labelled_csv(spark, args.train)
+    return model_watch.start_unseen_terms(reviews, labelled, args.table, _progress(args))
+
+
+@command(RATINGS, TABLE, *STREAM)
+def frequent_terms(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Keep the most frequent terms of each served rating."""
+    return model_watch.start_frequent_terms(_topic(spark, args, "ratings"), args.table, _progress(args))
+
+
+@command(argument("load", "table of rated records"), argument("load_id", "a name for this load"), TABLE)
+def merge_daily(spark: SparkSession, args: Namespace) -> None:
+    """Merge one load of rated records into the daily statistics."""
+    daily_statistics.merge_load(read_table(spark, args.load), args.load_id, args.table)
+
+
+@command(STATISTICS, TABLE, *STREAM)
+def dispatch_gauges(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Keep seven gauges and a message counter up to date from the statistics topic."""
+    return dispatch.start_gauges(_topic(spark, args, "statistics"), args.table, _progress(args))
+
+
+@command(STATISTICS, TABLE, *STREAM)
+def latest_windows(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Compact the statistics topic into the latest revision of each window."""
+    return dispatch.start_latest_windows(_topic(spark, args, "statistics"), args.table, _progress(args))
+
+
+@command(READINGS, CONFIG, OUTPUT)
+def export_metrics(spark: SparkSession, args: Namespace) -> None:
+    """Turn raw broker readings into named, labelled samples."""
+    monitoring.export_metrics(read_table(spark, args.readings), args.config, args.output)
+
+
+@command(SAMPLES, TABLE, *STREAM)
+def store_metrics(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Merge arriving samples into a table with one value per series and time."""
+    return metric_store.start_ingest(_sample_stream(spark, args), args.table, _progress(args))
+
+
+@command(SAMPLES, TABLE, *STREAM)
+def counter_increases(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Keep each counter's increase and resets per five minutes."""
+    return metric_store.start_counter_increases(_sample_stream(spark, args), args.table, _progress(args))
+
+
+@command(
+    SAMPLES,
+    TABLE,
+    argument("--name", "the metric to record", default=CPU_RULE.name),
+    argument("--counter", "the counter whose rate is taken", default=CPU_RULE.counter),
+    argument("--by", "the labels to average by", nargs="+", default=CPU_RULE.by),
+)
+def record_rule(spark: SparkSession, args: Namespace) -> None:
+    """Record a counter's averaged five-minute rate as new series."""
+    monitoring.record_rule(read_table(spark, args.samples), args.table, RecordingRule(args.name, args.counter, args.by))
+
+
+@command(SAMPLES, TABLE, RULES)
+def evaluate_alerts(spark: SparkSession, args: Namespace) -> None:
+    """Evaluate alert rules over stored samples."""
+    monitoring.evaluate_alerts(read_table(spark, args.samples), args.table, _rules(spark, args))
+
+
+@command(
+    SAMPLES,
+    TABLE,
+    RULES,
+    *STREAM,
+    argument("--lateness", "seconds to wait for samples before evaluating", type=seconds, default=timedelta(0)),
+)
+def notify_alerts(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Append firing and resolved notifications to a table as samples arrive."""
+    samples, rules = _sample_stream(spark, args), _rules(spark, args)
+    return alerting.start_alert_transitions(samples, args.table, _progress(args), rules, lateness=args.lateness)
+
+
+@command(RAW, REVIEWS, OUTPUT)
+def run_reviews(spark: SparkSession, args: Namespace) -> None:
+    """Split, train, rate the review topic, compute window statistics and set the gauges."""
+    run = end_to_end.run_reviews(spark, args.raw, _topic(spark, args, "reviews"), args.output)
+    print(run.training)
+    run.gauges.show(truncate=False)
+
+
+@command(
+    READINGS,
+    CONFIG,
+    OUTPUT,
+    argument("--size-metric", "what the rules call a partition's log size", default=LOG_SIZE),
+    argument("--replica-metric", "what the rules call its replica count", default=REPLICA_COUNT),
+)
+def run_monitoring(spark: SparkSession, args: Namespace) -> None:
+    """Export and store raw readings, and write each topic's disk size over time."""
+    readings = read_table(spark, args.readings)
+    sizes = end_to_end.run_monitoring(readings, args.config, args.output, args.size_metric, args.replica_metric)
+    sizes.write.parquet(f"{args.output}/topic_sizes")
+
+
+@command(
+    argument("name", "one of: %(choices)s", choices=sorted(all_queries()), metavar="name"),
+    argument("dataset", "the dataset folder"),
+    argument("--output", "write the result to this new Parquet folder instead of showing its first rows"),
+)
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query over a dataset folder."""
+    result = all_queries()[args.name](spark, args.dataset)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=40)
+
+
+@command(TABLE)
+def show(spark: SparkSession, args: Namespace) -> None:
+    """Show the first rows of a table that a job has written."""
+    read_table(spark, args.table).show(truncate=40)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(
+        prog="staylens",
+        description="Rate streams of hotel reviews and monitor the system that carries them.",
+        epilog="A topic is a folder, or an address such as kafka://broker:9092/hotel-reviews.",
+    )
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine with so many cores")
+    commands = parser.add_subparsers(dest="command", metavar="command", required=True)
+    for run, arguments in _COMMANDS.items():
+        subparser = commands.add_parser(
+            run.__name__.replace("_", "-"), help=inspect.getdoc(run), description=inspect.getdoc(run)
+        )
+        subparser.set_defaults(run=run)
+        for name, settings in arguments:
+            subparser.add_argument(name, **settings)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    args = build_parser().parse_args(argv)
+    spark = build_session(f"staylens {args.command}", local_settings(args.local) if args.local else None)
+    try:
+        if stream := args.run(spark, args):
+            stream.awaitTermination()
+    except (AnalysisException, FileExistsError, FileNotFoundError, ValueError) as error:
+        raise SystemExit(f"staylens {args.command}: {error}") from error

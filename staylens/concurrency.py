@@ -13,7 +13,9 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Sequence[Item], at_once: int = 3) -> list[Result]:
+def side_by_side(
+    spark: SparkSession, work: Callable[[Item], Result], items: Sequence[Item], at_once: int = 3
+) -> list[Result]:
     """``work`` for each item, in order. Its jobs keep the caller's job group, so they can be cancelled."""
     with ThreadPoolExecutor(at_once) as pool:
         # Each thread needs a wrapper of its own, since Spark updates the properties that it hands over.

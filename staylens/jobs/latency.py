@@ -16,7 +16,9 @@ from staylens.streaming.scoring import start_scoring
 from staylens.streaming.statistics import start_window_statistics
 
 
-def measure_scoring_latency(spark: SparkSession, model_path: str, waves: Iterable[DataFrame], output_path: str) -> DataFrame:
+def measure_scoring_latency(
+    spark: SparkSession, model_path: str, waves: Iterable[DataFrame], output_path: str
+) -> DataFrame:
     """Publish waves of review records while the scoring and the statistics stream both run.
 
     A wave is sent as soon as the one before is rated. Returns, for each ``publication`` of the

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ class TrainingReport:
     weighted_precision: float | None
     weighted_recall: float | None
     weighted_f1: float | None
-    confusion: DataFrame
+    confusion: DataFrame = field(repr=False)
 
 
 def train_classifier(

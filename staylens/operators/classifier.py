@@ -131,7 +131,8 @@ class TrainingSet:
         # number of features. Leaving such buckets out pays unless most buckets are in use.
         selector = VarianceThresholdSelector(featuresCol="term_counts", outputCol="used_counts").fit(counts)
         column = "term_counts"
-        if 0 < len(selector.selectedFeatures) <= text.BUCKETS // 2:
+        self._varying_buckets = len(selector.selectedFeatures)
+        if 0 < self._varying_buckets <= text.BUCKETS // 2:
             self._stages.append(selector)
             counts, column = selector.transform(counts), "used_counts"
 
@@ -149,7 +150,7 @@ class TrainingSet:
             family="multinomial",
             regParam=settings.reg_strength,
             elasticNetParam=settings.l1_share,
-            maxIter=settings.max_iterations,
+            maxIter=settings.max_iterations if self._varying_buckets else 0,
             tol=settings.tolerance,
             labelCol="class_index",
             rawPredictionCol="",

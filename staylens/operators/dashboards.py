@@ -102,7 +102,9 @@ def topic_sizes(
     ``partitions_without_replicas``.
     """
     values = _values(samples, grid, matching(size_metric, replica_metric))
-    sums = series.sum_metrics_by(values, ["env", "topic", "partition"], {"size": size_metric, "replicas": replica_metric})
+    sums = series.sum_metrics_by(
+        values, ["env", "topic", "partition"], {"size": size_metric, "replicas": replica_metric}
+    )
     one_copy = F.try_divide("size", "replicas")
     return (
         sums.where(F.col("size").isNotNull())
@@ -118,7 +120,9 @@ def topic_sizes(
 
 def topic_logs(samples: DataFrame, grid: Grid = GRID) -> DataFrame:
     """Size and unhealthy partitions of each topic, with segment files and traffic by broker."""
-    values = _values(samples, grid, matching(*TOPIC_TOTALS, LOG_SEGMENTS), matching(*TOPIC_TRAFFIC, aggregate="OneMinute"))
+    values = _values(
+        samples, grid, matching(*TOPIC_TOTALS, LOG_SEGMENTS), matching(*TOPIC_TRAFFIC, aggregate="OneMinute")
+    )
 
     def unless_total(name: str) -> Column:
         return F.when(matching(*TOPIC_TOTALS), "").otherwise(label(name))

@@ -134,4 +134,6 @@ def class_balance(datasets: Mapping[str, DataFrame]) -> DataFrame:
         )
     )
     share = F.col("reviews") / F.sum("reviews").over(Window.partitionBy("dataset"))
-    return classes.select("dataset", "rating_class", "reviews", share.alias("share"), "null_reviews", "avg_review_length")
+    return classes.select(
+        "dataset", "rating_class", "reviews", share.alias("share"), "null_reviews", "avg_review_length"
+    )

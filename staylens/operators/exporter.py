@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from staylens.functions.beans import bean_domain, bean_properties, fill_captures, metric_name, reading_text, snake_case
-from staylens.functions.labels import is_finite, overlay_labels
+from staylens.functions.labels import is_finite, or_no_labels, overlay_labels
 from staylens.operators.lookups import lookup_join
 from staylens.operators.series import as_samples
 from staylens.operators.targets import target_labels
@@ -126,14 +126,18 @@ def _fold_rules(
     """
     bean, group, name = (F.col(column) for column in ATTRIBUTE)
     tried = attributes.withColumns(
-        {"text": reading_text(bean, group, name), "snake_text": reading_text(bean, group, snake_case(name)), "outcome": start}
+        {
+            "text": reading_text(bean, group, name),
+            "snake_text": reading_text(bean, group, snake_case(name)),
+            "outcome": start,
+        }
     )
-    remaining = rules
+    remaining = rules.withColumn("label_templates", F.map_entries(or_no_labels("label_templates")))
     while page := remaining.orderBy("rule_id").take(rules_per_pass):
         tried = tried.withColumn("outcome", add_page(F.col("outcome"), page))
         if len(page) < rules_per_pass:
             break
-        tried, remaining = materialize(tried), rules.where(F.col("rule_id") > page[-1].rule_id)
+        tried, remaining = materialize(tried), remaining.where(F.col("rule_id") > page[-1].rule_id)
     return tried
 
 
@@ -149,5 +153,5 @@ def _rewritten(rule: Row) -> Column:
     def filled(template: str | None) -> Column:
         return fill_captures(template or "", _text_for(rule), rule.rule_regex)
 
-    entries = (F.struct(F.lower(filled(name)), filled(value)) for name, value in (rule.label_templates or {}).items())
+    entries = (F.struct(F.lower(filled(name)), filled(value)) for name, value in rule.label_templates)
     return F.struct(filled(rule.name_template).alias("name"), F.array(*entries).cast(_ENTRIES).alias("entries"))

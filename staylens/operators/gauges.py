@@ -32,7 +32,9 @@ _CHARTED_FIELDS = ("avg_rating", "avg_review_length", "avg_time_diff_ms")
 
 def _by_metric(values: Mapping[str, Column], name: str = "val") -> Column:
     """Generates one row of ``metric`` and value for each entry."""
-    return F.inline(F.array(*(F.struct(F.lit(metric).alias("metric"), value.alias(name)) for metric, value in values.items())))
+    return F.inline(
+        F.array(*(F.struct(F.lit(metric).alias("metric"), value.alias(name)) for metric, value in values.items()))
+    )
 
 
 def _last_set(field: str) -> Column:

@@ -27,7 +27,9 @@ def summarise(rows: DataFrame, keys: Sequence[Column | str], measures: Sequence[
     return rows.groupBy(*keys).agg(*columns)
 
 
-def merge(summaries: DataFrame, keys: Sequence[str], measures: Sequence[str], counters: Sequence[str] = ()) -> DataFrame:
+def merge(
+    summaries: DataFrame, keys: Sequence[str], measures: Sequence[str], counters: Sequence[str] = ()
+) -> DataFrame:
     """Merge the few summaries that each key has into one. ``counters`` are further columns to add up."""
     group = Window.partitionBy(*keys)
     means = {}

@@ -59,7 +59,9 @@ class Grid:
         return (
             spans.where(first <= last)
             .withColumn("chunk", F.explode(chunks))
-            .withColumns({"first_tick": F.greatest(first, start), "last_tick": F.least(last, start + (self.chunk_ticks - 1))})
+            .withColumns(
+                {"first_tick": F.greatest(first, start), "last_tick": F.least(last, start + (self.chunk_ticks - 1))}
+            )
         )
 
 

@@ -50,7 +50,9 @@ def with_bucket_counts(reviews: DataFrame) -> DataFrame:
     """Add each review's ascending ``buckets`` and the ``counts`` of its terms in them."""
     vector = F.unwrap_udt("term_counts")
     hashed = term_hasher().transform(with_terms(reviews))
-    return hashed.select(*reviews.columns, vector["indices"].alias("buckets"), vector["values"].cast("array<int>").alias("counts"))
+    return hashed.select(
+        *reviews.columns, vector["indices"].alias("buckets"), vector["values"].cast("array<int>").alias("counts")
+    )
 
 
 def term_occurrences(reviews: DataFrame, *kept: Column | str) -> DataFrame:
@@ -107,7 +109,9 @@ def top_terms_by_rating(reviews: DataFrame, limit: int = 20) -> DataFrame:
         with_terms(rated)
         .withColumn("distinct_terms", F.array_distinct("terms"))
         .withColumn("distinct_count", F.size("distinct_terms"))
-        .select("rating", "distinct_count", F.posexplode_outer(F.concat("distinct_terms", "terms")).alias("place", "term"))
+        .select(
+            "rating", "distinct_count", F.posexplode_outer(F.concat("distinct_terms", "terms")).alias("place", "term")
+        )
         .where(F.col("term").isNotNull())
     )
     is_use = F.col("place") >= F.col("distinct_count")

@@ -41,7 +41,9 @@ def classifier_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
         F.struct(
             F.lit(rating).alias("rating"),
             F.lit(prediction).alias("prediction"),
-            F.coalesce(F.sum(F.when((F.col("rating") == rating) & (F.col("prediction") == prediction), F.col("n"))), F.lit(0)).alias("n"),
+            F.coalesce(
+                F.sum(F.when((F.col("rating") == rating) & (F.col("prediction") == prediction), F.col("n"))), F.lit(0)
+            ).alias("n"),
         )
         for rating, prediction in product(RATINGS, RATINGS)
     )

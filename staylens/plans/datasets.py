@@ -26,8 +26,8 @@ def dataset_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_labelled_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the raw deliveries, with whether training can use it."""
-    records = text_files.read_labelled_csv(spark, delivery_folder(spark, data_dir))
-    return records.select(text_files.delivered_file_name().alias("file_name"), "review", "rating", record_status().alias("status"))
+    records = text_files.read_deliveries(spark, delivery_folder(spark, data_dir))
+    return records.withColumn("status", record_status())
 
 
 def infer_raw_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:

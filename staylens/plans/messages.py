@@ -55,7 +55,9 @@ def rejected_review_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_rated_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rated record with its review's length and scoring latency."""
     rated = messages.decode_rated(load(spark, data_dir, "rating_topic"))
-    return rated.select(*_POSITION, *RATED_FIELDS, F.col("msg_time").alias("processing_time"), "review_length", "time_diff_ms")
+    return rated.select(
+        *_POSITION, *RATED_FIELDS, F.col("msg_time").alias("processing_time"), "review_length", "time_diff_ms"
+    )
 
 
 def republish_rated_messages(spark: SparkSession, data_dir: str) -> DataFrame:

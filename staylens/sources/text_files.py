@@ -25,19 +25,19 @@ def read_labelled_csv(spark: SparkSession, path: str) -> DataFrame:
     is a plain 32-bit integer. Partition columns of the folder are passed on.
     """
     # Left to detect CRLF, the parser would also rewrite the line breaks inside quoted reviews. So
-    # records end at LF, and the CR that this leaves on an unquoted last field is taken off here.
+    # records end at LF: a blank line's CR is skipped as a comment, and a last field's is cut off below.
     records = spark.read.options(**_CSV_DIALECT).csv(
         path,
         schema="review string, rating string, odd_record string",
         columnNameOfCorruptRecord="odd_record",
         multiLine=True,
         lineSep="\n",
+        comment="\r",
     )
-    lone_unquoted_field = F.coalesce(F.col("rating").isNull() & ~F.col("odd_record").startswith('"'), F.lit(False))
+    lone_unquoted_field = F.col("rating").isNull() & ~F.col("odd_record").rlike(r'\A[\r\n]*"')
     review = F.when(lone_unquoted_field, _without_cr("review")).otherwise(F.col("review"))
     rating = F.regexp_extract(_without_cr("rating"), r"\A[+-]?[0-9]+\z", 0).try_cast("int")
-    blank_line = lone_unquoted_field & review.eqNullSafe("")
-    return records.where(~blank_line).withColumns({"review": review, "rating": rating}).drop("odd_record")
+    return records.withColumns({"review": review, "rating": rating}).drop("odd_record")
 
 
 def _without_cr(field: str) -> Column:
@@ -68,13 +68,15 @@ def write_json_lines(rows: DataFrame, path: str) -> None:
 def unpack_deliveries(deliveries: DataFrame, path: str) -> None:
     """Write archived files (``file_id``, ``file_name``, ``csv_text``) back out as a folder of files.
 
-    Each lands in a partition of its own, from which :func:`delivered_file_name` recovers its name.
+    Each lands in a partition of its own, from which :func:`read_deliveries` recovers its name.
     """
     files = deliveries.select(F.concat_ws("_", "file_id", "file_name").alias("delivery"), "csv_text")
     writers = deliveries.sparkSession.sparkContext.defaultParallelism
     files.repartition(writers, "delivery").write.partitionBy("delivery").text(path)
 
 
-def delivered_file_name() -> Column:
-    """The name of the file that a record of an unpacked folder came from."""
-    return F.regexp_replace("delivery", r"\A-?[0-9]+_", "")
+def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
+    """The labelled records of an unpacked folder, each with the ``file_name`` that it was delivered under."""
+    records = read_labelled_csv(spark, path)
+    delivery = F.col("delivery") if "delivery" in records.columns else F.lit("")
+    return records.select(F.regexp_replace(delivery, r"\A-?[0-9]+_", "").alias("file_name"), "review", "rating")

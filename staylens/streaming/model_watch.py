@@ -32,7 +32,9 @@ def start_served_accuracy(
         return combine(windows.spread(panes.select("pane", F.col("n").alias("records"), hits.alias("hits"))))
 
     served = evaluation.served_ratings(decode_rated(ratings.stream()), windows.pane("msg_time"))
-    return start_merging(served, summarise, combine, ResultTable(served.sparkSession, table_path, "window_start"), progress)
+    return start_merging(
+        served, summarise, combine, ResultTable(served.sparkSession, table_path, "window_start"), progress
+    )
 
 
 def read_served_accuracy(spark: SparkSession, table_path: str) -> DataFrame:
@@ -53,10 +55,14 @@ def start_unseen_terms(reviews: Topic, training: DataFrame, table_path: str, pro
             F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("reviews"), F.count("term").alias("terms")
         )
         unseen = F.when(F.col("known"), 0).otherwise(F.col("terms"))
-        return combine(counted.join(known, "term", "left").select("hour_start", "reviews", "terms", unseen.alias("unseen_terms")))
+        return combine(
+            counted.join(known, "term", "left").select("hour_start", "reviews", "terms", unseen.alias("unseen_terms"))
+        )
 
     combine = adding_up(["hour_start"])
-    terms = text.with_terms(decode_reviews(reviews.stream())).select(floor_time("sensor_time", HOUR).alias("hour_start"), "terms")
+    terms = text.with_terms(decode_reviews(reviews.stream())).select(
+        floor_time("sensor_time", HOUR).alias("hour_start"), "terms"
+    )
     return start_merging(terms, summarise, combine, ResultTable(terms.sparkSession, table_path, "hour_start"), progress)
 
 

@@ -17,7 +17,9 @@ from staylens.sources.topics import Topic
 from staylens.streaming.runner import Progress, adding_up, start_merging
 
 
-def start_rating_mix(ratings: Topic, table_path: str, progress: Progress, windows: SlidingWindows = WINDOWS) -> StreamingQuery:
+def start_rating_mix(
+    ratings: Topic, table_path: str, progress: Progress, windows: SlidingWindows = WINDOWS
+) -> StreamingQuery:
     """Keep the number and length of the reviews of each window and rating."""
     rated = decode_rated(ratings.stream()).where(F.col("rating").isNotNull())
     combine = adding_up([*WINDOW_BOUNDS, "rating"])
@@ -31,7 +33,9 @@ def start_rating_mix(ratings: Topic, table_path: str, progress: Progress, window
         return combine(windows.spread(panes))
 
     table = ResultTable(rated.sparkSession, table_path, "window_start")
-    return start_merging(rated.select(windows.pane("msg_time"), "rating", "review_length"), summarise, combine, table, progress)
+    return start_merging(
+        rated.select(windows.pane("msg_time"), "rating", "review_length"), summarise, combine, table, progress
+    )
 
 
 def read_rating_mix(spark: SparkSession, table_path: str) -> DataFrame:
@@ -54,14 +58,18 @@ def start_distinct_reviews(
     rated = decode_rated(ratings.stream()).where(F.col("review").isNotNull())
 
     def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*WINDOW_BOUNDS).agg(F.sum("reviews").alias("reviews"), F.hll_union_agg("sketch").alias("sketch"))
+        return rows.groupBy(*WINDOW_BOUNDS).agg(
+            F.sum("reviews").alias("reviews"), F.hll_union_agg("sketch").alias("sketch")
+        )
 
     def summarise(rows: DataFrame) -> DataFrame:
         panes = rows.groupBy("pane").agg(F.count("*").alias("reviews"), distinct_sketch("text_hash").alias("sketch"))
         return combine(windows.spread(panes))
 
     hashes = rated.select(windows.pane("msg_time"), F.xxhash64("review").alias("text_hash"))
-    return start_merging(hashes, summarise, combine, ResultTable(rated.sparkSession, table_path, "window_start"), progress)
+    return start_merging(
+        hashes, summarise, combine, ResultTable(rated.sparkSession, table_path, "window_start"), progress
+    )
 
 
 def read_distinct_reviews(spark: SparkSession, table_path: str) -> DataFrame:

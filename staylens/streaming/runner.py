@@ -54,7 +54,9 @@ def start_batches(stream: DataFrame, handle: Callable[[DataFrame, Batch], None],
 
 
 def start_aggregation(
-    aggregation: DataFrame, handle: Callable[[DataFrame, Batch], None], progress: Progress, output_mode: str = "complete"
+    aggregation: DataFrame, handle: Callable[
+        [DataFrame, Batch], None
+    ], progress: Progress, output_mode: str = "complete"
 ) -> StreamingQuery:
     """Call ``handle`` with the result of a streaming aggregation after each batch."""
     writer = progress.writer_id(aggregation.sparkSession)
@@ -66,7 +68,9 @@ def start_aggregation(
     return progress.start(aggregation.writeStream.outputMode(output_mode).foreachBatch(handle_result))
 
 
-def start_merging(stream: DataFrame, summarise: Step, combine: Step, table: ResultTable, progress: Progress) -> StreamingQuery:
+def start_merging(
+    stream: DataFrame, summarise: Step, combine: Step, table: ResultTable, progress: Progress
+) -> StreamingQuery:
     """Reduce each batch with ``summarise`` and merge it into ``table`` with ``combine``.
 
     The table is the only state. No record is ever too late, yet nothing piles up in the executors'
