@@ -11,12 +11,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+MICROSECOND = timedelta(microseconds=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
 
 def micros(duration: timedelta) -> int:
-    return duration // timedelta(microseconds=1)
+    return duration // MICROSECOND
 
 
 def interval_text(duration: timedelta) -> str:
@@ -70,3 +71,13 @@ def utc_date(time: Column | str) -> Column:
 def millis_between(start: Column | str, end: Column | str) -> Column:
     """``end - start`` with both cut to whole milliseconds; negative if ``end`` comes first."""
     return F.unix_millis(end) - F.unix_millis(start)
+
+
+def in_range(time: str, start: datetime | None, end: datetime | None) -> Column:
+    """Selects ``start <= time < end``, in a form that reaches the scan. Either bound may be left open."""
+    condition = F.lit(True)
+    if start is not None:
+        condition &= F.col(time) >= start
+    if end is not None:
+        condition &= F.col(time) < end
+    return condition

@@ -46,7 +46,7 @@ def run_reviews(spark: SparkSession, raw_path: str, reviews: Topic, output_path:
 
     folders = split_dataset(spark, raw_path, f"{output_path}/data")
     report = train_classifier(spark, folders.train, folders.test, model_path)
-    start_scoring(spark, model_path, reviews, ratings, progress("scoring"), keep_record_time=True).awaitTermination()
+    start_scoring(model_path, reviews, ratings, progress("scoring"), keep_record_time=True).awaitTermination()
     start_window_statistics(ratings, statistics, progress("statistics")).awaitTermination()
     start_gauges(statistics, gauge_path, progress("gauges")).awaitTermination()
     return ReviewRun(report, ratings, statistics, read_table(spark, gauge_path))

@@ -32,7 +32,7 @@ def measure_scoring_latency(
         return Progress(f"{output_path}/progress/{stage}", follow=True)
 
     with ExitStack() as running:
-        scoring = start_scoring(spark, model_path, reviews, ratings, progress("scoring"))
+        scoring = start_scoring(model_path, reviews, ratings, progress("scoring"))
         running.callback(scoring.stop)
         aggregating = start_window_statistics(ratings, statistics, progress("statistics"))
         running.callback(aggregating.stop)

@@ -13,7 +13,7 @@ from staylens.operators.exporter import export_samples
 from staylens.operators.series import GRID, Grid
 from staylens.sources.dataset import load
 from staylens.sources.files import FileSystem
-from staylens.sources.tables import ResultTable
+from staylens.sources.tables import ResultTable, is_result_table, read_table
 
 
 def export_metrics(readings: DataFrame, config_dir: str, output_path: str) -> None:
@@ -27,6 +27,13 @@ def export_metrics(readings: DataFrame, config_dir: str, output_path: str) -> No
     export_samples(readings, filters, rules, targets).write.parquet(output_path)
 
 
+def read_samples(spark: SparkSession, path: str, grid: Grid = GRID) -> DataFrame:
+    """Read stored samples. Of a metric store, only the periods that the grid's instants see are listed."""
+    if is_result_table(spark, path):
+        return ResultTable(spark, path).read(*grid.sample_range)
+    return read_table(spark, path)
+
+
 def record_rule(samples: DataFrame, table_path: str, rule: RecordingRule = CPU_RULE, grid: Grid = GRID) -> None:
     """Store the rule's series as samples, in place of what it recorded before for the same instants."""
     table = ResultTable(samples.sparkSession, table_path, "ts", HOUR)

@@ -13,6 +13,7 @@ from staylens.operators.datasets import is_usable
 from staylens.operators.evaluation import confusion_table, weighted_scores
 from staylens.operators.messages import decode_rated
 from staylens.operators.tuning import STRENGTHS, Tuning, tune_strength
+from staylens.sources.dataset import spread
 from staylens.sources.models import require_new_model_path, save_model
 from staylens.sources.tables import ResultTable
 from staylens.sources.text_files import read_labelled_csv
@@ -32,6 +33,11 @@ class TrainingReport:
     confusion: DataFrame = field(repr=False)
 
 
+def read_reviews(spark: SparkSession, path: str) -> DataFrame:
+    """``review`` and ``rating`` from labelled CSV files, ready to be tokenized on all cores."""
+    return spread(read_labelled_csv(spark, path).select("review", "rating"), path, splittable=False)
+
+
 def train_classifier(
     spark: SparkSession,
     train_path: str,
@@ -43,7 +49,7 @@ def train_classifier(
     """Fit the classifier on one folder of labelled CSV files, save it, and test it on another."""
     if not overwrite:
         require_new_model_path(spark, model_path)
-    training, test = (read_labelled_csv(spark, path).select("review", "rating") for path in (train_path, test_path))
+    training, test = read_reviews(spark, train_path), read_reviews(spark, test_path)
     training_set = TrainingSet(training)
     model = training_set.fit(settings)
     save_model(spark, model, model_path, overwrite)

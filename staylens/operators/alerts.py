@@ -15,17 +15,10 @@ from pyspark.sql import functions as F
 
 from staylens.functions.clock import steps_in
 from staylens.operators import series
+from staylens.operators.packs import SERIES
 from staylens.operators.runs import join_spans
-from staylens.operators.series import GRID, SERIES, Grid
-
-COMPARISONS = {
-    "==": operator.eq,
-    "!=": operator.ne,
-    "<": operator.lt,
-    "<=": operator.le,
-    ">": operator.gt,
-    ">=": operator.ge,
-}
+from staylens.operators.series import COMPARISONS, GRID, Grid
+
 ALERT = (*SERIES, "alertname")
 SHOWN_ALERT = ("alertname", "job", "instance", "label_text")
 
@@ -63,7 +56,7 @@ class AlertRule:
         return series.matching(self.metric, **self.matchers)
 
     def holds(self) -> Column:
-        return self.selection() & COMPARISONS[self.comparison](F.col("val"), self.bound)
+        return self.selection() & series.threshold(self.comparison, self.bound)
 
 
 # The standard rules, with the severity and wording that notifications carry.
@@ -102,7 +95,7 @@ def watched(rules: Sequence[AlertRule]) -> Column:
 
 def holding_spans(samples: DataFrame, rules: Sequence[AlertRule], grid: Grid = GRID) -> DataFrame:
     """The spans of instants in which a rule holds for a series, one for each sample that makes it so."""
-    spans = series.with_labels(series.value_spans(samples.where(watched(rules)), grid))
+    spans = series.value_spans(samples.where(watched(rules)), grid)
     names = F.array(*(F.when(rule.holds(), rule.name) for rule in rules))
     holding = spans.withColumn("alertname", F.explode(names)).where(F.col("alertname").isNotNull())
     return holding.select(*ALERT, "first_tick", "last_tick", F.col("val").alias("peak"))

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.clock import ceil_tick, floor_tick, millis_between, shifted, tick_before, tick_time
@@ -52,15 +52,20 @@ def with_arrival_time(envelopes: DataFrame) -> DataFrame:
     return with_newest_before(envelopes).select(*envelopes.columns, arrival.alias("arrival_time"))
 
 
+def missed_windows(lateness: timedelta = LATENESS, windows: SlidingWindows = WINDOWS) -> Column:
+    """How many of a record's windows had ended ``lateness`` before its ``newest_before``."""
+    last_closed = windows.last_ended(shifted(F.coalesce("newest_before", "msg_time"), -lateness))
+    missed = F.least(last_closed, windows.last_started("msg_time")) - windows.last_ended("msg_time")
+    return F.greatest(missed, F.lit(0)).cast("int").alias("missed_windows")
+
+
 def late_records(envelopes: DataFrame, lateness: timedelta = LATENESS, windows: SlidingWindows = WINDOWS) -> DataFrame:
     """The records that were overtaken, with how many of their windows a watermark would have closed."""
-    positions = envelopes.select("msg_partition", "msg_offset", "msg_time")
-    last_closed = F.least(windows.last_ended(shifted("newest_before", -lateness)), windows.last_started("msg_time"))
-    missed = F.greatest(last_closed - windows.last_ended("msg_time"), F.lit(0))
+    late_ms = millis_between("msg_time", "newest_before").alias("late_ms")
     return (
-        with_newest_before(positions)
+        with_newest_before(envelopes.select("msg_partition", "msg_offset", "msg_time"))
         .where(F.col("msg_time") < F.col("newest_before"))
-        .withColumns({"late_ms": millis_between("msg_time", "newest_before"), "missed_windows": missed.cast("int")})
+        .select("*", late_ms, missed_windows(lateness, windows))
     )
 
 

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import IDF, IDFModel, VarianceThresholdSelector, VarianceThresholdSelectorModel
+from pyspark.ml.feature import IDF, CountVectorizer, CountVectorizerModel, IDFModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,13 @@ from staylens.operators.datasets import RATINGS, is_usable
 from staylens.operators.ranking import top_within
 from staylens.sources.workspace import materialize
 
+# Sizes of a training set, in non-zero features. Up to the first, it leaves many buckets unused.
+NARROWING_LIMIT = 20_000_000
+_FEWEST_PER_TASK = 1_000_000
+_MOST_PER_TASK = 100_000_000
+# No task, nor the coordinator, adds up more gradients than about this many.
+_FAN_IN = 16
+
 _CLASS_COUNT = {"ml_attr": {"type": "nominal", "num_vals": len(RATINGS)}}
 
 
@@ -55,7 +64,9 @@ class RatingModel:
 
     def coefficients(self, spark: SparkSession) -> DataFrame:
         """For each rating its ``intercept``, the ``buckets`` whose weight is not 0, and those ``weights``."""
-        buckets, weights = self._feature_buckets(), self._regression.coefficientMatrix.toArray()
+        buckets = self._feature_buckets()
+        ascending = np.argsort(buckets)
+        buckets, weights = buckets[ascending], self._regression.coefficientMatrix.toArray()[:, ascending]
         columns = {
             "rating": pa.array(RATINGS, pa.int32()),
             "intercept": self._regression.interceptVector.toArray(),
@@ -111,35 +122,54 @@ class RatingModel:
         return next((stage for stage in self.pipeline.stages if isinstance(stage, kind)), None)
 
     def _feature_buckets(self) -> np.ndarray:
-        """The bucket behind each feature of the regression, ascending."""
-        selector = self._stage(VarianceThresholdSelectorModel)
-        return np.array(selector.selectedFeatures if selector else range(text.BUCKETS), np.int32)
+        """The bucket behind each feature of the regression."""
+        narrowing = self._stage(CountVectorizerModel)
+        return np.array(narrowing.vocabulary if narrowing else range(text.BUCKETS), np.int32)
+
+
+class BucketNames(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """``term_counts`` to ``bucket_names``: each bucket's number as text, as often as it was counted."""
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        vector = F.unwrap_udt("term_counts")
+        names, counts = vector["indices"].cast("array<string>"), vector["values"].cast("array<int>")
+        return dataset.withColumn("bucket_names", F.flatten(F.zip_with(names, counts, F.array_repeat)))
 
 
 class TrainingSet:
-    """The usable rows of ``reviews``, tokenized and weighted once for any number of fits."""
+    """The usable rows of ``reviews``, tokenized and weighted once for any number of fits.
+
+    The optimizer's work grows with the number of features, although a bucket that never occurs
+    gets weight 0 anyway. So a set below ``narrowing_limit`` keeps only the buckets that it uses.
+    """
 
-    def __init__(self, reviews: DataFrame) -> None:
+    def __init__(self, reviews: DataFrame, narrowing_limit: int = NARROWING_LIMIT) -> None:
         self._stages = [text.tokenizer(), text.stop_word_remover(), text.term_hasher()]
         hashed = PipelineModel(self._stages).transform(reviews.where(is_usable()))
-        counts = materialize(hashed.select("rating", "term_counts"))
-        self.rows_by_rating: dict[int, int] = dict(counts.groupBy("rating").count().collect())
-        if not self.rows_by_rating:
+        counts, column = materialize(hashed.select("rating", "term_counts")), "term_counts"
+        non_zeros = F.size(F.unwrap_udt(column)["indices"])
+        classes = counts.groupBy("rating").agg(F.count("*").alias("rows"), F.sum(non_zeros).alias("size")).collect()
+        if not classes:
             raise ValueError("no training row has both a review and a rating from 1 to 5")
-
-        # A bucket that never varies gets weight 0 anyway, and the optimizer's work grows with the
-        # number of features. Leaving such buckets out pays unless most buckets are in use.
-        selector = VarianceThresholdSelector(featuresCol="term_counts", outputCol="used_counts").fit(counts)
-        column = "term_counts"
-        self._varying_buckets = len(selector.selectedFeatures)
-        if 0 < self._varying_buckets <= text.BUCKETS // 2:
-            self._stages.append(selector)
-            counts, column = selector.transform(counts), "used_counts"
-
-        idf = IDF(inputCol=column, outputCol="features").fit(counts)
-        self._stages.append(idf)
+        self.rows_by_rating: dict[int, int] = {row.rating: row.rows for row in classes}
+        size = sum(row.size for row in classes)
+        self._has_terms = size > 0
+
+        if self._has_terms and size <= narrowing_limit:
+            # MLlib's feature selectors would do, but they walk all kept features for every row.
+            named = BucketNames().transform(counts)
+            column = "used_counts"
+            narrowing = CountVectorizer(inputCol="bucket_names", outputCol=column, vocabSize=text.BUCKETS).fit(named)
+            self._stages += [BucketNames(), narrowing]
+            counts = materialize(narrowing.transform(named).select("rating", column))
+
+        # Each task returns a dense gradient in every iteration, so tasks should be few and large.
+        cores = reviews.sparkSession.sparkContext.defaultParallelism
+        self._tasks = max(1, min(cores, size // _FEWEST_PER_TASK), size // _MOST_PER_TASK)
+        counts = counts.coalesce(self._tasks)
+        self._stages.append(IDF(inputCol=column, outputCol="features").fit(counts))
         label = (F.col("rating") - 1.0).alias("class_index", metadata=_CLASS_COUNT)
-        self._examples = materialize(idf.transform(counts).select(label, "features"))
+        self._examples = self._stages[-1].transform(counts).select(label, "features")
 
     @property
     def rows(self) -> int:
@@ -150,8 +180,9 @@ class TrainingSet:
             family="multinomial",
             regParam=settings.reg_strength,
             elasticNetParam=settings.l1_share,
-            maxIter=settings.max_iterations if self._varying_buckets else 0,
+            maxIter=settings.max_iterations if self._has_terms else 0,
             tol=settings.tolerance,
+            aggregationDepth=max(2, math.ceil(math.log(self._tasks, _FAN_IN))),
             labelCol="class_index",
             rawPredictionCol="",
             probabilityCol="class_probabilities",

@@ -67,11 +67,10 @@ def _values(samples: DataFrame, grid: Grid, *selections: Column) -> DataFrame:
 
 def reviews(samples: DataFrame, grid: Grid = GRID) -> DataFrame:
     """Mean scoring time in seconds, mean rating and mean review length."""
-    metric = F.col("metric")
-    panel = F.coalesce(*(F.when(metric == name, panel) for panel, name in REVIEW_PANELS.items()))
-    value = F.when(metric == REVIEW_PANELS["processing_seconds"], F.col("val") / 1000).otherwise(F.col("val"))
+    panel = F.coalesce(*(F.when(matching(metric), panel) for panel, metric in REVIEW_PANELS.items()))
     values = _values(samples, grid, matching(*REVIEW_PANELS.values()))
-    return values.select(panel.alias("panel"), "job", "instance", "label_text", "ts", value.alias("val"))
+    charted = series.scale(values, matching(REVIEW_PANELS["processing_seconds"]), divisor=1000)
+    return charted.select(panel.alias("panel"), "job", "instance", "label_text", "ts", "val")
 
 
 def disk_usage(samples: DataFrame, grid: Grid = GRID) -> DataFrame:
@@ -172,4 +171,16 @@ def compute_cluster(samples: DataFrame, grid: Grid = GRID) -> DataFrame:
         matching(*(APPLICATION_PREFIX + name for name in APPLICATION_METRICS), **application),
         matching(*(APPLICATION_PREFIX + name for name in APPLICATION_TIMERS), **application, type="timers"),
     )
-    return series.with_is_current(values).select(*SHOWN_SERIES, "ts", "val", "is_current")
+    return values.select(*SHOWN_SERIES, "ts", "val", "is_current")
+
+
+DASHBOARDS = {
+    "reviews": reviews,
+    "disk-usage": disk_usage,
+    "topic-sizes": unreplicated_topic_sizes,
+    "topic-logs": topic_logs,
+    "segment-counts": segment_counts,
+    "consumer-lag": consumer_lag,
+    "broker-runtime": broker_runtime,
+    "compute-cluster": compute_cluster,
+}

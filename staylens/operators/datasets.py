@@ -17,8 +17,8 @@ TEST_SHARE = 0.2
 SEED = 42
 COPIES_PER_TASK = 1 << 16
 
-_DRAW_BITS = 64
-_BITS_PER_PASS = 16
+# The bits of a 64-bit draw that each pass of the search for a boundary leaves aside.
+_SHIFTS = (52, 40, 28, 16, 4, 0)
 
 
 def has_valid_rating() -> Column:
@@ -83,12 +83,12 @@ def number_copies(rows: DataFrame, copies_per_task: int = COPIES_PER_TASK) -> Da
 def _among_lowest_draws(drawn: DataFrame, share: Fraction) -> Column:
     """The condition that picks the lowest ``share`` of the draws, found without a sort.
 
-    Each pass counts the draws by their next 16 bits, which gives at most 65,536 rows, and goes on
+    Each pass counts the draws by their next 12 bits, which gives at most 4,096 rows, and goes on
     in the one bucket that the boundary runs through.
     """
     candidates = drawn
     wanted = None
-    for shift in range(_DRAW_BITS - _BITS_PER_PASS, -1, -_BITS_PER_PASS):
+    for shift in _SHIFTS:
         prefix = F.shiftright("_draw", shift)
         histogram = sorted(candidates.groupBy(prefix).count().collect())
         if wanted is None:

@@ -81,7 +81,7 @@ def newest_window_gauges(envelopes: DataFrame) -> DataFrame:
 
 def message_counter(envelopes: DataFrame, interval: timedelta = SCRAPE_INTERVAL) -> DataFrame:
     """The counter's ``running_total`` at each scrape that sees new ``messages``."""
-    counts = (
+    counts = materialize(
         decode_statistics(envelopes, {"count": "string"})
         .groupBy(ceil_tick("msg_time", interval).alias("tick"))
         .agg(F.count("*").alias("messages"))

@@ -16,6 +16,7 @@ from staylens.functions.payloads import (
     payload_object,
     record_address,
 )
+from staylens.operators.columns import computed_once
 
 # The payloads of the three topics, with their fields in the order in which they are written.
 REVIEW_FIELDS = {"review": "string"}
@@ -48,8 +49,7 @@ def decode(envelopes: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     A field that is missing or unreadable as its type is null and leaves the others intact.
     """
     as_written = {name: "string" if kind == "timestamp" else kind for name, kind in fields.items()}
-    # Filters cannot be pushed through a generator, so none of them makes Spark parse a second time.
-    parsed = envelopes.withColumn("_parsed", F.explode(F.array(parse_payload(F.col("msg_value"), as_written))))
+    parsed = computed_once(envelopes, _parsed=parse_payload(F.col("msg_value"), as_written))
     payload = payload_object(F.col("_parsed"))
     values = {
         name: iso_instant(payload[name]) if kind == "timestamp" else payload[name] for name, kind in fields.items()

@@ -6,39 +6,68 @@ finite are ignored, and of two values for one series and time the greater counts
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylens.functions.clock import HOUR, ceil_tick, floor_div, floor_time, micros, shifted, tick_before, tick_time
-from staylens.functions.labels import is_finite, label_map, label_set, label_text, label_value, or_no_labels
+from staylens.functions.clock import (
+    HOUR,
+    MICROSECOND,
+    ceil_tick,
+    floor_div,
+    floor_tick,
+    floor_time,
+    in_range,
+    micros,
+    shifted,
+    tick_before,
+    tick_time,
+)
+from staylens.functions.labels import label_map, label_set, label_text, label_value, or_no_labels
 from staylens.functions.sketches import distinct_estimate, distinct_sketch
+from staylens.operators.packs import SERIES, pack, unpack
 from staylens.operators.ranking import rank_within
 
 TARGET_LABELS = ("job", "instance")
-# The hash only speeds things up: in front, it settles nearly every comparison of a sort.
-SERIES = ("series_hash", "metric", "job", "instance", "label_set")
 SHOWN_SERIES = ("metric", "job", "instance", "label_text")
+COMPARISONS = {
+    "==": operator.eq,
+    "!=": operator.ne,
+    "<": operator.lt,
+    "<=": operator.le,
+    ">": operator.gt,
+    ">=": operator.ge,
+}
+
+_ALL_TIME = timedelta(days=10**8)
 
 
 @dataclass(frozen=True)
 class Grid:
     """Instants every ``step``, each of which sees the samples in ``(instant - lookback, instant]``.
 
-    Series are processed in chunks of ``chunk_ticks`` instants, so that no task has to sort the
-    whole history of a series.
+    Given ``start`` or ``end``, there are only the instants in ``[start, end)``. Series are processed
+    in chunks of ``chunk_ticks`` instants, so that no task has to hold the whole history of one.
     """
 
     step: timedelta = timedelta(seconds=15)
     lookback: timedelta = timedelta(minutes=5)
-    chunk_ticks: int = 1024
+    start: datetime | None = None
+    end: datetime | None = None
+    chunk_ticks: int = 256
 
     def __post_init__(self) -> None:
-        if min(self.step, self.lookback) <= timedelta(0):
-            raise ValueError("step and lookback must be positive")
+        if min(self.step, self.lookback) <= timedelta(0) or self.chunk_ticks <= 0:
+            raise ValueError("step, lookback and chunk size must be positive")
+
+    @property
+    def sample_range(self) -> tuple[datetime | None, datetime | None]:
+        """Bounds on the times of the samples that any instant sees."""
+        return self.start and self.start - self.lookback, self.end
 
     def first_tick(self, time: Column | str) -> Column:
         """The first instant that sees a sample taken at ``time``."""
@@ -49,20 +78,26 @@ class Grid:
         return tick_before(shifted(time, self.lookback), self.step)
 
     def time_of(self, tick: Column | str) -> Column:
+        """The time of an instant."""
         return tick_time(F.col(tick) if isinstance(tick, str) else tick, self.step)
 
-    def cut_into_chunks(self, spans: DataFrame) -> DataFrame:
-        """Cut spans of ``first_tick`` to ``last_tick`` into one piece for each ``chunk`` they reach."""
-        first, last = F.col("first_tick"), F.col("last_tick")
+    def packs(self, samples: DataFrame, step: timedelta = MICROSECOND) -> DataFrame:
+        """Packs of all that the instants of each chunk see, from ``first_tick`` to ``last_tick``.
+
+        A sample near the end of a chunk is in the next one too, so each pack stands on its own.
+        """
+        first, last = self.first_tick("ts"), self.last_tick("ts")
         chunks = F.sequence(floor_div(first, self.chunk_ticks), floor_div(last, self.chunk_ticks))
-        start = F.col("chunk") * self.chunk_ticks
-        return (
-            spans.where(first <= last)
-            .withColumn("chunk", F.explode(chunks))
-            .withColumns(
-                {"first_tick": F.greatest(first, start), "last_tick": F.least(last, start + (self.chunk_ticks - 1))}
-            )
-        )
+        seen = samples.where(in_range("ts", *self.sample_range) & (first <= last))
+        chunk_start = F.col("chunk") * self.chunk_ticks
+        firsts = [self.first_tick(F.element_at("times", 1)), chunk_start]
+        lasts = [self.last_tick(F.element_at("times", -1)), chunk_start + (self.chunk_ticks - 1)]
+        if self.start:
+            firsts.append(ceil_tick(F.lit(self.start), self.step))
+        if self.end:
+            lasts.append(tick_before(F.lit(self.end), self.step))
+        packed = pack(seen.withColumn("chunk", F.explode_outer(chunks)), step)
+        return packed.withColumns({"first_tick": F.greatest(*firsts), "last_tick": F.least(*lasts)})
 
 
 GRID = Grid()
@@ -74,17 +109,16 @@ def label(name: str) -> Column:
 
 
 def matching(*metrics: str, **labels: str) -> Column:
-    """Selects the samples of any of ``metrics`` that have all the given label values."""
-    condition = F.col("metric").isin(*metrics)
+    """Selects the samples of any of ``metrics``, or else of all, that have the given label values."""
+    condition = F.col("metric").isin(*metrics) if metrics else F.lit(True)
     for name, value in labels.items():
         condition &= label(name) == value
     return condition
 
 
-def identified(samples: DataFrame) -> DataFrame:
-    """The samples with a finite value, as the ``SERIES`` columns, ``ts`` and ``val``."""
-    finite = samples.where(is_finite("val")).withColumn("label_set", label_set("labels"))
-    return finite.withColumn("series_hash", F.xxhash64(*SERIES[1:])).select(*SERIES, "ts", "val")
+def threshold(comparison: str, bound: float) -> Column:
+    """Selects the samples whose value passes a comparison, such as ``> 0.5``."""
+    return COMPARISONS[comparison](F.col("val"), bound)
 
 
 def with_labels(rows: DataFrame) -> DataFrame:
@@ -92,9 +126,11 @@ def with_labels(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"labels": F.map_from_entries("label_set"), "label_text": label_text("label_set")})
 
 
-def distinct_samples(samples: DataFrame) -> DataFrame:
-    """One sample for each series and time. Copies are dropped before they are shuffled."""
-    return with_labels(identified(samples).groupBy(*SERIES, "ts").agg(F.max("val").alias("val")))
+def distinct_samples(samples: DataFrame, step: timedelta = MICROSECOND) -> DataFrame:
+    """One sample for each series and time or, given a ``step``, only the latest of each step."""
+    return unpack(with_labels(pack(samples.withColumn("chunk", floor_tick("ts", HOUR)), step))).select(
+        *SERIES, "labels", "label_text", "ts", "val"
+    )
 
 
 def as_samples(rows: DataFrame) -> DataFrame:
@@ -114,42 +150,48 @@ def recent_samples(samples: DataFrame, selection: Column, duration: timedelta =
     return distinct_samples(samples.where(selection & (F.col("ts") > F.timestamp_micros(newest - micros(duration)))))
 
 
-def latest_per_tick(samples: DataFrame, grid: Grid = GRID) -> DataFrame:
-    """The last sample of each series and step, which is the only one that any instant can use."""
-    return (
-        identified(samples)
-        .groupBy(*SERIES, grid.first_tick("ts").alias("first_tick"))
-        .agg(F.max(F.struct("ts", "val")).alias("latest"))
-        .select(*SERIES, "first_tick", "latest.*")
-    )
-
-
 def value_spans(samples: DataFrame, grid: Grid = GRID) -> DataFrame:
-    """For each sample, the instants ``first_tick`` to ``last_tick`` at which it is its series' value."""
-    pieces = grid.cut_into_chunks(latest_per_tick(samples, grid).withColumn("last_tick", grid.last_tick("ts")))
-    successor = F.lead("first_tick").over(Window.partitionBy(*SERIES, "chunk").orderBy("ts"))
-    return (
-        pieces.withColumn("last_tick", F.least("last_tick", successor - 1))
-        .where(F.col("first_tick") <= F.col("last_tick"))
-        .drop("chunk")
+    """For each sample, the instants ``first_tick`` to ``last_tick`` at which it is its series' value.
+
+    ``final_tick`` is the last instant at which the series has any value. It takes a second shuffle
+    of the packs, which Spark leaves out unless the column is used.
+    """
+    final_tick = F.max("last_tick").over(Window.partitionBy(*SERIES))
+    packed = with_labels(grid.packs(samples, grid.step).withColumn("final_tick", final_tick))
+    superseded = grid.first_tick(F.get("times", F.col("place") + 1))
+    spans = unpack(packed).withColumns(
+        {
+            "first_tick": F.greatest("first_tick", grid.first_tick("ts")),
+            "last_tick": F.least("last_tick", grid.last_tick("ts"), superseded - 1),
+        }
     )
+    return spans.where(F.col("first_tick") <= F.col("last_tick")).drop("chunk", "times", "vals", "place")
 
 
 def each_tick(spans: DataFrame) -> DataFrame:
+    """One row with ``tick`` for each instant of each span."""
     return spans.withColumn("tick", F.explode(F.sequence("first_tick", "last_tick")))
 
 
 def resample(samples: DataFrame, grid: Grid = GRID) -> DataFrame:
-    """The value of every series at every instant ``ts`` that sees a sample, taken at ``sample_ts``."""
-    return each_tick(with_labels(value_spans(samples, grid))).select(
-        *SERIES, "labels", "label_text", grid.time_of("tick").alias("ts"), "val", F.col("ts").alias("sample_ts")
+    """The value of every series at every instant ``ts`` that sees a sample, taken at ``sample_ts``.
+
+    ``is_current`` marks the last row of each series.
+    """
+    return each_tick(value_spans(samples, grid)).select(
+        *SERIES,
+        "labels",
+        "label_text",
+        grid.time_of("tick").alias("ts"),
+        "val",
+        F.col("ts").alias("sample_ts"),
+        (F.col("tick") == F.col("final_tick")).alias("is_current"),
     )
 
 
-def with_is_current(values: DataFrame) -> DataFrame:
-    """Mark the last row of each resampled series."""
-    last_rows = values.groupBy(*SERIES).agg(F.max("ts").alias("ts"), F.lit(True).alias("is_current"))
-    return values.join(last_rows, [*SERIES, "ts"], "left").fillna({"is_current": False})
+def scale(values: DataFrame, selection: Column, divisor: float) -> DataFrame:
+    """Divide the selected values by a number, as when milliseconds are charted as seconds."""
+    return values.withColumn("val", F.when(selection, F.col("val") / divisor).otherwise(F.col("val")))
 
 
 def aggregate_by(values: DataFrame, labels: Sequence[str], aggregate: Callable[[str], Column] = F.sum) -> DataFrame:
@@ -181,6 +223,7 @@ def count_values(values: DataFrame, labels: Sequence[str]) -> DataFrame:
 
 
 def metric_totals(values: DataFrame) -> DataFrame:
+    """The ``series_count`` and ``total`` of each metric at each instant."""
     return values.groupBy("metric", "ts").agg(F.count("*").alias("series_count"), F.sum("val").alias("total"))
 
 
@@ -194,9 +237,11 @@ def as_metric(aggregated: DataFrame, metric: str, labels: Sequence[str]) -> Data
 
 def current_values(samples: DataFrame) -> DataFrame:
     """The newest sample of each series, with ``val_rank`` by descending value within its metric."""
-    newest = identified(samples).groupBy(*SERIES).agg(F.max(F.struct("ts", "val")).alias("newest"))
-    shown = with_labels(newest).select(*SHOWN_SERIES, "newest.*")
-    return rank_within(shown, ["metric"], [F.desc("val"), "job", "instance", "label_text"], "val_rank")
+    packed = pack(samples.withColumn("chunk", F.lit(0)), _ALL_TIME)
+    newest = with_labels(packed).select(
+        *SHOWN_SERIES, F.element_at("times", -1).alias("ts"), F.element_at("vals", -1).alias("val")
+    )
+    return rank_within(newest, ["metric"], [F.desc("val"), "job", "instance", "label_text"], "val_rank")
 
 
 def label_values(samples: DataFrame) -> DataFrame:

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.clock import DAY, HOUR, floor_time, steps_in
 from staylens.operators import moments
+from staylens.operators.audits import missed_windows
 from staylens.operators.messages import STATISTICS_FIELDS, publication_order
 from staylens.operators.runs import join_spans
-from staylens.operators.windows import WINDOW_BOUNDS, WINDOWS, SlidingWindows
+from staylens.operators.windows import LATENESS, WINDOW_BOUNDS, WINDOWS, SlidingWindows
 
 MEASURES = ("review_length", "rating", "time_diff_ms")
 PERCENTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
@@ -33,17 +34,36 @@ def window_statistics(rated: DataFrame, windows: SlidingWindows = WINDOWS) -> Da
     return grouped.withColumns(bounds).select(*STATISTICS_FIELDS)
 
 
-def window_summaries(rated: DataFrame, windows: SlidingWindows = WINDOWS) -> DataFrame:
-    """One mergeable summary for each window and non-empty pane in it."""
-    return windows.spread(moments.summarise(rated, [windows.pane("msg_time")], MEASURES))
-
-
 def backfill_window_statistics(rated: DataFrame, windows: SlidingWindows = WINDOWS) -> DataFrame:
     """:func:`window_statistics` for stored records, aggregating each record once instead of once per window."""
-    merged = moments.merge(window_summaries(rated, windows), WINDOW_BOUNDS, MEASURES)
+    panes = moments.summarise(rated, [windows.pane("msg_time")], MEASURES)
+    merged = moments.merge(windows.spread(panes), WINDOW_BOUNDS, MEASURES)
     return merged.select(*WINDOW_BOUNDS, *moments.statistics(MEASURES))
 
 
+def timely_summaries(rated: DataFrame, lateness: timedelta = LATENESS, windows: SlidingWindows = WINDOWS) -> DataFrame:
+    """For each window, a mergeable summary of the records that came in time, and the number of ``late_records``.
+
+    ``rated`` needs the column ``newest_before`` from ``audits.with_newest_before``.
+    """
+    panes = moments.summarise(rated, [windows.pane("msg_time"), missed_windows(lateness, windows)], MEASURES)
+    last_closed = windows.last_ended("pane") + F.col("missed_windows")
+    is_open = F.col("window_end") > F.col("closed_until")
+    figures = (name for name in panes.columns if name not in ("pane", "missed_windows", "count"))
+    admitted = windows.spread(panes.withColumn("closed_until", windows.end_of(last_closed))).select(
+        *WINDOW_BOUNDS,
+        F.when(is_open, F.col("count")).otherwise(0).alias("count"),
+        F.when(is_open, 0).otherwise(F.col("count")).alias("late_records"),
+        *(F.when(is_open, F.col(name)).alias(name) for name in figures),
+    )
+    return merge_timely_summaries(admitted)
+
+
+def merge_timely_summaries(summaries: DataFrame) -> DataFrame:
+    """Reduce the :func:`timely_summaries` of several batches to one for each window."""
+    return moments.merge(summaries, WINDOW_BOUNDS, MEASURES, counters=["late_records"])
+
+
 def daily_summaries(rated: DataFrame) -> DataFrame:
     """One mergeable summary for each UTC ``day_start``."""
     return moments.summarise(rated, [floor_time("msg_time", DAY).alias("day_start")], MEASURES)
@@ -140,11 +160,7 @@ def revision_log(publications: DataFrame) -> DataFrame:
 
     ``added_records`` is how much its count grew since the publication before.
     """
-    before = publications.select(
-        (F.col("publication") + 1).alias("publication"), "window_start", F.col("count").alias("count_before")
-    )
-    added = F.col("count") - F.coalesce("count_before", F.lit(0))
-    change = F.when(F.col("count_before").isNull(), "new").when(added == 0, "unchanged").otherwise("revised")
-    return publications.join(before, ["publication", "window_start"], "left").select(
-        *publications.columns, change.alias("change"), added.alias("added_records")
-    )
+    before = F.lag("count").over(Window.partitionBy("window_start").orderBy("publication"))
+    added = F.col("count") - F.coalesce(before, F.lit(0))
+    change = F.when(before.isNull(), "new").when(added == 0, "unchanged").otherwise("revised")
+    return publications.withColumns({"change": change, "added_records": added})

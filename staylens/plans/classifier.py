@@ -18,8 +18,16 @@ from staylens.operators.classifier import RatingModel, TrainingSet, TrainingSett
 from staylens.operators.datasets import RATINGS, is_usable
 from staylens.operators.messages import RATED_FIELDS
 from staylens.operators.tuning import score_model
-from staylens.plans.support import delivery_folder, new_progress, new_topic, stored_topic, trained_model
-from staylens.sources.dataset import load
+from staylens.plans.support import (
+    delivery_folder,
+    held_out_reviews,
+    new_progress,
+    new_topic,
+    stored_topic,
+    trained_model,
+    training_reviews,
+)
+from staylens.sources.dataset import load, load_spread
 from staylens.sources.models import load_model, save_model
 from staylens.sources.tables import read_table
 from staylens.sources.text_files import write_csv
@@ -59,7 +67,7 @@ def classifier_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted rating of each test review, with the probability of every rating."""
-    rated = trained_model(spark, data_dir).rate(load(spark, data_dir, "test_reviews"))
+    rated = trained_model(spark, data_dir).rate(held_out_reviews(spark, data_dir))
     return rated.select("review_id", "rating", "prediction", "probabilities")
 
 
@@ -75,26 +83,26 @@ def model_save_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
     fitted, path = trained_model(spark, data_dir), new_workspace(spark, "model")
     save_model(spark, fitted, path)
-    reviews = load(spark, data_dir, "test_reviews").select("review_id", "review")
+    reviews = held_out_reviews(spark, data_dir).select("review_id", "review")
     verdicts = with_verdict(with_verdict(reviews, "fitted", fitted), "loaded", load_model(spark, path))
     return verdicts.select("review_id", "fitted_rating", "loaded_rating", "fitted_confidence", "loaded_confidence")
 
 
 def classifier_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Intercept and sparse weights of each rating that occurs in training."""
-    training_set = TrainingSet(load(spark, data_dir, "train_reviews"))
+    training_set = TrainingSet(training_reviews(spark, data_dir))
     return training_set.fit().coefficients(spark).where(F.col("rating").isin(*training_set.rows_by_rating))
 
 
 def classifier_loss_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training objective after each iteration, with early stopping all but off, to see what more would gain."""
-    return train(load(spark, data_dir, "train_reviews"), TrainingSettings(tolerance=1e-6)).loss_history(spark)
+    return train(training_reviews(spark, data_dir), TrainingSettings(tolerance=1e-6)).loss_history(spark)
 
 
 def classifier_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation F1 of three regularisation strengths, and the test accuracy of the refitted winner."""
-    tuning = tune_classifier(load(spark, data_dir, "train_reviews"), new_workspace(spark, "model"), key="review_id")
-    accuracy = score_model(tuning.model, load(spark, data_dir, "test_reviews")).weighted_recall
+    tuning = tune_classifier(training_reviews(spark, data_dir), new_workspace(spark, "model"), key="review_id")
+    accuracy = score_model(tuning.model, held_out_reviews(spark, data_dir)).weighted_recall
     candidates = [
         {
             "reg_strength": strength,
@@ -111,7 +119,7 @@ def classifier_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classifier_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty terms that push most towards each rating across the training reviews."""
-    reviews = load(spark, data_dir, "train_reviews").where(is_usable())
+    reviews = training_reviews(spark, data_dir).where(is_usable())
     training_set = TrainingSet(reviews)
     return training_set.fit().top_terms(reviews).where(F.col("rating").isin(*training_set.rows_by_rating))
 
@@ -128,21 +136,21 @@ def review_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     model_path, ratings = new_workspace(spark, "model"), new_topic(spark, RATING_TOPIC)
     save_model(spark, trained_model(spark, data_dir), model_path)
     reviews = stored_topic(spark, data_dir, "review_topic")
-    start_scoring(spark, model_path, reviews, ratings, new_progress(spark)).awaitTermination()
+    start_scoring(model_path, reviews, ratings, new_progress(spark)).awaitTermination()
     return messages.decode(ratings.read(), RATED_FIELDS).select(F.col("msg_key").cast("string"), *RATED_FIELDS)
 
 
 def model_swap_on_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate the review stream's first half, deploy a model trained on more reviews, and resume."""
-    training, test = load(spark, data_dir, "train_reviews"), load(spark, data_dir, "test_reviews")
+    training, test = training_reviews(spark, data_dir), held_out_reviews(spark, data_dir)
     model_path, ratings, progress = new_workspace(spark, "model"), new_topic(spark, RATING_TOPIC), new_progress(spark)
     models = iter(side_by_side(spark, train, [training, training.unionByName(test)]))
 
     def deploy_next_model(reviews_path: str) -> StreamingQuery:
         save_model(spark, next(models), model_path, overwrite=True)
-        return start_scoring(spark, model_path, FolderTopic(spark, reviews_path), ratings, progress)
+        return start_scoring(model_path, FolderTopic(spark, reviews_path), ratings, progress)
 
-    envelopes = load(spark, data_dir, "review_topic")
+    envelopes = load_spread(spark, data_dir, "review_topic")
     halves = time_slice(messages.decode_reviews(envelopes), "sensor_time", 2, placed_by="msg_time")
     replay(envelopes, halves, deploy_next_model)
     return messages.decode(ratings.read(*PROVENANCE), RATED_FIELDS).select(
@@ -158,7 +166,7 @@ def live_scoring_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send the stored reviews through the running streams in three waves, and time their scoring."""
     model_path = new_workspace(spark, "model")
     save_model(spark, trained_model(spark, data_dir), model_path)
-    envelopes = load(spark, data_dir, "review_topic")
+    envelopes = load_spread(spark, data_dir, "review_topic")
     wave = time_slice(envelopes, "msg_time", LATENCY_WAVES)
     waves = (envelopes.where(wave == number) for number in range(LATENCY_WAVES))
     return measure_scoring_latency(spark, model_path, waves, new_workspace(spark, "latency"))

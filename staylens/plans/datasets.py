@@ -10,7 +10,7 @@ from staylens.operators.csv_profile import profile_columns
 from staylens.operators.datasets import class_balance, record_status, split_stable
 from staylens.plans.support import delivery_folder
 from staylens.sources import text_files
-from staylens.sources.dataset import load
+from staylens.sources.dataset import load, load_spread
 from staylens.sources.workspace import new_workspace
 
 
@@ -32,7 +32,7 @@ def read_labelled_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_raw_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column names and types of each raw delivery."""
-    return profile_columns(load(spark, data_dir, "review_files"))
+    return profile_columns(load_spread(spark, data_dir, "review_files"))
 
 
 def stable_seeded_split(spark: SparkSession, data_dir: str) -> DataFrame:

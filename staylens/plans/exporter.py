@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staylens.jobs.end_to_end import run_monitoring
 from staylens.jobs.monitoring import export_metrics
 from staylens.operators import exporter, series
-from staylens.sources.dataset import load
+from staylens.sources.dataset import load, load_spread
 from staylens.sources.schemas import SAMPLE
 from staylens.sources.workspace import new_workspace
 
@@ -19,13 +19,13 @@ REPLICA_METRIC = "mq_copies_wanted"
 def broker_metric_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the raw readings as named, labelled samples, and list those."""
     table = new_workspace(spark, "table")
-    export_metrics(load(spark, data_dir, "bean_readings"), data_dir, table)
+    export_metrics(load_spread(spark, data_dir, "bean_readings"), data_dir, table)
     return series.shown(spark.read.schema(SAMPLE).parquet(table))
 
 
 def monitoring_end_to_end_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the raw readings through export, storage and resampling to each topic's disk size."""
-    readings = load(spark, data_dir, "bean_readings")
+    readings = load_spread(spark, data_dir, "bean_readings")
     return run_monitoring(readings, data_dir, new_workspace(spark, "monitoring"), SIZE_METRIC, REPLICA_METRIC)
 
 

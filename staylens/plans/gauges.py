@@ -8,7 +8,7 @@ from staylens.operators import gauges
 from staylens.operators.messages import decode_statistics
 from staylens.operators.statistics import hourly_rollup
 from staylens.plans.support import fill_table, stored_topic
-from staylens.sources.dataset import load
+from staylens.sources.dataset import load_spread
 from staylens.sources.tables import read_table
 from staylens.streaming.dispatch import read_latest_windows, start_gauges, start_latest_windows
 
@@ -26,24 +26,24 @@ def latest_window_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_statistics_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published statistics by hour, counting neither overlapping windows nor old revisions twice."""
-    return hourly_rollup(decode_statistics(load(spark, data_dir, "statistics_topic")))
+    return hourly_rollup(decode_statistics(load_spread(spark, data_dir, "statistics_topic")))
 
 
 def statistics_to_gauge_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every statistics message as named gauge samples."""
-    return gauges.gauge_samples(load(spark, data_dir, "statistics_topic"))
+    return gauges.gauge_samples(load_spread(spark, data_dir, "statistics_topic"))
 
 
 def newest_window_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each gauge from the newest window, instead of from the one that was published last."""
-    return gauges.newest_window_gauges(load(spark, data_dir, "statistics_topic"))
+    return gauges.newest_window_gauges(load_spread(spark, data_dir, "statistics_topic"))
 
 
 def message_counter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running total of statistics messages as five-second scrapes would see it."""
-    return gauges.message_counter(load(spark, data_dir, "statistics_topic"))
+    return gauges.message_counter(load_spread(spark, data_dir, "statistics_topic"))
 
 
 def scraped_gauge_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review dashboard, backfilled as five-second scrapes of the gauges would have recorded it."""
-    return gauges.scraped_history(load(spark, data_dir, "statistics_topic"))
+    return gauges.scraped_history(load_spread(spark, data_dir, "statistics_topic"))

@@ -9,7 +9,7 @@ from staylens.jobs.publishing import publish_lines, republish_rated
 from staylens.operators import audits, messages
 from staylens.operators.messages import RATED_FIELDS, REVIEW_FIELDS
 from staylens.plans.support import fill_table, new_progress, new_topic, stored_topic
-from staylens.sources.dataset import load, load_stream
+from staylens.sources.dataset import load, load_stream, load_spread
 from staylens.sources.tables import read_table
 from staylens.sources.text_files import write_json_lines
 from staylens.sources.topics import RATING_TOPIC, REVIEW_TOPIC
@@ -43,7 +43,7 @@ def chat_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_review_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text and arrival time of every valid review message."""
-    return messages.decode_reviews(load(spark, data_dir, "review_topic")).drop("topic")
+    return messages.decode_reviews(load_spread(spark, data_dir, "review_topic")).drop("topic")
 
 
 def rejected_review_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def rejected_review_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_rated_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rated record with its review's length and scoring latency."""
-    rated = messages.decode_rated(load(spark, data_dir, "rating_topic"))
+    rated = messages.decode_rated(load_spread(spark, data_dir, "rating_topic"))
     return rated.select(
         *_POSITION, *RATED_FIELDS, F.col("msg_time").alias("processing_time"), "review_length", "time_diff_ms"
     )
@@ -76,7 +76,7 @@ def rated_review_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame
 
 def decode_statistics_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every published revision of every window, as a typed table."""
-    return messages.decode_statistics(load(spark, data_dir, "statistics_topic"))
+    return messages.decode_statistics(load_spread(spark, data_dir, "statistics_topic"))
 
 
 def lost_offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,4 +92,4 @@ def late_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scoring_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many reviews were waiting for a rating every 30 seconds, and for how long."""
-    return audits.scoring_backlog(messages.decode_rated(load(spark, data_dir, "rating_topic")))
+    return audits.scoring_backlog(messages.decode_rated(load_spread(spark, data_dir, "rating_topic")))

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from staylens.operators import evaluation
 from staylens.operators.messages import decode_rated
 from staylens.plans.support import fill_table, stored_topic
-from staylens.sources.dataset import load
-from staylens.streaming.model_watch import read_served_accuracy, start_served_accuracy
+from staylens.sources.dataset import load, load_spread
+from staylens.sources.tables import read_table
+from staylens.streaming.model_watch import start_served_accuracy
 
 
 def _confusion(spark: SparkSession, data_dir: str) -> DataFrame:
-    served = evaluation.served_ratings(decode_rated(load(spark, data_dir, "rating_topic")))
+    served = evaluation.served_ratings(decode_rated(load_spread(spark, data_dir, "rating_topic")))
     return evaluation.served_confusion(served, evaluation.true_ratings(load(spark, data_dir, "test_reviews")))
 
 
@@ -30,4 +31,4 @@ def served_rating_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 def served_accuracy_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The served model's accuracy in sliding windows of the rated stream."""
     ratings, labelled = stored_topic(spark, data_dir, "rating_topic"), load(spark, data_dir, "test_reviews")
-    return read_served_accuracy(spark, fill_table(spark, start_served_accuracy, ratings, labelled))
+    return read_table(spark, fill_table(spark, start_served_accuracy, ratings, labelled))

@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from staylens.jobs.daily_statistics import merge_load, read_daily_statistics
 from staylens.operators import statistics
 from staylens.operators.audits import with_arrival_time
 from staylens.operators.messages import STATISTICS_FIELDS, decode, decode_rated, decode_statistics
 from staylens.plans.support import fill_table, new_progress, new_topic, stored_topic
-from staylens.sources.dataset import load
+from staylens.sources.dataset import load, load_spread
 from staylens.sources.tables import read_table
-from staylens.sources.topics import STATISTICS_TOPIC, FolderTopic, Topic
+from staylens.sources.topics import STATISTICS_TOPIC, FolderTopic
 from staylens.sources.workspace import new_workspace
 from staylens.streaming import rated_tables
 from staylens.streaming.replay import replay, time_slice
@@ -30,14 +27,7 @@ ARRIVAL_BATCHES = 4
 
 
 def _rated(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode_rated(load(spark, data_dir, "rating_topic"))
-
-
-def _replay_as_arrived(spark: SparkSession, data_dir: str, start: Callable[[Topic], StreamingQuery]) -> None:
-    """Replay the rating topic in batches that keep each partition's order, late records included."""
-    envelopes = load(spark, data_dir, "rating_topic")
-    batch = time_slice(envelopes, "msg_time", ARRIVAL_BATCHES, placed_by="arrival_time")
-    replay(with_arrival_time(envelopes), batch, lambda path: start(FolderTopic(spark, path)))
+    return decode_rated(load_spread(spark, data_dir, "rating_topic"))
 
 
 def sliding_review_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +44,7 @@ def window_statistics_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def closed_window_statistics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the rated messages in time order, with a stop half-way, and list the windows that closed."""
-    envelopes = load(spark, data_dir, "rating_topic")
+    envelopes = load_spread(spark, data_dir, "rating_topic")
     table, progress = new_workspace(spark, "table"), new_progress(spark)
     halves = time_slice(envelopes, "msg_time", 2)
     replay(envelopes, halves, lambda path: start_closed_windows(FolderTopic(spark, path), table, progress))
@@ -63,15 +53,19 @@ def closed_window_statistics_stream(spark: SparkSession, data_dir: str) -> DataF
 
 def late_dropping_statistics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Window statistics of the rated stream as it arrived, with the records that came too late for each window."""
-    table, progress = new_workspace(spark, "table"), new_progress(spark)
-    _replay_as_arrived(spark, data_dir, lambda ratings: start_late_dropping(ratings, table, progress))
-    return read_late_dropping(spark, table)
+    ratings = stored_topic(spark, data_dir, "rating_topic")
+    return read_late_dropping(spark, fill_table(spark, start_late_dropping, ratings))
 
 
 def statistics_revision_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every publication of the statistics stream, with what it changed about each window."""
+    """Stream the rated messages in four batches as they arrived, and list what each publication changed."""
+    envelopes = load(spark, data_dir, "rating_topic")
     published, progress = new_topic(spark, STATISTICS_TOPIC), new_progress(spark)
-    _replay_as_arrived(spark, data_dir, lambda ratings: start_window_statistics(ratings, published, progress))
+    replay(
+        with_arrival_time(envelopes),
+        time_slice(envelopes, "msg_time", ARRIVAL_BATCHES, placed_by="arrival_time"),
+        lambda path: start_window_statistics(FolderTopic(spark, path), published, progress),
+    )
     publications = decode(published.read("commit int"), STATISTICS_FIELDS)
     return statistics.revision_log(publications.select(F.col("commit").alias("publication"), *STATISTICS_FIELDS))
 
@@ -90,7 +84,7 @@ def distinct_reviews_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_statistics_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily statistics, merged from one load of the topic's first partition and one of the others."""
-    envelopes, table = load(spark, data_dir, "rating_topic"), new_workspace(spark, "table")
+    envelopes, table = load_spread(spark, data_dir, "rating_topic"), new_workspace(spark, "table")
     in_first_partition = F.col("msg_partition") == 0
     merge_load(envelopes.where(in_first_partition), "first-partition", table)
     merge_load(envelopes.where(~in_first_partition), "other-partitions", table)

@@ -36,14 +36,14 @@ HAVING window_end <= (SELECT max(msg_time) FROM rating_topic) - INTERVAL 1 MINUT
 """
 
 LATE_DROPPING_STATISTICS_STREAM = f"""
-WITH {_ARRIVED},
+WITH {WINDOWED},
 watermarks AS (
-    SELECT batch, max(max(msg_time)) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-                  - INTERVAL 1 MINUTE AS watermark
-    FROM arrived GROUP BY batch)
-SELECT window_start, window_end, {_figures("watermark IS NULL OR window_end > watermark")},
+    SELECT msg_partition, msg_offset,
+           max(msg_time) OVER (PARTITION BY msg_partition ORDER BY msg_offset) - INTERVAL 1 MINUTE AS watermark
+    FROM rating_topic)
+SELECT window_start, window_end, {_figures("window_end > watermark")},
        count(*) FILTER (window_end <= watermark) AS late_records
-FROM arrived JOIN watermarks USING (batch) GROUP BY window_start, window_end
+FROM windowed JOIN watermarks USING (msg_partition, msg_offset) GROUP BY window_start, window_end
 """
 
 STATISTICS_REVISION_LOG = f"""

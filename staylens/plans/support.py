@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from staylens.operators.classifier import RatingModel, train
-from staylens.sources.dataset import load, table_path
+from staylens.sources.dataset import load, load_spread, table_path
 from staylens.sources.text_files import unpack_deliveries
 from staylens.sources.topics import FolderTopic
 from staylens.sources.workspace import new_workspace
@@ -21,10 +21,12 @@ def stored_topic(spark: SparkSession, data_dir: str, table: str) -> FolderTopic:
 
 
 def new_topic(spark: SparkSession, name: str) -> FolderTopic:
+    """An empty topic in the shared folder."""
     return FolderTopic(spark, f"{new_workspace(spark, 'topic')}/{name}").create()
 
 
 def new_progress(spark: SparkSession) -> Progress:
+    """A fresh progress folder, for a stream that stops once it has caught up."""
     return Progress(new_workspace(spark, "progress"))
 
 
@@ -42,5 +44,16 @@ def delivery_folder(spark: SparkSession, data_dir: str) -> str:
     return path
 
 
+def training_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled reviews to learn from."""
+    return load_spread(spark, data_dir, "train_reviews")
+
+
+def held_out_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled reviews to test on."""
+    return load_spread(spark, data_dir, "test_reviews")
+
+
 def trained_model(spark: SparkSession, data_dir: str) -> RatingModel:
-    return train(load(spark, data_dir, "train_reviews"))
+    """A classifier freshly fitted on the training reviews."""
+    return train(training_reviews(spark, data_dir))

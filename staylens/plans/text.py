@@ -6,53 +6,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.operators import text
-from staylens.plans.support import fill_table, stored_topic
-from staylens.sources.dataset import load
+from staylens.plans.support import fill_table, held_out_reviews, stored_topic, training_reviews
 from staylens.sources.tables import read_table
-from staylens.streaming.model_watch import read_unseen_terms, start_frequent_terms, start_unseen_terms
+from staylens.streaming.model_watch import start_frequent_terms, start_unseen_terms
 
 
 def review_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lower-case tokens of each training review."""
-    tokens = text.with_tokens(load(spark, data_dir, "train_reviews"))
+    tokens = text.with_tokens(training_reviews(spark, data_dir))
     return tokens.select("review_id", "tokens", F.size("tokens").alias("token_count"))
 
 
 def review_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens of each training review that are no stop words."""
-    terms = text.with_terms(load(spark, data_dir, "train_reviews"))
+    terms = text.with_terms(training_reviews(spark, data_dir))
     return terms.select("review_id", "terms", (F.size("tokens") - F.size("terms")).alias("removed"))
 
 
 def hashed_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training review as sparse term counts over the hashed buckets."""
-    return text.with_bucket_counts(load(spark, data_dir, "train_reviews")).select("review_id", "buckets", "counts")
+    return text.with_bucket_counts(training_reviews(spark, data_dir)).select("review_id", "buckets", "counts")
 
 
 def idf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Document frequency and its inverse for every bucket of the training reviews."""
-    return text.idf_weights(load(spark, data_dir, "train_reviews"))
+    return text.idf_weights(training_reviews(spark, data_dir))
 
 
 def tf_idf_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """TF-IDF features of the test reviews, with weights from the training reviews alone."""
-    return text.tf_idf(load(spark, data_dir, "test_reviews"), load(spark, data_dir, "train_reviews"), "review_id")
+    return text.tf_idf(held_out_reviews(spark, data_dir), training_reviews(spark, data_dir), "review_id")
 
 
 def bucket_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms behind the hashed features, and which of them collide."""
-    return text.bucket_collisions(load(spark, data_dir, "train_reviews"))
+    return text.bucket_collisions(training_reviews(spark, data_dir))
 
 
 def top_terms_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty terms with the greatest total TF-IDF weight in each rating's reviews."""
-    return text.top_terms_by_rating(load(spark, data_dir, "train_reviews"))
+    return text.top_terms_by_rating(training_reviews(spark, data_dir))
 
 
 def unseen_term_rate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly share of terms on the review stream that training never saw."""
-    reviews, training = stored_topic(spark, data_dir, "review_topic"), load(spark, data_dir, "train_reviews")
-    return read_unseen_terms(spark, fill_table(spark, start_unseen_terms, reviews, training))
+    reviews, training = stored_topic(spark, data_dir, "review_topic"), training_reviews(spark, data_dir)
+    return read_table(spark, fill_table(spark, start_unseen_terms, reviews, training))
 
 
 def frequent_terms_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staylens.sources.files import FileSystem
 from staylens.sources.schemas import TABLES
 
+# Parsing or tokenizing this much stored text is worth a task of its own.
+TEXT_BYTES_PER_TASK = 128 << 10
+_ROW_GROUP_BYTES = 128 << 20
+_FEW_FILES = 64
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -16,6 +22,25 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like :func:`load`, but :func:`spread` for costly work on each row, such as parsing or tokenizing."""
+    return spread(load(spark, data_dir, name), table_path(data_dir, name))
+
+
+def spread(rows: DataFrame, path: str, splittable: bool = True, bytes_per_task: int = TEXT_BYTES_PER_TASK) -> DataFrame:
+    """Deal the rows read from ``path`` out to more tasks if reading them leaves most cores idle.
+
+    One task reads a whole Parquet row group, or a whole file that is not ``splittable``. Parsing text
+    costs many times as much as shuffling it. An input with enough files or row groups is left alone.
+    """
+    sizes = FileSystem(rows.sparkSession, path).file_sizes(path, _FEW_FILES)
+    if not sizes:
+        return rows
+    readers = len(sizes) + (sum(size // _ROW_GROUP_BYTES for size in sizes) if splittable else 0)
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, sum(sizes) // bytes_per_task)
+    return rows.repartition(tasks) if tasks > 2 * readers else rows
+
+
 def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a dataset folder as a stream, read in place."""
     return stream_parquet(spark, table_path(data_dir, name), TABLES[name])

@@ -18,10 +18,20 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._client.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        return self._client.isFile(self._path(path))
+
     def subfolders(self, path: str) -> list[str]:
         entries = self._client.listStatus(self._path(path))
         return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
 
+    def file_sizes(self, path: str, at_most: int) -> list[int] | None:
+        """The bytes of each data file at ``path``; None if there are subfolders or more than ``at_most`` entries."""
+        entries = self._client.listStatus(self._path(path)) if self.exists(path) else []
+        if len(entries) > at_most or any(entry.isDirectory() for entry in entries):
+            return None
+        return [entry.getLen() for entry in entries if not entry.getPath().getName().startswith(("_", "."))]
+
     def make_folder(self, path: str) -> None:
         self._client.mkdirs(self._path(path))
 

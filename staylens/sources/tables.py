@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from staylens.functions.clock import DAY, EPOCH, floor_tick, micros
+from staylens.functions.clock import DAY, EPOCH, floor_tick, in_range, micros
 from staylens.sources.commits import Batch, Commit, CommitFolder, Notes
 
 # Superseded files outlive this many further commits, so that running readers can finish.
@@ -58,14 +58,11 @@ class ResultTable:
         """The rows with ``start <= time_column < end``; other periods are not opened."""
         latest = self._require_latest()
         periods = [int(period) for period in latest.notes["periods"]]
-        wanted = F.lit(True)
         if start is not None:
             periods = [period for period in periods if period >= (start - EPOCH) // self.period]
-            wanted &= F.col(self.time_column) >= start
         if end is not None:
             periods = [period for period in periods if period * self.period < end - EPOCH]
-            wanted &= F.col(self.time_column) < end
-        return self._read(latest, periods).where(wanted)
+        return self._read(latest, periods).where(in_range(self.time_column, start, end))
 
     def read_day(self, day: date) -> DataFrame:
         """The rows of one UTC day."""
@@ -111,8 +108,8 @@ class ResultTable:
         def content(previous: Commit | None) -> DataFrame:
             if previous is None:
                 return rows
-            rows.persist()
-            return change(self._read(previous, self.periods_of(rows))).select(*rows.columns)
+            periods = self.periods_of(rows.persist()) if self.time_column else [0]
+            return change(self._read(previous, periods)).select(*rows.columns)
 
         try:
             self._commit(content, batch, bookmark, keep_other_periods=True)
@@ -176,11 +173,15 @@ class ResultTable:
         return self.spark.read.schema(StructType.fromJson(commit.notes["schema"])).parquet(*paths)
 
 
+def is_result_table(spark: SparkSession, path: str) -> bool:
+    """Whether a :class:`ResultTable` has been written at ``path``."""
+    latest = CommitFolder(spark, path).latest()
+    return latest is not None and "periods" in latest.notes
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a :class:`ResultTable`, a table filled by :func:`append_once`, or any other Parquet data."""
-    latest = CommitFolder(spark, path).latest()
-    if latest is None:
-        return spark.read.parquet(path)
-    if "periods" in latest.notes:
+    if is_result_table(spark, path):
         return ResultTable(spark, path).read()
-    return spark.read.parquet(path).drop("commit")
+    rows = spark.read.parquet(path)
+    return rows.drop("commit") if CommitFolder(spark, path).latest() else rows

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_SHELVES = 64
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
@@ -69,10 +70,15 @@ def unpack_deliveries(deliveries: DataFrame, path: str) -> None:
     """Write archived files (``file_id``, ``file_name``, ``csv_text``) back out as a folder of files.
 
     Each lands in a partition of its own, from which :func:`read_deliveries` recovers its name.
+    These are grouped on shelves, so that no folder grows too large and one task lists a whole shelf.
     """
-    files = deliveries.select(F.concat_ws("_", "file_id", "file_name").alias("delivery"), "csv_text")
+    files = deliveries.select(
+        F.pmod(F.xxhash64("file_id"), _SHELVES).alias("shelf"),
+        F.concat_ws("_", "file_id", "file_name").alias("delivery"),
+        "csv_text",
+    )
     writers = deliveries.sparkSession.sparkContext.defaultParallelism
-    files.repartition(writers, "delivery").write.partitionBy("delivery").text(path)
+    files.repartition(writers, "delivery").write.partitionBy("shelf", "delivery").text(path)
 
 
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.sources.commits import Batch, Commit, CommitFolder, Notes
-from staylens.sources.dataset import stream_parquet
+from staylens.sources.dataset import spread, stream_parquet
 from staylens.sources.schemas import ENVELOPE
 
 REVIEW_TOPIC = "hotel-reviews"
@@ -27,6 +27,9 @@ _ROW_IN_TASK = (1 << 33) - 1
 
 
 class Topic(Protocol):
+    """What the jobs need of a topic."""
+
+    spark: SparkSession
     name: str
 
     def read(self) -> DataFrame:
@@ -61,14 +64,16 @@ class FolderTopic:
 
     def read(self, *extra_columns: str) -> DataFrame:
         """All records; ``extra_columns`` declares further ones. ``commit int`` numbers the publications."""
-        return self.spark.read.schema(", ".join([ENVELOPE, *extra_columns])).parquet(self.path)
+        return spread(self.spark.read.schema(", ".join([ENVELOPE, *extra_columns])).parquet(self.path), self.path)
 
     def read_last_publication(self) -> DataFrame:
         latest = self._folder.latest()
         return self.spark.read.schema(ENVELOPE).parquet(*([latest.path] if latest else []))
 
     def stream(self) -> DataFrame:
-        return stream_parquet(self.spark, self.path, ENVELOPE, self._max_batch_bytes)
+        records = stream_parquet(self.spark, self.path, ENVELOPE, self._max_batch_bytes)
+        # What a folder holds now says nothing about the batches to come.
+        return spread(records, self.path) if self._folder.files.is_file(self.path) else records
 
     def publish(self, messages: DataFrame, batch: Batch | None = None) -> None:
         def write(draft: str, previous: Commit | None) -> Notes:

@@ -44,9 +44,7 @@ def start_alert_transitions(
     def evaluate(rows: DataFrame, batch: Batch) -> None:
         if state.includes(batch):
             return
-        seen = materialize(
-            series.as_samples(series.with_labels(series.latest_per_tick(with_carried(rows, "sample"), grid)))
-        )
+        seen = materialize(series.as_samples(series.distinct_samples(with_carried(rows, "sample"), grid.step)))
         done = F.lit(state.bookmark()).cast("long")
         horizon_tick = seen.agg(F.greatest(tick_before(shifted(F.max("ts"), -lateness), grid.step), done)).first()[0]
         horizon = F.lit(horizon_tick).cast("long")

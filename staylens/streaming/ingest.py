@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from staylens.functions.clock import DAY
 from staylens.functions.payloads import json_payload
 from staylens.operators import messages
 from staylens.sources.commits import Batch
@@ -14,13 +17,13 @@ from staylens.sources.workspace import materialize
 from staylens.streaming.runner import Progress, start_appending, start_batches
 
 
-def start_chat_ingest(chat: DataFrame, reviews: Topic, progress: Progress) -> StreamingQuery:
+def start_chat_ingest(chat: DataFrame, reviews: Topic, progress: Progress, period: timedelta = DAY) -> StreamingQuery:
     """Publish each chat text once as a keyless review message, however often it is delivered.
 
-    The ids published so far are kept in a table by day. Copies of a message share its time, so a
-    batch is checked only against the days that it covers.
+    The ids published so far are kept in a table by ``period``. Copies of a message share its time,
+    so a batch is checked only against the periods that it covers.
     """
-    published = ResultTable(chat.sparkSession, f"{progress.path}/published", "msg_time")
+    published = ResultTable(chat.sparkSession, f"{progress.path}/published", "msg_time", period)
 
     def publish(texts: DataFrame, batch: Batch) -> None:
         fresh = materialize(texts.distinct())

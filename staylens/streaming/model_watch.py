@@ -2,96 +2,45 @@
 
 from __future__ import annotations
 
-import math
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from staylens.functions.clock import HOUR, floor_time
-from staylens.operators import evaluation, text
-from staylens.operators.datasets import has_valid_rating
+from staylens.operators import evaluation, text, traffic
 from staylens.operators.messages import decode_rated, decode_reviews
-from staylens.operators.windows import WINDOW_BOUNDS, WINDOWS, SlidingWindows
+from staylens.operators.windows import WINDOWS, SlidingWindows
 from staylens.sources.tables import ResultTable
 from staylens.sources.topics import Topic
 from staylens.sources.workspace import stage_table
-from staylens.streaming.runner import Progress, adding_up, start_aggregation, start_merging
+from staylens.streaming.runner import Progress, start_aggregation, start_merging
 
 
 def start_served_accuracy(
     ratings: Topic, labelled: DataFrame, table_path: str, progress: Progress, windows: SlidingWindows = WINDOWS
 ) -> StreamingQuery:
-    """Count by window how often the ``labelled`` reviews that pass through were served their true rating."""
+    """Keep by window how often the ``labelled`` reviews that pass through were served their true rating."""
     truths = stage_table(evaluation.true_ratings(labelled), "true-ratings")
-    combine = adding_up(WINDOW_BOUNDS)
-
-    def summarise(served: DataFrame) -> DataFrame:
-        hits = F.when(F.col("rating") == F.col("prediction"), F.col("n")).otherwise(0)
-        panes = evaluation.served_confusion(served, truths, "pane")
-        return combine(windows.spread(panes.select("pane", F.col("n").alias("records"), hits.alias("hits"))))
-
-    served = evaluation.served_ratings(decode_rated(ratings.stream()), windows.pane("msg_time"))
-    return start_merging(
-        served, summarise, combine, ResultTable(served.sparkSession, table_path, "window_start"), progress
-    )
-
-
-def read_served_accuracy(spark: SparkSession, table_path: str) -> DataFrame:
-    return ResultTable(spark, table_path).read().withColumn("accuracy", F.col("hits") / F.col("records"))
+    table = ResultTable(ratings.spark, table_path, "window_start")
+    summarise = partial(traffic.served_accuracy, truths=truths, windows=windows)
+    return start_merging(decode_rated(ratings.stream()), summarise, traffic.merge_served_accuracy, table, progress)
 
 
 def start_unseen_terms(reviews: Topic, training: DataFrame, table_path: str, progress: Progress) -> StreamingQuery:
-    """Count by hour the incoming reviews, their terms, and the terms that no ``training`` review has.
-
-    Terms are counted before they meet the vocabulary, so a common term joins once per hour.
-    """
-    known = stage_table(text.term_occurrences(training).distinct().withColumn("known", F.lit(True)), "vocabulary")
-
-    def summarise(rows: DataFrame) -> DataFrame:
-        uses = rows.select("hour_start", F.posexplode_outer("terms").alias("place", "term"))
-        # A review is counted with its first term, or with the null term if it has none.
-        counted = uses.groupBy("hour_start", "term").agg(
-            F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("reviews"), F.count("term").alias("terms")
-        )
-        unseen = F.when(F.col("known"), 0).otherwise(F.col("terms"))
-        return combine(
-            counted.join(known, "term", "left").select("hour_start", "reviews", "terms", unseen.alias("unseen_terms"))
-        )
-
-    combine = adding_up(["hour_start"])
-    terms = text.with_terms(decode_reviews(reviews.stream())).select(
-        floor_time("sensor_time", HOUR).alias("hour_start"), "terms"
-    )
-    return start_merging(terms, summarise, combine, ResultTable(terms.sparkSession, table_path, "hour_start"), progress)
-
-
-def read_unseen_terms(spark: SparkSession, table_path: str) -> DataFrame:
-    return ResultTable(spark, table_path).read().withColumn("unseen_share", F.try_divide("unseen_terms", "terms"))
+    """Keep by hour the share of the incoming terms that no ``training`` review has."""
+    known_terms = stage_table(text.term_occurrences(training).distinct(), "vocabulary")
+    table = ResultTable(reviews.spark, table_path, "hour_start")
+    summarise = partial(traffic.unseen_terms, known_terms=known_terms)
+    return start_merging(decode_reviews(reviews.stream()), summarise, traffic.merge_unseen_terms, table, progress)
 
 
 def start_frequent_terms(
-    ratings: Topic, table_path: str, progress: Progress, support: float = 0.005, error: float = 0.001
+    ratings: Topic,
+    table_path: str,
+    progress: Progress,
+    support: float = text.FREQUENT_SHARE,
+    error: float = text.FREQUENT_ERROR,
 ) -> StreamingQuery:
-    """Keep a table of the terms that make up at least ``support`` of each served rating's terms.
-
-    The state is one frequent-items sketch per rating, which each task builds in part. No term
-    rarer than ``support - error`` is listed, and counts are off by less than ``error`` of the total.
-    """
-    if not 0 < error < support <= 1:
-        raise ValueError("need 0 < error < support <= 1")
-    # A sketch of m counters errs by at most 3.5 / m of the total; this keeps that below error / 2.
-    counters = math.ceil(8 / error)
-    threshold = support - error / 2
-    candidates = math.ceil(1 / (support - error))
-    sketch = F.call_function("approx_top_k", F.col("term"), F.lit(candidates), F.lit(max(counters, candidates)))
-
-    rated = decode_rated(ratings.stream()).where(has_valid_rating())
-    frequent = (
-        text.term_occurrences(rated, F.col("rating").cast("int"))
-        .groupBy("rating")
-        .agg(F.count("*").alias("total_terms"), sketch.alias("top"))
-        .select("rating", F.inline("top").alias("term", "occurrences"), "total_terms")
-        .where(F.col("occurrences") >= threshold * F.col("total_terms"))
-    )
-    return start_aggregation(frequent, ResultTable(rated.sparkSession, table_path).replace, progress)
+    """Keep a table of each served rating's :func:`text.frequent_terms`. The state is one sketch per rating."""
+    frequent = text.frequent_terms(decode_rated(ratings.stream()), support, error)
+    return start_aggregation(frequent, ResultTable(ratings.spark, table_path).replace, progress)

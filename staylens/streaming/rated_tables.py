@@ -1,102 +1,61 @@
-"""Tables that are kept up to date from the rated stream, whatever order its records come in."""
+"""Tables that are kept up to date from the rated stream, whatever order its records come in.
+
+The ``read_*`` functions leave out the columns that only serve the next merge.
+"""
 
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from staylens.functions.clock import DAY
-from staylens.functions.sketches import distinct_estimate, distinct_sketch
-from staylens.operators.messages import RATED_FIELDS, decode_rated, publication_order
+from staylens.operators import traffic
+from staylens.operators.messages import decode_rated
 from staylens.operators.windows import WINDOW_BOUNDS, WINDOWS, SlidingWindows
 from staylens.sources.tables import ResultTable
 from staylens.sources.topics import Topic
-from staylens.streaming.runner import Progress, adding_up, start_merging
+from staylens.streaming.runner import Progress, start_merging
 
 
 def start_rating_mix(
     ratings: Topic, table_path: str, progress: Progress, windows: SlidingWindows = WINDOWS
 ) -> StreamingQuery:
-    """Keep the number and length of the reviews of each window and rating."""
-    rated = decode_rated(ratings.stream()).where(F.col("rating").isNotNull())
-    combine = adding_up([*WINDOW_BOUNDS, "rating"])
-
-    def summarise(rows: DataFrame) -> DataFrame:
-        panes = rows.groupBy("pane", "rating").agg(
-            F.count("*").alias("reviews"),
-            F.count("review_length").alias("texts"),
-            F.sum("review_length").alias("total_length"),
-        )
-        return combine(windows.spread(panes))
-
-    table = ResultTable(rated.sparkSession, table_path, "window_start")
-    return start_merging(
-        rated.select(windows.pane("msg_time"), "rating", "review_length"), summarise, combine, table, progress
-    )
+    """Keep the number, share and length of the reviews of each window and rating."""
+    table = ResultTable(ratings.spark, table_path, "window_start")
+    summarise = partial(traffic.rating_mix, windows=windows)
+    return start_merging(decode_rated(ratings.stream()), summarise, traffic.merge_rating_mix, table, progress)
 
 
 def read_rating_mix(spark: SparkSession, table_path: str) -> DataFrame:
-    """Each rating's ``reviews``, ``share`` and ``avg_review_length`` by window."""
     mix = ResultTable(spark, table_path).read()
-    totals = mix.groupBy("window_start").agg(F.sum("reviews").alias("window_reviews"))
-    return mix.join(totals, "window_start").select(
-        *WINDOW_BOUNDS,
-        "rating",
-        "reviews",
-        (F.col("reviews") / F.col("window_reviews")).alias("share"),
-        F.try_divide("total_length", "texts").alias("avg_review_length"),
-    )
+    return mix.select(*WINDOW_BOUNDS, "rating", "reviews", "share", "avg_review_length")
 
 
 def start_distinct_reviews(
     ratings: Topic, table_path: str, progress: Progress, windows: SlidingWindows = WINDOWS
 ) -> StreamingQuery:
-    """Keep a count and a sketch of the review texts of each window."""
-    rated = decode_rated(ratings.stream()).where(F.col("review").isNotNull())
-
-    def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*WINDOW_BOUNDS).agg(
-            F.sum("reviews").alias("reviews"), F.hll_union_agg("sketch").alias("sketch")
-        )
-
-    def summarise(rows: DataFrame) -> DataFrame:
-        panes = rows.groupBy("pane").agg(F.count("*").alias("reviews"), distinct_sketch("text_hash").alias("sketch"))
-        return combine(windows.spread(panes))
-
-    hashes = rated.select(windows.pane("msg_time"), F.xxhash64("review").alias("text_hash"))
-    return start_merging(
-        hashes, summarise, combine, ResultTable(rated.sparkSession, table_path, "window_start"), progress
-    )
+    """Keep the number of reviews of each window, and an estimate of their different texts."""
+    table = ResultTable(ratings.spark, table_path, "window_start")
+    summarise = partial(traffic.distinct_reviews, windows=windows)
+    return start_merging(decode_rated(ratings.stream()), summarise, traffic.merge_distinct_reviews, table, progress)
 
 
 def read_distinct_reviews(spark: SparkSession, table_path: str) -> DataFrame:
-    """The exact number of ``reviews`` and the estimated number of ``distinct_reviews`` by window."""
-    estimate = distinct_estimate("sketch", "reviews").alias("distinct_reviews")
-    return ResultTable(spark, table_path).read().select(*WINDOW_BOUNDS, "reviews", estimate)
+    return ResultTable(spark, table_path).read().select(*WINDOW_BOUNDS, "reviews", "distinct_reviews")
 
 
 def start_archive(ratings: Topic, table_path: str, progress: Progress, period: timedelta = DAY) -> StreamingQuery:
     """Archive each complete review once, as first rated, with the number of its ``deliveries``.
 
-    Replays carry new keys and times, so a review is known by its text and arrival time. The table
-    is laid out by ``period`` of arrival; a busy topic calls for a short one.
+    The table is laid out by ``period`` of arrival; a busy topic calls for a short one.
     """
-    complete = decode_rated(ratings.stream()).dropna(subset=list(RATED_FIELDS))
-    first_delivery = ("rating", "msg_time", "msg_partition", "msg_offset")
-
-    def combine(rows: DataFrame) -> DataFrame:
-        reviews = rows.groupBy("sensor_time", "review").agg(
-            F.min_by(F.struct(*first_delivery), publication_order()).alias("first"),
-            F.sum("deliveries").alias("deliveries"),
-        )
-        return reviews.select("review", "sensor_time", "first.*", "deliveries")
-
-    deliveries = complete.select("review", "sensor_time", *first_delivery, F.lit(1).alias("deliveries"))
-    table = ResultTable(complete.sparkSession, table_path, "sensor_time", period)
-    return start_merging(deliveries, combine, combine, table, progress)
+    table = ResultTable(ratings.spark, table_path, "sensor_time", period)
+    rated = decode_rated(ratings.stream())
+    return start_merging(rated, traffic.first_deliveries, traffic.merge_first_deliveries, table, progress)
 
 
 def read_archive(spark: SparkSession, table_path: str) -> DataFrame:

@@ -3,30 +3,34 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from staylens.functions.clock import interval_text
 from staylens.sources.commits import Batch
 from staylens.sources.files import FileSystem
 from staylens.sources.tables import ResultTable
 from staylens.sources.workspace import materialize
 
 Step = Callable[[DataFrame], DataFrame]
+BatchHandler = Callable[[DataFrame, Batch], None]
 
 
 @dataclass(frozen=True)
 class Progress:
     """The shared folder in which a stream keeps its position and state.
 
-    With ``follow`` the stream waits for new input; otherwise it stops once it has caught up.
+    With ``follow`` the stream waits for new input, and starts a batch at most once per ``interval``;
+    otherwise it stops once it has caught up.
     """
 
     path: str
     follow: bool = False
+    interval: timedelta = timedelta(0)
 
     def writer_id(self, spark: SparkSession) -> str:
         """Names the stream to its outputs. Batch numbers start again in a new folder, and so does this."""
@@ -38,8 +42,9 @@ class Progress:
         return files.read_json(path)
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
-        writer = writer.option("checkpointLocation", f"{self.path}/spark")
-        return (writer if self.follow else writer.trigger(availableNow=True)).start()
+        """Start a stream, or resume it from where it was."""
+        trigger = {"processingTime": interval_text(self.interval)} if self.follow else {"availableNow": True}
+        return writer.option("checkpointLocation", f"{self.path}/spark").trigger(**trigger).start()
 
 
 def start_appending(stream: DataFrame, path: str, progress: Progress) -> StreamingQuery:
@@ -47,25 +52,22 @@ def start_appending(stream: DataFrame, path: str, progress: Progress) -> Streami
     return progress.start(stream.writeStream.format("parquet").option("path", path))
 
 
-def start_batches(stream: DataFrame, handle: Callable[[DataFrame, Batch], None], progress: Progress) -> StreamingQuery:
-    """Call ``handle`` with the new rows of each batch. After a failure, a batch may come a second time."""
+def start_batches(stream: DataFrame, handle: BatchHandler, progress: Progress, mode: str = "append") -> StreamingQuery:
+    """Call ``handle`` with the rows of each batch. After a failure, a batch may come a second time."""
     writer = progress.writer_id(stream.sparkSession)
-    return progress.start(stream.writeStream.foreachBatch(lambda rows, number: handle(rows, Batch(writer, number))))
+
+    def handle_numbered(rows: DataFrame, number: int) -> None:
+        handle(rows, Batch(writer, number))
+
+    return progress.start(stream.writeStream.outputMode(mode).foreachBatch(handle_numbered))
 
 
 def start_aggregation(
-    aggregation: DataFrame, handle: Callable[
-        [DataFrame, Batch], None
-    ], progress: Progress, output_mode: str = "complete"
+    aggregation: DataFrame, handle: BatchHandler, progress: Progress, mode: str = "complete"
 ) -> StreamingQuery:
     """Call ``handle`` with the result of a streaming aggregation after each batch."""
-    writer = progress.writer_id(aggregation.sparkSession)
-
-    def handle_result(rows: DataFrame, number: int) -> None:
-        # Computing the rows is what saves the state, so it must happen even if ``handle`` skips the batch.
-        handle(materialize(rows), Batch(writer, number))
-
-    return progress.start(aggregation.writeStream.outputMode(output_mode).foreachBatch(handle_result))
+    # Computing the rows is what saves the state, so it must happen even if ``handle`` skips the batch.
+    return start_batches(aggregation, lambda rows, batch: handle(materialize(rows), batch), progress, mode)
 
 
 def start_merging(
@@ -77,12 +79,3 @@ def start_merging(
     memory, and a batch reads only the periods that it changes.
     """
     return start_batches(stream, lambda rows, batch: table.merge(summarise(rows), combine, batch), progress)
-
-
-def adding_up(keys: Sequence[str]) -> Step:
-    """The step that sums all other columns by ``keys``."""
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))
-
-    return add_up

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,7 +16,6 @@ PROVENANCE = ("source_partition int", "source_offset bigint", "model_version int
 
 
 def start_scoring(
-    spark: SparkSession,
     model_path: str,
     reviews: Topic,
     ratings: Topic,
@@ -32,7 +30,7 @@ def start_scoring(
     start it again on the same progress folder. Keys derive from the review's position, unless
     ``random_keys`` is set. ``keep_record_time`` publishes under the review's own time, for replays.
     """
-    model = load_model(spark, model_path, model_version)
+    model = load_model(reviews.spark, model_path, model_version)
     rated = model.rate(messages.decode_reviews(reviews.stream())).withColumnRenamed("prediction", "rating")
     extras = [
         F.col("msg_partition").alias("source_partition"),

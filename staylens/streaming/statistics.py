@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from staylens.functions.clock import interval_text, micros
+from staylens.functions.clock import interval_text
 from staylens.operators import messages, moments
-from staylens.operators.statistics import MEASURES, window_statistics, window_summaries
+from staylens.operators.audits import with_newest_before
+from staylens.operators.statistics import MEASURES, merge_timely_summaries, timely_summaries, window_statistics
 from staylens.operators.windows import LATENESS, WINDOW_BOUNDS, WINDOWS, SlidingWindows
 from staylens.sources.commits import Batch
 from staylens.sources.tables import ResultTable
@@ -64,30 +65,25 @@ def start_late_dropping(
 ) -> StreamingQuery:
     """Keep window statistics that leave out, and count, the records that come after a window has closed.
 
-    A window is closed once an earlier batch held a record ``lateness`` past its end. Spark's own
-    watermark drops such records too, but only after aggregating them, so it cannot say how many.
+    A record is too late for a window if one ahead of it in its partition is ``lateness`` past the
+    window's end. Spark's own watermark cannot count what it drops, and moves only between batches;
+    this result is the same for any batching, provided that each partition arrives in offset order.
     """
-    rated = _measured(ratings)
-    table = ResultTable(rated.sparkSession, table_path, "window_start")
+    table = ResultTable(ratings.spark, table_path, "window_start")
+    marks = ResultTable(ratings.spark, f"{progress.path}/marks")
 
-    def combine(summaries: DataFrame) -> DataFrame:
-        return moments.merge(summaries, WINDOW_BOUNDS, MEASURES, counters=["late_records"])
+    def highest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("msg_partition").agg(*(F.max(name).alias(name) for name in ("msg_offset", "msg_time")))
 
     def merge(rows: DataFrame, batch: Batch) -> None:
-        rows = materialize(rows)
-        newest_before = F.lit(table.bookmark()).cast("long")
-        is_open = newest_before.isNull() | (F.unix_micros("window_end") + micros(lateness) > newest_before)
-        summaries = window_summaries(rows, windows)
-        figures = (name for name in summaries.columns if name not in (*WINDOW_BOUNDS, "count"))
-        admitted = summaries.select(
-            *WINDOW_BOUNDS,
-            F.when(is_open, F.col("count")).otherwise(0).alias("count"),
-            F.when(is_open, 0).otherwise(F.col("count")).alias("late_records"),
-            *(F.when(is_open, F.col(name)).alias(name) for name in figures),
-        )
-        newest = rows.agg(F.greatest(F.unix_micros(F.max("msg_time")), newest_before)).first()[0]
-        table.merge(combine(admitted), combine, batch, bookmark=newest)
-
+        rows = materialize(rows.withColumn("is_new", F.lit(True)))
+        known = rows.unionByName(marks.read(), allowMissingColumns=True) if marks.exists() else rows
+        summaries = timely_summaries(with_newest_before(known).where("is_new"), lateness, windows)
+        # In this order, a batch that is cut short finds the marks unchanged for as long as it needs them.
+        table.merge(summaries, merge_timely_summaries, batch)
+        marks.merge(highest(rows), highest, batch)
+
+    rated = messages.decode_rated(ratings.stream()).select("msg_partition", "msg_offset", "msg_time", *MEASURES)
     return start_batches(rated, merge, progress)
 
 

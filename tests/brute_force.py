@@ -12,9 +12,12 @@ _SEPARATOR = re.compile(rf"(?:['’]s)?{_MARKS}\s+{_MARKS}", re.ASCII)
 _STOP_WORDS = frozenset(STOP_WORDS)
 
 
+def tokens(text):
+    return [token for token in _SEPARATOR.split(text.lower()) if len(token.encode("utf-16-le")) >= 4]
+
+
 def terms(text):
-    tokens = (token for token in _SEPARATOR.split(text.lower()) if len(token.encode("utf-16-le")) >= 4)
-    return [token for token in tokens if token not in _STOP_WORDS]
+    return [token for token in tokens(text) if token not in _STOP_WORDS]
 
 
 def usable(rows):
@@ -35,11 +38,9 @@ def weighted_scores(pairs):
 
 def chat_reviews(data_dir):
     def is_review(message):
-        body = message["body"]
-        return message["content_type"] == "text" and body is not None and re.split(r"(?a)[\s@]", body)[0] not in (
-            "/start",
-            "/help",
-        )
+        if message["content_type"] != "text" or message["body"] is None:
+            return False
+        return re.split(r"(?a)[\s@]", message["body"])[0] not in ("/start", "/help")
 
     return sorted(
         {(m["update_id"], m["sent_at"], m["body"] + " ") for m in stored(data_dir, "chat_messages") if is_review(m)}

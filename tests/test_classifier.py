@@ -13,7 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from staylens.operators import evaluation, text
-from staylens.operators.classifier import TrainingSettings, train
+from staylens.operators.classifier import NARROWING_LIMIT, TrainingSet, TrainingSettings, train
 from staylens.plans import classifier as queries
 from staylens.plans import messages_sql, text_sql
 from staylens.plans.common_sql import REVIEWS, instant
@@ -84,7 +84,8 @@ def test_rating_ignores_case_keeps_empty_texts_and_skips_missing_ones(spark, toy
     assert probabilities["Good Bed"] == probabilities["good BED"]
 
 
-def test_leaving_out_unused_buckets_does_not_change_the_model(toy):
+@pytest.mark.parametrize("narrowing_limit", [0, NARROWING_LIMIT], ids=["all buckets", "used buckets"])
+def test_the_model_equals_that_of_the_plain_mllib_stages(toy, narrowing_limit):
     regression = LogisticRegression(family="multinomial", regParam=0.001, elasticNetParam=0.8, maxIter=3)
     stages = [
         text.tokenizer(),
@@ -94,8 +95,9 @@ def test_leaving_out_unused_buckets_does_not_change_the_model(toy):
         regression,
     ]
     full_width = Pipeline(stages=stages).fit(toy.withColumn("label", F.col("rating") - 1).coalesce(1))
+    model = TrainingSet(toy, narrowing_limit).fit(TrainingSettings(max_iterations=3))
     assert_same_rows(
-        train(toy, TrainingSettings(max_iterations=3)).rate(toy).select("review", F.posexplode("probabilities")),
+        model.rate(toy).select("review", F.posexplode("probabilities")),
         full_width.transform(toy).select("review", F.posexplode(vector_to_array(F.col("probability")))),
     )
 
@@ -136,9 +138,8 @@ def test_training_job_reports_what_its_matrix_shows(spark, data_dir, training_ro
     rows = records(queries.classifier_training_job(spark, data_dir))
     matrix = Counter({(row["rating"], row["prediction"]): row["n"] for row in rows})
     assert len(rows) == len(matrix) == 25
-    assert Counter(true for true, _ in matrix.elements()) == Counter(
-        row["rating"] for row in brute_force.usable(held_out)
-    )
+    supports = Counter(row["rating"] for row in brute_force.usable(held_out))
+    assert Counter(true for true, _ in matrix.elements()) == supports
     dropped = len(stored(data_dir, "train_reviews")) - len(training_rows)
     for row in rows:
         assert list(row.values())[3:] == pytest.approx(
@@ -183,9 +184,8 @@ class Objective:
         self.values = values / self.deviations[self.columns]
 
     def probabilities(self, weights, intercepts):
-        scores = np.stack(
-            [np.bincount(self.rows, self.values * w[self.columns], self.size) for w in weights], 1
-        ) + intercepts
+        products = [np.bincount(self.rows, self.values * w[self.columns], self.size) for w in weights]
+        scores = np.stack(products, 1) + intercepts
         exponentials = np.exp(scores - scores.max(1, keepdims=True))
         return exponentials / exponentials.sum(1, keepdims=True)
 
@@ -201,13 +201,11 @@ class Objective:
             errors = (self.probabilities(ahead, ahead_intercepts) - self.targets) / self.size
             gradient = np.stack([np.bincount(self.columns, self.values * error[self.rows]) for error in errors.T])
             moved = ahead - step * (gradient + 0.0002 * ahead)
-            new, new_intercepts = np.sign(moved) * np.maximum(
-                np.abs(moved) - step * 0.0008, 0
-            ), ahead_intercepts - step * errors.sum(0)
+            new = np.sign(moved) * np.maximum(np.abs(moved) - step * 0.0008, 0)
+            new_intercepts = ahead_intercepts - step * errors.sum(0)
             momentum = iteration / (iteration + 3)
-            ahead, ahead_intercepts = new + momentum * (new - weights), new_intercepts + momentum * (
-                new_intercepts - intercepts
-            )
+            ahead = new + momentum * (new - weights)
+            ahead_intercepts = new_intercepts + momentum * (new_intercepts - intercepts)
             weights, intercepts = new, new_intercepts
         return self(weights, intercepts)
 
@@ -278,9 +276,8 @@ def test_the_stream_rates_every_valid_review(spark, data_dir, check_ratings):
 
 def test_a_model_swap_rates_every_review_exactly_once(spark, data_dir, check_ratings):
     rows = tuples(queries.model_swap_on_restart(spark, data_dir))
-    assert [row[:3] for row in rows] == [
-        row[:3] for row in tuples(run_sql(data_dir, messages_sql.DECODE_REVIEW_MESSAGES))
-    ]
+    valid = tuples(run_sql(data_dir, messages_sql.DECODE_REVIEW_MESSAGES))
+    assert [row[:3] for row in rows] == [row[:3] for row in valid]
     assert {row[3] for row in rows} == {1, 2}
     assert len({row[2:] for row in rows}) == len({row[2:4] for row in rows})
     check_ratings([(row[2], row[4]) for row in rows])

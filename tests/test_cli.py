@@ -12,7 +12,7 @@ from staylens.sources.models import load_model
 from staylens.sources.tables import read_table
 from staylens.sources.topics import FolderTopic
 from tests import brute_force
-from tests.support import records, stored, tuples
+from tests.support import at, records, stored, tuples
 
 
 @pytest.fixture
@@ -50,7 +50,9 @@ def test_reviews_go_from_raw_files_and_chat_to_gauges(spark, small_data_dir, tmp
 def test_a_tuned_model_rescores_history(spark, tmp_path, run, capsys):
     run("tune {out}/raw {out}/model --strengths 0.1 0.5")
     run("rescore {out}/model {data}/rating_topic.parquet {out}/table")
+    run("predict {out}/model {data}/test_reviews.parquet {out}/predictions --model-version 1")
     assert capsys.readouterr().out.count("(chosen)") == 1
+    assert read_table(spark, f"{tmp_path}/predictions").columns[-2:] == ["prediction", "probabilities"]
     assert not read_table(spark, f"{tmp_path}/table").isEmpty()
 
 
@@ -67,6 +69,16 @@ def test_readings_go_through_the_store_to_configured_alerts(spark, tmp_path, run
     ]
 
 
+def test_a_dashboard_is_narrowed_by_time_and_label(spark, tmp_path, run):
+    run("store-metrics {data}/metric_samples.parquet {out}/store --progress {out}/progress --period 120")
+    run(
+        "dashboard disk-usage {out}/store {out}/sizes"
+        " --label env=prod --start 2024-06-15 --end 2024-06-15T02:02+02:00 --step 60"
+    )
+    charted = read_table(spark, f"{tmp_path}/sizes").select("env", "ts").distinct()
+    assert tuples(charted) == [("prod", at(0)), ("prod", at(60))]
+
+
 @pytest.mark.parametrize(
     "line",
     [
@@ -85,6 +97,8 @@ def test_readings_go_through_the_store_to_configured_alerts(spark, tmp_path, run
         "counter-increases {data}/metric_samples.parquet {out}/table --progress {out}/progress",
         "notify-alerts {data}/metric_samples.parquet {out}/table --progress {out}/progress",
         "record-rule {data}/metric_samples.parquet {out}/table --name cpu --by job",
+        "dashboard consumer-lag {data}/metric_samples.parquet {out}/table",
+        "profile {out}/raw --output {out}/table",
         "query rating_class_balance {data} --output {out}/table",
     ],
     ids=lambda line: line.split()[0],

@@ -8,7 +8,7 @@ import pytest
 from staylens.plans import metrics, statistics, text
 from staylens.plans.common_sql import WINDOWED
 from tests import brute_force
-from tests.support import rated, records, run_sql, sample, tuples, write_dataset
+from tests.support import rated, run_sql, sample, tuples, write_dataset
 
 
 @pytest.fixture(scope="module")

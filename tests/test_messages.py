@@ -49,9 +49,8 @@ def dataset(request):
 def test_each_review_message_is_either_kept_or_rejected_with_a_reason(spark):
     topic = envelopes(spark, [*KEPT, *REJECTED])
     assert tuples(messages.decode_reviews(topic).select("msg_offset", "review")) == list(enumerate(KEPT.values()))
-    assert tuples(messages.rejected_reviews(topic).select("msg_offset", "reason")) == list(
-        enumerate(REJECTED.values(), len(KEPT))
-    )
+    reasons = messages.rejected_reviews(topic).select("msg_offset", "reason")
+    assert tuples(reasons) == list(enumerate(REJECTED.values(), len(KEPT)))
 
 
 def test_an_unreadable_field_leaves_the_others_intact(spark):
@@ -117,7 +116,6 @@ def test_republished_messages_hold_what_was_readable(spark, dataset):
     assert tuples(result.select(["msg_key", *messages.RATED_FIELDS])) == tuples(run_sql(dataset, statement))
     for row in records(result):
         payload = json.loads(row["msg_value"])
-        assert list(payload) == row["field_names"].split(",") == [
-            name for name in messages.RATED_FIELDS if row[name] is not None
-        ]
+        readable = [name for name in messages.RATED_FIELDS if row[name] is not None]
+        assert list(payload) == row["field_names"].split(",") == readable
         assert payload.get("sensor_time", "Z").endswith("Z")

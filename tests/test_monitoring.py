@@ -14,6 +14,7 @@ from staylens.plans import alerts_sql, dashboards, exporter_sql, metrics, metric
 from staylens.sources.dataset import load
 from staylens.sources.schemas import TABLES
 from staylens.sources.tables import read_table
+from tests.awkward import START
 from tests.support import (
     MIDNIGHT,
     assert_same_rows,
@@ -58,6 +59,21 @@ def test_chunks_do_not_show_in_any_result(spark, awkward_dir, chunk_ticks):
     assert_same_rows(alerts.alert_episodes(rows, grid=grid), run_sql(awkward_dir, alerts_sql.ALERT_EPISODES))
 
 
+@pytest.mark.parametrize("evaluate", [series.resample, counters.counter_rates])
+def test_a_time_range_gives_the_same_values_as_the_whole_history(spark, awkward_dir, evaluate):
+    rows, start, end = load(spark, awkward_dir, "metric_samples"), at(START + 450), at(START + 901)
+    ranged = evaluate(rows, Grid(start=start, end=end)).select(*SHOWN_SERIES, "ts", "val")
+    whole = evaluate(rows).select(*ranged.columns)
+    assert not ranged.isEmpty()
+    assert_same_rows(ranged, whole.where((F.col("ts") >= start) & (F.col("ts") < end)))
+    assert "GreaterThanOrEqual(ts," in physical_plan(ranged)
+
+
+@pytest.mark.parametrize("query", [metrics.resample_series, metrics.counter_rates, dashboards.review_dashboard])
+def test_series_are_evaluated_with_a_single_shuffle(spark, data_dir, query):
+    assert physical_plan(query(spark, data_dir)).count("Exchange (") == 1
+
+
 def test_a_rate_allows_for_a_reset(spark):
     rows = samples(spark, [sample(60, 10), sample(120, 20), sample(180, 5), sample(240, 15)])
     assert dict(tuples(counters.counter_rates(rows).select("ts", "val")))[at(300)] == pytest.approx(25 / 180)

@@ -9,13 +9,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from staylens.functions.clock import HOUR
+from staylens.operators.traffic import add_up
 from staylens.sources import tables
 from staylens.sources.commits import Batch, CommitFolder
+from staylens.sources.dataset import spread
 from staylens.sources.schemas import ENVELOPE
 from staylens.sources.tables import ResultTable, append_once, read_table
 from staylens.sources.topics import FolderTopic, KafkaTopic, kafka_envelopes, open_topic
 from staylens.sources.workspace import new_workspace, shared_folder
-from staylens.streaming.runner import adding_up
 from tests.support import assert_same_rows, at, frame, tuples
 
 COUNTS = "ts timestamp, n bigint"
@@ -30,6 +31,10 @@ def counts(spark, *hours):
     return frame(spark, [(at(3600 * hour), 1) for hour in hours], COUNTS)
 
 
+def add_counts(rows):
+    return add_up(rows, ["ts"], ["n"])
+
+
 def messages(spark, count, tasks):
     return spark.range(count, numPartitions=tasks).select(F.lit(b"k").alias("msg_key"), F.lit(b"v").alias("msg_value"))
 
@@ -68,9 +73,9 @@ def test_the_latest_commit_is_found_whatever_their_number(spark, path):
 
 def test_a_merge_rewrites_only_the_periods_that_it_touches(spark, path):
     table = ResultTable(spark, path, "ts", HOUR)
-    table.merge(counts(spark, -1, 0, 1), adding_up(["ts"]), Batch("job", 0))
+    table.merge(counts(spark, -1, 0, 1), add_counts, Batch("job", 0))
     for _ in range(2):
-        table.merge(counts(spark, 1, 30), adding_up(["ts"]), Batch("job", 1))
+        table.merge(counts(spark, 1, 30), add_counts, Batch("job", 1))
     assert tuples(read_table(spark, path)) == [(at(-3600), 1), (at(0), 1), (at(3600), 2), (at(108_000), 1)]
     assert len(list(Path(path).glob("commit=2/period=*"))) == 2
 
@@ -93,12 +98,9 @@ def test_a_failed_write_is_never_seen(spark, path):
     with pytest.raises(FileNotFoundError):
         table.read()
     table.replace(counts(spark, 0))
+    failing = spark.range(1).select(F.lit(at(0)).alias("ts"), F.raise_error("failed").cast("long").alias("n"))
     with pytest.raises(PySparkException):
-        table.replace(
-            counts(spark, 1).unionByName(
-                spark.range(1).select(F.lit(at(0)).alias("ts"), F.raise_error("failed").cast("long").alias("n"))
-            )
-        )
+        table.replace(counts(spark, 1).unionByName(failing))
     assert tuples(table.read()) == [(at(0), 1)]
 
 
@@ -136,7 +138,9 @@ def test_a_kafka_address_reads_from_the_earliest_offset_and_tolerates_losses(spa
 
 
 def test_kafka_rows_become_envelopes(spark):
-    kafka_schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+    kafka_schema = (
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+    )
     rows = frame(spark, [(b"k", b"v", "statistics", 1, 7, at(0), 0)], kafka_schema)
     assert_same_rows(kafka_envelopes(rows), frame(spark, [(7, 1, "statistics", b"k", b"v", at(0), 0)], ENVELOPE))
 
@@ -149,3 +153,15 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize(("files", "bytes_per_task", "tasks"), [(1, 100, 4), (1, 10**6, None), (2, 100, None)])
+def test_an_input_is_spread_only_if_it_has_work_for_idle_cores(spark, path, files, bytes_per_task, tasks):
+    spark.range(1000, numPartitions=files).write.parquet(path)
+    rows = spark.read.parquet(path)
+    dealt = spread(rows, path, bytes_per_task=bytes_per_task)
+    assert_same_rows(dealt, rows)
+    if tasks:
+        assert dealt.select(F.spark_partition_id()).distinct().count() == tasks
+    else:
+        assert dealt is rows

@@ -5,9 +5,10 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from staylens.operators import messages, series
+from staylens.operators import audits, messages
 from staylens.plans import alerts_sql, gauges_sql, messages_sql, metrics_sql, served_sql, statistics_sql, text_sql
 from staylens.sources.commits import CommitFolder
 from staylens.sources.dataset import load, stream_parquet
@@ -111,9 +112,7 @@ def test_served_accuracy(spark, awkward_dir, crashing_replay, table, progress):
         at_random(),
         lambda path: model_watch.start_served_accuracy(FolderTopic(spark, path), labelled, table, progress),
     )
-    assert_same_rows(
-        model_watch.read_served_accuracy(spark, table), run_sql(awkward_dir, served_sql.SERVED_ACCURACY_STREAM)
-    )
+    assert_same_rows(read_table(spark, table), run_sql(awkward_dir, served_sql.SERVED_ACCURACY_STREAM))
 
 
 def test_unseen_terms(spark, awkward_dir, crashing_replay, table, progress):
@@ -123,9 +122,7 @@ def test_unseen_terms(spark, awkward_dir, crashing_replay, table, progress):
         at_random(),
         lambda path: model_watch.start_unseen_terms(FolderTopic(spark, path), training, table, progress),
     )
-    assert_same_rows(
-        model_watch.read_unseen_terms(spark, table), run_sql(awkward_dir, text_sql.UNSEEN_TERM_RATE_STREAM)
-    )
+    assert_same_rows(read_table(spark, table), run_sql(awkward_dir, text_sql.UNSEEN_TERM_RATE_STREAM))
 
 
 def test_frequent_terms(spark, data_dir, crashing_replay, table, progress):
@@ -185,9 +182,8 @@ def test_a_lateness_makes_window_statistics_publish_changes_only(spark, table, p
             FolderTopic(spark, path), topic, progress, lateness=timedelta(minutes=1)
         ),
     )
-    counts = messages.decode_statistics(topic.read()).groupBy(
-        F.col("window_start") > at(3600), F.col("count").alias("n")
-    ).count()
+    published = messages.decode_statistics(topic.read())
+    counts = published.groupBy(F.col("window_start") > at(3600), F.col("count").alias("n")).count()
     assert tuples(counts) == [(False, 1, 10), (True, 1, 10), (True, 2, 10)]
 
 
@@ -203,13 +199,28 @@ def test_closed_windows_are_appended_once_and_forgotten(spark, awkward_dir, tabl
     assert runs[-1].lastProgress.stateOperators[0].numRowsTotal <= 12
 
 
+def test_the_same_records_are_too_late_however_the_partitions_are_batched(
+    spark, awkward_dir, crashing_replay, table, progress
+):
+    envelopes = load(spark, awkward_dir, "rating_topic")
+    crashing_replay(
+        envelopes,
+        F.ntile(3).over(Window.partitionBy("msg_partition").orderBy("msg_offset")),
+        lambda path: statistics.start_late_dropping(FolderTopic(spark, path), table, progress),
+    )
+    windows = statistics.read_late_dropping(spark, table)
+    assert_same_rows(windows, run_sql(awkward_dir, statistics_sql.LATE_DROPPING_STATISTICS_STREAM))
+    missed = sum(row["missed_windows"] for row in records(audits.late_records(envelopes)))
+    assert sum(row["late_records"] for row in records(windows)) == missed > 0
+
+
 def test_metric_store(spark, awkward_dir, crashing_replay, table, progress):
     crashing_replay(
         load(spark, awkward_dir, "metric_samples"),
         at_random(),
         lambda path: metric_store.start_ingest(stream_parquet(spark, path, SAMPLE), table, progress),
     )
-    assert_same_rows(series.shown(read_table(spark, table)), run_sql(awkward_dir, metrics_sql.METRIC_STORE_INGEST))
+    assert_same_rows(read_table(spark, table).drop("labels"), run_sql(awkward_dir, metrics_sql.METRIC_STORE_INGEST))
 
 
 @pytest.mark.parametrize("order", ["random", "forwards", "backwards", "hours at random"])

@@ -1,12 +1,14 @@
 """Tokens, terms and buckets of made-up texts."""
 
 import math
+import random
 
 import pytest
 
 from staylens.operators import text
 from staylens.plans import text as queries
 from staylens.plans.text_sql import STOP_WORDS
+from tests import brute_force
 from tests.support import frame, physical_plan, tuples
 
 EXAMPLES = {
@@ -28,6 +30,18 @@ def test_tokens_and_terms(spark):
     assert {review: (" ".join(tokens), " ".join(terms)) for _, review, tokens, terms in found} == EXAMPLES
 
 
+def test_any_mix_of_marks_and_spaces_is_split_as_by_the_plain_pattern(spark):
+    rng = random.Random(2)
+    texts = ["".join(rng.choices("aS s'’.!—-\n1é", k=rng.randrange(30))) for _ in range(20_000)]
+    found = tuples(text.with_tokens(reviews(spark, *texts)))
+    assert [tokens for _, _, tokens in found] == [brute_force.tokens(review) for review in texts]
+
+
+def test_a_million_marks_in_a_row_are_one_token(spark):
+    shout = "wow" + "!" * 1_000_000
+    assert tuples(text.with_tokens(reviews(spark, f"just {shout}")).select("tokens")) == [(["just", shout],)]
+
+
 def test_the_sql_has_sparks_stop_words(spark):
     assert text.stop_word_remover().getStopWords() == STOP_WORDS
 
