@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from staylens.cli.arguments import (
     OUTPUT,
+    STATISTICS,
     STREAM,
     TABLE,
     CommandGroup,
@@ -19,12 +20,14 @@ from staylens.cli.arguments import (
     period_argument,
     progress_of,
     seconds,
+    topic_of,
 )
 from staylens.functions.clock import HOUR
 from staylens.jobs import end_to_end, monitoring
 from staylens.operators.alerts import STANDARD_RULES, AlertRule
 from staylens.operators.counters import CPU_RULE, RecordingRule
 from staylens.operators.dashboards import DASHBOARDS, LOG_SIZE, REPLICA_COUNT
+from staylens.operators.gauges import SCRAPE_INSTANCE, SCRAPE_INTERVAL
 from staylens.operators.series import GRID, Grid, matching
 from staylens.sources.dataset import stream_parquet
 from staylens.sources.schemas import SAMPLE
@@ -69,6 +72,17 @@ def export_metrics(spark: SparkSession, args: Namespace) -> None:
     monitoring.export_metrics(read_table(spark, args.readings), args.config, args.output)
 
 
+@command(
+    STATISTICS,
+    TABLE,
+    argument("--every", "seconds between scrapes", type=seconds, default=SCRAPE_INTERVAL),
+    argument("--instance", "the instance label of the samples", default=SCRAPE_INSTANCE),
+)
+def scrape_gauges(spark: SparkSession, args: Namespace) -> None:
+    """Store the history of the review gauges as samples for dashboards and alerts."""
+    monitoring.scrape_gauges(topic_of(spark, args, "statistics"), args.table, args.every, args.instance)
+
+
 @command(SAMPLES, TABLE, *STREAM, period_argument(HOUR))
 def store_metrics(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Merge arriving samples into a table with one value per series and time."""

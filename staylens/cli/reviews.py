@@ -14,6 +14,7 @@ from staylens.cli.arguments import (
     RATINGS,
     RAW,
     REVIEWS,
+    STATISTICS,
     STREAM,
     TABLE,
     TRAIN,
@@ -35,7 +36,6 @@ from staylens.streaming import dispatch, ingest, model_watch, rated_tables, scor
 
 command = CommandGroup()
 
-STATISTICS = argument("statistics", "the statistics topic")
 CLOSING = argument("--lateness", "seconds for which a window stays open", type=seconds, default=LATENESS)
 WINDOW = (
     argument("--window", "window size in seconds", type=seconds, default=WINDOWS.size),

@@ -37,10 +37,11 @@ OVERWRITE = argument("--overwrite", "supersede the model in an existing folder",
     OUTPUT,
     argument("--test-share", "share of the records to hold out", type=float, default=TEST_SHARE),
     argument("--seed", "seed of the choice", type=int, default=SEED),
+    argument("--label", "keep all columns under their header names, this one being the label"),
 )
 def split(spark: SparkSession, args: Namespace) -> None:
     """Split raw CSV files into training and test files, and export the test reviews without labels."""
-    splitting.split_dataset(spark, args.raw, args.output, args.test_share, args.seed)
+    splitting.split_dataset(spark, args.raw, args.output, args.test_share, args.seed, args.label)
 
 
 @command(

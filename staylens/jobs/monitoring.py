@@ -1,8 +1,9 @@
-"""Batch jobs of the monitoring side: exporting readings, recording rules and evaluating alerts."""
+"""Batch jobs of the monitoring side: exporting readings and gauges, recording rules and evaluating alerts."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,10 +11,12 @@ from staylens.functions.clock import HOUR
 from staylens.operators.alerts import STANDARD_RULES, AlertRule, alert_states
 from staylens.operators.counters import CPU_RULE, RecordingRule
 from staylens.operators.exporter import export_samples
+from staylens.operators.gauges import SCRAPE_INSTANCE, SCRAPE_INTERVAL, scraped_samples
 from staylens.operators.series import GRID, Grid
 from staylens.sources.dataset import load
 from staylens.sources.files import FileSystem
 from staylens.sources.tables import ResultTable, is_result_table, read_table
+from staylens.sources.topics import Topic
 
 
 def export_metrics(readings: DataFrame, config_dir: str, output_path: str) -> None:
@@ -27,6 +30,14 @@ def export_metrics(readings: DataFrame, config_dir: str, output_path: str) -> No
     export_samples(readings, filters, rules, targets).write.parquet(output_path)
 
 
+def scrape_gauges(
+    statistics: Topic, table_path: str, interval: timedelta = SCRAPE_INTERVAL, instance: str = SCRAPE_INSTANCE
+) -> None:
+    """Store the history of the review gauges as samples, beside any other series. A rerun replaces them."""
+    table = ResultTable(statistics.spark, table_path, "ts")
+    table.upsert(scraped_samples(statistics.read(), interval, instance), ["metric", "instance", "ts"])
+
+
 def read_samples(spark: SparkSession, path: str, grid: Grid = GRID) -> DataFrame:
     """Read stored samples. Of a metric store, only the periods that the grid's instants see are listed."""
     if is_result_table(spark, path):

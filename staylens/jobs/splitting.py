@@ -7,25 +7,38 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from staylens.operators.datasets import SEED, TEST_SHARE, split_exact
-from staylens.sources.text_files import read_labelled_csv, write_csv, write_json_lines
+from staylens.operators.datasets import SEED, TEST_SHARE, split_exact, strip_label
+from staylens.sources.text_files import read_labelled_csv, read_raw_csv, write_csv, write_json_lines
 
 
 @dataclass(frozen=True)
 class SplitFolders:
+    """Where :func:`split_dataset` has put its files."""
+
     train: str
     test: str
     unlabelled: str
 
 
 def split_dataset(
-    spark: SparkSession, raw_path: str, output_path: str, test_share: float = TEST_SHARE, seed: int = SEED
+    spark: SparkSession,
+    raw_path: str,
+    output_path: str,
+    test_share: float = TEST_SHARE,
+    seed: int = SEED,
+    label: str | None = None,
 ) -> SplitFolders:
-    """Split raw CSV files into training and test CSV files, and export the test reviews without labels."""
+    """Split raw CSV files into training and test CSV files, and export the test reviews without labels.
+
+    Review and rating go by position, unless the name of the ``label`` column is given. Then all
+    columns are kept, with names from the header and inferred types.
+    """
     folders = SplitFolders(f"{output_path}/train", f"{output_path}/test", f"{output_path}/unlabelled")
-    records = split_exact(read_labelled_csv(spark, raw_path).select("review", "rating"), test_share, seed)
+    raw = read_raw_csv(spark, raw_path) if label else read_labelled_csv(spark, raw_path).select("review", "rating")
+    records = split_exact(raw, test_share, seed)
     train, test = (records.where(F.col("split") == side).drop("split") for side in ("train", "test"))
+    unlabelled = strip_label(test, label or "rating")
     write_csv(train, folders.train)
     write_csv(test, folders.test)
-    write_json_lines(test.select("review"), folders.unlabelled)
+    write_json_lines(unlabelled, folders.unlabelled)
     return folders

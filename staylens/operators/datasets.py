@@ -36,6 +36,14 @@ def record_status() -> Column:
     return F.when(no_review, "no_review").when(~has_valid_rating(), "bad_rating").otherwise("usable")
 
 
+def strip_label(rows: DataFrame, label: str = "rating") -> DataFrame:
+    """The rows as messages carry them: without the ``label`` column, and with names in lower case."""
+    if label not in rows.columns:
+        raise ValueError(f"there is no label column {label} among {', '.join(rows.columns)}")
+    unlabelled = rows.drop(label)
+    return unlabelled.toDF(*(name.lower() for name in unlabelled.columns))
+
+
 def split_stable(rows: DataFrame, key: str, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """Add ``split``, 'test' for about ``test_share`` of the rows and 'train' for the others.
 
@@ -52,12 +60,15 @@ def split_exact(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SEE
     equal rows are numbered and each copy is drawn on its own.
     """
     share = _exact(test_share)
+    # Names from a file's header may hold dots, or clash with those that are added here.
+    names = {name: f"column_{place}" for place, name in enumerate(rows.columns)}
+    renamed = rows.toDF(*names.values())
     if key:
-        drawn = rows.withColumn("_draw", _draw(seed, key))
+        drawn = renamed.withColumn("_draw", _draw(seed, names[key]))
     else:
-        drawn = number_copies(rows).withColumn("_draw", _draw(seed, *rows.columns, "copy_no"))
+        drawn = number_copies(renamed).withColumn("_draw", _draw(seed, *renamed.columns, "copy_no"))
     drawn = stage_table(drawn, "split")
-    return drawn.select(*rows.columns, _side(_among_lowest_draws(drawn, share)).alias("split"))
+    return drawn.select(*renamed.columns, _side(_among_lowest_draws(drawn, share))).toDF(*rows.columns, "split")
 
 
 def number_copies(rows: DataFrame, copies_per_task: int = COPIES_PER_TASK) -> DataFrame:

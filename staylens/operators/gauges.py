@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.clock import ceil_tick, tick_time
+from staylens.functions.labels import label_map
 from staylens.operators import scans
 from staylens.operators.messages import decode_statistics, publication_order
+from staylens.operators.series import as_samples
 from staylens.sources.workspace import materialize
 
 # The exported metric names, each gauge with the field of a statistics message that sets it.
@@ -24,7 +26,11 @@ GAUGES = {
     "hotel_review_avg_processing_time_ms": "avg_time_diff_ms",
 }
 MESSAGE_COUNTER = "hotel_reviews_ratings_processed_total"
+
+# How the gauges are scraped, and as which target.
 SCRAPE_INTERVAL = timedelta(seconds=5)
+SCRAPE_JOB = "hotel-reviews"
+SCRAPE_INSTANCE = "gauges"
 
 _GAUGE_FIELDS = dict.fromkeys(GAUGES.values(), "double")
 _CHARTED_FIELDS = ("avg_rating", "avg_review_length", "avg_time_diff_ms")
@@ -92,20 +98,32 @@ def message_counter(envelopes: DataFrame, interval: timedelta = SCRAPE_INTERVAL)
 
 def scraped_history(envelopes: DataFrame, interval: timedelta = SCRAPE_INTERVAL) -> DataFrame:
     """The three charted gauges at every scrape from the first message to the last; 0 until set."""
+    seconds = (F.col("avg_time_diff_ms") / 1000).alias("avg_processing_seconds")
+    return _scrapes(envelopes, _CHARTED_FIELDS, interval).select("ts", "avg_rating", "avg_review_length", seconds)
+
+
+def scraped_samples(
+    envelopes: DataFrame, interval: timedelta = SCRAPE_INTERVAL, instance: str = SCRAPE_INSTANCE
+) -> DataFrame:
+    """All gauges and the counter at every scrape, as samples that dashboards, rates and alerts can read."""
+    values = {metric: F.col(field) for metric, field in GAUGES.items()}
+    values[MESSAGE_COUNTER] = F.col("messages").cast("double")
+    target = {"job": F.lit(SCRAPE_JOB), "instance": F.lit(instance), "labels": label_map({})}
+    scrapes = _scrapes(envelopes, list(GAUGES.values()), interval)
+    return as_samples(scrapes.select("ts", _by_metric(values)).withColumns(target))
+
+
+def _scrapes(envelopes: DataFrame, fields: Sequence[str], interval: timedelta) -> DataFrame:
+    """At each scrape ``ts``, the ``messages`` so far and the value that each of the ``fields`` last had."""
     changes = materialize(
-        decode_statistics(envelopes, dict.fromkeys(_CHARTED_FIELDS, "double"))
+        decode_statistics(envelopes, dict.fromkeys(fields, "double"))
         .groupBy(ceil_tick("msg_time", interval).alias("tick"))
-        .agg(*(_last_set(field).alias(field) for field in _CHARTED_FIELDS))
+        .agg(F.count("*").alias("new_messages"), *(_last_set(field).alias(field) for field in fields))
     )
     first, last = changes.agg(F.min("tick"), F.max("tick")).first()
     # With its tick in front, the greatest value so far is the one that was set last.
-    dated = {field: F.when(F.col(field).isNotNull(), F.struct("tick", field)) for field in _CHARTED_FIELDS}
-    scrapes = scans.every_tick(changes, first, last).withColumns(dated)
-    held = scans.running(scrapes, F.col("tick"), {f"held_{field}": scans.maximum(field) for field in _CHARTED_FIELDS})
-    value = {field: F.coalesce(F.col(f"held_{field}")[field], F.lit(0.0)) for field in _CHARTED_FIELDS}
-    return held.select(
-        tick_time(F.col("tick"), interval).alias("ts"),
-        value["avg_rating"].alias("avg_rating"),
-        value["avg_review_length"].alias("avg_review_length"),
-        (value["avg_time_diff_ms"] / 1000).alias("avg_processing_seconds"),
-    )
+    dated = {field: F.when(F.col(field).isNotNull(), F.struct("tick", field)) for field in fields}
+    folds = {"messages": scans.total("new_messages"), **{f"held_{field}": scans.maximum(field) for field in fields}}
+    held = scans.running(scans.every_tick(changes, first, last).withColumns(dated), F.col("tick"), folds)
+    values = (F.coalesce(F.col(f"held_{field}")[field], F.lit(0.0)).alias(field) for field in fields)
+    return held.select(tick_time(F.col("tick"), interval).alias("ts"), "messages", *values)

@@ -59,8 +59,10 @@ def merge(packs: DataFrame, step: timedelta = MICROSECOND, buffer_bytes: int = B
 
 
 def unpack(packs: DataFrame) -> DataFrame:
-    """One row for each sample, with its ``ts``, ``val`` and ``place`` in the arrays of its pack."""
-    return packs.select("*", F.posexplode("times").alias("place", "ts")).withColumn("val", F.get("vals", "place"))
+    """One row for each sample, with ``ts``, ``val`` and the ``next_ts`` in its pack in place of the arrays."""
+    next_times = F.slice("times", 2, F.size("times"))
+    points = F.arrays_zip("times", "vals", next_times)
+    return packs.select("*", F.inline_outer(points).alias("ts", "val", "next_ts")).drop("times", "vals")
 
 
 def _key(label_names: Column, label_values: Column) -> Column:

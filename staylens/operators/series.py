@@ -128,9 +128,8 @@ def with_labels(rows: DataFrame) -> DataFrame:
 
 def distinct_samples(samples: DataFrame, step: timedelta = MICROSECOND) -> DataFrame:
     """One sample for each series and time or, given a ``step``, only the latest of each step."""
-    return unpack(with_labels(pack(samples.withColumn("chunk", floor_tick("ts", HOUR)), step))).select(
-        *SERIES, "labels", "label_text", "ts", "val"
-    )
+    packed = pack(samples.withColumn("chunk", floor_tick("ts", HOUR)), step)
+    return unpack(with_labels(packed)).select(*SERIES, "labels", "label_text", "ts", "val")
 
 
 def as_samples(rows: DataFrame) -> DataFrame:
@@ -158,14 +157,13 @@ def value_spans(samples: DataFrame, grid: Grid = GRID) -> DataFrame:
     """
     final_tick = F.max("last_tick").over(Window.partitionBy(*SERIES))
     packed = with_labels(grid.packs(samples, grid.step).withColumn("final_tick", final_tick))
-    superseded = grid.first_tick(F.get("times", F.col("place") + 1))
     spans = unpack(packed).withColumns(
         {
             "first_tick": F.greatest("first_tick", grid.first_tick("ts")),
-            "last_tick": F.least("last_tick", grid.last_tick("ts"), superseded - 1),
+            "last_tick": F.least("last_tick", grid.last_tick("ts"), grid.first_tick("next_ts") - 1),
         }
     )
-    return spans.where(F.col("first_tick") <= F.col("last_tick")).drop("chunk", "times", "vals", "place")
+    return spans.where(F.col("first_tick") <= F.col("last_tick")).drop("chunk", "next_ts")
 
 
 def each_tick(spans: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ from staylens.sources.tables import read_table
 from staylens.sources.text_files import write_csv
 from staylens.sources.topics import RATING_TOPIC, FolderTopic
 from staylens.sources.workspace import new_workspace
-from staylens.streaming.replay import replay, time_slice
+from staylens.streaming.replay import equal_slices, replay, time_slice
 from staylens.streaming.scoring import PROVENANCE, start_scoring
 
 LATENCY_WAVES = 3
@@ -151,7 +151,7 @@ def model_swap_on_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         return start_scoring(model_path, FolderTopic(spark, reviews_path), ratings, progress)
 
     envelopes = load_spread(spark, data_dir, "review_topic")
-    halves = time_slice(messages.decode_reviews(envelopes), "sensor_time", 2, placed_by="msg_time")
+    halves = equal_slices(messages.decode_reviews(envelopes), F.col("msg_offset"), 2)
     replay(envelopes, halves, deploy_next_model)
     return messages.decode(ratings.read(*PROVENANCE), RATED_FIELDS).select(
         F.col("source_partition").alias("msg_partition"),

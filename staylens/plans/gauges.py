@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staylens.jobs.monitoring import scrape_gauges
 from staylens.operators import gauges
 from staylens.operators.messages import decode_statistics
 from staylens.operators.statistics import hourly_rollup
 from staylens.plans.support import fill_table, stored_topic
 from staylens.sources.dataset import load_spread
 from staylens.sources.tables import read_table
+from staylens.sources.workspace import new_workspace
 from staylens.streaming.dispatch import read_latest_windows, start_gauges, start_latest_windows
 
 
@@ -47,3 +49,10 @@ def message_counter(spark: SparkSession, data_dir: str) -> DataFrame:
 def scraped_gauge_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review dashboard, backfilled as five-second scrapes of the gauges would have recorded it."""
     return gauges.scraped_history(load_spread(spark, data_dir, "statistics_topic"))
+
+
+def gauge_scrape_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all gauges and the message counter as five-second samples for the monitoring side, and list those."""
+    table = new_workspace(spark, "table")
+    scrape_gauges(stored_topic(spark, data_dir, "statistics_topic"), table)
+    return read_table(spark, table).drop("labels")

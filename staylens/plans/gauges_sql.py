@@ -60,13 +60,15 @@ SELECT ts, count(*) AS messages, (sum(count(*)) OVER (ORDER BY ts))::BIGINT AS r
 FROM (SELECT {instant("(epoch_ms(msg_time) + 4999) // 5000 * 5000")} AS ts FROM messages) GROUP BY ts
 """
 
-SCRAPED_GAUGE_HISTORY = f"""
-WITH {_SETTINGS},
+_SCRAPES = f"""{_SETTINGS},
 changes AS (SELECT field, msg_time, first(val ORDER BY {_LATEST_FIRST}) AS val FROM settings GROUP BY ALL),
 scrapes AS (
     SELECT {instant("unnest(generate_series(first_tick, last_tick)) * 5000")} AS ts
     FROM (SELECT (epoch_ms(min(msg_time)) + 4999) // 5000 AS first_tick,
-                 (epoch_ms(max(msg_time)) + 4999) // 5000 AS last_tick FROM messages))
+                 (epoch_ms(max(msg_time)) + 4999) // 5000 AS last_tick FROM messages))"""
+
+SCRAPED_GAUGE_HISTORY = f"""
+WITH {_SCRAPES}
 SELECT ts, coalesce(r.val, 0) AS avg_rating, coalesce(l.val, 0) AS avg_review_length,
        coalesce(t.val, 0) / 1000 AS avg_processing_seconds
 FROM scrapes
@@ -74,3 +76,14 @@ ASOF LEFT JOIN (FROM changes WHERE field = 'avg_rating') AS r ON ts >= r.msg_tim
 ASOF LEFT JOIN (FROM changes WHERE field = 'avg_review_length') AS l ON ts >= l.msg_time
 ASOF LEFT JOIN (FROM changes WHERE field = 'avg_time_diff_ms') AS t ON ts >= t.msg_time
 """
+
+GAUGE_SCRAPE_JOB = f"""
+WITH {_SCRAPES},
+totals AS (SELECT msg_time, sum(count(*)) OVER (ORDER BY msg_time) AS total FROM messages GROUP BY msg_time)
+SELECT metric, 'hotel-reviews' AS job, 'gauges' AS instance, ts, coalesce(val, 0) AS val
+FROM (
+    SELECT metric, ts, val FROM (FROM scrapes, gauges) AS wanted
+    ASOF LEFT JOIN changes ON wanted.field = changes.field AND ts >= msg_time
+    UNION ALL
+    SELECT 'hotel_reviews_ratings_processed_total', ts, total::DOUBLE FROM scrapes ASOF JOIN totals ON ts >= msg_time)
+"""

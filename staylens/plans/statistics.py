@@ -9,6 +9,7 @@ from staylens.jobs.daily_statistics import merge_load, read_daily_statistics
 from staylens.operators import statistics
 from staylens.operators.audits import with_arrival_time
 from staylens.operators.messages import STATISTICS_FIELDS, decode, decode_rated, decode_statistics
+from staylens.operators.windows import LATENESS
 from staylens.plans.support import fill_table, new_progress, new_topic, stored_topic
 from staylens.sources.dataset import load, load_spread
 from staylens.sources.tables import read_table
@@ -42,6 +43,18 @@ def window_statistics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_statistics(published.read_last_publication()).select(*STATISTICS_FIELDS)
 
 
+def changed_window_statistics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the rated messages in time order with bounded state, and list the latest publication of each window."""
+    envelopes = load_spread(spark, data_dir, "rating_topic")
+    published, progress = new_topic(spark, STATISTICS_TOPIC), new_progress(spark)
+    replay(
+        envelopes,
+        time_slice(envelopes, "msg_time", 2),
+        lambda path: start_window_statistics(FolderTopic(spark, path), published, progress, lateness=LATENESS),
+    )
+    return statistics.latest_revisions(decode_statistics(published.read())).select(*STATISTICS_FIELDS)
+
+
 def closed_window_statistics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the rated messages in time order, with a stop half-way, and list the windows that closed."""
     envelopes = load_spread(spark, data_dir, "rating_topic")

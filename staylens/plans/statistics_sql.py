@@ -30,6 +30,8 @@ SELECT window_start, window_end, {_figures()} FROM windowed GROUP BY window_star
 
 WINDOW_STATISTICS_JOB = SLIDING_REVIEW_STATISTICS
 
+CHANGED_WINDOW_STATISTICS_STREAM = SLIDING_REVIEW_STATISTICS
+
 CLOSED_WINDOW_STATISTICS_STREAM = f"""
 {SLIDING_REVIEW_STATISTICS}
 HAVING window_end <= (SELECT max(msg_time) FROM rating_topic) - INTERVAL 1 MINUTE

@@ -18,7 +18,12 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.sql.streaming.metricsEnabled": "true",
+    # A stream checkpoints in every batch; this lets Spark clear those folders away again.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # These three cut the fixed cost of planning and compiling, which a stream pays for every batch.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -28,7 +33,9 @@ def local_settings(cores: int, memory: str = "8g") -> dict[str, str]:
     return {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.files.openCostInBytes": "512k",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # On a local disk the default manager starts several processes for every progress file.

@@ -1,5 +1,7 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -8,6 +10,10 @@ from tests.awkward import awkward_tables
 from tests.support import write_dataset
 
 
+def pytest_configure(config):
+    config.addinivalue_line("markers", "runs(query, dataset_fixture): the query behind the fixture outcome")
+
+
 def pytest_addoption(parser):
     parser.addoption("--dataset", default="sf0.01", help="the dataset in TEST_DATA_DIR to run the queries on")
     parser.addoption("--seed", type=int, default=1, help="the seed of the awkward dataset")
@@ -45,3 +51,26 @@ def awkward_dir(spark, tmp_path_factory, request):
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory):
     return write_dataset(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module")
+def pending_outcomes(request, spark):
+    """Starts the queries of a module's tests side by side, since a small query keeps only one core busy."""
+
+    def run(query, folder):
+        result = query(spark, folder)
+        return SimpleNamespace(folder=folder, result=result, rows=result.toArrow())
+
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            test.nodeid: pool.submit(run, mark.args[0], request.getfixturevalue(mark.args[1]))
+            for test in request.session.items
+            if test.module is request.module and (mark := test.get_closest_marker("runs"))
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def outcome(request, pending_outcomes):
+    """For a test marked ``runs(query, dataset_fixture)``: the ``folder``, the query's ``result`` and its ``rows``."""
+    return pending_outcomes.pop(request.node.nodeid).result()

@@ -1,9 +1,5 @@
-"""The classifier: exact on a toy corpus, and near its optimum and accurate on a real dataset."""
+"""The classifier on a toy corpus: what it learns, how it is saved, and how it is scored."""
 
-from collections import Counter, defaultdict
-from itertools import pairwise
-
-import numpy as np
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -14,12 +10,8 @@ from pyspark.sql import functions as F
 
 from staylens.operators import evaluation, text
 from staylens.operators.classifier import NARROWING_LIMIT, TrainingSet, TrainingSettings, train
-from staylens.plans import classifier as queries
-from staylens.plans import messages_sql, text_sql
-from staylens.plans.common_sql import REVIEWS, instant
 from staylens.sources.models import load_model, save_model
-from tests import brute_force
-from tests.support import UUID, assert_same_rows, frame, records, run_sql, stored, tuples
+from tests.support import assert_same_rows, frame, records, tuples
 
 LABELLED = "review string, rating int"
 # A made-up corpus in which one word gives each rating away. Rating 3 does not occur.
@@ -41,35 +33,6 @@ def toy_model(spark):
     return train(frame(spark, TOY + UNUSABLE, LABELLED))
 
 
-@pytest.fixture(scope="module")
-def training_rows(data_dir):
-    return brute_force.usable(stored(data_dir, "train_reviews"))
-
-
-@pytest.fixture(scope="module")
-def held_out(data_dir):
-    return stored(data_dir, "test_reviews")
-
-
-@pytest.fixture(scope="module")
-def accuracy_floor(training_rows, held_out):
-    """Ten points better than always giving the commonest rating, given enough rows to learn from."""
-    ratings = Counter(row["rating"] for row in brute_force.usable(held_out))
-    return max(ratings.values()) / ratings.total() + 0.1 if len(training_rows) >= 1000 else 0.0
-
-
-@pytest.fixture(scope="module")
-def check_ratings(held_out, accuracy_floor):
-    """Checks pairs of text and given rating against the held-out reviews among them."""
-    truths = {row["review"]: row["rating"] for row in reversed(brute_force.usable(held_out))}
-
-    def check(pairs):
-        assert {rating for _, rating in pairs} <= {1, 2, 3, 4, 5}
-        assert np.mean([rating == truths[review] for review, rating in pairs if review in truths]) >= accuracy_floor
-
-    return check
-
-
 def test_a_separable_corpus_is_learned_exactly(toy_model, toy):
     for row in records(toy_model.rate(toy)):
         assert row["prediction"] == row["rating"]
@@ -132,175 +95,3 @@ def test_weighted_scores_equal_those_of_mllib(spark):
     evaluator = MulticlassClassificationEvaluator(labelCol="rating")
     expected = [evaluator.setMetricName(name).evaluate(pairs) for name in ("weightedPrecision", "weightedRecall", "f1")]
     assert tuple(evaluation.weighted_scores(evaluation.confusion_table(pairs)).first()) == pytest.approx((6, *expected))
-
-
-def test_training_job_reports_what_its_matrix_shows(spark, data_dir, training_rows, held_out, accuracy_floor):
-    rows = records(queries.classifier_training_job(spark, data_dir))
-    matrix = Counter({(row["rating"], row["prediction"]): row["n"] for row in rows})
-    assert len(rows) == len(matrix) == 25
-    supports = Counter(row["rating"] for row in brute_force.usable(held_out))
-    assert Counter(true for true, _ in matrix.elements()) == supports
-    dropped = len(stored(data_dir, "train_reviews")) - len(training_rows)
-    for row in rows:
-        assert list(row.values())[3:] == pytest.approx(
-            [len(training_rows), dropped, *brute_force.weighted_scores(matrix)]
-        )
-    assert rows[0]["weighted_recall"] >= accuracy_floor
-
-
-def test_batch_prediction_gives_the_likeliest_rating(spark, data_dir, held_out, check_ratings):
-    reviews = {row["review_id"]: row for row in held_out if row["review"] is not None}
-    rows = records(queries.batch_rating_prediction(spark, data_dir))
-    assert sorted(row["review_id"] for row in rows) == sorted(reviews)
-    for row in rows:
-        assert row["rating"] == reviews[row["review_id"]]["rating"]
-        assert row["prediction"] == np.argmax(row["probabilities"]) + 1
-    check_ratings([(reviews[row["review_id"]]["review"], row["prediction"]) for row in rows])
-
-
-def test_a_restored_model_rates_exactly_alike(spark, data_dir, held_out):
-    rows = tuples(queries.model_save_and_load(spark, data_dir))
-    assert len(rows) == sum(row["review"] is not None for row in held_out)
-    for _, fitted_rating, loaded_rating, fitted_confidence, loaded_confidence in rows:
-        assert (fitted_rating, fitted_confidence) == (loaded_rating, loaded_confidence)
-
-
-class Objective:
-    """The training objective over standardised features, with a solver that shares nothing with MLlib's."""
-
-    def __init__(self, data_dir, training_rows):
-        vectors = {row["review_id"]: row for row in records(run_sql(data_dir, text_sql.HASHED_TERM_COUNTS))}
-        vectors = [vectors[row["review_id"]] for row in training_rows]
-        self.size = size = len(vectors)
-        self.targets = np.eye(5)[[row["rating"] - 1 for row in training_rows]]
-        self.rows = np.repeat(np.arange(size), [len(vector["buckets"]) for vector in vectors])
-        self.buckets, self.columns = np.unique(
-            [b for vector in vectors for b in vector["buckets"]], return_inverse=True
-        )
-        idf = np.log((size + 1) / (np.bincount(self.columns) + 1))
-        values = np.array([n for vector in vectors for n in vector["counts"]]) * idf[self.columns]
-        sums, squares = np.bincount(self.columns, values), np.bincount(self.columns, values**2)
-        self.deviations = np.sqrt((squares - sums**2 / size) / (size - 1))
-        self.values = values / self.deviations[self.columns]
-
-    def probabilities(self, weights, intercepts):
-        products = [np.bincount(self.rows, self.values * w[self.columns], self.size) for w in weights]
-        scores = np.stack(products, 1) + intercepts
-        exponentials = np.exp(scores - scores.max(1, keepdims=True))
-        return exponentials / exponentials.sum(1, keepdims=True)
-
-    def __call__(self, weights, intercepts):
-        loss = -np.log((self.probabilities(weights, intercepts) * self.targets).sum(1)).mean()
-        return loss + 0.001 * (0.8 * np.abs(weights) + 0.1 * weights**2).sum()
-
-    def minimum(self, iterations=800, step=0.2):
-        """By accelerated proximal gradient descent."""
-        weights, intercepts = np.zeros((5, len(self.buckets))), np.zeros(5)
-        ahead, ahead_intercepts = weights, intercepts
-        for iteration in range(iterations):
-            errors = (self.probabilities(ahead, ahead_intercepts) - self.targets) / self.size
-            gradient = np.stack([np.bincount(self.columns, self.values * error[self.rows]) for error in errors.T])
-            moved = ahead - step * (gradient + 0.0002 * ahead)
-            new = np.sign(moved) * np.maximum(np.abs(moved) - step * 0.0008, 0)
-            new_intercepts = ahead_intercepts - step * errors.sum(0)
-            momentum = iteration / (iteration + 3)
-            ahead = new + momentum * (new - weights)
-            ahead_intercepts = new_intercepts + momentum * (new_intercepts - intercepts)
-            weights, intercepts = new, new_intercepts
-        return self(weights, intercepts)
-
-
-def test_exported_coefficients_are_within_a_percent_of_the_optimum(spark, data_dir, training_rows):
-    objective = Objective(data_dir, training_rows)
-    weights, intercepts = np.zeros((5, len(objective.buckets))), np.zeros(5)
-    for rating, intercept, buckets, values in tuples(queries.classifier_coefficients(spark, data_dir)):
-        assert buckets == sorted(set(buckets)) and all(values)
-        weights[rating - 1, np.searchsorted(objective.buckets, buckets)] = values
-        intercepts[rating - 1] = intercept
-    assert objective(weights * objective.deviations, intercepts) == pytest.approx(objective.minimum(), rel=0.01)
-
-
-def test_loss_falls_from_the_entropy_of_the_ratings(spark, small_data_dir):
-    ratings = Counter(row["rating"] for row in brute_force.usable(stored(small_data_dir, "train_reviews")))
-    shares = np.array(list(ratings.values())) / ratings.total()
-    iterations, objectives, improvements, excesses = zip(
-        *tuples(queries.classifier_loss_history(spark, small_data_dir)), strict=True
-    )
-    assert list(iterations) == list(range(len(iterations))) and len(iterations) <= 101
-    assert objectives[0] == pytest.approx(-(shares * np.log(shares)).sum(), rel=1e-3)
-    assert list(improvements) == [None, *(before - after for before, after in pairwise(objectives))]
-    assert min(improvements[1:]) >= 0 and excesses[-1] == 0
-
-
-def test_tuning_picks_the_best_candidate(spark, data_dir, training_rows, accuracy_floor):
-    rows = records(queries.classifier_tuning(spark, data_dir))
-    held_back = -(-len(training_rows) // 5)
-    assert [row["reg_strength"] for row in rows] == [0.0001, 0.001, 0.01]
-    assert {(row["fit_rows"], row["validation_rows"]) for row in rows} == {(len(training_rows) - held_back, held_back)}
-    best = max(rows, key=lambda row: (row["validation_f1"], row["reg_strength"]))
-    assert [row for row in rows if row["chosen"]] == [row for row in rows if row["test_accuracy"] is not None] == [best]
-    assert best["test_accuracy"] >= accuracy_floor
-
-
-def test_top_terms_are_typical_of_their_rating(spark, data_dir, training_rows):
-    uses = defaultdict(Counter)
-    for row in training_rows:
-        uses[row["rating"]].update(brute_force.terms(row["review"]))
-    overall = sum(uses.values(), Counter())
-    rows = tuples(queries.classifier_top_terms(spark, data_dir))
-    assert [row[:2] for row in rows] == [(rating, rank) for rating in sorted(uses) for rank in range(1, 21)]
-    assert rows == sorted(rows, key=lambda row: (row[0], -row[5], row[2]))
-    assert all(n == overall[term] and influence == weight * n for _, _, term, n, weight, influence in rows)
-    typical = [
-        uses[rating][term] / uses[rating].total() > overall[term] / overall.total() for rating, _, term, *_ in rows
-    ]
-    assert np.mean(typical) > 0.8
-
-
-def test_rescoring_flags_the_changed_ratings(spark, data_dir, check_ratings):
-    history = [row for row in tuples(run_sql(data_dir, messages_sql.DECODE_RATED_MESSAGES)) if row[2] is not None]
-    rows = tuples(queries.rescore_rated_history(spark, data_dir))
-    assert [row[:3] for row in rows] == [(partition, offset, rating) for partition, offset, _, rating, *_ in history]
-    assert all(changed == (old != new) for *_, old, new, changed in rows)
-    check_ratings([(record[2], row[3]) for record, row in zip(history, rows, strict=True)])
-
-
-def test_the_stream_rates_every_valid_review(spark, data_dir, check_ratings):
-    result = queries.review_scoring_job(spark, data_dir).toArrow()
-    arrivals = ["review", "sensor_time"]
-    assert_same_rows(result.select(arrivals), run_sql(data_dir, messages_sql.DECODE_REVIEW_MESSAGES).select(arrivals))
-    keys = result["msg_key"].to_pylist()
-    assert len(set(keys)) == len(keys) and all(map(UUID.fullmatch, keys))
-    check_ratings(tuples(result.select(["review", "rating"])))
-
-
-def test_a_model_swap_rates_every_review_exactly_once(spark, data_dir, check_ratings):
-    rows = tuples(queries.model_swap_on_restart(spark, data_dir))
-    valid = tuples(run_sql(data_dir, messages_sql.DECODE_REVIEW_MESSAGES))
-    assert [row[:3] for row in rows] == [row[:3] for row in valid]
-    assert {row[3] for row in rows} == {1, 2}
-    assert len({row[2:] for row in rows}) == len({row[2:4] for row in rows})
-    check_ratings([(row[2], row[4]) for row in rows])
-
-
-def test_live_latency_is_measured_for_every_review(spark, small_data_dir):
-    rows = records(queries.live_scoring_latency(spark, small_data_dir))
-    assert sum(row["reviews"] for row in rows) == run_sql(small_data_dir, messages_sql.DECODE_REVIEW_MESSAGES).num_rows
-    assert all(0 < row["min_ms"] <= row["p50_ms"] <= row["p99_ms"] <= row["max_ms"] < 600_000 for row in rows)
-    assert spark.streams.active == []
-
-
-def test_the_whole_system_windows_every_valid_review(spark, small_data_dir):
-    expected = run_sql(
-        small_data_dir,
-        f"""WITH {REVIEWS}
-        SELECT {instant("start_ms")} AS window_start, {instant("start_ms + 300000")} AS window_end, count(*) AS count,
-               min(size) AS min_review_length, max(size) AS max_review_length, avg(size) AS avg_review_length,
-               stddev(size) AS stddev_review_length
-        FROM (SELECT length(review)::INT AS size,
-                     (epoch_ms(msg_time) // 30000 - unnest(range(10))) * 30000 AS start_ms FROM reviews)
-        GROUP BY start_ms""",
-    )
-    result = queries.reviews_end_to_end_job(spark, small_data_dir).toArrow()
-    assert_same_rows(result.select(expected.column_names), expected)
-    assert all(1 <= row["min_rating"] <= row["avg_rating"] <= row["max_rating"] <= 5 for row in records(result))

@@ -25,7 +25,7 @@ def run(spark, small_data_dir, tmp_path, monkeypatch):
     return lambda line: main([word.format(data=small_data_dir, out=tmp_path) for word in shlex.split(line)])
 
 
-def test_reviews_go_from_raw_files_and_chat_to_gauges(spark, small_data_dir, tmp_path, run, capsys):
+def test_reviews_go_from_raw_files_and_chat_to_the_dashboard(spark, small_data_dir, tmp_path, run, capsys):
     run("split {out}/raw {out}/data --test-share 0.25 --seed 7")
     run("train {out}/data/train {out}/data/test {out}/model --max-iterations 5")
     run("publish {out}/data/unlabelled {out}/reviews")
@@ -34,6 +34,8 @@ def test_reviews_go_from_raw_files_and_chat_to_gauges(spark, small_data_dir, tmp
     run("window-statistics {out}/ratings {out}/statistics --progress {out}/p3 --window 60 --slide 20")
     run("dispatch-gauges {out}/statistics {out}/gauges --progress {out}/p4")
     run("show {out}/gauges")
+    run("scrape-gauges {out}/statistics {out}/samples")
+    run("dashboard reviews {out}/samples {out}/charts")
 
     printed = capsys.readouterr().out
     assert "weighted_f1" in printed and MESSAGE_COUNTER in printed
@@ -45,6 +47,8 @@ def test_reviews_go_from_raw_files_and_chat_to_gauges(spark, small_data_dir, tmp
     windows = records(decode_statistics(FolderTopic(spark, f"{tmp_path}/statistics").read()))
     assert sum(window["count"] for window in windows) == 3 * sent
     assert dict(tuples(read_table(spark, f"{tmp_path}/gauges")))[MESSAGE_COUNTER] == len(windows)
+    charts = read_table(spark, f"{tmp_path}/charts")
+    assert {row["panel"] for row in records(charts)} == {"processing_seconds", "rating", "review_length"}
 
 
 def test_a_tuned_model_rescores_history(spark, tmp_path, run, capsys):

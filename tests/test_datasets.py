@@ -17,7 +17,7 @@ from staylens.operators.csv_profile import profile_columns
 from staylens.operators.datasets import number_copies, split_exact, split_stable
 from staylens.plans import datasets, datasets_sql
 from staylens.sources import text_files
-from tests.support import frame, run_sql, stored, tuples
+from tests.support import assert_same_rows, frame, records, run_sql, stored, tuples
 
 LABELLED = "review string, rating int"
 
@@ -160,3 +160,12 @@ def test_the_split_job_writes_files_that_other_tools_read(spark, tmp_path):
     assert sorted(lines, key=str) == [{"review": 'say "hi"\nnow'}, {"review": "é"}, {"review": None}]
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         split_dataset(spark, raw, str(tmp_path / "out"))
+
+
+def test_a_named_label_keeps_all_columns_under_their_header_names(spark, tmp_path):
+    raw = folder_with(tmp_path, raw='Review,Hotel No.,Rating\n"two\nlines",7,4\n')
+    with pytest.raises(ValueError, match="no label column Stars"):
+        split_dataset(spark, raw, str(tmp_path / "out"), label="Stars")
+    folders = split_dataset(spark, raw, str(tmp_path / "out"), test_share=1, label="Rating")
+    assert_same_rows(text_files.read_raw_csv(spark, folders.test), text_files.read_raw_csv(spark, raw))
+    assert records(spark.read.json(folders.unlabelled)) == [{"review": "two\nlines", "hotel no.": 7}]

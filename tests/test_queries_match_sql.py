@@ -5,24 +5,15 @@ import pytest
 from tests.support import STATED_QUERIES, assert_same_rows, physical_plan, run_sql
 
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "CollectLimit", "Coalesce (")
+CASES = [
+    pytest.param(statement, marks=pytest.mark.runs(query, dataset), id=f"{name}-{dataset}")
+    for name, (query, statement) in STATED_QUERIES.items()
+    for dataset in ("data_dir", "awkward_dir", "empty_dir")
+]
 
 
-@pytest.mark.parametrize("name", STATED_QUERIES)
-def test_query_matches_its_sql(spark, data_dir, name):
-    query, statement = STATED_QUERIES[name]
-    result = query(spark, data_dir)
-    assert_same_rows(result, run_sql(data_dir, statement))
-    plan = physical_plan(result)
+@pytest.mark.parametrize("statement", CASES)
+def test_query_matches_its_sql(outcome, statement):
+    assert_same_rows(outcome.rows, run_sql(outcome.folder, statement))
+    plan = physical_plan(outcome.result)
     assert [step for step in UNSCALABLE_STEPS if step in plan] == []
-
-
-@pytest.mark.parametrize("name", STATED_QUERIES)
-def test_query_matches_its_sql_on_awkward_rows(spark, awkward_dir, name):
-    query, statement = STATED_QUERIES[name]
-    assert_same_rows(query(spark, awkward_dir), run_sql(awkward_dir, statement))
-
-
-@pytest.mark.parametrize("name", STATED_QUERIES)
-def test_query_matches_its_sql_on_empty_tables(spark, empty_dir, name):
-    query, statement = STATED_QUERIES[name]
-    assert_same_rows(query(spark, empty_dir), run_sql(empty_dir, statement))
