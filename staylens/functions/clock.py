@@ -17,6 +17,7 @@ DAY = timedelta(days=1)
 
 
 def micros(duration: timedelta) -> int:
+    """The duration in whole microseconds."""
     return duration // MICROSECOND
 
 
@@ -51,6 +52,7 @@ def tick_before(time: Column | str, step: timedelta) -> Column:
 
 
 def tick_time(tick: Column, step: timedelta) -> Column:
+    """The instant that a tick stands for."""
     return F.timestamp_micros(tick.cast("long") * micros(step))
 
 
@@ -65,6 +67,7 @@ def shifted(time: Column | str, duration: timedelta) -> Column:
 
 
 def utc_date(time: Column | str) -> Column:
+    """The UTC day that holds ``time``."""
     return F.date_from_unix_date(floor_tick(time, DAY).cast("int"))
 
 

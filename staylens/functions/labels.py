@@ -20,6 +20,7 @@ def or_no_labels(labels: Column | str) -> Column:
 
 
 def label_map(labels: Mapping[str, Column]) -> Column:
+    """A label map with the given names and values."""
     entries = [part for name, value in labels.items() for part in (F.lit(name), value)]
     return F.create_map(*entries).cast(LABEL_MAP)
 

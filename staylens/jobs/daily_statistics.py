@@ -25,5 +25,6 @@ def merge_load(envelopes: DataFrame, load_id: str, table_path: str) -> None:
 
 
 def read_daily_statistics(spark: SparkSession, table_path: str) -> DataFrame:
+    """The statistics of each UTC ``stat_date``, over all loads so far."""
     summaries = ResultTable(spark, table_path).read()
     return summaries.select(utc_date("day_start").alias("stat_date"), *moments.statistics(MEASURES))

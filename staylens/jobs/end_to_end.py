@@ -37,9 +37,7 @@ def run_reviews(spark: SparkSession, raw_path: str, reviews: Topic, output_path:
     Reviews are republished under their own times, so the windows are those in which they came in.
     """
     model_path, gauge_path = f"{output_path}/model", f"{output_path}/gauges"
-    ratings, statistics = (
-        FolderTopic(spark, f"{output_path}/{name}").create() for name in (RATING_TOPIC, STATISTICS_TOPIC)
-    )
+    ratings, statistics = (FolderTopic(spark, f"{output_path}/{name}") for name in (RATING_TOPIC, STATISTICS_TOPIC))
 
     def progress(stage: str) -> Progress:
         return Progress(f"{output_path}/progress/{stage}")

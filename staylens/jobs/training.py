@@ -57,7 +57,7 @@ def train_classifier(
     scores = weighted_scores(confusion).first()
     return TrainingReport(
         training_set.rows,
-        training.count() - training_set.rows,
+        training_set.dropped_rows,
         scores.weighted_precision,
         scores.weighted_recall,
         scores.weighted_f1,

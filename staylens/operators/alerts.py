@@ -53,9 +53,11 @@ class AlertRule:
         return cls(**settings)
 
     def selection(self) -> Column:
+        """Selects the samples that the rule looks at."""
         return series.matching(self.metric, **self.matchers)
 
     def holds(self) -> Column:
+        """Selects the samples that meet its condition."""
         return self.selection() & series.threshold(self.comparison, self.bound)
 
 
@@ -93,9 +95,13 @@ def watched(rules: Sequence[AlertRule]) -> Column:
     return reduce(operator.or_, (rule.selection() for rule in rules))
 
 
-def holding_spans(samples: DataFrame, rules: Sequence[AlertRule], grid: Grid = GRID) -> DataFrame:
-    """The spans of instants in which a rule holds for a series, one for each sample that makes it so."""
-    spans = series.value_spans(samples.where(watched(rules)), grid)
+def watched_spans(samples: DataFrame, rules: Sequence[AlertRule], grid: Grid = GRID) -> DataFrame:
+    """The ``series.value_spans`` of the samples that any of the rules looks at."""
+    return series.value_spans(samples.where(watched(rules)), grid)
+
+
+def holding_spans(spans: DataFrame, rules: Sequence[AlertRule]) -> DataFrame:
+    """Each of the :func:`watched_spans` once for every rule that holds in it."""
     names = F.array(*(F.when(rule.holds(), rule.name) for rule in rules))
     holding = spans.withColumn("alertname", F.explode(names)).where(F.col("alertname").isNotNull())
     return holding.select(*ALERT, "first_tick", "last_tick", F.col("val").alias("peak"))
@@ -109,7 +115,7 @@ def alert_runs(spans: DataFrame, rules: Sequence[AlertRule], grid: Grid = GRID)
 
 def alert_states(samples: DataFrame, rules: Sequence[AlertRule] = STANDARD_RULES, grid: Grid = GRID) -> DataFrame:
     """One row for each rule, series and instant at which the rule holds: pending at first, then firing."""
-    runs = alert_runs(holding_spans(samples, rules, grid), rules, grid)
+    runs = _history(samples, rules, grid)
     names = dict.fromkeys(name for rule in rules for name in (*rule.labels, *rule.texts))
     notes = {name: _by_rule(rules, lambda rule, name=name: _note(rule, name)) for name in names}
     return series.each_tick(runs.withColumns(notes)).select(
@@ -124,7 +130,7 @@ def alert_states(samples: DataFrame, rules: Sequence[AlertRule] = STANDARD_RULES
 def alert_episodes(samples: DataFrame, rules: Sequence[AlertRule] = STANDARD_RULES, grid: Grid = GRID) -> DataFrame:
     """One row for each unbroken run of a rule on a series; ``fired_at`` is null if it cleared while pending."""
     fired = F.col("firing_tick") <= F.col("last_tick")
-    return alert_runs(holding_spans(samples, rules, grid), rules, grid).select(
+    return _history(samples, rules, grid).select(
         *SHOWN_ALERT,
         grid.time_of("first_tick").alias("active_at"),
         F.when(fired, grid.time_of("firing_tick")).alias("fired_at"),
@@ -133,6 +139,10 @@ def alert_episodes(samples: DataFrame, rules: Sequence[AlertRule] = STANDARD_RUL
     )
 
 
+def _history(samples: DataFrame, rules: Sequence[AlertRule], grid: Grid) -> DataFrame:
+    return alert_runs(holding_spans(watched_spans(samples, rules, grid), rules), rules, grid)
+
+
 def _by_rule(rules: Sequence[AlertRule], value: Callable[[AlertRule], Column]) -> Column:
     return F.coalesce(*(F.when(F.col("alertname") == rule.name, value(rule)) for rule in rules))
 

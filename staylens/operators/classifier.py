@@ -145,39 +145,53 @@ class TrainingSet:
 
     def __init__(self, reviews: DataFrame, narrowing_limit: int = NARROWING_LIMIT) -> None:
         self._stages = [text.tokenizer(), text.stop_word_remover(), text.term_hasher()]
-        hashed = PipelineModel(self._stages).transform(reviews.where(is_usable()))
-        counts, column = materialize(hashed.select("rating", "term_counts")), "term_counts"
-        non_zeros = F.size(F.unwrap_udt(column)["indices"])
+        # Unusable rows go along without text and rating, so that one pass over the input counts them too.
+        blanked = reviews.select(
+            F.when(is_usable(), F.col("review")).otherwise("").alias("review"),
+            F.when(is_usable(), F.col("rating")).alias("rating"),
+        )
+        counts = materialize(PipelineModel(self._stages).transform(blanked).select("rating", "term_counts"))
+        non_zeros = F.size(F.unwrap_udt("term_counts")["indices"])
         classes = counts.groupBy("rating").agg(F.count("*").alias("rows"), F.sum(non_zeros).alias("size")).collect()
-        if not classes:
-            raise ValueError("no training row has both a review and a rating from 1 to 5")
+
         self.rows_by_rating: dict[int, int] = {row.rating: row.rows for row in classes}
+        self.dropped_rows: int = self.rows_by_rating.pop(None, 0)
+        self.rows = sum(self.rows_by_rating.values())
+        if not self.rows:
+            raise ValueError("no training row has both a review and a rating from 1 to 5")
+
         size = sum(row.size for row in classes)
         self._has_terms = size > 0
-
-        if self._has_terms and size <= narrowing_limit:
-            # MLlib's feature selectors would do, but they walk all kept features for every row.
-            named = BucketNames().transform(counts)
-            column = "used_counts"
-            narrowing = CountVectorizer(inputCol="bucket_names", outputCol=column, vocabSize=text.BUCKETS).fit(named)
-            self._stages += [BucketNames(), narrowing]
-            counts = materialize(narrowing.transform(named).select("rating", column))
-
         # Each task returns a dense gradient in every iteration, so tasks should be few and large.
         cores = reviews.sparkSession.sparkContext.defaultParallelism
         self._tasks = max(1, min(cores, size // _FEWEST_PER_TASK), size // _MOST_PER_TASK)
+
+        counts = counts.where(F.col("rating").isNotNull())
+        if self._has_terms and size <= narrowing_limit:
+            self._examples = self._weighted(self._narrowed(counts), "used_counts")
+        else:
+            self._examples = self._weighted(counts, "term_counts")
+
+    def _narrowed(self, counts: DataFrame) -> DataFrame:
+        """Renumber the used buckets. MLlib's feature selectors would walk all of them for every row."""
+        named = BucketNames().transform(counts)
+        numbers = CountVectorizer(inputCol="bucket_names", outputCol="used_counts", vocabSize=text.BUCKETS).fit(named)
+        self._stages += [BucketNames(), numbers]
+        return materialize(numbers.transform(named).select("rating", "used_counts"))
+
+    def _weighted(self, counts: DataFrame, column: str) -> DataFrame:
+        """Fit the term weights, and give each row its ``class_index`` and ``features``."""
         counts = counts.coalesce(self._tasks)
-        self._stages.append(IDF(inputCol=column, outputCol="features").fit(counts))
+        idf = IDF(inputCol=column, outputCol="features").fit(counts)
+        self._stages.append(idf)
         label = (F.col("rating") - 1.0).alias("class_index", metadata=_CLASS_COUNT)
-        self._examples = self._stages[-1].transform(counts).select(label, "features")
-
-    @property
-    def rows(self) -> int:
-        return sum(self.rows_by_rating.values())
+        return idf.transform(counts).select(label, "features")
 
     def fit(self, settings: TrainingSettings = TRAINING) -> RatingModel:
+        """Fit the regression, and return it behind the stages that made its features."""
         regression = LogisticRegression(
             family="multinomial",
+            fitIntercept=True,
             regParam=settings.reg_strength,
             elasticNetParam=settings.l1_share,
             maxIter=settings.max_iterations if self._has_terms else 0,

@@ -22,6 +22,7 @@ _SHIFTS = (52, 40, 28, 16, 4, 0)
 
 
 def has_valid_rating() -> Column:
+    """Whether ``rating`` is a whole number from 1 to 5; never null."""
     return F.coalesce(F.col("rating").isin(*RATINGS), F.lit(False))
 
 

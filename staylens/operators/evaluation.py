@@ -13,6 +13,7 @@ from staylens.sources.workspace import materialize
 
 
 def confusion_table(predictions: DataFrame) -> DataFrame:
+    """Count rows by their true ``rating`` and their ``prediction``."""
     return predictions.groupBy("rating", "prediction").agg(F.count("*").alias("n"))
 
 

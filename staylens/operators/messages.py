@@ -89,6 +89,7 @@ def publication_order() -> Column:
 
 
 def keyless_messages(rows: DataFrame, value: Column, *kept: Column | str) -> DataFrame:
+    """One message for each row, with ``value`` as its payload and no key."""
     return rows.select(F.lit(None).cast("binary").alias("msg_key"), value.cast("binary").alias("msg_value"), *kept)
 
 
@@ -100,6 +101,7 @@ def chat_reviews(chat: DataFrame) -> DataFrame:
 
 
 def encode_rated(rated: DataFrame, key: Column, *kept: Column | str) -> DataFrame:
+    """One message for each rated review, with the ``kept`` columns beside it."""
     return rated.select(key.cast("binary").alias("msg_key"), json_payload(*RATED_FIELDS).alias("msg_value"), *kept)
 
 

@@ -22,14 +22,17 @@ class Fold(NamedTuple):
 
 
 def total(column: str) -> Fold:
+    """The sum of a column; null until it has a value."""
     return Fold(column, F.sum, lambda left, right: F.coalesce(left + right, left, right))
 
 
 def maximum(column: str) -> Fold:
+    """The greatest value of a column."""
     return Fold(column, F.max, F.greatest)
 
 
 def minimum(column: str) -> Fold:
+    """The least value of a column."""
     return Fold(column, F.min, F.least)
 
 

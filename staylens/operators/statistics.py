@@ -80,8 +80,9 @@ def percentile_columns(accuracy: int = 10_000) -> list[Column]:
 
 def latency_percentiles(rated: DataFrame, windows: SlidingWindows = WINDOWS) -> DataFrame:
     """The number ``n`` of latencies in each window, and their percentiles."""
-    timed = rated.where(F.col("time_diff_ms").isNotNull()).select(windows.pane("msg_time"), "time_diff_ms")
-    return windows.spread(timed).groupBy(*WINDOW_BOUNDS).agg(F.count("*").alias("n"), *percentile_columns())
+    latencies = windows.spread(rated.select(windows.pane("msg_time"), "time_diff_ms"))
+    estimates = latencies.groupBy(*WINDOW_BOUNDS).agg(F.count("time_diff_ms").alias("n"), *percentile_columns())
+    return estimates.where(F.col("n") > 0)
 
 
 def slow_scoring_periods(

@@ -48,6 +48,7 @@ def term_hasher() -> Transformer:
 
 
 def with_tokens(reviews: DataFrame) -> DataFrame:
+    """Add the ``tokens`` of each review."""
     return tokenizer().transform(reviews.where(F.col("review").isNotNull()))
 
 

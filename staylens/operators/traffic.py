@@ -35,6 +35,7 @@ def rating_mix(rated: DataFrame, windows: SlidingWindows = WINDOWS) -> DataFrame
 
 
 def merge_rating_mix(summaries: DataFrame) -> DataFrame:
+    """Add up the counts of each window and rating, and derive shares and means anew."""
     mix = add_up(summaries, [*WINDOW_BOUNDS, "rating"], ["reviews", "texts", "total_length"])
     share = F.col("reviews") / F.sum("reviews").over(Window.partitionBy("window_start"))
     return mix.withColumns({"share": share, "avg_review_length": F.try_divide("total_length", "texts")})
@@ -51,6 +52,7 @@ def distinct_reviews(rated: DataFrame, windows: SlidingWindows = WINDOWS) -> Dat
 
 
 def merge_distinct_reviews(summaries: DataFrame) -> DataFrame:
+    """Unite the sketches of each window, and estimate anew."""
     return (
         summaries.groupBy(*WINDOW_BOUNDS)
         .agg(F.sum("reviews").alias("reviews"), F.hll_union_agg("sketch").alias("sketch"))
@@ -67,6 +69,7 @@ def first_deliveries(rated: DataFrame) -> DataFrame:
 
 
 def merge_first_deliveries(summaries: DataFrame) -> DataFrame:
+    """Keep the earliest delivery of each review, and add up its deliveries."""
     reviews = summaries.groupBy("sensor_time", "review").agg(
         F.min_by(F.struct(*_FIRST_DELIVERY), publication_order()).alias("first"),
         F.sum("deliveries").alias("deliveries"),
@@ -83,6 +86,7 @@ def served_accuracy(rated: DataFrame, truths: DataFrame, windows: SlidingWindows
 
 
 def merge_served_accuracy(summaries: DataFrame) -> DataFrame:
+    """Add up the counts of each window, and derive its accuracy anew."""
     totals = add_up(summaries, WINDOW_BOUNDS, ["records", "hits"])
     return totals.withColumn("accuracy", F.col("hits") / F.col("records"))
 
@@ -104,6 +108,7 @@ def unseen_terms(reviews: DataFrame, known_terms: DataFrame) -> DataFrame:
 
 
 def merge_unseen_terms(summaries: DataFrame) -> DataFrame:
+    """Add up the counts of each hour, and derive its ``unseen_share`` anew."""
     totals = add_up(summaries, ["hour_start"], ["reviews", "terms", "unseen_terms"])
     return totals.withColumn("unseen_share", F.try_divide("unseen_terms", "terms"))
 

@@ -48,6 +48,7 @@ class SlidingWindows:
         return floor_div(F.unix_micros(time) - micros(self.size), micros(self.slide))
 
     def end_of(self, number: Column) -> Column:
+        """The time at which a window ends."""
         return F.timestamp_micros(number * micros(self.slide) + micros(self.size))
 
     def spread(self, panes: DataFrame) -> DataFrame:

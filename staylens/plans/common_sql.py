@@ -9,6 +9,7 @@ def _objects(table: str) -> str:
 
 
 def number_field(name: str) -> str:
+    """A field of ``doc`` if it is a number, else null."""
     return f"CASE WHEN json_type(doc, '{name}') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN (doc->>'{name}')::DOUBLE END"
 
 
@@ -21,6 +22,7 @@ def _time_field(name: str) -> str:
 
 
 def instant(epoch_ms: str) -> str:
+    """Epoch milliseconds as a timestamp."""
     return f"make_timestamptz((({epoch_ms}) * 1000)::BIGINT)"
 
 
@@ -66,10 +68,12 @@ messages AS (
 
 
 def label(name: str) -> str:
+    """A label of a sample; the empty string if it is missing."""
     return f"coalesce(labels['{name}'], '')"
 
 
 def label_text(entries: str) -> str:
+    """A list of label entries as ``name=value,name=value``."""
     return f"coalesce(array_to_string([e.key || '=' || e.value FOR e IN {entries}], ','), '')"
 
 

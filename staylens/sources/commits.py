@@ -37,6 +37,7 @@ class Commit:
     notes: Notes
 
     def includes(self, batch: Batch | None) -> bool:
+        """Whether the batch was applied by this commit or an earlier one."""
         return batch is not None and self.applied.get(batch.writer, -1) >= batch.number
 
 
@@ -49,6 +50,7 @@ class CommitFolder:
         self._seen = 0
 
     def path_of(self, number: int) -> str:
+        """The subfolder of a commit."""
         return f"{self.path}/commit={number}"
 
     def latest(self) -> Commit | None:

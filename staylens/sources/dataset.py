@@ -14,6 +14,7 @@ _FEW_FILES = 64
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a dataset folder keeps a table, as one file or as a folder of files."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

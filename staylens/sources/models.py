@@ -10,6 +10,7 @@ from staylens.sources.commits import CommitFolder
 
 
 def require_new_model_path(spark: SparkSession, path: str) -> None:
+    """Refuse a path that exists. Jobs call this before they spend time on training."""
     if CommitFolder(spark, path).files.exists(path):
         raise FileExistsError(f"{path} exists; ask for overwriting to supersede the model in it")
 

@@ -43,9 +43,11 @@ class ResultTable:
         self.period = timedelta(microseconds=latest.notes["period_micros"]) if latest else period
 
     def exists(self) -> bool:
+        """Whether anything has been written yet."""
         return self._folder.latest() is not None
 
     def includes(self, batch: Batch) -> bool:
+        """Whether the batch has been applied."""
         latest = self._folder.latest()
         return latest is not None and latest.includes(batch)
 
@@ -70,6 +72,7 @@ class ResultTable:
         return self.read(start, start + DAY)
 
     def read_periods(self, periods: Iterable[int]) -> DataFrame:
+        """The rows of the given periods, as numbered by :meth:`periods_of`."""
         return self._read(self._require_latest(), periods)
 
     def periods_of(self, rows: DataFrame) -> list[int]:

@@ -7,7 +7,7 @@ columns ``msg_key`` and ``msg_value``.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from typing import Protocol
+from typing import Protocol, Self
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,6 +32,9 @@ class Topic(Protocol):
     spark: SparkSession
     name: str
 
+    def create(self) -> Self:
+        """Prepare the topic, so that a consumer can start before anything is published."""
+
     def read(self) -> DataFrame:
         """All records that the topic holds now."""
 
@@ -57,8 +60,8 @@ class FolderTopic:
         self.path = self._folder.path
         self.name = self.path.rpartition("/")[2]
 
-    def create(self) -> FolderTopic:
-        """Make the empty folder, so that a consumer can start before the first producer."""
+    def create(self) -> Self:
+        """Make the folder, unless it exists."""
         self._folder.files.make_folder(self.path)
         return self
 
@@ -67,6 +70,7 @@ class FolderTopic:
         return spread(self.spark.read.schema(", ".join([ENVELOPE, *extra_columns])).parquet(self.path), self.path)
 
     def read_last_publication(self) -> DataFrame:
+        """The records of the newest batch."""
         latest = self._folder.latest()
         return self.spark.read.schema(ENVELOPE).parquet(*([latest.path] if latest else []))
 
@@ -123,6 +127,10 @@ class KafkaTopic:
         self.read_options = {"subscribe": name, "startingOffsets": "earliest", "failOnDataLoss": "false", **connection}
         self.write_options = {"topic": name, **connection}
 
+    def create(self) -> Self:
+        """Does nothing: making topics is left to the broker."""
+        return self
+
     def read(self) -> DataFrame:
         return kafka_envelopes(self.spark.read.format("kafka").options(**self.read_options).load())
 

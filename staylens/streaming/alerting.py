@@ -32,7 +32,7 @@ def start_alert_transitions(
     An instant is evaluated once, as soon as a watched sample more than ``lateness`` newer has come;
     a sample that comes later than that counts for the following instants only. Each batch runs
     through the same operators as stored history does. Carried between batches are the samples that
-    coming instants can still see and the runs that are still open.
+    coming instants may still use and the runs that are still open.
     """
     state = ResultTable(samples.sparkSession, f"{progress.path}/open")
 
@@ -44,22 +44,22 @@ def start_alert_transitions(
     def evaluate(rows: DataFrame, batch: Batch) -> None:
         if state.includes(batch):
             return
-        seen = materialize(series.as_samples(series.distinct_samples(with_carried(rows, "sample"), grid.step)))
+        seen = materialize(alerts.watched_spans(with_carried(rows, "sample"), rules, grid).drop("final_tick"))
         done = F.lit(state.bookmark()).cast("long")
         horizon_tick = seen.agg(F.greatest(tick_before(shifted(F.max("ts"), -lateness), grid.step), done)).first()[0]
         horizon = F.lit(horizon_tick).cast("long")
 
         spans = (
-            alerts.holding_spans(seen, rules, grid)
+            alerts.holding_spans(seen, rules)
             .withColumns({"first_tick": F.greatest("first_tick", done + 1), "last_tick": F.least("last_tick", horizon)})
             .where(F.col("first_tick") <= F.col("last_tick"))
         )
         runs = materialize(alerts.alert_runs(with_carried(spans, "run"), rules, grid))
         append_once(_transitions(runs, done, horizon, grid), table_path, batch)
 
-        visible = seen.where(grid.last_tick("ts") > horizon).select(F.struct(*seen.columns).alias("sample"))
+        still_valid = seen.where(F.col("last_tick") > horizon).select(F.struct(*rows.columns).alias("sample"))
         still_open = runs.where(F.col("last_tick") == horizon).select(F.struct(*spans.columns).alias("run"))
-        state.replace(visible.unionByName(still_open, allowMissingColumns=True), batch, bookmark=horizon_tick)
+        state.replace(still_valid.unionByName(still_open, allowMissingColumns=True), batch, bookmark=horizon_tick)
 
     return start_batches(series.as_samples(samples.where(alerts.watched(rules))), evaluate, progress)
 

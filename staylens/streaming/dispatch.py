@@ -28,5 +28,6 @@ def start_latest_windows(statistics: Topic, table_path: str, progress: Progress)
 
 
 def read_latest_windows(spark: SparkSession, table_path: str) -> DataFrame:
+    """Each window's latest statistics, when they were published, and the number of its revisions."""
     latest = ResultTable(spark, table_path).read()
     return latest.select(*STATISTICS_FIELDS, F.col("msg_time").alias("published_at"), "revisions")

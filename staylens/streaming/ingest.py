@@ -33,6 +33,7 @@ def start_chat_ingest(chat: DataFrame, reviews: Topic, progress: Progress, perio
         reviews.publish(messages.keyless_messages(fresh, json_payload("review"), "msg_time", "update_id"), batch)
         published.merge(fresh.select("update_id", "msg_time"), lambda ids: ids, batch)
 
+    reviews.create()
     return start_batches(messages.chat_reviews(chat), publish, progress)
 
 

@@ -22,16 +22,18 @@ def start_served_accuracy(
     """Keep by window how often the ``labelled`` reviews that pass through were served their true rating."""
     truths = stage_table(evaluation.true_ratings(labelled), "true-ratings")
     table = ResultTable(ratings.spark, table_path, "window_start")
+    rated = decode_rated(ratings.stream()).select("msg_time", "review", "rating")
     summarise = partial(traffic.served_accuracy, truths=truths, windows=windows)
-    return start_merging(decode_rated(ratings.stream()), summarise, traffic.merge_served_accuracy, table, progress)
+    return start_merging(rated, summarise, traffic.merge_served_accuracy, table, progress)
 
 
 def start_unseen_terms(reviews: Topic, training: DataFrame, table_path: str, progress: Progress) -> StreamingQuery:
     """Keep by hour the share of the incoming terms that no ``training`` review has."""
     known_terms = stage_table(text.term_occurrences(training).distinct(), "vocabulary")
     table = ResultTable(reviews.spark, table_path, "hour_start")
+    texts = decode_reviews(reviews.stream()).select("sensor_time", "review")
     summarise = partial(traffic.unseen_terms, known_terms=known_terms)
-    return start_merging(decode_reviews(reviews.stream()), summarise, traffic.merge_unseen_terms, table, progress)
+    return start_merging(texts, summarise, traffic.merge_unseen_terms, table, progress)
 
 
 def start_frequent_terms(

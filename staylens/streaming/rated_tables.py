@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from staylens.functions.clock import DAY
 from staylens.operators import traffic
-from staylens.operators.messages import decode_rated
+from staylens.operators.messages import RATED_FIELDS, decode_rated
 from staylens.operators.windows import WINDOW_BOUNDS, WINDOWS, SlidingWindows
 from staylens.sources.tables import ResultTable
 from staylens.sources.topics import Topic
@@ -26,11 +26,13 @@ def start_rating_mix(
 ) -> StreamingQuery:
     """Keep the number, share and length of the reviews of each window and rating."""
     table = ResultTable(ratings.spark, table_path, "window_start")
+    rated = decode_rated(ratings.stream()).select("msg_time", "rating", "review_length")
     summarise = partial(traffic.rating_mix, windows=windows)
-    return start_merging(decode_rated(ratings.stream()), summarise, traffic.merge_rating_mix, table, progress)
+    return start_merging(rated, summarise, traffic.merge_rating_mix, table, progress)
 
 
 def read_rating_mix(spark: SparkSession, table_path: str) -> DataFrame:
+    """What :func:`start_rating_mix` has kept."""
     mix = ResultTable(spark, table_path).read()
     return mix.select(*WINDOW_BOUNDS, "rating", "reviews", "share", "avg_review_length")
 
@@ -40,11 +42,13 @@ def start_distinct_reviews(
 ) -> StreamingQuery:
     """Keep the number of reviews of each window, and an estimate of their different texts."""
     table = ResultTable(ratings.spark, table_path, "window_start")
+    rated = decode_rated(ratings.stream()).select("msg_time", "review")
     summarise = partial(traffic.distinct_reviews, windows=windows)
-    return start_merging(decode_rated(ratings.stream()), summarise, traffic.merge_distinct_reviews, table, progress)
+    return start_merging(rated, summarise, traffic.merge_distinct_reviews, table, progress)
 
 
 def read_distinct_reviews(spark: SparkSession, table_path: str) -> DataFrame:
+    """What :func:`start_distinct_reviews` has kept."""
     return ResultTable(spark, table_path).read().select(*WINDOW_BOUNDS, "reviews", "distinct_reviews")
 
 
@@ -54,10 +58,11 @@ def start_archive(ratings: Topic, table_path: str, progress: Progress, period: t
     The table is laid out by ``period`` of arrival; a busy topic calls for a short one.
     """
     table = ResultTable(ratings.spark, table_path, "sensor_time", period)
-    rated = decode_rated(ratings.stream())
+    rated = decode_rated(ratings.stream()).select("msg_time", "msg_partition", "msg_offset", *RATED_FIELDS)
     return start_merging(rated, traffic.first_deliveries, traffic.merge_first_deliveries, table, progress)
 
 
 def read_archive(spark: SparkSession, table_path: str) -> DataFrame:
+    """What :func:`start_archive` has kept."""
     archive = ResultTable(spark, table_path).read()
     return archive.select("review", "sensor_time", "rating", F.col("msg_time").alias("processing_time"), "deliveries")

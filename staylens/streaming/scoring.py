@@ -40,4 +40,4 @@ def start_scoring(
     if keep_record_time:
         extras.append(F.col("sensor_time").alias("msg_time"))
     key = message_key(None if random_keys else record_address())
-    return start_batches(messages.encode_rated(rated, key, *extras), ratings.publish, progress)
+    return start_batches(messages.encode_rated(rated, key, *extras), ratings.create().publish, progress)

@@ -41,6 +41,7 @@ def start_window_statistics(
     def publish(rows: DataFrame, batch: Batch) -> None:
         statistics.publish(messages.encode_statistics(rows, revision=f"{batch.writer}:{batch.number}"), batch)
 
+    statistics.create()
     aggregation = window_statistics(_measured(ratings, lateness), windows)
     return start_aggregation(aggregation, publish, progress, "complete" if lateness is None else "update")
 

@@ -10,10 +10,6 @@ from tests.awkward import awkward_tables
 from tests.support import write_dataset
 
 
-def pytest_configure(config):
-    config.addinivalue_line("markers", "runs(query, dataset_fixture): the query behind the fixture outcome")
-
-
 def pytest_addoption(parser):
     parser.addoption("--dataset", default="sf0.01", help="the dataset in TEST_DATA_DIR to run the queries on")
     parser.addoption("--seed", type=int, default=1, help="the seed of the awkward dataset")
@@ -23,6 +19,8 @@ def pytest_addoption(parser):
 def spark(tmp_path_factory):
     settings = {
         **local_settings(cores=4),
+        # A task that fails gets a second attempt, as it would on a cluster.
+        "spark.master": "local[4,2]",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # No result may depend on the session's time zone, so the tests run in an awkward one.
@@ -61,16 +59,17 @@ def pending_outcomes(request, spark):
         result = query(spark, folder)
         return SimpleNamespace(folder=folder, result=result, rows=result.toArrow())
 
+    tests = (test for test in request.session.items if test.module is request.module and "outcome" in test.fixturenames)
     with ThreadPoolExecutor(4) as pool:
-        yield {
-            test.nodeid: pool.submit(run, mark.args[0], request.getfixturevalue(mark.args[1]))
-            for test in request.session.items
-            if test.module is request.module and (mark := test.get_closest_marker("runs"))
-        }
+        pending = {}
+        for test in tests:
+            query, dataset = test.callspec.params["outcome"]
+            pending[test.nodeid] = pool.submit(run, query, request.getfixturevalue(dataset))
+        yield pending
         pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture
 def outcome(request, pending_outcomes):
-    """For a test marked ``runs(query, dataset_fixture)``: the ``folder``, the query's ``result`` and its ``rows``."""
+    """For a query and the name of a dataset fixture: the ``folder``, the query's ``result`` and its ``rows``."""
     return pending_outcomes.pop(request.node.nodeid).result()

@@ -1,11 +1,27 @@
-"""The classifier's training objective, computed and minimised without Spark."""
+"""Yardsticks for the classifier: MLlib's stages as they come, and its objective minimised without Spark."""
 
 import numpy as np
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import IDF
+from pyspark.sql import functions as F
 
+from staylens.operators import text
 from staylens.plans import text_sql
 from tests.support import records, run_sql
 
 
+def fit_plain_stages(reviews, iterations):
+    stages = [
+        text.tokenizer().setPattern(text.SEPARATOR),
+        text.stop_word_remover(),
+        text.term_hasher(),
+        IDF(inputCol="term_counts", outputCol="features"),
+        LogisticRegression(family="multinomial", regParam=0.001, elasticNetParam=0.8, maxIter=iterations),
+    ]
+    return Pipeline(stages=stages).fit(reviews.withColumn("label", F.col("rating") - 1).coalesce(1))
+
+
 class Objective:
     """The training objective over standardised features, with a solver that shares nothing with MLlib's."""
 

@@ -13,6 +13,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -33,6 +34,11 @@ STATED_QUERIES = {
 }
 
 
+def runs(query, *datasets):
+    """Repeats a test for each named dataset fixture, with the query's result on it as the fixture ``outcome``."""
+    return pytest.mark.parametrize("outcome", [(query, dataset) for dataset in datasets], ids=datasets, indirect=True)
+
+
 def at(seconds):
     return MIDNIGHT + timedelta(seconds=seconds)
 

@@ -1,16 +1,14 @@
 """The classifier on a toy corpus: what it learns, how it is saved, and how it is scored."""
 
 import pytest
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import IDF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from staylens.operators import evaluation, text
+from staylens.operators import evaluation
 from staylens.operators.classifier import NARROWING_LIMIT, TrainingSet, TrainingSettings, train
 from staylens.sources.models import load_model, save_model
+from tests.objective import fit_plain_stages
 from tests.support import assert_same_rows, frame, records, tuples
 
 LABELLED = "review string, rating int"
@@ -49,15 +47,7 @@ def test_rating_ignores_case_keeps_empty_texts_and_skips_missing_ones(spark, toy
 
 @pytest.mark.parametrize("narrowing_limit", [0, NARROWING_LIMIT], ids=["all buckets", "used buckets"])
 def test_the_model_equals_that_of_the_plain_mllib_stages(toy, narrowing_limit):
-    regression = LogisticRegression(family="multinomial", regParam=0.001, elasticNetParam=0.8, maxIter=3)
-    stages = [
-        text.tokenizer(),
-        text.stop_word_remover(),
-        text.term_hasher(),
-        IDF(inputCol="term_counts", outputCol="features"),
-        regression,
-    ]
-    full_width = Pipeline(stages=stages).fit(toy.withColumn("label", F.col("rating") - 1).coalesce(1))
+    full_width = fit_plain_stages(toy, iterations=3)
     model = TrainingSet(toy, narrowing_limit).fit(TrainingSettings(max_iterations=3))
     assert_same_rows(
         model.rate(toy).select("review", F.posexplode("probabilities")),

@@ -1,5 +1,6 @@
 """The queries that train a model: complete, accurate on held-out reviews, and near the optimum."""
 
+import random
 from collections import Counter, defaultdict
 from itertools import pairwise
 
@@ -10,28 +11,61 @@ from staylens.plans import classifier as queries
 from staylens.plans import messages_sql
 from staylens.plans.common_sql import REVIEWS, instant
 from tests import brute_force
-from tests.objective import Objective
-from tests.support import UUID, assert_same_rows, envelope, records, run_sql, stored, tuples, write_dataset
+from tests.awkward import awkward_tables
+from tests.objective import Objective, fit_plain_stages
+from tests.support import (
+    UUID,
+    assert_same_rows,
+    envelope,
+    frame,
+    rated,
+    records,
+    run_sql,
+    runs,
+    stored,
+    tuples,
+    write_dataset,
+)
 
 
 @pytest.fixture(scope="module")
-def training_rows(data_dir):
-    return brute_force.usable(stored(data_dir, "train_reviews"))
+def learnable_dir(spark, tmp_path_factory):
+    """The awkward dataset, with made-up reviews added in which one word gives the rating away."""
+    rng, tables = random.Random(6), awkward_tables(seed=6)
+    clues = {1: "awful", 2: "poor", 3: "passable", 4: "pleasant", 5: "superb"}
 
+    def reviews(count):
+        ratings = rng.choices(list(clues), k=count)
+        return [(f"{clues[rating]} room{rng.randrange(15)} view{rng.randrange(15)}", rating) for rating in ratings]
 
-@pytest.fixture(scope="module")
-def held_out(data_dir):
-    return stored(data_dir, "test_reviews")
+    unseen = reviews(100)
+    tables["train_reviews"] += [(1000 + number, *row) for number, row in enumerate(reviews(1000))]
+    tables["test_reviews"] += [(1000 + number, *row) for number, row in enumerate(unseen)]
+    tables["review_files"].append((9, "clues.csv", "Review,Rating\n" + "".join(f"{r},{n}\n" for r, n in reviews(50))))
+    for offset, (review, _) in enumerate(unseen):
+        tables["review_topic"].append(envelope(offset, {"review": review}, offset, partition=7))
+        tables["rating_topic"].append(rated(offset, offset, review, partition=7))
+    return write_dataset(tmp_path_factory.mktemp("learnable"), **tables)
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture
+def training_rows(outcome):
+    return brute_force.usable(stored(outcome.folder, "train_reviews"))
+
+
+@pytest.fixture
+def held_out(outcome):
+    return stored(outcome.folder, "test_reviews")
+
+
+@pytest.fixture
 def accuracy_floor(training_rows, held_out):
     """Ten points better than always giving the commonest rating, given enough rows to learn from."""
     ratings = Counter(row["rating"] for row in brute_force.usable(held_out))
     return max(ratings.values()) / ratings.total() + 0.1 if len(training_rows) >= 1000 else 0.0
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture
 def check_ratings(held_out, accuracy_floor):
     """Checks pairs of text and given rating against the held-out reviews among them."""
     truths = {row["review"]: row["rating"] for row in reversed(brute_force.usable(held_out))}
@@ -54,14 +88,14 @@ def two_reviews_dir(spark, tmp_path_factory):
     )
 
 
-@pytest.mark.runs(queries.classifier_training_job, "data_dir")
-def test_training_job_reports_what_its_matrix_shows(outcome, data_dir, training_rows, held_out, accuracy_floor):
+@runs(queries.classifier_training_job, "data_dir", "learnable_dir")
+def test_training_job_reports_what_its_matrix_shows(outcome, training_rows, held_out, accuracy_floor):
     rows = records(outcome.rows)
     matrix = Counter({(row["rating"], row["prediction"]): row["n"] for row in rows})
     assert len(rows) == len(matrix) == 25
     supports = Counter(row["rating"] for row in brute_force.usable(held_out))
     assert Counter(true for true, _ in matrix.elements()) == supports
-    dropped = len(stored(data_dir, "train_reviews")) - len(training_rows)
+    dropped = len(stored(outcome.folder, "train_reviews")) - len(training_rows)
     for row in rows:
         assert list(row.values())[3:] == pytest.approx(
             [len(training_rows), dropped, *brute_force.weighted_scores(matrix)]
@@ -69,7 +103,7 @@ def test_training_job_reports_what_its_matrix_shows(outcome, data_dir, training_
     assert rows[0]["weighted_recall"] >= accuracy_floor
 
 
-@pytest.mark.runs(queries.batch_rating_prediction, "data_dir")
+@runs(queries.batch_rating_prediction, "data_dir", "learnable_dir")
 def test_batch_prediction_gives_the_likeliest_rating(outcome, held_out, check_ratings):
     reviews = {row["review_id"]: row for row in held_out if row["review"] is not None}
     rows = records(outcome.rows)
@@ -80,7 +114,7 @@ def test_batch_prediction_gives_the_likeliest_rating(outcome, held_out, check_ra
     check_ratings([(reviews[row["review_id"]]["review"], row["prediction"]) for row in rows])
 
 
-@pytest.mark.runs(queries.model_save_and_load, "data_dir")
+@runs(queries.model_save_and_load, "data_dir", "learnable_dir")
 def test_a_restored_model_rates_exactly_alike(outcome, held_out):
     rows = tuples(outcome.rows)
     assert len(rows) == sum(row["review"] is not None for row in held_out)
@@ -88,9 +122,9 @@ def test_a_restored_model_rates_exactly_alike(outcome, held_out):
         assert (fitted_rating, fitted_confidence) == (loaded_rating, loaded_confidence)
 
 
-@pytest.mark.runs(queries.classifier_coefficients, "data_dir")
-def test_exported_coefficients_are_within_a_percent_of_the_optimum(outcome, data_dir, training_rows):
-    objective = Objective(data_dir, training_rows)
+@runs(queries.classifier_coefficients, "data_dir", "learnable_dir")
+def test_exported_coefficients_are_within_a_percent_of_the_optimum(outcome, training_rows):
+    objective = Objective(outcome.folder, training_rows)
     weights, intercepts = np.zeros((5, len(objective.buckets))), np.zeros(5)
     for rating, intercept, buckets, values in tuples(outcome.rows):
         assert buckets == sorted(set(buckets)) and all(values)
@@ -99,9 +133,9 @@ def test_exported_coefficients_are_within_a_percent_of_the_optimum(outcome, data
     assert objective(weights * objective.deviations, intercepts) == pytest.approx(objective.minimum(), rel=0.01)
 
 
-@pytest.mark.runs(queries.classifier_loss_history, "small_data_dir")
-def test_loss_falls_from_the_entropy_of_the_ratings(outcome, small_data_dir):
-    ratings = Counter(row["rating"] for row in brute_force.usable(stored(small_data_dir, "train_reviews")))
+@runs(queries.classifier_loss_history, "small_data_dir")
+def test_loss_falls_from_the_entropy_of_the_ratings(outcome):
+    ratings = Counter(row["rating"] for row in brute_force.usable(stored(outcome.folder, "train_reviews")))
     shares = np.array(list(ratings.values())) / ratings.total()
     iterations, objectives, improvements, excesses = zip(
         *tuples(outcome.rows), strict=True
@@ -112,7 +146,14 @@ def test_loss_falls_from_the_entropy_of_the_ratings(outcome, small_data_dir):
     assert min(improvements[1:]) >= 0 and excesses[-1] == 0
 
 
-@pytest.mark.runs(queries.classifier_tuning, "data_dir")
+@runs(queries.classifier_loss_history, "learnable_dir")
+def test_the_loss_takes_the_same_course_as_with_the_plain_mllib_stages(spark, outcome, training_rows):
+    reviews = frame(spark, [(row["review"], row["rating"]) for row in training_rows], "review string, rating int")
+    expected = fit_plain_stages(reviews, iterations=6).stages[-1].summary.objectiveHistory
+    assert [objective for _, objective, *_ in tuples(outcome.rows)[:7]] == pytest.approx(expected)
+
+
+@runs(queries.classifier_tuning, "data_dir", "learnable_dir")
 def test_tuning_picks_the_best_candidate(outcome, training_rows, accuracy_floor):
     rows = records(outcome.rows)
     held_back = -(-len(training_rows) // 5)
@@ -123,55 +164,63 @@ def test_tuning_picks_the_best_candidate(outcome, training_rows, accuracy_floor)
     assert best["test_accuracy"] >= accuracy_floor
 
 
-@pytest.mark.runs(queries.classifier_top_terms, "data_dir")
+@runs(queries.classifier_top_terms, "data_dir", "learnable_dir")
+def test_top_terms_are_ranked_by_their_influence(outcome, training_rows):
+    occurrences = Counter(term for row in training_rows for term in brute_force.terms(row["review"]))
+    ratings = sorted({row["rating"] for row in training_rows})
+    rows = tuples(outcome.rows)
+    assert [row[:2] for row in rows] == [(rating, rank) for rating in ratings for rank in range(1, 21)]
+    assert rows == sorted(rows, key=lambda row: (row[0], -row[5], row[2]))
+    assert all(n == occurrences[term] and influence == weight * n for _, _, term, n, weight, influence in rows)
+
+
+@runs(queries.classifier_top_terms, "data_dir")
 def test_top_terms_are_typical_of_their_rating(outcome, training_rows):
     uses = defaultdict(Counter)
     for row in training_rows:
         uses[row["rating"]].update(brute_force.terms(row["review"]))
     overall = sum(uses.values(), Counter())
-    rows = tuples(outcome.rows)
-    assert [row[:2] for row in rows] == [(rating, rank) for rating in sorted(uses) for rank in range(1, 21)]
-    assert rows == sorted(rows, key=lambda row: (row[0], -row[5], row[2]))
-    assert all(n == overall[term] and influence == weight * n for _, _, term, n, weight, influence in rows)
     typical = [
-        uses[rating][term] / uses[rating].total() > overall[term] / overall.total() for rating, _, term, *_ in rows
+        uses[rating][term] / uses[rating].total() > overall[term] / overall.total()
+        for rating, _, term, *_ in tuples(outcome.rows)
     ]
     assert np.mean(typical) > 0.8
 
 
-@pytest.mark.runs(queries.rescore_rated_history, "data_dir")
-def test_rescoring_flags_the_changed_ratings(outcome, data_dir, check_ratings):
-    history = [row for row in tuples(run_sql(data_dir, messages_sql.DECODE_RATED_MESSAGES)) if row[2] is not None]
+@runs(queries.rescore_rated_history, "data_dir", "learnable_dir")
+def test_rescoring_flags_the_changed_ratings(outcome, check_ratings):
+    history = [row for row in tuples(run_sql(outcome.folder, messages_sql.DECODE_RATED_MESSAGES)) if row[2] is not None]
     rows = tuples(outcome.rows)
     assert [row[:3] for row in rows] == [(partition, offset, rating) for partition, offset, _, rating, *_ in history]
     assert all(changed == (old != new) for *_, old, new, changed in rows)
     check_ratings([(record[2], row[3]) for record, row in zip(history, rows, strict=True)])
 
 
-@pytest.mark.runs(queries.review_scoring_job, "data_dir")
-def test_the_stream_rates_every_valid_review(outcome, data_dir, check_ratings):
+@runs(queries.review_scoring_job, "data_dir", "learnable_dir")
+def test_the_stream_rates_every_valid_review(outcome, check_ratings):
     result = outcome.rows
     arrivals = ["review", "sensor_time"]
-    assert_same_rows(result.select(arrivals), run_sql(data_dir, messages_sql.DECODE_REVIEW_MESSAGES).select(arrivals))
+    valid = run_sql(outcome.folder, messages_sql.DECODE_REVIEW_MESSAGES)
+    assert_same_rows(result.select(arrivals), valid.select(arrivals))
     keys = result["msg_key"].to_pylist()
     assert len(set(keys)) == len(keys) and all(map(UUID.fullmatch, keys))
     check_ratings(tuples(result.select(["review", "rating"])))
 
 
-@pytest.mark.runs(queries.model_swap_on_restart, "data_dir")
-def test_a_model_swap_rates_every_review_exactly_once(outcome, data_dir, check_ratings):
+@runs(queries.model_swap_on_restart, "data_dir", "learnable_dir")
+def test_a_model_swap_rates_every_review_exactly_once(outcome, check_ratings):
     rows = tuples(outcome.rows)
-    valid = tuples(run_sql(data_dir, messages_sql.DECODE_REVIEW_MESSAGES))
+    valid = tuples(run_sql(outcome.folder, messages_sql.DECODE_REVIEW_MESSAGES))
     assert [row[:3] for row in rows] == [row[:3] for row in valid]
     assert {row[3] for row in rows} == {1, 2}
     assert len({row[2:] for row in rows}) == len({row[2:4] for row in rows})
     check_ratings([(row[2], row[4]) for row in rows])
 
 
-@pytest.mark.runs(queries.reviews_end_to_end_job, "small_data_dir")
-def test_the_whole_system_windows_every_valid_review(outcome, small_data_dir):
+@runs(queries.reviews_end_to_end_job, "small_data_dir", "learnable_dir")
+def test_the_whole_system_windows_every_valid_review(outcome):
     expected = run_sql(
-        small_data_dir,
+        outcome.folder,
         f"""WITH {REVIEWS}
         SELECT {instant("start_ms")} AS window_start, {instant("start_ms + 300000")} AS window_end, count(*) AS count,
                min(size) AS min_review_length, max(size) AS max_review_length, avg(size) AS avg_review_length,
@@ -185,13 +234,15 @@ def test_the_whole_system_windows_every_valid_review(outcome, small_data_dir):
     assert all(1 <= row["min_rating"] <= row["avg_rating"] <= row["max_rating"] <= 5 for row in records(result))
 
 
-@pytest.mark.runs(queries.model_swap_on_restart, "two_reviews_dir")
+@runs(queries.model_swap_on_restart, "two_reviews_dir")
 def test_a_model_swap_falls_between_valid_reviews(outcome):
     assert tuples(outcome.rows) == [(0, 1, "good", 1, 5), (0, 2, "bad", 2, 1)]
 
 
-def test_live_latency_is_measured_for_every_review(spark, small_data_dir):
-    rows = records(queries.live_scoring_latency(spark, small_data_dir))
-    assert sum(row["reviews"] for row in rows) == run_sql(small_data_dir, messages_sql.DECODE_REVIEW_MESSAGES).num_rows
+@pytest.mark.parametrize("dataset", ["small_data_dir", "learnable_dir"])
+def test_live_latency_is_measured_for_every_review(spark, request, dataset):
+    folder = request.getfixturevalue(dataset)
+    rows = records(queries.live_scoring_latency(spark, folder))
+    assert sum(row["reviews"] for row in rows) == run_sql(folder, messages_sql.DECODE_REVIEW_MESSAGES).num_rows
     assert all(0 < row["min_ms"] <= row["p50_ms"] <= row["p99_ms"] <= row["max_ms"] < 600_000 for row in rows)
     assert spark.streams.active == []

@@ -6,13 +6,13 @@ from tests.support import STATED_QUERIES, assert_same_rows, physical_plan, run_s
 
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "CollectLimit", "Coalesce (")
 CASES = [
-    pytest.param(statement, marks=pytest.mark.runs(query, dataset), id=f"{name}-{dataset}")
+    pytest.param((query, dataset), statement, id=f"{name}-{dataset}")
     for name, (query, statement) in STATED_QUERIES.items()
     for dataset in ("data_dir", "awkward_dir", "empty_dir")
 ]
 
 
-@pytest.mark.parametrize("statement", CASES)
+@pytest.mark.parametrize(("outcome", "statement"), CASES, indirect=["outcome"])
 def test_query_matches_its_sql(outcome, statement):
     assert_same_rows(outcome.rows, run_sql(outcome.folder, statement))
     plan = physical_plan(outcome.result)
