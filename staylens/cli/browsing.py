@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staylens.cli.arguments import RAW, TABLE, CommandGroup, argument
 from staylens.operators.csv_profile import profile_columns
 from staylens.plans.catalog import all_queries
-from staylens.sources.tables import read_table
+from staylens.sources.tables import ResultTable, read_table
 from staylens.sources.text_files import read_whole_files
 
 command = CommandGroup()
@@ -44,3 +44,10 @@ def profile(spark: SparkSession, args: Namespace) -> None:
 def show(spark: SparkSession, args: Namespace) -> None:
     """Show, or copy as plain Parquet, a table that a job has written."""
     _deliver(read_table(spark, args.table), args.output)
+
+
+@command(TABLE)
+def superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that a result table no longer needs."""
+    for path in ResultTable(spark, args.table).superseded_paths():
+        print(path)

@@ -37,7 +37,7 @@ from staylens.streaming import alerting, metric_store
 command = CommandGroup()
 
 READINGS = argument("readings", "table of raw broker readings")
-CONFIG = argument("config", "folder with the tables bean_filters, relabel_rules and scrape_targets")
+CONFIG = argument("config", "folder with bean_filters, relabel_rules and scrape_targets as .json or .parquet")
 SAMPLES = argument("samples", "table of metric samples")
 RULES = argument("--rules", "JSON file of alert rules to use instead of the standard ones")
 INSTANTS = (

@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 LABEL_MAP = "map<string,string>"
+LABEL_ENTRIES = "array<struct<key:string,value:string>>"
 
 
 def or_no_labels(labels: Column | str) -> Column:
@@ -27,12 +28,18 @@ def label_map(labels: Mapping[str, Column]) -> Column:
 
 def overlay_labels(base: Column, overrides: Column) -> Column:
     """The entries of both maps; ``overrides`` wins where both have a name."""
-    return F.map_concat(F.map_filter(base, lambda name, _: ~F.map_contains_key(overrides, name)), overrides)
+    unchallenged = F.map_filter(base, lambda name, _: ~F.map_contains_key(overrides, name))
+    return F.when(F.size(overrides) == 0, base).otherwise(F.map_concat(unchallenged, overrides))
 
 
 def label_set(labels: Column | str) -> Column:
     """The comparable form of a label map: order is fixed and an empty label is a missing one."""
-    return F.sort_array(F.filter(F.map_entries(or_no_labels(labels)), lambda entry: entry["value"] != ""))
+    return as_label_set(F.map_entries(or_no_labels(labels)))
+
+
+def as_label_set(entries: Column | str) -> Column:
+    """Entries of ``key`` and ``value`` as a label set."""
+    return F.sort_array(F.filter(entries, lambda entry: entry["value"] != ""))
 
 
 def label_text(entries: Column | str) -> Column:

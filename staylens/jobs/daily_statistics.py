@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.functions.clock import utc_date
 from staylens.operators import moments
 from staylens.operators.messages import decode_rated
-from staylens.operators.statistics import MEASURES, daily_summaries
+from staylens.operators.statistics import MEASURES, daily_summaries, merge_daily_summaries
 from staylens.sources.commits import Batch
 from staylens.sources.tables import ResultTable
 
@@ -17,14 +16,10 @@ def merge_load(envelopes: DataFrame, load_id: str, table_path: str) -> None:
 
     Late records update the days that they belong to; earlier loads are not read again.
     """
-    ResultTable(envelopes.sparkSession, table_path).merge(
-        daily_summaries(decode_rated(envelopes)),
-        lambda summaries: moments.merge(summaries, ["day_start"], MEASURES),
-        Batch(writer=load_id),
-    )
+    table = ResultTable(envelopes.sparkSession, table_path)
+    table.merge(daily_summaries(decode_rated(envelopes)), merge_daily_summaries, Batch(writer=load_id))
 
 
 def read_daily_statistics(spark: SparkSession, table_path: str) -> DataFrame:
     """The statistics of each UTC ``stat_date``, over all loads so far."""
-    summaries = ResultTable(spark, table_path).read()
-    return summaries.select(utc_date("day_start").alias("stat_date"), *moments.statistics(MEASURES))
+    return ResultTable(spark, table_path).read().select("stat_date", *moments.statistics(MEASURES))

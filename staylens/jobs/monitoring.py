@@ -13,20 +13,20 @@ from staylens.operators.counters import CPU_RULE, RecordingRule
 from staylens.operators.exporter import export_samples
 from staylens.operators.gauges import SCRAPE_INSTANCE, SCRAPE_INTERVAL, scraped_samples
 from staylens.operators.series import GRID, Grid
-from staylens.sources.dataset import load
+from staylens.sources.dataset import load_config
 from staylens.sources.files import FileSystem
 from staylens.sources.tables import ResultTable, is_result_table, read_table
 from staylens.sources.topics import Topic
 
+EXPORT_CONFIG = ("bean_filters", "relabel_rules", "scrape_targets")
+
 
 def export_metrics(readings: DataFrame, config_dir: str, output_path: str) -> None:
     """Write the samples for raw readings to a new Parquet table.
 
-    ``config_dir`` holds the tables ``bean_filters``, ``relabel_rules`` and ``scrape_targets``.
+    ``config_dir`` holds the ``EXPORT_CONFIG`` tables, each as JSON or Parquet.
     """
-    filters, rules, targets = (
-        load(readings.sparkSession, config_dir, name) for name in ("bean_filters", "relabel_rules", "scrape_targets")
-    )
+    filters, rules, targets = (load_config(readings.sparkSession, config_dir, name) for name in EXPORT_CONFIG)
     export_samples(readings, filters, rules, targets).write.parquet(output_path)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from staylens.functions.beans import bean_domain, bean_properties, fill_captures, metric_name, reading_text, snake_case
-from staylens.functions.labels import is_finite, or_no_labels, overlay_labels
+from staylens.functions.labels import LABEL_ENTRIES, is_finite, or_no_labels, overlay_labels
 from staylens.operators.lookups import lookup_join
 from staylens.operators.series import as_samples
 from staylens.operators.targets import target_labels
@@ -22,7 +22,6 @@ ATTRIBUTE = ("bean", "attr_group", "attr_name")
 RULES_PER_PASS = 64
 
 _WILDCARD = "*"
-_ENTRIES = "array<struct<key:string,value:string>>"
 
 
 def with_verdicts(beans: DataFrame, filters: DataFrame) -> DataFrame:
@@ -86,7 +85,7 @@ def rewrite(attributes: DataFrame, rules: DataFrame, rules_per_pass: int = RULES
     def add_first_match(found: Column, page: Sequence[Row]) -> Column:
         return F.coalesce(found, *(F.when(_matches(rule), _rewritten(rule)) for rule in page))
 
-    nothing = F.lit(None).cast(f"struct<name:string,entries:{_ENTRIES}>")
+    nothing = F.lit(None).cast(f"struct<name:string,entries:{LABEL_ENTRIES}>")
     tried = _fold_rules(attributes, rules, nothing, add_first_match, rules_per_pass)
     matched = tried.select(*attributes.columns, F.inline(F.array("outcome"))).where(F.col("name").isNotNull())
 
@@ -154,4 +153,4 @@ def _rewritten(rule: Row) -> Column:
         return fill_captures(template or "", _text_for(rule), rule.rule_regex)
 
     entries = (F.struct(F.lower(filled(name)), filled(value)) for name, value in rule.label_templates)
-    return F.struct(filled(rule.name_template).alias("name"), F.array(*entries).cast(_ENTRIES).alias("entries"))
+    return F.struct(filled(rule.name_template).alias("name"), F.array(*entries).cast(LABEL_ENTRIES).alias("entries"))

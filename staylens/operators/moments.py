@@ -30,9 +30,12 @@ def summarise(rows: DataFrame, keys: Sequence[Column | str], measures: Sequence[
 def merge(
     summaries: DataFrame, keys: Sequence[str], measures: Sequence[str], counters: Sequence[str] = ()
 ) -> DataFrame:
-    """Merge the few summaries that each key has into one. ``counters`` are further columns to add up."""
+    """Merge the few summaries that each key has into one, and add each measure's mean and sample deviation.
+
+    ``counters`` are further columns to add up.
+    """
     group = Window.partitionBy(*keys)
-    means = {}
+    means, derived = {}, {}
     columns = [F.sum(counter).alias(counter) for counter in ("count", *counters)]
     for measure in measures:
         n, total = F.col(f"n_{measure}"), F.col(f"sum_{measure}")
@@ -45,18 +48,11 @@ def merge(
             F.max(f"max_{measure}").alias(f"max_{measure}"),
             F.sum(F.col(f"scatter_{measure}") + n * offset * offset).alias(f"scatter_{measure}"),
         ]
-    return summaries.withColumns(means).groupBy(*keys).agg(*columns)
+        derived[f"avg_{measure}"] = F.try_divide(total, n)
+        derived[f"stddev_{measure}"] = F.sqrt(F.try_divide(f"scatter_{measure}", n - 1))
+    return summaries.withColumns(means).groupBy(*keys).agg(*columns).withColumns(derived)
 
 
-def statistics(measures: Sequence[str]) -> list[Column]:
-    """The columns ``count`` and ``min_``, ``max_``, ``avg_`` and sample ``stddev_`` of a summary."""
-    columns = [F.col("count")]
-    for measure in measures:
-        n = F.col(f"n_{measure}")
-        columns += [
-            F.col(f"min_{measure}"),
-            F.col(f"max_{measure}"),
-            F.try_divide(f"sum_{measure}", n).alias(f"avg_{measure}"),
-            F.sqrt(F.try_divide(f"scatter_{measure}", n - 1)).alias(f"stddev_{measure}"),
-        ]
-    return columns
+def statistics(measures: Sequence[str]) -> list[str]:
+    """The columns of a merged summary that are of use to a reader."""
+    return ["count", *(f"{figure}_{measure}" for measure in measures for figure in ("min", "max", "avg", "stddev"))]

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.clock import MICROSECOND, micros
-from staylens.functions.labels import is_finite, label_set
+from staylens.functions.labels import LABEL_ENTRIES, as_label_set, is_finite
 
 # The hash only speeds things up: in front, it settles nearly every comparison of a sort.
 SERIES = ("series_hash", "metric", "job", "instance", "label_set")
@@ -46,16 +46,27 @@ def pack(samples: DataFrame, step: timedelta = MICROSECOND, buffer_bytes: int =
     of equally late ones the greatest. Its size is thus bounded by the steps in a chunk. The columns
     are ``SERIES``, ``chunk``, the ascending ``times`` and their ``vals``.
     """
+    return merge(pack_within_tasks(samples, step, buffer_bytes), step, buffer_bytes)
+
+
+def pack_within_tasks(samples: DataFrame, step: timedelta = MICROSECOND, buffer_bytes: int = BUFFER_BYTES) -> DataFrame:
+    """The half of :func:`pack` that needs no shuffle. A series and chunk may still have several packs."""
     points = samples.where(is_finite("val")).select(
         _key(F.map_keys("labels"), F.map_values("labels")), F.col("ts").alias("times"), F.col("val").alias("vals")
     )
-    return merge(_condensed(points, step, buffer_bytes), step, buffer_bytes)
+    return _identified(_condensed(points, step, buffer_bytes), as_label_set("entries"))
 
 
 def merge(packs: DataFrame, step: timedelta = MICROSECOND, buffer_bytes: int = BUFFER_BYTES) -> DataFrame:
     """Make one pack of all packs with the same series and chunk."""
-    keyed = packs.select(_key(F.col("label_set.key"), F.col("label_set.value")), "times", "vals")
-    return _condensed(keyed.repartition("key").sortWithinPartitions(F.xxhash64("key"), "key"), step, buffer_bytes)
+    grouped = (
+        packs.select(_key(F.col("label_set.key"), F.col("label_set.value")), "times", "vals")
+        .repartition("key")
+        .withColumn("hash", F.xxhash64("key"))
+        .sortWithinPartitions("hash", "key")
+        .drop("hash")
+    )
+    return _identified(_condensed(grouped, step, buffer_bytes), F.col("entries"))
 
 
 def unpack(packs: DataFrame) -> DataFrame:
@@ -81,9 +92,13 @@ def _condensed(keyed: DataFrame, step: timedelta, buffer_bytes: int) -> DataFram
     )
     parts, first_label = F.col("parts"), len(_NAMES) + 1
     count = ((F.size(parts) - len(_NAMES)) / 2).cast("int")
-    labels = F.map_from_arrays(F.slice(parts, first_label, count), F.slice(parts, first_label + count, count))
-    named = packs.withColumns({name: parts[place] for place, name in enumerate(_NAMES)})
-    return named.withColumn("label_set", label_set(labels)).select(
+    entries = F.arrays_zip(F.slice(parts, first_label, count), F.slice(parts, first_label + count, count))
+    names = {name: parts[place] for place, name in enumerate(_NAMES)}
+    return packs.withColumns({**names, "entries": entries.cast(LABEL_ENTRIES)})
+
+
+def _identified(packs: DataFrame, label_set: Column) -> DataFrame:
+    return packs.withColumn("label_set", label_set).select(
         F.xxhash64(*SERIES[1:]).alias(SERIES[0]), *SERIES[1:], F.col("chunk").cast("long"), "times", "vals"
     )
 

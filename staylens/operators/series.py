@@ -29,7 +29,7 @@ from staylens.functions.clock import (
 )
 from staylens.functions.labels import label_map, label_set, label_text, label_value, or_no_labels
 from staylens.functions.sketches import distinct_estimate, distinct_sketch
-from staylens.operators.packs import SERIES, pack, unpack
+from staylens.operators.packs import SERIES, pack, pack_within_tasks, unpack
 from staylens.operators.ranking import rank_within
 
 TARGET_LABELS = ("job", "instance")
@@ -43,6 +43,7 @@ COMPARISONS = {
     ">=": operator.ge,
 }
 
+_DISTINCT_CHUNK = timedelta(minutes=15)
 _ALL_TIME = timedelta(days=10**8)
 
 
@@ -128,7 +129,7 @@ def with_labels(rows: DataFrame) -> DataFrame:
 
 def distinct_samples(samples: DataFrame, step: timedelta = MICROSECOND) -> DataFrame:
     """One sample for each series and time or, given a ``step``, only the latest of each step."""
-    packed = pack(samples.withColumn("chunk", floor_tick("ts", HOUR)), step)
+    packed = pack(samples.withColumn("chunk", floor_tick("ts", _DISTINCT_CHUNK)), step)
     return unpack(with_labels(packed)).select(*SERIES, "labels", "label_text", "ts", "val")
 
 
@@ -235,11 +236,10 @@ def as_metric(aggregated: DataFrame, metric: str, labels: Sequence[str]) -> Data
 
 def current_values(samples: DataFrame) -> DataFrame:
     """The newest sample of each series, with ``val_rank`` by descending value within its metric."""
-    packed = pack(samples.withColumn("chunk", F.lit(0)), _ALL_TIME)
-    newest = with_labels(packed).select(
-        *SHOWN_SERIES, F.element_at("times", -1).alias("ts"), F.element_at("vals", -1).alias("val")
-    )
-    return rank_within(newest, ["metric"], [F.desc("val"), "job", "instance", "label_text"], "val_rank")
+    candidates = unpack(pack_within_tasks(samples.withColumn("chunk", F.lit(0)), _ALL_TIME))
+    newest = candidates.groupBy(*SERIES).agg(F.max(F.struct("ts", "val")).alias("newest"))
+    values = with_labels(newest).select(*SHOWN_SERIES, "newest.*")
+    return rank_within(values, ["metric"], [F.desc("val"), "job", "instance", "label_text"], "val_rank")
 
 
 def label_values(samples: DataFrame) -> DataFrame:

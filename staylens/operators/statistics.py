@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylens.functions.clock import DAY, HOUR, floor_time, steps_in
+from staylens.functions.clock import HOUR, floor_time, steps_in, utc_date
 from staylens.operators import moments
 from staylens.operators.audits import missed_windows
 from staylens.operators.messages import STATISTICS_FIELDS, publication_order
@@ -65,8 +65,13 @@ def merge_timely_summaries(summaries: DataFrame) -> DataFrame:
 
 
 def daily_summaries(rated: DataFrame) -> DataFrame:
-    """One mergeable summary for each UTC ``day_start``."""
-    return moments.summarise(rated, [floor_time("msg_time", DAY).alias("day_start")], MEASURES)
+    """One mergeable summary for each UTC ``stat_date``."""
+    return merge_daily_summaries(moments.summarise(rated, [utc_date("msg_time").alias("stat_date")], MEASURES))
+
+
+def merge_daily_summaries(summaries: DataFrame) -> DataFrame:
+    """Reduce the :func:`daily_summaries` of several loads to one for each day."""
+    return moments.merge(summaries, ["stat_date"], MEASURES)
 
 
 def percentile_columns(accuracy: int = 10_000) -> list[Column]:

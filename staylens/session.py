@@ -1,7 +1,7 @@
 """The Spark session that the command line runs on.
 
-The library works on any session: its results do not depend on the session's time zone, and it
-never changes a session's settings.
+The library works on the caller's own session too: results do not depend on its time zone, and its
+settings are never changed.
 """
 
 from __future__ import annotations
@@ -12,10 +12,16 @@ from pyspark.sql import SparkSession
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
-SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
+WRITE_SETTINGS = {
     # Unlike the INT96 default, this type has column statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A task whose rows fall in a few periods can then write them without sorting them first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+}
+
+SETTINGS = {
+    **WRITE_SETTINGS,
+    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.streaming.metricsEnabled": "true",

@@ -23,6 +23,14 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def load_config(spark: SparkSession, config_dir: str, name: str) -> DataFrame:
+    """A table of configuration: from ``<name>.json``, a hand-written list of rows, or else from Parquet."""
+    path = f"{config_dir.rstrip('/')}/{name}.json"
+    if FileSystem(spark, path).exists(path):
+        return spark.read.json(path, TABLES[name], multiLine=True, mode="FAILFAST")
+    return load(spark, config_dir, name)
+
+
 def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Like :func:`load`, but :func:`spread` for costly work on each row, such as parsing or tokenizing."""
     return spread(load(spark, data_dir, name), table_path(data_dir, name))

@@ -21,9 +21,10 @@ class FileSystem:
     def is_file(self, path: str) -> bool:
         return self._client.isFile(self._path(path))
 
-    def subfolders(self, path: str) -> list[str]:
-        entries = self._client.listStatus(self._path(path))
-        return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
+    def partition_values(self, path: str, column: str) -> list[str]:
+        """The values for which there is a subfolder ``column=value``."""
+        names = (entry.getPath().getName() for entry in self._client.listStatus(self._path(path)))
+        return [name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}=")]
 
     def file_sizes(self, path: str, at_most: int) -> list[int] | None:
         """The bytes of each data file at ``path``; None if there are subfolders or more than ``at_most`` entries."""

@@ -95,16 +95,26 @@ class ResultTable:
         ``combine`` receives them together with the stored rows of their periods, and reduces the
         rows of each key to one again.
         """
-        self._rewrite(rows, lambda stored: combine(stored.unionByName(rows)), batch, bookmark)
+        self._rewrite(rows, lambda stored: combine(rows.unionByName(stored)), batch, bookmark)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> None:
         """Put ``rows`` in place of the stored rows with the same keys."""
 
         def with_rows(stored: DataFrame) -> DataFrame:
-            return stored.join(rows.select(*keys).distinct(), list(keys), "left_anti").unionByName(rows)
+            return rows.unionByName(stored.join(rows.select(*keys).distinct(), list(keys), "left_anti"))
 
         self._rewrite(rows, with_rows, batch, None)
 
+    def superseded_paths(self) -> list[str]:
+        """The old copies of periods that are still there. They may be removed once their readers have finished."""
+        latest = self._require_latest()
+        return [
+            self._period_path(number, period)
+            for number in range(1, latest.number)
+            for period in self._periods_in(self._folder.path_of(number))
+            if latest.notes["periods"].get(period) != number
+        ]
+
     def _rewrite(
         self, rows: DataFrame, change: Callable[[DataFrame], DataFrame], batch: Batch | None, bookmark: int | None
     ) -> None:
@@ -133,9 +143,7 @@ class ResultTable:
             before = previous.notes["periods"] if previous else {}
             rows = content(previous)
             self._with_period(rows).write.partitionBy("period").parquet(draft)
-            names = self._folder.files.subfolders(draft)
-            number = previous.number + 1 if previous else 1
-            written = {name.removeprefix("period="): number for name in names if name.startswith("period=")}
+            written = dict.fromkeys(self._periods_in(draft), previous.number + 1 if previous else 1)
             return {
                 "schema": rows.schema.jsonValue(),
                 "time_column": self.time_column,
@@ -167,6 +175,9 @@ class ResultTable:
     def _with_period(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("period", floor_tick(self.time_column, self.period) if self.time_column else F.lit(0))
 
+    def _periods_in(self, folder: str) -> list[str]:
+        return self._folder.files.partition_values(folder, "period")
+
     def _period_path(self, commit_number: int, period: int | str) -> str:
         return f"{self._folder.path_of(commit_number)}/period={period}"
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from staylens.functions.clock import interval_text
+from staylens.session import WRITE_SETTINGS
 from staylens.sources.commits import Batch
 from staylens.sources.files import FileSystem
 from staylens.sources.tables import ResultTable
@@ -57,6 +58,9 @@ def start_batches(stream: DataFrame, handle: BatchHandler, progress: Progress, m
     writer = progress.writer_id(stream.sparkSession)
 
     def handle_numbered(rows: DataFrame, number: int) -> None:
+        # This session is the stream's private copy of the caller's.
+        for name, value in WRITE_SETTINGS.items():
+            rows.sparkSession.conf.set(name, value)
         handle(rows, Batch(writer, number))
 
     return progress.start(stream.writeStream.outputMode(mode).foreachBatch(handle_numbered))

@@ -119,6 +119,13 @@ def test_one_command_runs_each_half_of_the_system(spark, tmp_path, run):
     assert not read_table(spark, f"{tmp_path}/monitoring/topic_sizes").isEmpty()
 
 
+def test_a_rerun_leaves_superseded_folders_to_be_listed(tmp_path, run, capsys):
+    run("merge-daily {data}/rating_topic.parquet monday {out}/table")
+    run("merge-daily {data}/rating_topic.parquet tuesday {out}/table")
+    run("superseded {out}/table")
+    assert capsys.readouterr().out == f"{tmp_path}/table/commit=1/period=0\n"
+
+
 def test_scoring_without_a_model_fails_clearly(run):
     with pytest.raises(SystemExit, match="there is no rating model at .*; train one first"):
         run("score {out}/model {data}/review_topic.parquet {out}/ratings --progress {out}/progress")

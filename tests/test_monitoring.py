@@ -1,11 +1,12 @@
 """Series, rates, alerts and the exporter, on samples worked out by hand and with other than standard settings."""
 
+import json
 from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from staylens.jobs.monitoring import record_rule
+from staylens.jobs.monitoring import export_metrics, record_rule
 from staylens.operators import alerts, counters, exporter, series
 from staylens.operators.alerts import AlertRule
 from staylens.operators.counters import RecordingRule
@@ -184,3 +185,18 @@ def test_rules_give_the_same_result_a_page_at_a_time(spark, awkward_dir, rules_p
     )
     attributes = readings.select(*exporter.ATTRIBUTE).distinct()
     assert_same_rows(exporter.rewrite(attributes, rules, rules_per_pass), exporter.rewrite(attributes, rules))
+
+
+def test_the_exporter_takes_its_configuration_from_json_files(spark, tmp_path):
+    rule = {"rule_regex": "topic=(.+)><>(.+)", "name_template": "shard_$2", "label_templates": {"topic": "$1"}}
+    config = {
+        "bean_filters": {"filter_id": 1, "effect": "allow", "bean_glob": "store:type=Shard,*"},
+        "relabel_rules": {"rule_id": 1, **rule},
+        "scrape_targets": {"target_id": 1, "job": "kafka", "address": "broker:7071", "static_labels": {"env": "prod"}},
+    }
+    for name, row in config.items():
+        (tmp_path / f"{name}.json").write_text(json.dumps([row], indent=2))
+    readings = [(1, f"store:type={kind},topic=reviews", None, "Bytes", at(0), 7.0) for kind in ("Shard", "Cache")]
+    export_metrics(frame(spark, readings, TABLES["bean_readings"]), str(tmp_path), f"{tmp_path}/samples")
+    exported = series.shown(read_table(spark, f"{tmp_path}/samples"))
+    assert tuples(exported) == [("shard_bytes", "kafka", "broker:7071", "env=prod,topic=reviews", at(0), 7)]

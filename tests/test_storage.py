@@ -110,11 +110,9 @@ def test_a_table_removes_only_superseded_files_of_its_own_making(spark, path, mo
     table = ResultTable(spark, path)
     for hour in range(1, 5):
         table.replace(counts(spark, hour))
-    assert sorted(folder.parent.name for folder in Path(path).glob("*/period=0")) == [
-        "commit=1",
-        "commit=4",
-        "commit=5",
-    ]
+    kept = [f"{path}/commit={number}/period=0" for number in (1, 4, 5)]
+    assert sorted(map(str, Path(path).glob("*/period=0"))) == kept
+    assert table.superseded_paths() == kept[:2]
     assert tuples(read_table(spark, path)) == [(at(4 * 3600), 1)]
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from staylens.operators import audits, messages
 from staylens.plans import alerts_sql, gauges_sql, messages_sql, metrics_sql, served_sql, statistics_sql, text_sql
 from staylens.sources.commits import CommitFolder
-from staylens.sources.dataset import load, stream_parquet
+from staylens.sources.dataset import load, load_stream, stream_parquet
 from staylens.sources.schemas import CHAT_MESSAGE, ENVELOPE, SAMPLE
 from staylens.sources.tables import read_table
 from staylens.sources.topics import FolderTopic
@@ -272,3 +272,11 @@ def test_a_new_progress_folder_makes_a_new_writer(spark, progress):
     writer = progress.writer_id(spark)
     assert progress.writer_id(spark) == writer
     assert Progress(str(Path(progress.path).with_name("other"))).writer_id(spark) != writer
+
+
+def test_a_stream_leaves_the_callers_settings_alone(spark, awkward_dir, table, progress):
+    session = spark.newSession()
+    session.conf.set("spark.sql.parquet.outputTimestampType", "INT96")
+    before = session.conf.getAll
+    metric_store.start_ingest(load_stream(session, awkward_dir, "metric_samples"), table, progress).awaitTermination()
+    assert session.conf.getAll == before
