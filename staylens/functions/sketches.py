@@ -1,12 +1,16 @@
-"""Mergeable estimates of distinct counts."""
+"""Mergeable estimates of distinct counts and quantiles."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # 2^14 registers: a standard error of 0.8% in at most 16 KB. Small counts are all but exact.
 _REGISTER_BITS = 14
+# Exact up to this many values. Beyond, 99% of all quantiles are off by less than 0.04% of the ranks.
+_QUANTILE_CAPACITY = 8192
 
 
 def distinct_sketch(hashed_value: Column | str) -> Column:
@@ -17,3 +21,19 @@ def distinct_sketch(hashed_value: Column | str) -> Column:
 def distinct_estimate(sketch: str, rows: str) -> Column:
     """The sketch's estimate, which cannot exceed the number of ``rows`` that went into it."""
     return F.least(F.hll_sketch_estimate(sketch), F.col(rows))
+
+
+def quantile_sketch(integer: Column | str) -> Column:
+    """A KLL sketch of a group's values (Karnin, Lang and Liberty, 2016)."""
+    return F.kll_sketch_agg_bigint(integer, _QUANTILE_CAPACITY)
+
+
+def merged_quantile_sketch(sketch: Column | str) -> Column:
+    """One sketch of all that a group's quantile sketches have seen."""
+    return F.kll_merge_agg_bigint(sketch, _QUANTILE_CAPACITY)
+
+
+def quantiles(sketch: Column, shares: Mapping[str, float]) -> list[Column]:
+    """A named column for each share of a non-empty sketch. Each holds one of the values that went in."""
+    values = F.kll_sketch_get_quantile_bigint(sketch, F.lit(list(shares.values())))
+    return [values[place].alias(name) for place, name in enumerate(shares)]

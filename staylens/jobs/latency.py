@@ -8,8 +8,9 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylens.functions.sketches import quantile_sketch, quantiles
 from staylens.operators.messages import decode_rated
-from staylens.operators.statistics import percentile_columns
+from staylens.operators.statistics import PERCENTILES
 from staylens.sources.topics import RATING_TOPIC, REVIEW_TOPIC, STATISTICS_TOPIC, FolderTopic
 from staylens.streaming.runner import Progress
 from staylens.streaming.scoring import start_scoring
@@ -50,7 +51,7 @@ def measure_scoring_latency(
             F.max("msg_time").alias("last_rated_at"),
             F.min("time_diff_ms").alias("min_ms"),
             F.avg("time_diff_ms").alias("avg_ms"),
-            *percentile_columns(),
+            *quantiles(quantile_sketch("time_diff_ms"), PERCENTILES),
             F.max("time_diff_ms").alias("max_ms"),
         )
     )

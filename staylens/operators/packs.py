@@ -30,6 +30,10 @@ from staylens.functions.labels import LABEL_ENTRIES, as_label_set, is_finite
 SERIES = ("series_hash", "metric", "job", "instance", "label_set")
 # A task condenses what it has read whenever this much is new.
 BUFFER_BYTES = 48 << 20
+# One task merges a hot series about as fast as this many tasks read a table of which it is a third.
+_READERS_PER_MERGER = 32
+# A series that has more samples than this in one task's buffer may be hot.
+_CROWDED_PACK = 512
 
 # No UTF-8 text has this byte, so it can stand between the parts of a key.
 _SEPARATOR = b"\xff"
@@ -39,14 +43,26 @@ _NAMES = ("chunk", "metric", "job", "instance")
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def pack(samples: DataFrame, step: timedelta = MICROSECOND, buffer_bytes: int = BUFFER_BYTES) -> DataFrame:
+def pack(
+    samples: DataFrame, step: timedelta = MICROSECOND, buffer_bytes: int = BUFFER_BYTES, salts: int | None = None
+) -> DataFrame:
     """One pack for each series and ``chunk``, an integer column that the caller adds to the samples.
 
     Of the finite samples in each ``step``, ending at a multiple of it, a pack keeps the latest, and
     of equally late ones the greatest. Its size is thus bounded by the steps in a chunk. The columns
     are ``SERIES``, ``chunk``, the ascending ``times`` and their ``vals``.
+
+    Without a ``step``, a task can drop only the repeats that it sees itself. On a large cluster, the
+    packs of a hot series are therefore first merged in ``salts`` separate tasks.
     """
-    return merge(pack_within_tasks(samples, step, buffer_bytes), step, buffer_bytes)
+    if salts is None:
+        cores = samples.sparkSession.sparkContext.defaultParallelism
+        salts = cores // _READERS_PER_MERGER if step == MICROSECOND else 1
+    packs = pack_within_tasks(samples, step, buffer_bytes)
+    if salts > 1:
+        salt = F.when(F.size("times") > _CROWDED_PACK, F.spark_partition_id() % salts)
+        packs = merge(packs, step, buffer_bytes, salt)
+    return merge(packs, step, buffer_bytes)
 
 
 def pack_within_tasks(samples: DataFrame, step: timedelta = MICROSECOND, buffer_bytes: int = BUFFER_BYTES) -> DataFrame:
@@ -57,14 +73,17 @@ def pack_within_tasks(samples: DataFrame, step: timedelta = MICROSECOND, buffer_
     return _identified(_condensed(points, step, buffer_bytes), as_label_set("entries"))
 
 
-def merge(packs: DataFrame, step: timedelta = MICROSECOND, buffer_bytes: int = BUFFER_BYTES) -> DataFrame:
-    """Make one pack of all packs with the same series and chunk."""
+def merge(
+    packs: DataFrame, step: timedelta = MICROSECOND, buffer_bytes: int = BUFFER_BYTES, salt: Column | int = 0
+) -> DataFrame:
+    """Make one pack of all packs with the same series, chunk and ``salt``."""
+    key = _key(F.col("label_set.key"), F.col("label_set.value"))
     grouped = (
-        packs.select(_key(F.col("label_set.key"), F.col("label_set.value")), "times", "vals")
-        .repartition("key")
+        packs.select(key, "times", "vals", F.lit(salt).alias("salt"))
+        .repartition("key", "salt")
         .withColumn("hash", F.xxhash64("key"))
         .sortWithinPartitions("hash", "key")
-        .drop("hash")
+        .drop("hash", "salt")
     )
     return _identified(_condensed(grouped, step, buffer_bytes), F.col("entries"))
 

@@ -127,9 +127,9 @@ def with_labels(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"labels": F.map_from_entries("label_set"), "label_text": label_text("label_set")})
 
 
-def distinct_samples(samples: DataFrame, step: timedelta = MICROSECOND) -> DataFrame:
-    """One sample for each series and time or, given a ``step``, only the latest of each step."""
-    packed = pack(samples.withColumn("chunk", floor_tick("ts", _DISTINCT_CHUNK)), step)
+def distinct_samples(samples: DataFrame) -> DataFrame:
+    """One sample for each series and time. Each task drops the copies that it sees before the shuffle."""
+    packed = pack(samples.withColumn("chunk", floor_tick("ts", _DISTINCT_CHUNK)))
     return unpack(with_labels(packed)).select(*SERIES, "labels", "label_text", "ts", "val")
 
 

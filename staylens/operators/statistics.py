@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.clock import HOUR, floor_time, steps_in, utc_date
+from staylens.functions.sketches import merged_quantile_sketch, quantile_sketch, quantiles
 from staylens.operators import moments
 from staylens.operators.audits import missed_windows
 from staylens.operators.messages import STATISTICS_FIELDS, publication_order
@@ -74,20 +75,16 @@ def merge_daily_summaries(summaries: DataFrame) -> DataFrame:
     return moments.merge(summaries, ["stat_date"], MEASURES)
 
 
-def percentile_columns(accuracy: int = 10_000) -> list[Column]:
-    """Aggregates for median and tail latency, each off by at most ``n / accuracy`` places.
-
-    Every task builds mergeable quantile summaries, so the latencies of a group are never gathered.
-    """
-    quantiles = F.percentile_approx("time_diff_ms", list(PERCENTILES.values()), accuracy)
-    return [quantiles[place].alias(name) for place, name in enumerate(PERCENTILES)]
-
-
 def latency_percentiles(rated: DataFrame, windows: SlidingWindows = WINDOWS) -> DataFrame:
-    """The number ``n`` of latencies in each window, and their percentiles."""
-    latencies = windows.spread(rated.select(windows.pane("msg_time"), "time_diff_ms"))
-    estimates = latencies.groupBy(*WINDOW_BOUNDS).agg(F.count("time_diff_ms").alias("n"), *percentile_columns())
-    return estimates.where(F.col("n") > 0)
+    """The number ``n`` of latencies in each window, and their ``PERCENTILES``, merged from one sketch per pane."""
+    panes = rated.groupBy(windows.pane("msg_time")).agg(
+        F.count("time_diff_ms").alias("n"), quantile_sketch("time_diff_ms").alias("sketch")
+    )
+    return (
+        windows.spread(panes.where(F.col("n") > 0))
+        .groupBy(*WINDOW_BOUNDS)
+        .agg(F.sum("n").alias("n"), *quantiles(merged_quantile_sketch("sketch"), PERCENTILES))
+    )
 
 
 def slow_scoring_periods(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions.clock import EPOCH, HOUR, MICROSECOND, floor_tick
 from staylens.operators import packs, series
-from tests.support import at, sample, samples, tuples
+from tests.support import assert_same_rows, at, physical_plan, sample, samples, tuples
 
 
 @pytest.fixture
@@ -54,6 +54,22 @@ def test_a_series_with_most_of_the_rows_is_thinned_to_its_instants(spark):
     assert tuples(packed.select("vals")) == [([554_999, 569_999, 584_999, 599_999],)]
 
 
+def test_salting_a_hot_series_does_not_change_its_packs(spark):
+    rows = spark.range(30_000, numPartitions=6).select(
+        *(F.lit(name).alias(name) for name in ("metric", "job")),
+        F.when(F.col("id") % 3 > 0, F.col("id") % 50).otherwise(-1).cast("string").alias("instance"),
+        F.create_map(F.lit("cpu"), F.lit("0")).alias("labels"),
+        F.timestamp_millis(F.xxhash64("id") % 2000).alias("ts"),
+        F.col("id").cast("double").alias("val"),
+        F.lit(0).alias("chunk"),
+    )
+    expected = rows.groupBy("instance", "ts").agg(F.max("val").alias("val"))
+    salted = packs.pack(rows, salts=3)
+    assert physical_plan(salted).count("Exchange (") == 2
+    assert salted.count() == 51
+    assert_same_rows(packs.unpack(salted).select(*expected.columns), expected)
+
+
 def test_merging_packs_equals_packing_all_their_samples(spark):
     def packed(*points):
         return packs.pack(samples(spark, [sample(*point) for point in points]).withColumn("chunk", F.lit(0)))
