@@ -21,6 +21,16 @@ def _time_field(name: str) -> str:
     return f"try_cast(doc->>'{name}' AS TIMESTAMPTZ)"
 
 
+def millis(time: str) -> str:
+    """A timestamp cut to whole epoch milliseconds; ``epoch_ms`` would give the nearest."""
+    return f"(epoch_us({time}) // 1000)"
+
+
+def ceil_tick(time: str, seconds: int) -> str:
+    """The number of the first multiple of ``seconds`` at or after a timestamp."""
+    return f"((epoch_us({time}) - 1) // {seconds * 1_000_000} + 1)"
+
+
 def instant(epoch_ms: str) -> str:
     """Epoch milliseconds as a timestamp."""
     return f"make_timestamptz((({epoch_ms}) * 1000)::BIGINT)"
@@ -36,14 +46,14 @@ RATED = f"""
 rated AS (
     SELECT topic, msg_partition, msg_offset, msg_time, doc->>'review' AS review,
            {number_field("rating")} AS rating, {_time_field("sensor_time")} AS sensor_time,
-           length(review)::INT AS review_length, epoch_ms(msg_time) - epoch_ms(sensor_time) AS time_diff_ms
+           length(review)::INT AS review_length, {millis("msg_time")} - {millis("sensor_time")} AS time_diff_ms
     FROM {_objects("rating_topic")})"""
 
 # Every rated record once for each of its ten windows.
 WINDOWED = f"""{RATED},
 windowed AS (
     SELECT *, {instant("start_ms")} AS window_start, {instant("start_ms + 300000")} AS window_end
-    FROM (SELECT *, (epoch_ms(msg_time) // 30000 - unnest(range(10))) * 30000 AS start_ms FROM rated))"""
+    FROM (SELECT *, ({millis("msg_time")} // 30000 - unnest(range(10))) * 30000 AS start_ms FROM rated))"""
 
 STATISTICS = f"""
 statistics_objects AS (SELECT * FROM {_objects("statistics_topic")} WHERE doc IS NOT NULL),
@@ -82,7 +92,7 @@ def samples(condition: str = "true", table: str = "metric_samples") -> str:
     return f"""
 samples AS (
     SELECT metric, job, instance, map_from_entries(entries) AS labels, {label_text("entries")} AS label_text,
-           ts, epoch_ms(ts) AS ms, val
+           ts, epoch_us(ts) AS us, val
     FROM (
         SELECT metric, job, instance, ts, max(val) AS val,
                coalesce(list_sort([e FOR e IN map_entries(labels) IF e.value <> '']), []) AS entries
@@ -92,7 +102,7 @@ samples AS (
 def sightings(condition: str = "true", table: str = "metric_samples") -> str:
     """``sightings``: every sample once for each instant ``at_ms`` that has it in its five minutes."""
     return f"""{samples(condition, table)},
-sightings AS (SELECT *, unnest(range((ms + 14999) // 15000 * 15000, ms + 300000, 15000)) AS at_ms FROM samples)"""
+sightings AS (SELECT *, ({ceil_tick("ts", 15)} + unnest(range(20))) * 15000 AS at_ms FROM samples)"""
 
 
 def grid(condition: str = "true", table: str = "metric_samples") -> str:
@@ -100,5 +110,5 @@ def grid(condition: str = "true", table: str = "metric_samples") -> str:
     return f"""{sightings(condition, table)},
 grid AS (
     SELECT metric, job, instance, label_text, any_value(labels) AS labels, at_ms, {instant("at_ms")} AS ts,
-           arg_max(val, ms) AS val, max(sightings.ts) AS sample_ts
+           arg_max(val, us) AS val, max(sightings.ts) AS sample_ts
     FROM sightings GROUP BY metric, job, instance, label_text, at_ms)"""

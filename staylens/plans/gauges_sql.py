@@ -1,6 +1,6 @@
 """The results of ``gauges`` in DuckDB SQL."""
 
-from staylens.plans.common_sql import STATISTICS, instant
+from staylens.plans.common_sql import STATISTICS, ceil_tick, instant
 
 _LATEST_FIRST = "msg_time DESC, msg_partition DESC, msg_offset DESC"
 
@@ -34,7 +34,7 @@ QUALIFY row_number() OVER (PARTITION BY window_start ORDER BY {_LATEST_FIRST}) =
 """
 
 HOURLY_STATISTICS_ROLLUP = f"""
-SELECT {instant("epoch_ms(window_start) // 3600000 * 3600000")} AS hour_start,
+SELECT {instant("epoch_us(window_start) // 3600000000 * 3600000")} AS hour_start,
        count(*)::INT AS window_count, sum(count)::BIGINT AS reviews,
        min(min_time_diff_ms) AS min_time_diff_ms, max(max_time_diff_ms) AS max_time_diff_ms,
        weighted_avg(avg_review_length, count) AS avg_review_length,
@@ -57,15 +57,15 @@ QUALIFY row_number() OVER (PARTITION BY metric ORDER BY window_start DESC, {_LAT
 MESSAGE_COUNTER = f"""
 WITH {STATISTICS}
 SELECT ts, count(*) AS messages, (sum(count(*)) OVER (ORDER BY ts))::BIGINT AS running_total
-FROM (SELECT {instant("(epoch_ms(msg_time) + 4999) // 5000 * 5000")} AS ts FROM messages) GROUP BY ts
+FROM (SELECT {instant(ceil_tick("msg_time", 5) + " * 5000")} AS ts FROM messages) GROUP BY ts
 """
 
 _SCRAPES = f"""{_SETTINGS},
 changes AS (SELECT field, msg_time, first(val ORDER BY {_LATEST_FIRST}) AS val FROM settings GROUP BY ALL),
 scrapes AS (
     SELECT {instant("unnest(generate_series(first_tick, last_tick)) * 5000")} AS ts
-    FROM (SELECT (epoch_ms(min(msg_time)) + 4999) // 5000 AS first_tick,
-                 (epoch_ms(max(msg_time)) + 4999) // 5000 AS last_tick FROM messages))"""
+    FROM (SELECT {ceil_tick("min(msg_time)", 5)} AS first_tick,
+                 {ceil_tick("max(msg_time)", 5)} AS last_tick FROM messages))"""
 
 SCRAPED_GAUGE_HISTORY = f"""
 WITH {_SCRAPES}

@@ -1,6 +1,6 @@
 """The results of ``messages`` in DuckDB SQL."""
 
-from staylens.plans.common_sql import RATED, REVIEWS, STATISTICS, instant
+from staylens.plans.common_sql import RATED, REVIEWS, STATISTICS, ceil_tick, instant, millis
 
 DECODE_REVIEW_MESSAGES = f"""
 WITH {REVIEWS}
@@ -44,15 +44,15 @@ SELECT source_table, msg_partition,
 FROM records QUALIFY lost > 0
 """
 
-LATE_RECORD_AUDIT = """
+LATE_RECORD_AUDIT = f"""
 WITH records AS (
     SELECT msg_partition, msg_offset, msg_time,
            max(msg_time) OVER (PARTITION BY msg_partition ORDER BY msg_offset
                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_before
     FROM rating_topic)
-SELECT *, epoch_ms(newest_before) - epoch_ms(msg_time) AS late_ms,
+SELECT *, {millis("newest_before")} - {millis("msg_time")} AS late_ms,
        len([k FOR k IN range(1, 11)
-            IF (epoch_ms(msg_time) // 30000 + k) * 30000 <= epoch_ms(newest_before) - 60000])::INT AS missed_windows
+            IF ({millis("msg_time")} // 30000 + k) * 30000 <= {millis("newest_before")} - 60000])::INT AS missed_windows
 FROM records WHERE msg_time < newest_before
 """
 
@@ -60,8 +60,8 @@ SCORING_BACKLOG = f"""
 WITH {RATED},
 instants AS (
     SELECT {instant("unnest(generate_series(first_tick, last_tick)) * 30000")} AS ts
-    FROM (SELECT (epoch_ms(min(msg_time)) + 29999) // 30000 AS first_tick,
-                 epoch_ms(max(msg_time)) // 30000 AS last_tick FROM rated))
-SELECT ts, count(msg_time) AS waiting, epoch_ms(ts) - epoch_ms(min(sensor_time)) AS longest_wait_ms
+    FROM (SELECT {ceil_tick("min(msg_time)", 30)} AS first_tick,
+                 {millis("max(msg_time)")} // 30000 AS last_tick FROM rated))
+SELECT ts, count(msg_time) AS waiting, {millis("ts")} - {millis("min(sensor_time)")} AS longest_wait_ms
 FROM instants LEFT JOIN rated ON sensor_time <= ts AND ts < msg_time GROUP BY ts
 """

@@ -1,6 +1,6 @@
 """The results of ``metrics`` in DuckDB SQL."""
 
-from staylens.plans.common_sql import grid, instant, label, samples, sightings
+from staylens.plans.common_sql import grid, instant, label, millis, samples, sightings
 
 _SERIES = "metric, job, instance, label_text"
 _COUNTERS = "ends_with(metric, '_total')"
@@ -9,9 +9,9 @@ _COUNTERS = "ends_with(metric, '_total')"
 def _rates(condition: str) -> str:
     return f"""{sightings(condition)},
 ranges AS (
-    SELECT {_SERIES}, at_ms, any_value(labels) AS labels, list(val ORDER BY ms) AS vals,
-           (max(ms) - min(ms)) / 1000 AS span, span / (count(*) - 1) AS gap,
-           (min(ms) - at_ms + 300000) / 1000 AS to_start, (at_ms - max(ms)) / 1000 AS tail
+    SELECT {_SERIES}, at_ms, any_value(labels) AS labels, list(val ORDER BY us) AS vals,
+           (max(us) - min(us)) / 1e6 AS span, span / (count(*) - 1) AS gap,
+           (min(us) - (at_ms - 300000) * 1000) / 1e6 AS to_start, (at_ms * 1000 - max(us)) / 1e6 AS tail
     FROM sightings GROUP BY {_SERIES}, at_ms HAVING count(*) >= 2),
 rates AS (
     SELECT *, {instant("at_ms")} AS ts,
@@ -53,7 +53,7 @@ WHERE label_value <> ''
 
 CURRENT_VALUES = f"""
 WITH {samples()},
-newest AS (SELECT {_SERIES}, max(ts) AS ts, arg_max(val, ms) AS val FROM samples GROUP BY {_SERIES})
+newest AS (SELECT {_SERIES}, max(ts) AS ts, arg_max(val, us) AS val FROM samples GROUP BY {_SERIES})
 SELECT *, (row_number() OVER (PARTITION BY metric ORDER BY val DESC, job, instance, label_text))::INT AS val_rank
 FROM newest
 """
@@ -70,18 +70,18 @@ FROM rates GROUP BY job, instance, mode, ts
 COUNTER_INCREASE_STREAM = f"""
 WITH {samples(_COUNTERS)},
 steps AS (SELECT *, lag(val, 1, val) OVER (PARTITION BY {_SERIES} ORDER BY ts) AS previous FROM samples)
-SELECT {_SERIES}, {instant("ms // 300000 * 300000")} AS period_start, count(*) AS samples,
+SELECT {_SERIES}, {instant("us // 300000000 * 300000")} AS period_start, count(*) AS samples,
        count(*) FILTER (val < previous) AS resets, sum(if(val < previous, val, val - previous)) AS increase
 FROM steps GROUP BY {_SERIES}, period_start
 """
 
-TARGET_AVAILABILITY = """
+TARGET_AVAILABILITY = f"""
 WITH targets AS (
     SELECT target_id, job, coalesce(nullif(static_labels['instance'], ''), address) AS instance
     FROM scrape_targets),
 attempts AS (
     SELECT job, instance, ts, max(val) AS up,
-           epoch_ms(ts) - epoch_ms(lag(ts) OVER (PARTITION BY job, instance ORDER BY ts)) AS gap
+           {millis("ts")} - lag({millis("ts")}) OVER (PARTITION BY job, instance ORDER BY ts) AS gap
     FROM metric_samples WHERE metric = 'up' AND isfinite(val) GROUP BY job, instance, ts)
 SELECT target_id, job, instance, count(ts) AS scrapes, count(*) FILTER (up = 0) AS failed,
        1 - failed / nullif(scrapes, 0) AS availability, max(gap) AS longest_gap_ms

@@ -1,6 +1,6 @@
 """The results of ``text`` in DuckDB SQL."""
 
-from staylens.plans.common_sql import REVIEWS, instant
+from staylens.plans.common_sql import REVIEWS, instant, millis
 
 # Spark's default English stop words.
 STOP_WORDS = """
@@ -123,10 +123,10 @@ FROM scores QUALIFY term_rank <= 20
 UNSEEN_TERM_RATE_STREAM = f"""
 WITH {REVIEWS}, {_TRAINING}, {_documents("incoming", "reviews")},
 hours AS (
-    SELECT epoch_ms(msg_time) // 3600000 AS hour_no, count(*) AS reviews, sum(len(terms))::BIGINT AS terms
+    SELECT {millis("msg_time")} // 3600000 AS hour_no, count(*) AS reviews, sum(len(terms))::BIGINT AS terms
     FROM incoming GROUP BY hour_no),
 unseen AS (
-    SELECT epoch_ms(msg_time) // 3600000 AS hour_no, count(*) AS n
+    SELECT {millis("msg_time")} // 3600000 AS hour_no, count(*) AS n
     FROM (SELECT msg_time, unnest(terms) AS term FROM incoming)
     WHERE term NOT IN (SELECT unnest(terms) FROM training) GROUP BY hour_no)
 SELECT {instant("hour_no * 3600000")} AS hour_start, reviews, terms, coalesce(n, 0) AS unseen_terms,

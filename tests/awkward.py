@@ -58,6 +58,11 @@ def awkward_tables(seed):
     }
 
 
+def _jitter(row_number):
+    """Moves two rows in seven by a microsecond."""
+    return {0: 1e-6, 3: -1e-6}.get(row_number % 7, 0)
+
+
 def _csv_text(rng):
     text = io.StringIO()
     line_end = rng.choice(["\n", "\r\n"])
@@ -91,7 +96,7 @@ def _topic(rng, payload_at):
             seconds += rng.choice([0, 0.001, 5, 29.999, 30, 60])
             time = seconds - rng.choice([0] * 6 + [1, 90, 4000])
             payload = rng.choice(BAD_PAYLOADS) if rng.random() < 0.15 else payload_at(time)
-            rows.append(envelope(offset, payload, time, partition))
+            rows.append(envelope(offset, payload, time + _jitter(len(rows)), partition))
     rng.shuffle(rows)
     return rows
 
@@ -146,7 +151,7 @@ def _samples(rng):
                         [0, 0.001, 5, 14.999, 15, 15, 15, 30, 30, 45] * 3 + [299.999, 300, 300.001, 9000]
                     )
                     val = rng.choice(BAD_VALUES) if rng.random() < 0.1 else float(value())
-                    rows.append((metric, "node", instance, rng.choice(spelling), at(seconds), val))
+                    rows.append((metric, "node", instance, rng.choice(spelling), at(seconds + _jitter(len(rows))), val))
     rng.shuffle(rows)
     return rows
 

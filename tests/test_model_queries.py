@@ -9,7 +9,7 @@ import pytest
 
 from staylens.plans import classifier as queries
 from staylens.plans import messages_sql
-from staylens.plans.common_sql import REVIEWS, instant
+from staylens.plans.common_sql import REVIEWS, instant, millis
 from tests import brute_force
 from tests.awkward import awkward_tables
 from tests.objective import Objective, fit_plain_stages
@@ -199,9 +199,8 @@ def test_rescoring_flags_the_changed_ratings(outcome, check_ratings):
 @runs(queries.review_scoring_job, "data_dir", "learnable_dir")
 def test_the_stream_rates_every_valid_review(outcome, check_ratings):
     result = outcome.rows
-    arrivals = ["review", "sensor_time"]
-    valid = run_sql(outcome.folder, messages_sql.DECODE_REVIEW_MESSAGES)
-    assert_same_rows(result.select(arrivals), valid.select(arrivals))
+    arrivals = f"WITH {REVIEWS} SELECT review, {instant(millis('msg_time'))} AS sensor_time FROM reviews"
+    assert_same_rows(result.select(["review", "sensor_time"]), run_sql(outcome.folder, arrivals))
     keys = result["msg_key"].to_pylist()
     assert len(set(keys)) == len(keys) and all(map(UUID.fullmatch, keys))
     check_ratings(tuples(result.select(["review", "rating"])))
@@ -226,7 +225,7 @@ def test_the_whole_system_windows_every_valid_review(outcome):
                min(size) AS min_review_length, max(size) AS max_review_length, avg(size) AS avg_review_length,
                stddev(size) AS stddev_review_length
         FROM (SELECT length(review)::INT AS size,
-                     (epoch_ms(msg_time) // 30000 - unnest(range(10))) * 30000 AS start_ms FROM reviews)
+                     ({millis("msg_time")} // 30000 - unnest(range(10))) * 30000 AS start_ms FROM reviews)
         GROUP BY start_ms""",
     )
     result = outcome.rows
