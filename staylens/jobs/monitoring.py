@@ -34,7 +34,7 @@ def scrape_gauges(
     statistics: Topic, table_path: str, interval: timedelta = SCRAPE_INTERVAL, instance: str = SCRAPE_INSTANCE
 ) -> None:
     """Store the history of the review gauges as samples, beside any other series. A rerun replaces them."""
-    table = ResultTable(statistics.spark, table_path, "ts")
+    table = ResultTable(statistics.spark, table_path, "ts", gather=True)
     table.upsert(scraped_samples(statistics.read(), interval, instance), ["metric", "instance", "ts"])
 
 
@@ -47,7 +47,7 @@ def read_samples(spark: SparkSession, path: str, grid: Grid = GRID) -> DataFrame
 
 def record_rule(samples: DataFrame, table_path: str, rule: RecordingRule = CPU_RULE, grid: Grid = GRID) -> None:
     """Store the rule's series as samples, in place of what it recorded before for the same instants."""
-    table = ResultTable(samples.sparkSession, table_path, "ts", HOUR)
+    table = ResultTable(samples.sparkSession, table_path, "ts", HOUR, gather=True)
     table.upsert(rule.evaluate(samples, grid), ["metric", "ts"])
 
 
@@ -60,4 +60,4 @@ def evaluate_alerts(
     samples: DataFrame, table_path: str, rules: Sequence[AlertRule] = STANDARD_RULES, grid: Grid = GRID
 ) -> None:
     """Write the pending and firing alerts of every instant to a table. A rerun replaces it."""
-    ResultTable(samples.sparkSession, table_path, "ts").replace(alert_states(samples, rules, grid))
+    ResultTable(samples.sparkSession, table_path, "ts", gather=True).replace(alert_states(samples, rules, grid))

@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from staylens.operators.classifier import RatingModel, train
-from staylens.sources.dataset import load, load_spread, table_path
+from staylens.sources.dataset import load_spread, table_path
 from staylens.sources.text_files import unpack_deliveries
 from staylens.sources.topics import FolderTopic
 from staylens.sources.workspace import new_workspace
 from staylens.streaming.runner import Progress
 
+# Creating a file costs more than filling it, so a few deliveries are already worth a task.
+_DELIVERY_BYTES_PER_TASK = 16 << 10
+
 
 def stored_topic(spark: SparkSession, data_dir: str, table: str) -> FolderTopic:
     """A table of envelopes as a topic to read from."""
@@ -40,7 +43,7 @@ def fill_table(spark: SparkSession, start: Callable[..., StreamingQuery], *input
 def delivery_folder(spark: SparkSession, data_dir: str) -> str:
     """The archived CSV deliveries as a folder of files."""
     path = new_workspace(spark, "deliveries")
-    unpack_deliveries(load(spark, data_dir, "review_files"), path)
+    unpack_deliveries(load_spread(spark, data_dir, "review_files", _DELIVERY_BYTES_PER_TASK), path)
     return path
 
 

@@ -31,9 +31,9 @@ def load_config(spark: SparkSession, config_dir: str, name: str) -> DataFrame:
     return load(spark, config_dir, name)
 
 
-def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def load_spread(spark: SparkSession, data_dir: str, name: str, bytes_per_task: int = TEXT_BYTES_PER_TASK) -> DataFrame:
     """Like :func:`load`, but :func:`spread` for costly work on each row, such as parsing or tokenizing."""
-    return spread(load(spark, data_dir, name), table_path(data_dir, name))
+    return spread(load(spark, data_dir, name), table_path(data_dir, name), bytes_per_task=bytes_per_task)
 
 
 def spread(rows: DataFrame, path: str, splittable: bool = True, bytes_per_task: int = TEXT_BYTES_PER_TASK) -> DataFrame:

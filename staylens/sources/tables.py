@@ -29,12 +29,21 @@ class ResultTable:
     touches and records which commit holds each period, so its cost follows the batch and not the
     table's history. A table without a time column is a single period. The layout is fixed by the
     first write; readers need only the path.
+
+    Every task writes a file for each period that it has rows of. A job that covers a long history
+    should therefore ask to ``gather`` each period in as few tasks as its size calls for.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, time_column: str | None = None, period: timedelta = DAY
+        self,
+        spark: SparkSession,
+        path: str,
+        time_column: str | None = None,
+        period: timedelta = DAY,
+        gather: bool = False,
     ) -> None:
         self.spark = spark
+        self._gather = gather
         self._folder = CommitFolder(spark, path)
         self._own_commits: set[int] = set()
         self._superseded: deque[list[str]] = deque()
@@ -142,7 +151,10 @@ class ResultTable:
             nonlocal before
             before = previous.notes["periods"] if previous else {}
             rows = content(previous)
-            self._with_period(rows).write.partitionBy("period").parquet(draft)
+            dated = self._with_period(rows)
+            if self._gather:
+                dated = dated.hint("rebalance", F.col("period"))
+            dated.write.partitionBy("period").parquet(draft)
             written = dict.fromkeys(self._periods_in(draft), previous.number + 1 if previous else 1)
             return {
                 "schema": rows.schema.jsonValue(),

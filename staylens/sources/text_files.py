@@ -77,8 +77,7 @@ def unpack_deliveries(deliveries: DataFrame, path: str) -> None:
         F.concat_ws("_", "file_id", "file_name").alias("delivery"),
         "csv_text",
     )
-    writers = deliveries.sparkSession.sparkContext.defaultParallelism
-    files.repartition(writers, "delivery").write.partitionBy("shelf", "delivery").text(path)
+    files.write.partitionBy("shelf", "delivery").text(path)
 
 
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:

@@ -93,6 +93,14 @@ def test_upsert_replaces_matching_rows_and_replace_all_rows(spark, path):
     assert_same_rows(table.read(), counts(spark))
 
 
+@pytest.mark.parametrize(("gather", "files"), [(False, 12), (True, 3)])
+def test_gathering_writes_one_file_for_each_small_period(spark, path, gather, files):
+    rows = spark.range(120, numPartitions=4).select(F.timestamp_seconds(F.col("id") % 3 * 3600).alias("ts"), "id")
+    ResultTable(spark, path, "ts", HOUR, gather).replace(rows)
+    assert_same_rows(read_table(spark, path), rows)
+    assert len(read_table(spark, path).inputFiles()) == files
+
+
 def test_a_failed_write_is_never_seen(spark, path):
     table = ResultTable(spark, path, "ts")
     with pytest.raises(FileNotFoundError):
