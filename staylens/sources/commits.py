@@ -62,10 +62,12 @@ class CommitFolder:
                 stride *= 2
             else:
                 stride //= 2
-        if not self._seen:
-            return None
-        path = self.path_of(self._seen)
-        return Commit(self._seen, path, **self.files.read_json(f"{path}/_commit.json"))
+        return self.read(self._seen) if self._seen else None
+
+    def read(self, number: int) -> Commit:
+        """A commit that has been published."""
+        path = self.path_of(number)
+        return Commit(number, path, **self.files.read_json(f"{path}/_commit.json"))
 
     def commit(self, write: Callable[[str, Commit | None], Notes | None], batch: Batch | None = None) -> Commit | None:
         """Publish what ``write(draft_path, previous_commit)`` writes, with the notes it returns.
