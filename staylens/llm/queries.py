@@ -2,17 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import baseline, context_mixing, substrings
-from staylens.llm.tables import documents
+from staylens.llm import (
+    baseline,
+    context_mixing,
+    mixing,
+    neighbours,
+    pieces,
+    quality,
+    secret_scan,
+    sharding,
+    simhash,
+    substrings,
+)
+from staylens.llm.tables import documents, load
+from staylens.sources.workspace import new_workspace, stage_table
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets in each document, and how many of them look live rather than copied from a manual."""
+
+    def count(field: str, value: str) -> Column:
+        return F.size(F.filter("secrets", lambda found: found[field] == value)).cast("bigint").alias(f"n_{value}")
+
+    by_pattern = F.filter("secrets", lambda found: found.kind != secret_scan.OWNED)
+    return secret_scan.with_secrets(documents(spark, data_dir)).select(
+        "doc_id",
+        *(count("kind", kind) for kind in secret_scan.PATTERNS),
+        F.sha2(secret_scan.span_list(by_pattern), 256).alias("base_sha256"),
+        secret_scan.span_list(F.col("secrets")).alias("spans"),
+        *(count("verdict", verdict) for verdict in secret_scan.MASKS),
+    )
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the runs of 20 words that occurred before."""
     remainders = substrings.remove_repeats(documents(spark, data_dir), window=20)
-    return remainders.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"), "removed")
+    return remainders.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A sampled SentencePiece segmentation of each document, checked by decoding it."""
+    encoded = pieces.encode(documents(spark, data_dir), pieces.load_lexicon())
+    return encoded.select("doc_id", F.array_size("piece_ids").alias("n_pieces"), "piece_ids", "lossless")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,5 +56,45 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     training = docs.where(~F.col("held_out"))
     counts = baseline.count_tokens(training)
     scored = baseline.baseline_scores(context_mixing.with_scores(docs, context_mixing.train(training)), counts)
-    train_tokens = F.lit(counts.total).cast("bigint").alias("train_tokens")
-    return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score", "bits_per_byte")
+    total = F.lit(counts.total).cast("bigint").alias("train_tokens")
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", total, "base_score", "score", "bits_per_byte")
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five embeddings nearest to each one whose id is divisible by 50."""
+    embeddings = load(spark, data_dir, "embeddings")
+    index = stage_table(neighbours.build_index(embeddings), "index")
+    return neighbours.search(index, embeddings.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in one of 40 shards of near equal bytes."""
+    docs = documents(spark, data_dir).withColumn("text_crc32", F.crc32(F.coalesce("text", F.lit(""))))
+    return sharding.assign_shards(docs, new_workspace(spark, "slot-map"), shard_count=40).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        F.col("position").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+        "virtual_slot",
+        "map_version",
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash, and the first document that it reaches by steps of at most four bits."""
+    groups = simhash.near_duplicate_groups(documents(spark, data_dir), simhash.Nearness(shingle_words=4, max_distance=4))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in a fair interleaving, in which no source weighs over three times the mean source."""
+    docs = load(spark, data_dir, "documents").select("doc_id", "source")
+    return mixing.interleave(docs, mixing.capped_weights(docs, max_times_mean=3))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's statistics, and whether they are usual for its language and source."""
+    return quality.judge(documents(spark, data_dir))
