@@ -31,6 +31,7 @@ class Graph:
         graph = cls(vectors, layers)
         for start in range(1, len(vectors), _VECTORS_IN_STEP):
             graph._insert(np.arange(start, min(start + _VECTORS_IN_STEP, len(vectors))), degree, beam_width)
+        graph._reconnect(degree)
         return graph
 
     def search(self, queries: np.ndarray, beam_width: int) -> np.ndarray:
@@ -58,6 +59,15 @@ class Graph:
                 layer[members, :degree] = self._diverse(members, _nodes(nearest), degree)
                 self._link_back(layer, members, degree)
 
+    def _reconnect(self, degree: int) -> None:
+        """Thinning can leave no way to an outlier. Where a search for a node ends elsewhere, link from there."""
+        reached = self.search(self._vectors, degree)[:, 0]
+        lost = np.flatnonzero(reached != np.arange(len(reached)))
+        lost = lost[np.argsort(reached[lost], kind="stable")]
+        # They take the last places of a list, which matter least.
+        place = np.arange(len(lost)) - np.searchsorted(reached[lost], reached[lost])
+        self.layers[0][reached[lost], -1 - place % degree] = lost
+
     def _search_layer(self, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, width: int) -> np.ndarray:
         """Best-first search: visit the neighbours of the nearest open entry until the beam has none."""
         rows = np.arange(len(queries))

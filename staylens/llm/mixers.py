@@ -29,8 +29,8 @@ _CONFIDENCE_LEVELS = 8
 _MAP_KNOTS = 23
 _TRAINING_STEP_GRAMS = 256
 _TRAINING_RATE = 0.08
-_SCORING_STEP_BYTES = 64
-_SCORING_RATE = np.float32(0.0005)
+SCORING_STEP_BYTES = 64
+SCORING_RATE = np.float32(0.0005)
 _GRAMS_AT_ONCE = 2048
 
 _SHIFTS = np.arange(7, -1, -1)
@@ -96,7 +96,7 @@ class Weights(NamedTuple):
         return np.concatenate([part.ravel() for part in self])
 
 
-class _Prediction:
+class Prediction:
     """What the model up to its final mixer says of each bit of some grams, as log odds of a one."""
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray, weights: Weights, counted: bool = False) -> None:
@@ -149,7 +149,7 @@ def learn_weights(grams: np.ndarray, occurrences: np.ndarray, counts: np.ndarray
     sequence = np.argsort(scramble(grams))
     for start in range(0, len(sequence), _TRAINING_STEP_GRAMS):
         some = sequence[start : start + _TRAINING_STEP_GRAMS]
-        gradients = _Prediction(grams[some], counts, weights, counted=True).gradients(weights, occurrences[some])
+        gradients = Prediction(grams[some], counts, weights, counted=True).gradients(weights, occurrences[some])
         for part, gradient, square in zip(weights, gradients, squares, strict=True):
             square += gradient**2
             part += _TRAINING_RATE * gradient / np.sqrt(square)
@@ -165,12 +165,12 @@ def code_lengths(texts: pa.Array, counts: np.ndarray, weights: Weights) -> tuple
     # Opinions are turned towards the bit that came. The last row has none, and pads texts to whole steps.
     opinions = np.zeros((len(weights.final), len(distinct) + 1, 8), np.float32)
     for start in range(0, len(distinct), _GRAMS_AT_ONCE):
-        prediction = _Prediction(distinct[start : start + _GRAMS_AT_ONCE], counts, weights)
+        prediction = Prediction(distinct[start : start + _GRAMS_AT_ONCE], counts, weights)
         opinions[:, start : start + len(prediction.signs)] = prediction.opinions * prediction.signs
-    padding = -sizes % _SCORING_STEP_BYTES
+    padding = -sizes % SCORING_STEP_BYTES
     steps = np.insert(grams.indices.to_numpy(), np.repeat(offsets[1:], padding), len(distinct))
-    step_counts = (sizes + padding) // _SCORING_STEP_BYTES
-    return _mix_online(opinions, steps.reshape(-1, _SCORING_STEP_BYTES), step_counts, weights.final) - 8 * padding, sizes
+    step_counts = (sizes + padding) // SCORING_STEP_BYTES
+    return _mix_online(opinions, steps.reshape(-1, SCORING_STEP_BYTES), step_counts, weights.final) - 8 * padding, sizes
 
 
 def _mix_online(opinions: np.ndarray, steps: np.ndarray, step_counts: np.ndarray, initial: np.ndarray) -> np.ndarray:
@@ -185,7 +185,7 @@ def _mix_online(opinions: np.ndarray, steps: np.ndarray, step_counts: np.ndarray
         surprise = 1 + odds_against
         # Eight bounded factors fit into a float, which saves seven logarithms.
         bits[:active] += np.log2(surprise.reshape(active, 8, -1).prod(axis=1)).sum(axis=1, dtype=np.float64)
-        weights[:, :active] += _SCORING_RATE * np.einsum("tb,ktb->kt", odds_against / surprise, inputs)
+        weights[:, :active] += SCORING_RATE * np.einsum("tb,ktb->kt", odds_against / surprise, inputs)
     return bits[np.argsort(longest_first)]
 
 

@@ -16,12 +16,14 @@ from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.llm.frames import packed, unpacked
 from staylens.operators.scans import running, total
 
+BLOCK_SIZE = 8
 # The longest period, which bounds both the number of sources and what is broadcast.
 MAX_PERIOD = 1 << 16
 # Each source is sorted in 2 ** this many ranges of its shuffled order.
@@ -31,13 +33,18 @@ Weights = Mapping[str | None, float]
 
 
 def capped_weights(
-    docs: DataFrame, max_times_mean: float = 3.0, source_col: str = "source", size_col: str | None = None
+    docs: DataFrame,
+    max_times_mean: float = 3.0,
+    block_size: int = BLOCK_SIZE,
+    source_col: str = "source",
+    size_col: str | None = None,
 ) -> dict[str | None, int]:
-    """Weights that follow the sources' sizes, but give none more than so many times the mean size.
+    """Weights that follow the sources' numbers of blocks, but give none more than so many times the mean.
 
     Rows without a source and sources too small for a slot of their own in a period are pooled under ``None``.
     """
-    sizes = docs.groupBy(F.col(source_col).cast("string").alias("source")).agg(F.sum(_size(size_col)).alias("size"))
+    rows = docs.select(F.col(source_col).cast("string").alias("source"), _size(size_col).alias("size"))
+    sizes = rows.groupBy("source").agg(_block_count(block_size).alias("size"))
     mean = sizes.agg(F.avg("size")).scalar()
     capped = sizes.withColumn("size", F.least("size", F.ceil(mean * max_times_mean)))
     whole = capped.agg(F.sum("size")).first()[0] or 0
@@ -49,16 +56,17 @@ def capped_weights(
 def interleave(
     docs: DataFrame,
     weights: Weights,
-    block_size: int = 8,
+    block_size: int = BLOCK_SIZE,
     seed: int = 42,
     id_col: str = "doc_id",
     source_col: str = "source",
     size_col: str | None = None,
 ) -> DataFrame:
-    """Add each row's ``block`` in its source, that block's ``release``, ``deadline`` and ``slot``, and two more.
+    """Add each row's ``block`` in its source, that block's ``release``, ``deadline`` and ``slot``.
 
-    ``position`` orders the rows of the mix. ``on_target`` is true until the first slot for which a source
-    has no block left; from there on such slots stay empty, and the other sources keep their proportions.
+    Further, ``target_share`` is the source's part of the weights, and ``position`` orders the rows of the mix.
+    ``on_target`` is true until the first slot for which a source has no block left; from there on such
+    slots stay empty, and the other sources keep their proportions.
     A block is ``block_size`` rows, or that much of ``size_col``, in which a row counts at least 1 and
     belongs to the block where it starts.
 
@@ -91,12 +99,13 @@ def interleave(
         .fillna({"source": 0})
     )
     sizes = rows.select("source", "size").union(spark.range(len(turns)).select("id", F.lit(0)))
-    lacking = sizes.groupBy("source").agg(F.expr(f"(sum(size) + {block_size - 1}) div {block_size}").alias("block"))
+    lacking = sizes.groupBy("source").agg(_block_count(block_size).alias("block"))
     horizon = with_slot(lacking).agg(F.min("slot")).first()[0] or 0
 
     draw = F.shiftrightunsigned("draw", 1)
     laid_out = running(rows, draw, {"end": total("size")}, ["source"], block_size=1 << 63 - _RANGE_BITS)
     results = {
+        "target_share": F.col("weight") / period,
         "release": F.expr(f"block * {period} div weight"),
         "deadline": F.expr(f"((block + 1) * {period} + weight - 1) div weight"),
         "position": F.expr(f"slot * {block_size} + (end - size) % {block_size}"),
@@ -104,13 +113,13 @@ def interleave(
         "block": F.when(F.col("weight").isNotNull(), F.col("block")),
     }
     placed = with_slot(laid_out.withColumn("block", F.expr(f"(end - size) div {block_size}"))).withColumns(results)
-    return unpacked(placed, "block", "release", "deadline", "slot", "position", "on_target")
+    return unpacked(placed, "target_share", "block", "release", "deadline", "slot", "position", "on_target")
 
 
 def mix(
     docs: DataFrame,
     weights: Weights,
-    block_size: int = 8,
+    block_size: int = BLOCK_SIZE,
     seed: int = 42,
     id_col: str = "doc_id",
     source_col: str = "source",
@@ -122,6 +131,22 @@ def mix(
     return unpacked(placed.where("on_target").orderBy("position"))
 
 
+def with_stored_position(rows: DataFrame) -> DataFrame:
+    """Add each row's ``position`` in a Parquet table that was written sorted, as the result of :func:`mix` is.
+
+    Spark reads such a table back in any order. The position is null if ``rows`` are not read from files.
+    """
+    try:
+        stored = rows.metadataColumn("_metadata")
+        located = packed(rows, file=stored.file_path, place=stored.row_index)
+    except AnalysisException:
+        return rows.withColumn("position", F.lit(None).cast("bigint"))
+    # One row for each file, which is less than Spark holds to plan the scan.
+    earlier = F.sum("count").over(Window.orderBy("file")) - F.col("count")
+    starts = F.broadcast(located.groupBy("file").count().select("file", earlier.alias("start")))
+    return unpacked(located.join(starts, "file").withColumn("position", F.col("start") + F.col("place")), "position")
+
+
 def period_order(turns: Sequence[int]) -> list[int]:
     """The source of each slot of one period, in which source ``s`` has ``turns[s]`` slots."""
     period, placed, order = sum(turns), [0] * len(turns), []
@@ -158,5 +183,9 @@ def _whole_numbers(weights: Sequence[float]) -> list[int]:
     return [int(share * scale) for share in shares]
 
 
+def _block_count(block_size: int) -> Column:
+    return F.expr(f"(sum(size) + {block_size - 1}) div {block_size}")
+
+
 def _size(size_col: str | None) -> Column:
     return F.greatest(F.col(size_col).cast("bigint"), F.lit(1)) if size_col else F.lit(1).cast("bigint")

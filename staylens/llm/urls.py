@@ -18,7 +18,6 @@ from staylens.sources.workspace import materialize
 ALLOW, BLOCK = "allow", "block"
 GRAM_SIZES = (3, 4, 5)
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
 class Rule(NamedTuple):
@@ -58,7 +57,7 @@ def train(
     if not sizes:
         return None
     weight = F.when(F.col("blocked"), 1 / sizes.get(True, 1)).otherwise(1 / sizes.get(False, 1)).alias("weight")
-    label = F.col("blocked").cast("double").alias("label", metadata=_TWO_CLASSES)
+    label = F.col("blocked").cast("double").alias("label")
     stages = [
         HashingTF(inputCol="grams", outputCol="counts", numFeatures=buckets, binary=True),
         Normalizer(inputCol="counts", outputCol="features"),
