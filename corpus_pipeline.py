@@ -35,8 +35,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """For every row its ``piece_ids`` in place of the text, null for a null text, and whether they decode to it."""
-    return pieces.encode(docs, pieces.load_lexicon()).drop("text")
+    """Every row with its ``position`` in the mix, and ``piece_ids`` in place of its text; null for a null text."""
+    return pieces.encode(mixing.with_stored_position(docs), pieces.load_lexicon()).drop("text")
 
 
 STAGES = [
