@@ -11,6 +11,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from staylens.sources.dataset import MAX_BATCH_BYTES
 from staylens.sources.topics import Topic, open_topic
 from staylens.streaming.runner import Progress
 
@@ -70,7 +71,7 @@ STREAM = (
     argument("--progress", "shared folder for the stream's position and state", required=True),
     argument("--follow", "wait for new input instead of stopping when caught up", action="store_true"),
     argument("--interval", "least seconds between batches when following", type=seconds, default=timedelta(0)),
-    argument("--max-batch-bytes", "the most that one batch reads from a folder", type=int),
+    argument("--max-batch-bytes", "the most that one batch reads from a folder", type=int, default=MAX_BATCH_BYTES),
 )
 
 

@@ -6,11 +6,12 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.cli.arguments import RAW, TABLE, CommandGroup, argument
-from staylens.operators.csv_profile import profile_columns
+from staylens.cli.arguments import RAW, TABLE, CommandGroup, argument, instant
+from staylens.operators.csv_profile import profile_records
 from staylens.plans.catalog import all_queries
-from staylens.sources.tables import ResultTable, read_table
-from staylens.sources.text_files import read_whole_files
+from staylens.sources.tables import ResultTable, is_result_table, read_table
+from staylens.sources.text_files import read_csv_records
+from staylens.streaming.summaries import open_table
 
 command = CommandGroup()
 
@@ -37,13 +38,20 @@ def query(spark: SparkSession, args: Namespace) -> None:
 @command(RAW, _OUTPUT)
 def profile(spark: SparkSession, args: Namespace) -> None:
     """Find the column names and types of each raw CSV file."""
-    _deliver(profile_columns(read_whole_files(spark, args.raw)), args.output)
+    _deliver(profile_records(read_csv_records(spark, args.raw)), args.output)
 
 
 @command(TABLE, _OUTPUT)
 def show(spark: SparkSession, args: Namespace) -> None:
     """Show, or copy as plain Parquet, a table that a job has written."""
-    _deliver(read_table(spark, args.table), args.output)
+    is_kept = is_result_table(spark, args.table)
+    _deliver(open_table(spark, args.table).read() if is_kept else read_table(spark, args.table), args.output)
+
+
+@command(TABLE, argument("--before", "leave the periods that begin at this ISO time or later", type=instant))
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the periods that a stream has appended to, so that reading them needs no combining."""
+    open_table(spark, args.table).compact(args.before)
 
 
 @command(TABLE)

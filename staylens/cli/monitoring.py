@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from argparse import Namespace
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,7 @@ from staylens.operators.alerts import STANDARD_RULES, AlertRule
 from staylens.operators.counters import CPU_RULE, RecordingRule
 from staylens.operators.dashboards import DASHBOARDS, LOG_SIZE, REPLICA_COUNT
 from staylens.operators.gauges import SCRAPE_INSTANCE, SCRAPE_INTERVAL
+from staylens.operators.notifications import SENDING_INTERVAL
 from staylens.operators.series import GRID, Grid, matching
 from staylens.sources.dataset import stream_parquet
 from staylens.sources.schemas import SAMPLE
@@ -40,6 +42,13 @@ READINGS = argument("readings", "table of raw broker readings")
 CONFIG = argument("config", "folder with bean_filters, relabel_rules and scrape_targets as .json or .parquet")
 SAMPLES = argument("samples", "table of metric samples")
 RULES = argument("--rules", "JSON file of alert rules to use instead of the standard ones")
+DASHBOARD = argument("name", "one of: %(choices)s", choices=sorted(DASHBOARDS), metavar="name")
+WAITING = argument("--lateness", "seconds to wait for samples before evaluating", type=seconds, default=timedelta(0))
+RECORDING = (
+    argument("--name", "the metric to record", default=CPU_RULE.name),
+    argument("--counter", "the counter whose rate is taken", default=CPU_RULE.counter),
+    argument("--by", "the labels to average by", nargs="+", default=CPU_RULE.by),
+)
 INSTANTS = (
     argument("--step", "seconds between instants", type=seconds, default=GRID.step),
     argument("--lookback", "seconds of samples that an instant sees", type=seconds, default=GRID.lookback),
@@ -96,7 +105,7 @@ def counter_increases(spark: SparkSession, args: Namespace) -> StreamingQuery:
 
 
 @command(
-    argument("name", "one of: %(choices)s", choices=sorted(DASHBOARDS), metavar="name"),
+    DASHBOARD,
     SAMPLES,
     OUTPUT,
     *INSTANTS,
@@ -110,13 +119,26 @@ def dashboard(spark: SparkSession, args: Namespace) -> None:
 
 
 @command(
+    DASHBOARD,
     SAMPLES,
-    TABLE,
-    *INSTANTS,
-    argument("--name", "the metric to record", default=CPU_RULE.name),
-    argument("--counter", "the counter whose rate is taken", default=CPU_RULE.counter),
-    argument("--by", "the labels to average by", nargs="+", default=CPU_RULE.by),
+    OUTPUT,
+    argument("--env", "the environment to show", default="prod"),
+    argument("--last", "seconds to show", type=seconds, default=HOUR),
+    argument("--until", "the ISO time to show them up to, instead of the newest sample's", type=instant),
 )
+def view(spark: SparkSession, args: Namespace) -> None:
+    """Write a dashboard as a viewer opens it: one environment, up to now."""
+    monitoring.view_dashboard(spark, args.samples, args.name, args.env, args.last, args.until).write.parquet(args.output)
+
+
+@command(SAMPLES, TABLE, *STREAM, *RECORDING, WAITING)
+def record_live(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Keep recording a counter's averaged rate as samples arrive."""
+    samples, rule = _sample_stream(spark, args), RecordingRule(args.name, args.counter, args.by)
+    return metric_store.start_recording(samples, args.table, progress_of(args), rule, lateness=args.lateness)
+
+
+@command(SAMPLES, TABLE, *INSTANTS, *RECORDING)
 def record_rule(spark: SparkSession, args: Namespace) -> None:
     """Record a counter's averaged rate as new series."""
     grid, rule = _grid(args), RecordingRule(args.name, args.counter, args.by)
@@ -127,16 +149,25 @@ def record_rule(spark: SparkSession, args: Namespace) -> None:
 def evaluate_alerts(spark: SparkSession, args: Namespace) -> None:
     """Evaluate alert rules over stored samples."""
     grid, rules = _grid(args), _rules(spark, args)
-    monitoring.evaluate_alerts(monitoring.read_samples(spark, args.samples, grid), args.table, rules, grid)
+    history = monitoring.read_samples(spark, args.samples, replace(grid, start=None))
+    monitoring.evaluate_alerts(history, args.table, rules, grid)
 
 
 @command(
     SAMPLES,
-    TABLE,
+    argument("outbox", "the topic for the notifications"),
     RULES,
     *STREAM,
-    argument("--lateness", "seconds to wait for samples before evaluating", type=seconds, default=timedelta(0)),
+    WAITING,
+    argument("--every", "seconds between notifications", type=seconds, default=SENDING_INTERVAL),
 )
+def send_alerts(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Publish the firing and newly resolved alerts as one message at regular times."""
+    samples, outbox, rules = _sample_stream(spark, args), topic_of(spark, args, "outbox"), _rules(spark, args)
+    return alerting.start_notifications(samples, outbox, progress_of(args), rules, args.every, lateness=args.lateness)
+
+
+@command(SAMPLES, TABLE, RULES, *STREAM, WAITING)
 def notify_alerts(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Append firing and resolved notifications to a table as samples arrive."""
     samples, rules = _sample_stream(spark, args), _rules(spark, args)

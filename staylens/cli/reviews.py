@@ -72,6 +72,20 @@ def quarantine(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return ingest.start_quarantine(topic_of(spark, args, "reviews"), args.table, progress_of(args))
 
 
+@command(REVIEWS, argument("target", "the topic for recovered reviews"), argument("quarantine", "a table"), *STREAM)
+def recover(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Publish the reviews that were pasted into JSON unescaped again, and quarantine the other invalid records."""
+    source, target = topic_of(spark, args, "reviews"), topic_of(spark, args, "target")
+    return ingest.start_recovery(source, target, args.quarantine, progress_of(args))
+
+
+@command(REVIEWS, RATINGS, TABLE, *STREAM)
+def reconcile(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Keep a balance of how often each review was received and rated."""
+    reviews, ratings = topic_of(spark, args, "reviews"), topic_of(spark, args, "ratings")
+    return rated_tables.start_reconciliation(reviews, ratings, args.table, progress_of(args))
+
+
 @command(
     MODEL,
     REVIEWS,

@@ -20,7 +20,9 @@ from staylens.cli.arguments import (
 )
 from staylens.jobs import splitting, training
 from staylens.operators.classifier import TRAINING, TrainingSettings
+from staylens.operators.datasets import RATINGS as STARS
 from staylens.operators.datasets import SEED, TEST_SHARE
+from staylens.operators.text import FEATURES, Features
 from staylens.operators.tuning import STRENGTHS
 from staylens.sources.dataset import spread
 from staylens.sources.models import load_model
@@ -30,20 +32,24 @@ command = CommandGroup()
 
 TEST = argument("test", "folder of labelled test CSV files")
 OVERWRITE = argument("--overwrite", "supersede the model in an existing folder", action="store_true")
-
-
-@command(
-    RAW,
-    OUTPUT,
+SPLIT = (
     argument("--test-share", "share of the records to hold out", type=float, default=TEST_SHARE),
     argument("--seed", "seed of the choice", type=int, default=SEED),
-    argument("--label", "keep all columns under their header names, this one being the label"),
 )
+
+
+@command(RAW, OUTPUT, *SPLIT, argument("--label", "keep all columns under their header names, this one being the label"))
 def split(spark: SparkSession, args: Namespace) -> None:
     """Split raw CSV files into training and test files, and export the test reviews without labels."""
     splitting.split_dataset(spark, args.raw, args.output, args.test_share, args.seed, args.label)
 
 
+@command(RAW, OUTPUT, *SPLIT, argument("--label", "the column to leave out of the export", default="rating"))
+def split_by_header(spark: SparkSession, args: Namespace) -> None:
+    """Split raw CSV files of differing columns, matched by name, keeping every value as text."""
+    splitting.split_by_header(spark, args.raw, args.output, args.label, args.test_share, args.seed)
+
+
 @command(
     TRAIN,
     TEST,
@@ -53,11 +59,16 @@ def split(spark: SparkSession, args: Namespace) -> None:
     argument("--l1-share", "share of the L1 penalty", type=float, default=TRAINING.l1_share),
     argument("--max-iterations", "most iterations", type=int, default=TRAINING.max_iterations),
     argument("--tolerance", "improvement below which fitting stops", type=float, default=TRAINING.tolerance),
+    argument("--scale", "the valid ratings; with none, those that occur", type=int, nargs="*", default=STARS),
+    argument("--columns", "the header names to read, if not the first two", nargs=2, metavar=("TEXT", "LABEL")),
+    argument("--language", "the language of the stop words", default=FEATURES.language),
+    argument("--buckets", "the number of hashed features", type=int, default=FEATURES.buckets),
 )
 def train(spark: SparkSession, args: Namespace) -> None:
     """Train and save the rating classifier, and report its precision, recall and F1."""
     settings = TrainingSettings(args.reg_strength, args.l1_share, args.max_iterations, args.tolerance)
-    print(training.train_classifier(spark, args.train, args.test, args.model, settings, args.overwrite))
+    paths, features = (args.train, args.test, args.model), Features(args.language, args.buckets)
+    print(training.train_classifier(spark, *paths, settings, args.overwrite, features, args.scale, args.columns))
 
 
 @command(TRAIN, MODEL, OVERWRITE, argument("--strengths", "the candidates", type=float, nargs="+", default=STRENGTHS))

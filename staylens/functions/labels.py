@@ -27,9 +27,10 @@ def label_map(labels: Mapping[str, Column]) -> Column:
 
 
 def overlay_labels(base: Column, overrides: Column) -> Column:
-    """The entries of both maps; ``overrides`` wins where both have a name."""
+    """The entries of both maps; ``overrides`` wins where both have a name, so an empty one removes the label."""
     unchallenged = F.map_filter(base, lambda name, _: ~F.map_contains_key(overrides, name))
-    return F.when(F.size(overrides) == 0, base).otherwise(F.map_concat(unchallenged, overrides))
+    filled = F.map_filter(overrides, lambda _, value: value != "")
+    return F.when(F.size(overrides) == 0, base).otherwise(F.map_concat(unchallenged, filled))
 
 
 def label_set(labels: Column | str) -> Column:

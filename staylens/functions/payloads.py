@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SEAL = "_seal"
 _ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
 
 
@@ -15,17 +16,22 @@ def parse_payload(payload: Column, fields: Mapping[str, str]) -> Column:
     """Parse a binary payload for :func:`payload_object`; ``fields`` maps names to SQL types.
 
     On its own, ``from_json`` ignores whatever follows the first value and gives the same result
-    for garbage as for ``{}``. Parsed as the first of two array elements, a payload yields both
-    elements only if it is one complete value.
+    for garbage as for ``{}``. So a payload is parsed as the first of two array elements. The second
+    holds the payload's hash, which a payload that closes the array itself cannot contain.
     """
-    schema = ", ".join(f"`{name}`: {kind}" for name, kind in fields.items())
+    schema = ", ".join(f"`{name}`: {kind}" for name, kind in {**fields, _SEAL: "string"}.items())
     text = F.try_validate_utf8(payload.cast("string"))
-    return F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), f"array<struct<{schema}>>", _STANDARD_JSON)
+    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"'), _seal(payload), F.lit('"}]'))
+    return F.from_json(sealed, f"array<struct<{schema}>>", _STANDARD_JSON)
 
 
-def payload_object(parsed: Column) -> Column:
+def payload_object(parsed: Column, payload: Column) -> Column:
     """The fields of a parsed payload as a struct, or null unless it was a UTF-8 JSON object."""
-    return F.when(F.size(parsed) == 2, parsed[0])
+    return F.when((F.size(parsed) == 2) & (F.get(parsed, 1)[_SEAL] == _seal(payload)), parsed[0])
+
+
+def _seal(payload: Column) -> Column:
+    return F.xxhash64(payload).cast("string")
 
 
 def iso_instant(text: Column) -> Column:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.jobs.monitoring import export_metrics
+from staylens.jobs.monitoring import export_metrics, read_samples
 from staylens.jobs.splitting import split_dataset
 from staylens.jobs.training import TrainingReport, train_classifier
 from staylens.operators.dashboards import LOG_SIZE, REPLICA_COUNT, topic_sizes
@@ -62,4 +62,4 @@ def run_monitoring(
     exported, store = f"{output_path}/exported", f"{output_path}/store"
     export_metrics(readings, config_dir, exported)
     start_ingest(stream_parquet(spark, exported, SAMPLE), store, Progress(f"{output_path}/progress")).awaitTermination()
-    return topic_sizes(read_table(spark, store), size_metric, replica_metric)
+    return topic_sizes(read_samples(spark, store), size_metric, replica_metric)

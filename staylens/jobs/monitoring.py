@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
+from dataclasses import replace
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from staylens.functions.clock import HOUR
+from staylens.functions.clock import EPOCH, HOUR, MICROSECOND
 from staylens.operators.alerts import STANDARD_RULES, AlertRule, alert_states
 from staylens.operators.counters import CPU_RULE, RecordingRule
+from staylens.operators.dashboards import DASHBOARDS
 from staylens.operators.exporter import export_samples
 from staylens.operators.gauges import SCRAPE_INSTANCE, SCRAPE_INTERVAL, scraped_samples
-from staylens.operators.series import GRID, Grid
+from staylens.operators.series import GRID, Grid, matching, sample_key
 from staylens.sources.dataset import load_config
 from staylens.sources.files import FileSystem
 from staylens.sources.tables import ResultTable, is_result_table, read_table
@@ -35,20 +38,43 @@ def scrape_gauges(
 ) -> None:
     """Store the history of the review gauges as samples, beside any other series. A rerun replaces them."""
     table = ResultTable(statistics.spark, table_path, "ts", gather=True)
-    table.upsert(scraped_samples(statistics.read(), interval, instance), ["metric", "instance", "ts"])
+    table.upsert(scraped_samples(statistics.read(), interval, instance), sample_key())
 
 
 def read_samples(spark: SparkSession, path: str, grid: Grid = GRID) -> DataFrame:
-    """Read stored samples. Of a metric store, only the periods that the grid's instants see are listed."""
+    """Read stored samples. Of a metric store, only the periods that the grid's instants see are listed.
+
+    Its parts are not combined, since every operator on series allows for repeated samples.
+    """
     if is_result_table(spark, path):
-        return ResultTable(spark, path).read(*grid.sample_range)
+        return ResultTable(spark, path).read_parts(*grid.sample_range)
     return read_table(spark, path)
 
 
+def view_dashboard(
+    spark: SparkSession,
+    samples_path: str,
+    dashboard: str,
+    environment: str,
+    duration: timedelta = HOUR,
+    until: datetime | None = None,
+    grid: Grid = GRID,
+) -> DataFrame:
+    """One of the ``DASHBOARDS`` as a viewer opens it: for one environment and the ``duration`` up to ``until``.
+
+    By default that is the time of the newest stored row.
+    """
+    if until is None:
+        newest = read_samples(spark, samples_path).agg(F.unix_micros(F.max("ts"))).first()[0]
+        until = EPOCH + timedelta(microseconds=newest or 0)
+    grid = replace(grid, start=until - duration + MICROSECOND, end=until + MICROSECOND)
+    return DASHBOARDS[dashboard](read_samples(spark, samples_path, grid).where(matching(env=environment)), grid)
+
+
 def record_rule(samples: DataFrame, table_path: str, rule: RecordingRule = CPU_RULE, grid: Grid = GRID) -> None:
-    """Store the rule's series as samples, in place of what it recorded before for the same instants."""
+    """Store the rule's series as samples, in place of what it recorded before for those series and instants."""
     table = ResultTable(samples.sparkSession, table_path, "ts", HOUR, gather=True)
-    table.upsert(rule.evaluate(samples, grid), ["metric", "ts"])
+    table.upsert(rule.evaluate(samples, grid), sample_key())
 
 
 def load_alert_rules(spark: SparkSession, path: str) -> list[AlertRule]:
@@ -59,5 +85,6 @@ def load_alert_rules(spark: SparkSession, path: str) -> list[AlertRule]:
 def evaluate_alerts(
     samples: DataFrame, table_path: str, rules: Sequence[AlertRule] = STANDARD_RULES, grid: Grid = GRID
 ) -> None:
-    """Write the pending and firing alerts of every instant to a table. A rerun replaces it."""
-    ResultTable(samples.sparkSession, table_path, "ts", gather=True).replace(alert_states(samples, rules, grid))
+    """Write the pending and firing alerts of the grid's instants to a table, in place of those stored for them."""
+    table = ResultTable(samples.sparkSession, table_path, "ts", gather=True)
+    table.replace_range(alert_states(samples, rules, grid), grid.start, grid.end)

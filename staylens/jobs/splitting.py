@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.operators.datasets import SEED, TEST_SHARE, split_exact, strip_label
-from staylens.sources.text_files import read_labelled_csv, read_raw_csv, write_csv, write_json_lines
+from staylens.sources.text_files import read_csv_as_text, read_labelled_csv, read_raw_csv, write_csv, write_json_lines
 
 
 @dataclass(frozen=True)
 class SplitFolders:
-    """Where :func:`split_dataset` has put its files."""
+    """Where a split has put its files."""
 
     train: str
     test: str
@@ -33,11 +33,31 @@ def split_dataset(
     Review and rating go by position, unless the name of the ``label`` column is given. Then all
     columns are kept, with names from the header and inferred types.
     """
-    folders = SplitFolders(f"{output_path}/train", f"{output_path}/test", f"{output_path}/unlabelled")
     raw = read_raw_csv(spark, raw_path) if label else read_labelled_csv(spark, raw_path).select("review", "rating")
-    records = split_exact(raw, test_share, seed)
-    train, test = (records.where(F.col("split") == side).drop("split") for side in ("train", "test"))
-    unlabelled = strip_label(test, label or "rating")
+    return _split(raw, output_path, label or "rating", test_share, seed)
+
+
+def split_by_header(
+    spark: SparkSession,
+    raw_path: str,
+    output_path: str,
+    label: str = "rating",
+    test_share: float = TEST_SHARE,
+    seed: int = SEED,
+) -> SplitFolders:
+    """Like :func:`split_dataset`, for files whose columns differ in order, case or number. Values stay text."""
+    raw, label = read_csv_as_text(spark, raw_path), label.lower()
+    if label not in raw.columns and raw.isEmpty():
+        raw = raw.withColumn(label, F.lit(""))
+    return _split(raw, output_path, label, test_share, seed)
+
+
+def _split(raw: DataFrame, output_path: str, label: str, test_share: float, seed: int) -> SplitFolders:
+    folders = SplitFolders(f"{output_path}/train", f"{output_path}/test", f"{output_path}/unlabelled")
+    # A header may itself name a column split.
+    records = split_exact(raw, test_share, seed).toDF(*map(str, range(len(raw.columns))), "side")
+    train, test = (records.where(F.col("side") == side).drop("side").toDF(*raw.columns) for side in ("train", "test"))
+    unlabelled = strip_label(test, label)
     write_csv(train, folders.train)
     write_csv(test, folders.test)
     write_json_lines(unlabelled, folders.unlabelled)

@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.operators.classifier import TRAINING, RatingModel, TrainingSet, TrainingSettings
-from staylens.operators.datasets import is_usable
-from staylens.operators.evaluation import confusion_table, weighted_scores
+from staylens.operators.datasets import RATINGS, Scale, is_usable
+from staylens.operators.evaluation import class_report, confusion_table, weighted_scores
 from staylens.operators.messages import decode_rated
+from staylens.operators.text import FEATURES, Features
 from staylens.operators.tuning import STRENGTHS, Tuning, tune_strength
 from staylens.sources.dataset import spread
 from staylens.sources.models import require_new_model_path, save_model
 from staylens.sources.tables import ResultTable
-from staylens.sources.text_files import read_labelled_csv
+from staylens.sources.text_files import read_labelled_csv, read_named_columns
 from staylens.sources.topics import Topic
 from staylens.sources.workspace import materialize
 
@@ -31,11 +32,16 @@ class TrainingReport:
     weighted_recall: float | None
     weighted_f1: float | None
     confusion: DataFrame = field(repr=False)
+    by_rating: DataFrame = field(repr=False)
 
 
-def read_reviews(spark: SparkSession, path: str) -> DataFrame:
-    """``review`` and ``rating`` from labelled CSV files, ready to be tokenized on all cores."""
-    return spread(read_labelled_csv(spark, path).select("review", "rating"), path, splittable=False)
+def read_reviews(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """``review`` and ``rating`` from labelled CSV files, ready to be tokenized on all cores.
+
+    They are the first two fields, or the two ``columns`` of those names.
+    """
+    reviews = read_named_columns(spark, path, *columns) if columns else read_labelled_csv(spark, path)
+    return spread(reviews.select("review", "rating"), path, splittable=False)
 
 
 def train_classifier(
@@ -45,15 +51,22 @@ def train_classifier(
     model_path: str,
     settings: TrainingSettings = TRAINING,
     overwrite: bool = False,
+    features: Features = FEATURES,
+    scale: Scale = RATINGS,
+    columns: Sequence[str] | None = None,
 ) -> TrainingReport:
-    """Fit the classifier on one folder of labelled CSV files, save it, and test it on another."""
+    """Fit the classifier on one folder of labelled CSV files, save it, and test it on another.
+
+    Without a ``scale``, the classes are the ratings that occur in training. ``columns`` names the text and
+    the label, unless they are the first two fields.
+    """
     if not overwrite:
         require_new_model_path(spark, model_path)
-    training, test = read_reviews(spark, train_path), read_reviews(spark, test_path)
-    training_set = TrainingSet(training)
+    training, test = read_reviews(spark, train_path, columns), read_reviews(spark, test_path, columns)
+    training_set = TrainingSet.of(training, features, scale)
     model = training_set.fit(settings)
     save_model(spark, model, model_path, overwrite)
-    confusion = materialize(confusion_table(model.rate(test.where(is_usable()))))
+    confusion = materialize(confusion_table(model.rate(test.where(is_usable(scale)))))
     scores = weighted_scores(confusion).first()
     return TrainingReport(
         training_set.rows,
@@ -62,6 +75,7 @@ def train_classifier(
         scores.weighted_recall,
         scores.weighted_f1,
         confusion,
+        class_report(model.rate_counts(training_set.counts), model.classes, confusion),
     )
 
 

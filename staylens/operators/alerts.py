@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import timedelta
-from functools import reduce
+from functools import partial, reduce
 from string import Formatter
 from typing import Any
 
@@ -113,20 +113,41 @@ def alert_runs(spans: DataFrame, rules: Sequence[AlertRule], grid: Grid = GRID)
     return series.with_labels(join_spans(spans, ALERT)).withColumn("firing_tick", F.col("first_tick") + hold_ticks)
 
 
+def note_names(rules: Sequence[AlertRule]) -> list[str]:
+    """The names of the labels and texts that any of the rules has."""
+    return list(dict.fromkeys(name for rule in rules for name in (*rule.labels, *rule.texts)))
+
+
+def notes(rules: Sequence[AlertRule]) -> list[Column]:
+    """A run's labels and filled texts; null where its own rule has none of that name."""
+    return [_by_rule(rules, partial(_note, name=name)).alias(name) for name in note_names(rules)]
+
+
 def alert_states(samples: DataFrame, rules: Sequence[AlertRule] = STANDARD_RULES, grid: Grid = GRID) -> DataFrame:
-    """One row for each rule, series and instant at which the rule holds: pending at first, then firing."""
-    runs = _history(samples, rules, grid)
-    names = dict.fromkeys(name for rule in rules for name in (*rule.labels, *rule.texts))
-    notes = {name: _by_rule(rules, lambda rule, name=name: _note(rule, name)) for name in names}
-    return series.each_tick(runs.withColumns(notes)).select(
+    """One row for each rule, series and instant at which the rule holds: pending at first, then firing.
+
+    A run may have begun at any time before the grid's start, so ``samples`` must reach back that far.
+    """
+    runs = _history(samples, rules, grid).select("*", grid.time_of("first_tick").alias("active_at"), *notes(rules))
+    if grid.start:
+        runs = runs.withColumn("first_tick", F.greatest("first_tick", grid.first_tick(F.lit(grid.start))))
+    return series.each_tick(runs).select(
         *SHOWN_ALERT,
         grid.time_of("tick").alias("ts"),
-        grid.time_of("first_tick").alias("active_at"),
+        "active_at",
         F.when(F.col("tick") >= F.col("firing_tick"), "firing").otherwise("pending").alias("state"),
-        *notes,
+        *note_names(rules),
     )
 
 
+def transitions(runs: DataFrame, rules: Sequence[AlertRule], grid: Grid = GRID) -> DataFrame:
+    """For each run that fired, the ``tick`` at which it did and that at which it was resolved."""
+    moments = F.stack(F.lit(2), F.lit("firing"), "firing_tick", F.lit("resolved"), F.col("last_tick") + 1)
+    fired = runs.where(F.col("firing_tick") <= F.col("last_tick")).select("*", moments.alias("state", "tick"))
+    active_at = grid.time_of("first_tick").alias("active_at")
+    return fired.select("tick", *SHOWN_ALERT, grid.time_of("tick").alias("ts"), "state", active_at, *notes(rules))
+
+
 def alert_episodes(samples: DataFrame, rules: Sequence[AlertRule] = STANDARD_RULES, grid: Grid = GRID) -> DataFrame:
     """One row for each unbroken run of a rule on a series; ``fired_at`` is null if it cleared while pending."""
     fired = F.col("firing_tick") <= F.col("last_tick")
@@ -140,7 +161,9 @@ def alert_episodes(samples: DataFrame, rules: Sequence[AlertRule] = STANDARD_RUL
 
 
 def _history(samples: DataFrame, rules: Sequence[AlertRule], grid: Grid) -> DataFrame:
-    return alert_runs(holding_spans(watched_spans(samples, rules, grid), rules), rules, grid)
+    """The runs that reach into the grid's range, each from its true beginning."""
+    runs = alert_runs(holding_spans(watched_spans(samples, rules, replace(grid, start=None)), rules), rules, grid)
+    return runs.where(F.col("last_tick") >= grid.first_tick(F.lit(grid.start))) if grid.start else runs
 
 
 def _by_rule(rules: Sequence[AlertRule], value: Callable[[AlertRule], Column]) -> Column:

@@ -3,42 +3,42 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import IDF, CountVectorizer, CountVectorizerModel, IDFModel
+from pyspark.ml.feature import IDF, IDFModel, IndexToString
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.linalg import SparseMatrix
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.operators import text
-from staylens.operators.datasets import RATINGS, is_usable
+from staylens.operators.datasets import RATINGS, Scale, is_usable
 from staylens.operators.ranking import top_within
+from staylens.operators.text import FEATURES, Features
 from staylens.sources.workspace import materialize
 
-# Sizes of a training set, in non-zero features. Up to the first, it leaves many buckets unused.
-NARROWING_LIMIT = 20_000_000
+# Each class adds a weight for every bucket to the gradient that each task returns.
+MAX_CLASSES = 101
+# Sizes of a task, in non-zero features.
 _FEWEST_PER_TASK = 1_000_000
 _MOST_PER_TASK = 100_000_000
 # No task, nor the coordinator, adds up more gradients than about this many.
 _FAN_IN = 16
 
-_CLASS_COUNT = {"ml_attr": {"type": "nominal", "num_vals": len(RATINGS)}}
-
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """Every iteration is a pass over the training set, so fitting stops early once the last twenty
-    have together improved the objective by less than ``tolerance`` of its starting value."""
+    """The elastic-net penalty, and when the optimizer stops."""
 
     reg_strength: float = 0.001
     l1_share: float = 0.8
     max_iterations: int = 100
-    tolerance: float = 1e-3
+    tolerance: float = 1e-6
 
 
 TRAINING = TrainingSettings()
@@ -46,31 +46,38 @@ TRAINING = TrainingSettings()
 
 @dataclass(frozen=True)
 class RatingModel:
-    """A fitted pipeline from text to rating. Class ``i`` of its last stage is rating ``i + 1``."""
+    """A pipeline of built-in stages: tokenizer, stop words, hashing, term weights, regression and class names.
+
+    Only a model that was fitted in this session has the ``objectives`` of its iterations.
+    """
 
     pipeline: PipelineModel
     version: int | None = None
+    objectives: Sequence[float] = ()
+
+    @property
+    def classes(self) -> list[int]:
+        """The ratings that the model gives, ascending."""
+        return [int(name) for name in self.pipeline.stages[-1].getLabels()]
 
     def rate(self, reviews: DataFrame) -> DataFrame:
-        """Add ``prediction`` and the ``probabilities`` of ratings 1 to 5 to the rows that have a text.
+        """Add ``prediction`` and the ``probabilities`` of the classes to the rows that have a text.
 
         This is a map without a shuffle, and works on streams.
         """
-        scored = self.pipeline.transform(reviews.where(F.col("review").isNotNull()))
-        likeliest = F.array_position("probabilities", F.array_max("probabilities"))
-        return scored.withColumn("probabilities", vector_to_array(F.col("class_probabilities"))).select(
-            *reviews.columns, likeliest.cast("double").alias("prediction"), "probabilities"
-        )
+        return _verdicts(self.pipeline.transform(reviews.where(F.col("review").isNotNull())), reviews.columns)
+
+    def rate_counts(self, counts: DataFrame) -> DataFrame:
+        """Like :meth:`rate`, for rows that have their :func:`term_counts` already."""
+        return _verdicts(PipelineModel(self.pipeline.stages[-3:]).transform(counts), counts.columns)
 
     def coefficients(self, spark: SparkSession) -> DataFrame:
         """For each rating its ``intercept``, the ``buckets`` whose weight is not 0, and those ``weights``."""
-        buckets = self._feature_buckets()
-        ascending = np.argsort(buckets)
-        buckets, weights = buckets[ascending], self._regression.coefficientMatrix.toArray()[:, ascending]
+        weights = self._weights()
         columns = {
-            "rating": pa.array(RATINGS, pa.int32()),
+            "rating": pa.array(self.classes, pa.int32()),
             "intercept": self._regression.interceptVector.toArray(),
-            "buckets": pa.array([buckets[row != 0] for row in weights], pa.list_(pa.int32())),
+            "buckets": pa.array([np.flatnonzero(row) for row in weights], pa.list_(pa.int32())),
             "weights": pa.array([row[row != 0] for row in weights], pa.list_(pa.float64())),
         }
         return spark.createDataFrame(pa.table(columns))
@@ -80,18 +87,18 @@ class RatingModel:
 
         ``weight`` is what one occurrence adds, and ``influence`` what all of them add.
         """
-        effects = self._regression.coefficientMatrix.toArray() * self._stage(IDFModel).idf.toArray()
-        classes, features = np.nonzero(effects)
+        effects = self._weights() * self._term_weights.idf.toArray()
+        classes, buckets = np.nonzero(effects)
         columns = {
-            "rating": np.array(RATINGS, np.int32)[classes],
-            "bucket": self._feature_buckets()[features],
-            "weight": effects[classes, features],
+            "rating": np.array(self.classes, np.int32)[classes],
+            "bucket": buckets.astype(np.int32),
+            "weight": effects[classes, buckets],
         }
         # At most one row for each rating and bucket, whatever the model was trained on.
         weights = F.broadcast(reviews.sparkSession.createDataFrame(pa.table(columns)))
         influences = (
-            text.vocabulary(reviews)
-            .withColumn("rating", F.explode(F.lit(list(RATINGS))))
+            text.vocabulary(reviews, self.pipeline.stages[:-3])
+            .withColumn("rating", F.explode(F.lit(self.classes)))
             .join(weights, ["rating", "bucket"], "left")
             .fillna({"weight": 0.0})
             .withColumn("influence", F.col("weight") * F.col("occurrences"))
@@ -100,12 +107,14 @@ class RatingModel:
         return top.select("rating", "term_rank", "term", "occurrences", "weight", "influence")
 
     def loss_history(self, spark: SparkSession) -> DataFrame:
-        """The training objective from iteration 0 on; only a model fitted in this session has it.
+        """The training objective from iteration 0 on.
 
         ``improvement`` is the fall since the iteration before, and ``excess_over_final`` the share by
         which the objective still exceeds its last value.
         """
-        objective = np.array(self._regression.summary.objectiveHistory)
+        if not self.objectives:
+            raise ValueError("a loaded model has no loss history")
+        objective = np.array(self.objectives)
         columns = {
             "iteration": np.arange(len(objective), dtype=np.int32),
             "objective": objective,
@@ -114,97 +123,132 @@ class RatingModel:
         }
         return spark.createDataFrame(pa.table(columns))
 
+    @property
+    def _term_weights(self) -> IDFModel:
+        return self.pipeline.stages[-3]
+
     @property
     def _regression(self) -> LogisticRegressionModel:
-        return self.pipeline.stages[-1]
+        return self.pipeline.stages[-2]
+
+    def _weights(self) -> np.ndarray:
+        """A row of weights for each class, with a column for each bucket."""
+        return self._regression.coefficientMatrix.toArray()
 
-    def _stage(self, kind: type[Transformer]) -> Transformer | None:
-        return next((stage for stage in self.pipeline.stages if isinstance(stage, kind)), None)
 
-    def _feature_buckets(self) -> np.ndarray:
-        """The bucket behind each feature of the regression."""
-        narrowing = self._stage(CountVectorizerModel)
-        return np.array(narrowing.vocabulary if narrowing else range(text.BUCKETS), np.int32)
+def _verdicts(scored: DataFrame, kept: Sequence[str]) -> DataFrame:
+    probabilities = vector_to_array(F.col("class_probabilities")).alias("probabilities")
+    return scored.select(*kept, F.col("predicted_rating").cast("double").alias("prediction"), probabilities)
 
 
-class BucketNames(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """``term_counts`` to ``bucket_names``: each bucket's number as text, as often as it was counted."""
+def term_counts(
+    reviews: DataFrame, features: Features = FEATURES, scale: Scale = RATINGS, kept: Sequence[str] = ()
+) -> DataFrame:
+    """Tokenize and hash the reviews once, and store each one's ``rating``, ``term_counts`` and ``kept`` columns.
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        vector = F.unwrap_udt("term_counts")
-        names, counts = vector["indices"].cast("array<string>"), vector["values"].cast("array<int>")
-        return dataset.withColumn("bucket_names", F.flatten(F.zip_with(names, counts, F.array_repeat)))
+    Unusable rows go along without terms and rating, so that they can be counted without another pass.
+    """
+    blanked = reviews.select(
+        F.when(is_usable(scale), F.col("review")).otherwise("").alias("review"),
+        F.when(is_usable(scale), F.col("rating")).alias("rating"),
+        *kept,
+    )
+    return materialize(PipelineModel(features.stages()).transform(blanked).select("rating", "term_counts", *kept))
 
 
 class TrainingSet:
-    """The usable rows of ``reviews``, tokenized and weighted once for any number of fits.
+    """The usable rows among some :func:`term_counts`, weighted once for any number of fits.
 
-    The optimizer's work grows with the number of features, although a bucket that never occurs
-    gets weight 0 anyway. So a set below ``narrowing_limit`` keeps only the buckets that it uses.
+    The classes are those of the ``scale``, or without one the ratings that occur. A bucket that never
+    occurs gets weight 0 anyway, so the optimizer is given only the others.
     """
 
-    def __init__(self, reviews: DataFrame, narrowing_limit: int = NARROWING_LIMIT) -> None:
-        self._stages = [text.tokenizer(), text.stop_word_remover(), text.term_hasher()]
-        # Unusable rows go along without text and rating, so that one pass over the input counts them too.
-        blanked = reviews.select(
-            F.when(is_usable(), F.col("review")).otherwise("").alias("review"),
-            F.when(is_usable(), F.col("rating")).alias("rating"),
-        )
-        counts = materialize(PipelineModel(self._stages).transform(blanked).select("rating", "term_counts"))
+    def __init__(
+        self,
+        counts: DataFrame,
+        features: Features = FEATURES,
+        scale: Scale = RATINGS,
+        fewest_per_task: int = _FEWEST_PER_TASK,
+    ) -> None:
         non_zeros = F.size(F.unwrap_udt("term_counts")["indices"])
-        classes = counts.groupBy("rating").agg(F.count("*").alias("rows"), F.sum(non_zeros).alias("size")).collect()
+        by_rating = counts.groupBy("rating").agg(F.count("*").alias("rows"), F.sum(non_zeros).alias("size"))
+        by_rating = by_rating.orderBy("rating").take(MAX_CLASSES + 2)
 
-        self.rows_by_rating: dict[int, int] = {row.rating: row.rows for row in classes}
+        self.rows_by_rating: dict[int, int] = {row.rating: row.rows for row in by_rating}
         self.dropped_rows: int = self.rows_by_rating.pop(None, 0)
         self.rows = sum(self.rows_by_rating.values())
+        self.counts = counts.where(F.col("rating").isNotNull())
+        self._classes = sorted(scale or self.rows_by_rating)
         if not self.rows:
-            raise ValueError("no training row has both a review and a rating from 1 to 5")
+            raise ValueError("no training row has both a review and a valid rating")
+        if len(self._classes) > MAX_CLASSES:
+            raise ValueError(f"a rating scale may have at most {MAX_CLASSES} values")
 
-        size = sum(row.size for row in classes)
-        self._has_terms = size > 0
         # Each task returns a dense gradient in every iteration, so tasks should be few and large.
-        cores = reviews.sparkSession.sparkContext.defaultParallelism
-        self._tasks = max(1, min(cores, size // _FEWEST_PER_TASK), size // _MOST_PER_TASK)
-
-        counts = counts.where(F.col("rating").isNotNull())
-        if self._has_terms and size <= narrowing_limit:
-            self._examples = self._weighted(self._narrowed(counts), "used_counts")
-        else:
-            self._examples = self._weighted(counts, "term_counts")
-
-    def _narrowed(self, counts: DataFrame) -> DataFrame:
-        """Renumber the used buckets. MLlib's feature selectors would walk all of them for every row."""
-        named = BucketNames().transform(counts)
-        numbers = CountVectorizer(inputCol="bucket_names", outputCol="used_counts", vocabSize=text.BUCKETS).fit(named)
-        self._stages += [BucketNames(), numbers]
-        return materialize(numbers.transform(named).select("rating", "used_counts"))
-
-    def _weighted(self, counts: DataFrame, column: str) -> DataFrame:
-        """Fit the term weights, and give each row its ``class_index`` and ``features``."""
-        counts = counts.coalesce(self._tasks)
-        idf = IDF(inputCol=column, outputCol="features").fit(counts)
-        self._stages.append(idf)
-        label = (F.col("rating") - 1.0).alias("class_index", metadata=_CLASS_COUNT)
-        return idf.transform(counts).select(label, "features")
+        size, cores = sum(row.size for row in by_rating), counts.sparkSession.sparkContext.defaultParallelism
+        self.tasks = max(1, min(cores, size // fewest_per_task), size // _MOST_PER_TASK)
+        self._has_terms = size > 0
+        term_weights = IDF(inputCol="term_counts", outputCol="features").fit(self.counts.coalesce(self.tasks))
+        self._stages = [*features.stages(), term_weights]
+        self._idf = term_weights.idf.toArray()
+        self._used = np.flatnonzero(term_weights.docFreq) if self._has_terms else np.zeros(1, int)
+
+    @classmethod
+    def of(cls, reviews: DataFrame, features: Features = FEATURES, scale: Scale = RATINGS) -> TrainingSet:
+        """The training set of a table of ``review`` and ``rating``."""
+        return cls(term_counts(reviews, features, scale), features, scale)
 
     def fit(self, settings: TrainingSettings = TRAINING) -> RatingModel:
         """Fit the regression, and return it behind the stages that made its features."""
-        regression = LogisticRegression(
+        fitted = LogisticRegression(
             family="multinomial",
             fitIntercept=True,
             regParam=settings.reg_strength,
             elasticNetParam=settings.l1_share,
             maxIter=settings.max_iterations if self._has_terms else 0,
             tol=settings.tolerance,
-            aggregationDepth=max(2, math.ceil(math.log(self._tasks, _FAN_IN))),
-            labelCol="class_index",
-            rawPredictionCol="",
-            probabilityCol="class_probabilities",
-            predictionCol="predicted_class",
+            aggregationDepth=max(2, math.ceil(math.log(self.tasks, _FAN_IN))),
+        ).fit(self._examples())
+        names = IndexToString(inputCol="predicted_class", outputCol="predicted_rating", labels=[*map(str, self._classes)])
+        pipeline = PipelineModel([*self._stages, self._over_all_buckets(fitted), names])
+        return RatingModel(pipeline, objectives=tuple(fitted.summary.objectiveHistory))
+
+    def _examples(self) -> DataFrame:
+        """Each row's class as ``label``, and its weighted counts as ``features`` over the used buckets."""
+        used, idf = self._used, self._idf[self._used]
+
+        def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                kind, _, buckets, counts = batch["features"].flatten()
+                places = np.searchsorted(used, buckets.values.to_numpy()).astype(np.int32)
+                fields = [
+                    kind,
+                    pa.array(np.full(len(batch), len(used), np.int32)),
+                    pa.ListArray.from_arrays(buckets.offsets, places),
+                    pa.ListArray.from_arrays(buckets.offsets, counts.values.to_numpy() * idf[places]),
+                ]
+                yield batch.set_column(1, "features", pa.StructArray.from_arrays(fields, batch["features"].type.names))
+
+        label = F.array_position(F.lit(self._classes), F.col("rating")) - 1.0
+        rows = self.counts.coalesce(self.tasks).select(label.alias("label"), F.col("term_counts").alias("features"))
+        class_count = {"ml_attr": {"type": "nominal", "num_vals": len(self._classes)}}
+        return rows.mapInArrow(weigh, rows.schema).withMetadata("label", class_count).withMetadata("features", {})
+
+    def _over_all_buckets(self, fitted: LogisticRegressionModel) -> LogisticRegressionModel:
+        """The same regression with each weight at its own bucket, so that scoring needs no renumbering."""
+        weights = fitted.coefficientMatrix.toArray()
+        places, classes = np.nonzero(weights.T)
+        column_starts = np.searchsorted(self._used[places], np.arange(len(self._idf) + 1))
+        matrix = SparseMatrix(len(weights), len(self._idf), column_starts, classes, weights[classes, places])
+        # PySpark has no other way to make this model from given weights.
+        in_jvm = LogisticRegressionModel._new_java_obj(
+            "org.apache.spark.ml.classification.LogisticRegressionModel",
+            *(fitted.uid, matrix, fitted.interceptVector, len(weights), True),
         )
-        return RatingModel(PipelineModel([*self._stages, regression.fit(self._examples)]))
+        model = LogisticRegressionModel._from_java(in_jvm)
+        return model.setRawPredictionCol("").setProbabilityCol("class_probabilities").setPredictionCol("predicted_class")
 
 
 def train(reviews: DataFrame, settings: TrainingSettings = TRAINING) -> RatingModel:
     """Fit the classifier on the usable rows of ``reviews``."""
-    return TrainingSet(reviews).fit(settings)
+    return TrainingSet.of(reviews).fit(settings)

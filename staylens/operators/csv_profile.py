@@ -17,24 +17,30 @@ _DECIMAL = r"\A[+-]?([0-9]++(\.[0-9]*+)?|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
 
 
 def profile_columns(files: DataFrame) -> DataFrame:
-    """Describe every header field of every file, given as ``file_name`` and ``csv_text``.
+    """:func:`profile_records` of archived files, given as ``file_name`` and ``csv_text``."""
+    lines = F.array_remove(F.regexp_extract_all("csv_text", F.lit(_RECORD), 1), "")
+    return profile_records(
+        files.select("file_name", lines.alias("lines"))
+        .withColumn("header", _fields(F.get("lines", 0)))
+        .select("file_name", "header", F.posexplode_outer("lines").alias("line_no", "line"))
+        .withColumns({"fields": _fields(F.col("line")), "is_header": F.col("line_no") == 0})
+    )
+
+
+def profile_records(records: DataFrame) -> DataFrame:
+    """Describe every header field of every file, given as ``text_files.read_csv_records`` reads them.
 
     ``inferred_type`` is the narrowest of bigint, double and string that holds all of the column's
     non-empty values. Blank lines and fields beyond the header are ignored.
     """
-    lines = F.array_remove(F.regexp_extract_all("csv_text", F.lit(_RECORD), 1), "")
-    records = (
-        files.select("file_name", lines.alias("lines"))
-        .withColumns({"header": _fields(F.get("lines", 0)), "records": F.size("lines").cast("long") - 1})
-        .select("file_name", "header", "records", F.posexplode_outer("lines").alias("line_no", "line"))
-        .withColumn("fields", _fields(F.col("line")))
-    )
-    cells = records.select("*", F.posexplode_outer("header").alias("position", "name")).where(F.col("name").isNotNull())
-    value = F.when(F.col("line_no") > 0, F.nullif(_unquoted(F.get("fields", "position")), F.lit("")))
+    cells = records.select("*", F.posexplode_outer("header").alias("position", "name"))
+    value = F.when(~F.col("is_header"), F.nullif(F.get("fields", "position"), F.lit("")))
     columns = (
-        cells.withColumn("value", value)
-        .groupBy("file_name", "position", "name", "records")
+        cells.where(F.col("position").isNotNull())
+        .withColumn("value", value)
+        .groupBy("file_name", "position", "name")
         .agg(
+            F.count_if(~F.col("is_header")).alias("records"),
             F.count("value").alias("filled"),
             F.bool_and(F.when(F.col("value").isNotNull(), _is_bigint(F.col("value")))).alias("all_bigint"),
             F.bool_and(F.col("value").rlike(_DECIMAL)).alias("all_double"),
@@ -44,7 +50,7 @@ def profile_columns(files: DataFrame) -> DataFrame:
     return columns.select(
         "file_name",
         (F.col("position") + 1).alias("column_no"),
-        _unquoted(F.col("name")).alias("column_name"),
+        F.coalesce("name", F.lit("")).alias("column_name"),
         inferred_type.alias("inferred_type"),
         "records",
         (F.col("records") - F.col("filled")).alias("empty_values"),
@@ -52,7 +58,7 @@ def profile_columns(files: DataFrame) -> DataFrame:
 
 
 def _fields(line: Column) -> Column:
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1), _unquoted)
 
 
 def _unquoted(field: Column) -> Column:

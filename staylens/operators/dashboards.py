@@ -5,7 +5,7 @@ from __future__ import annotations
 import operator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.operators import series
@@ -92,6 +92,31 @@ def unreplicated_topic_sizes(samples: DataFrame, grid: Grid = GRID) -> DataFrame
     return sizes.withColumnRenamed("val", "size_bytes")
 
 
+def disk_panels(samples: DataFrame, grid: Grid = GRID) -> DataFrame:
+    """The three disk panels of one environment's samples, in one pass: by topic, by broker, and without replication.
+
+    ``current_bytes`` is the figure that the legend shows: the member's latest size.
+    """
+    # Each value counts for a member of each panel. Only quotients are taken partition by partition.
+    views = F.stack(
+        F.lit(3),
+        *(F.lit("topic"), label("topic"), F.lit("")),
+        *(F.lit("broker"), label("instance"), F.lit("")),
+        *(F.lit("unreplicated"), label("topic"), label("partition")),
+    )
+    size, replicas = (F.sum(F.when(matching(metric), F.col("val"))) for metric in (LOG_SIZE, REPLICA_COUNT))
+    return (
+        _values(samples, grid, matching(LOG_SIZE, REPLICA_COUNT))
+        .select(views.alias("panel", "member", "part"), "metric", "ts", "val")
+        .groupBy("panel", "member", "part", "ts")
+        .agg(F.when(F.col("panel") == "unreplicated", F.try_divide(size, replicas)).otherwise(size).alias("val"))
+        .where(F.col("val").isNotNull())
+        .groupBy("panel", "member", "ts")
+        .agg(F.sum("val").alias("size_bytes"))
+        .withColumn("current_bytes", F.max_by("size_bytes", "ts").over(Window.partitionBy("panel", "member")))
+    )
+
+
 def topic_sizes(
     samples: DataFrame, size_metric: str = LOG_SIZE, replica_metric: str = REPLICA_COUNT, grid: Grid = GRID
 ) -> DataFrame:
@@ -176,6 +201,7 @@ def compute_cluster(samples: DataFrame, grid: Grid = GRID) -> DataFrame:
 
 DASHBOARDS = {
     "reviews": reviews,
+    "disk": disk_panels,
     "disk-usage": disk_usage,
     "topic-sizes": unreplicated_topic_sizes,
     "topic-logs": topic_logs,

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from functools import reduce
 
@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from staylens.sources.workspace import stage_table
 
+# The ratings that are valid; None admits any that is not negative.
+Scale = Sequence[int] | None
+
 RATINGS = (1, 2, 3, 4, 5)
 TEST_SHARE = 0.2
 SEED = 42
@@ -21,14 +24,14 @@ COPIES_PER_TASK = 1 << 16
 _SHIFTS = (52, 40, 28, 16, 4, 0)
 
 
-def has_valid_rating() -> Column:
-    """Whether ``rating`` is a whole number from 1 to 5; never null."""
-    return F.coalesce(F.col("rating").isin(*RATINGS), F.lit(False))
+def has_valid_rating(scale: Scale = RATINGS) -> Column:
+    """Whether ``rating`` is on the scale; never null."""
+    return F.coalesce(F.col("rating").isin(*scale) if scale else F.col("rating") >= 0, F.lit(False))
 
 
-def is_usable() -> Column:
+def is_usable(scale: Scale = RATINGS) -> Column:
     """Whether a row can be trained or tested on: it has a text and a valid rating."""
-    return F.col("review").isNotNull() & (F.col("review") != "") & has_valid_rating()
+    return F.col("review").isNotNull() & (F.col("review") != "") & has_valid_rating(scale)
 
 
 def record_status() -> Column:

@@ -5,6 +5,8 @@ A *confusion table* has a row of ``rating``, ``prediction`` and ``n`` for each p
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,6 +51,25 @@ def weighted_scores(confusion: DataFrame) -> DataFrame:
     )
 
 
+def class_report(fitted: DataFrame, classes: Sequence[int], confusion: DataFrame) -> DataFrame:
+    """For each rating its ``train_rows`` and ``test_rows``, how often it was ``predicted``, and the ``hits``.
+
+    ``fitted`` holds the training rows with the ``probabilities`` of the classes. ``fitted_share`` is a
+    rating's mean probability there, which a sound fit brings close to its share of the rows.
+    """
+    chances = fitted.select(F.col("rating").alias("label"), F.posexplode_outer("probabilities").alias("place", "chance"))
+    rating = F.lit(list(classes))[F.col("place")]
+    trained = chances.groupBy(rating.alias("rating")).agg(
+        F.count_if(F.col("label") == rating).alias("train_rows"), F.avg("chance").alias("fitted_share")
+    )
+    tested = confusion.groupBy("rating").agg(
+        F.sum("n").alias("test_rows"), _records_where(F.col("rating") == F.col("prediction")).alias("hits")
+    )
+    predicted = confusion.groupBy(F.col("prediction").cast("int").alias("rating")).agg(F.sum("n").alias("predicted"))
+    report = trained.join(tested, "rating", "full").join(predicted, "rating", "left").fillna(0)
+    return report.select("rating", "train_rows", "test_rows", "predicted", "hits", "fitted_share")
+
+
 def _records_where(condition: Column) -> Column:
     return F.sum(F.when(condition, F.col("n")).otherwise(0))
 

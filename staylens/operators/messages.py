@@ -41,6 +41,8 @@ STATISTICS_FIELDS = {
 
 # The chat commands that are answered by the chat client and are no reviews.
 CHAT_COMMAND = r"\A/(start|help)(\s|@|\z)"
+# The frame into which the chat client pastes a text and a space, without escaping anything.
+CHAT_FRAME = r'(?s)\A\{"review": "(.* )"\}\z'
 
 
 def decode(envelopes: DataFrame, fields: Mapping[str, str]) -> DataFrame:
@@ -50,7 +52,7 @@ def decode(envelopes: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """
     as_written = {name: "string" if kind == "timestamp" else kind for name, kind in fields.items()}
     parsed = computed_once(envelopes, _parsed=parse_payload(F.col("msg_value"), as_written))
-    payload = payload_object(F.col("_parsed"))
+    payload = payload_object(F.col("_parsed"), F.col("msg_value"))
     values = {
         name: iso_instant(payload[name]) if kind == "timestamp" else payload[name] for name, kind in fields.items()
     }
@@ -71,6 +73,16 @@ def rejected_reviews(envelopes: DataFrame) -> DataFrame:
     return rejected.select(*envelopes.columns, reason.alias("reason"), size.alias("payload_bytes"))
 
 
+def pasted_review() -> Column:
+    """The text in a payload's ``CHAT_FRAME``, taken literally; null if it has no such frame or is not UTF-8."""
+    return F.nullif(F.regexp_extract(F.try_validate_utf8(F.col("msg_value").cast("string")), CHAT_FRAME, 1), F.lit(""))
+
+
+def source_position() -> list[Column]:
+    """The record that a new message stems from, to be published beside it."""
+    return [F.col("msg_partition").alias("source_partition"), F.col("msg_offset").alias("source_offset")]
+
+
 def decode_rated(envelopes: DataFrame) -> DataFrame:
     """Every record, readable or not, with its fields, ``review_length`` and scoring ``time_diff_ms``."""
     return decode(envelopes, RATED_FIELDS).withColumns(
@@ -111,7 +123,7 @@ def normalised_rated_messages(envelopes: DataFrame) -> DataFrame:
     return encode_rated(readable, record_address(), "msg_time")
 
 
-def encode_statistics(statistics: DataFrame, revision: str) -> DataFrame:
-    """One message per window, under a key that is particular to the window and the ``revision``."""
-    key = message_key(F.concat_ws(":", F.lit(revision), F.unix_micros("window_start")))
+def encode_statistics(statistics: DataFrame) -> DataFrame:
+    """One message per window. All revisions of a window have one key, so a broker keeps them in order."""
+    key = message_key(F.unix_micros("window_start"))
     return statistics.select(key.alias("msg_key"), json_payload(*STATISTICS_FIELDS).alias("msg_value"))

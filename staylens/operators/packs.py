@@ -12,9 +12,9 @@ runs on Arrow batches.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import timedelta
-from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,8 @@ from staylens.functions.labels import LABEL_ENTRIES, as_label_set, is_finite
 SERIES = ("series_hash", "metric", "job", "instance", "label_set")
 # A task condenses what it has read whenever this much is new.
 BUFFER_BYTES = 48 << 20
+# Samples that are not thinned go into as many packs of this size as they fill.
+MAX_PACK = 4096
 # One task merges a hot series about as fast as this many tasks read a table of which it is a third.
 _READERS_PER_MERGER = 32
 # A series that has more samples than this in one task's buffer may be hot.
@@ -43,17 +45,32 @@ _NAMES = ("chunk", "metric", "job", "instance")
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+class Reduction(NamedTuple):
+    """What becomes of the merged packs, which ``apply`` gets in order of time, and the columns that it gives."""
+
+    apply: Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]]
+    schema: str
+
+
+AS_PACKS = Reduction(iter, "times array<timestamp>, vals array<double>")
+
+
 def pack(
-    samples: DataFrame, step: timedelta = MICROSECOND, buffer_bytes: int = BUFFER_BYTES, salts: int | None = None
+    samples: DataFrame,
+    step: timedelta = MICROSECOND,
+    buffer_bytes: int = BUFFER_BYTES,
+    salts: int | None = None,
+    reduction: Reduction = AS_PACKS,
 ) -> DataFrame:
-    """One pack for each series and ``chunk``, an integer column that the caller adds to the samples.
+    """Packs for each series and ``chunk``, an integer column that the caller adds to the samples.
 
-    Of the finite samples in each ``step``, ending at a multiple of it, a pack keeps the latest, and
-    of equally late ones the greatest. Its size is thus bounded by the steps in a chunk. The columns
-    are ``SERIES``, ``chunk``, the ascending ``times`` and their ``vals``.
+    Of the finite samples in each ``step``, ending at a multiple of it, the latest is kept, and of equally
+    late ones the greatest. That makes one pack, whose size is bounded by the steps in a chunk. The
+    columns are ``SERIES``, ``chunk``, the ascending ``times`` and their ``vals``.
 
-    Without a ``step``, a task can drop only the repeats that it sees itself. On a large cluster, the
-    packs of a hot series are therefore first merged in ``salts`` separate tasks.
+    Without a ``step``, a dense series fills several packs of up to ``MAX_PACK`` samples that do not overlap.
+    A task can then drop only the repeats that it sees itself, so on a large cluster the packs of a hot
+    series are first merged in ``salts`` separate tasks.
     """
     if salts is None:
         cores = samples.sparkSession.sparkContext.defaultParallelism
@@ -62,30 +79,34 @@ def pack(
     if salts > 1:
         salt = F.when(F.size("times") > _CROWDED_PACK, F.spark_partition_id() % salts)
         packs = merge(packs, step, buffer_bytes, salt)
-    return merge(packs, step, buffer_bytes)
+    return merge(packs, step, buffer_bytes, reduction=reduction)
 
 
 def pack_within_tasks(samples: DataFrame, step: timedelta = MICROSECOND, buffer_bytes: int = BUFFER_BYTES) -> DataFrame:
-    """The half of :func:`pack` that needs no shuffle. A series and chunk may still have several packs."""
+    """The half of :func:`pack` that needs no shuffle. The packs of a series and chunk may still overlap."""
     points = samples.where(is_finite("val")).select(
         _key(F.map_keys("labels"), F.map_values("labels")), F.col("ts").alias("times"), F.col("val").alias("vals")
     )
-    return _identified(_condensed(points, step, buffer_bytes), as_label_set("entries"))
+    return _identified(_condensed(points, step, buffer_bytes, False, AS_PACKS), as_label_set("entries"))
 
 
 def merge(
-    packs: DataFrame, step: timedelta = MICROSECOND, buffer_bytes: int = BUFFER_BYTES, salt: Column | int = 0
+    packs: DataFrame,
+    step: timedelta = MICROSECOND,
+    buffer_bytes: int = BUFFER_BYTES,
+    salt: Column | int = 0,
+    reduction: Reduction = AS_PACKS,
 ) -> DataFrame:
-    """Make one pack of all packs with the same series, chunk and ``salt``."""
+    """Merge all packs with the same series, chunk and ``salt``. They stream through their task in order of time."""
     key = _key(F.col("label_set.key"), F.col("label_set.value"))
     grouped = (
         packs.select(key, "times", "vals", F.lit(salt).alias("salt"))
         .repartition("key", "salt")
         .withColumn("hash", F.xxhash64("key"))
-        .sortWithinPartitions("hash", "key")
+        .sortWithinPartitions("hash", "key", F.col("times")[0])
         .drop("hash", "salt")
     )
-    return _identified(_condensed(grouped, step, buffer_bytes), F.col("entries"))
+    return _identified(_condensed(grouped, step, buffer_bytes, True, reduction), F.col("entries"))
 
 
 def unpack(packs: DataFrame) -> DataFrame:
@@ -103,11 +124,12 @@ def _key(label_names: Column, label_values: Column) -> Column:
     return F.call_function("concat_ws", separator, *names, label_names, values).cast("binary").alias("key")
 
 
-def _condensed(keyed: DataFrame, step: timedelta, buffer_bytes: int) -> DataFrame:
+def _condensed(keyed: DataFrame, step: timedelta, buffer_bytes: int, is_sorted: bool, reduction: Reduction) -> DataFrame:
     """Condense the rows of each task, and turn their keys back into columns."""
+    step_micros, reduce = micros(step), reduction.apply
     packs = keyed.mapInArrow(
-        partial(_condense, step=micros(step), buffer_bytes=buffer_bytes),
-        "parts array<string>, times array<timestamp>, vals array<double>",
+        lambda batches: map(_with_split_keys, reduce(_condense(batches, step_micros, buffer_bytes, is_sorted))),
+        f"parts array<string>, {reduction.schema}",
     )
     parts, first_label = F.col("parts"), len(_NAMES) + 1
     count = ((F.size(parts) - len(_NAMES)) / 2).cast("int")
@@ -117,13 +139,16 @@ def _condensed(keyed: DataFrame, step: timedelta, buffer_bytes: int) -> DataFram
 
 
 def _identified(packs: DataFrame, label_set: Column) -> DataFrame:
+    content = packs.drop("parts", "entries", *_NAMES).columns
     return packs.withColumn("label_set", label_set).select(
-        F.xxhash64(*SERIES[1:]).alias(SERIES[0]), *SERIES[1:], F.col("chunk").cast("long"), "times", "vals"
+        F.xxhash64(*SERIES[1:]).alias(SERIES[0]), *SERIES[1:], F.col("chunk").cast("long"), *content
     )
 
 
-def _condense(batches: Iterable[pa.RecordBatch], step: int, buffer_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Join rows with equal keys as far as memory allows; those that follow each other are always joined."""
+def _condense(
+    batches: Iterable[pa.RecordBatch], step: int, buffer_bytes: int, is_sorted: bool
+) -> Iterator[pa.RecordBatch]:
+    """Join rows with equal keys as far as memory allows; sorted rows are always joined."""
     held, new_bytes = [], 0
     for batch in filter(len, batches):
         held.append(_as_packs(batch))
@@ -131,11 +156,18 @@ def _condense(batches: Iterable[pa.RecordBatch], step: int, buffer_bytes: int) -
         if new_bytes >= buffer_bytes:
             packs = _thinned(pa.Table.from_batches(held), step)
             if packs.nbytes >= buffer_bytes // 4:
-                yield _with_split_keys(packs[:-1])
-                packs = packs[-1:]
+                settled = _settled(packs, held[-1]["times"][-1][0]) if is_sorted else len(packs)
+                yield packs[:settled]
+                packs = packs[settled:]
             held, new_bytes = [packs], 0
-    if held:
-        yield _with_split_keys(_thinned(pa.Table.from_batches(held), step))
+    if any(map(len, held)):
+        yield _thinned(pa.Table.from_batches(held), step)
+
+
+def _settled(packs: pa.RecordBatch, reached: pa.Scalar) -> int:
+    """How many of the packs no later row can change, when those of the last key begin at ``reached`` or after."""
+    ends = packs["times"].values.take(packs["times"].offsets.to_numpy()[1:] - 1)
+    return pc.and_(pc.equal(packs["key"], packs["key"][-1]), pc.greater_equal(ends, reached)).false_count
 
 
 def _as_packs(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -147,7 +179,7 @@ def _as_packs(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _thinned(packs: pa.Table, step: int) -> pa.RecordBatch:
-    """One pack for each key, in order of first appearance, with one sample for each step."""
+    """The packs of each key, in order of first appearance, with one sample for each step."""
     keys = packs["key"].dictionary_encode().combine_chunks()
     owners = np.repeat(keys.indices.to_numpy(), pc.list_value_length(packs["times"]).to_numpy())
     times = pc.list_flatten(packs["times"]).to_numpy().view(np.int64)
@@ -159,8 +191,11 @@ def _thinned(packs: pa.Table, step: int) -> pa.RecordBatch:
     vals = np.maximum.reduceat(vals, first_at_its_time)
 
     last_in_its_step = np.r_[(np.diff(owners) != 0) | (np.diff(-times // step) != 0), True]
-    offsets = np.searchsorted(owners[last_in_its_step], np.arange(len(keys.dictionary) + 1))
-    return _batch(keys.dictionary, offsets, pa.array(times[last_in_its_step]), pa.array(vals[last_in_its_step]))
+    owners, times, vals = owners[last_in_its_step], times[last_in_its_step], vals[last_in_its_step]
+    firsts = np.searchsorted(owners, np.arange(len(keys.dictionary)))
+    if step == 1:
+        firsts = np.flatnonzero((np.arange(len(owners)) - firsts[owners]) % MAX_PACK == 0)
+    return _batch(keys.dictionary.take(owners[firsts]), np.r_[firsts, len(owners)], pa.array(times), pa.array(vals))
 
 
 def _batch(keys: pa.Array, offsets: np.ndarray, times: pa.Array, vals: pa.Array) -> pa.RecordBatch:

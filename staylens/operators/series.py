@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from staylens.functions.clock import (
     HOUR,
-    MICROSECOND,
     ceil_tick,
     floor_div,
     floor_tick,
@@ -43,7 +42,8 @@ COMPARISONS = {
     ">=": operator.ge,
 }
 
-_DISTINCT_CHUNK = timedelta(minutes=15)
+# Samples that cannot be thinned are dealt out by so much time, which splits a dense series over many tasks.
+DENSE_CHUNK = timedelta(minutes=5)
 _ALL_TIME = timedelta(days=10**8)
 
 
@@ -82,23 +82,35 @@ class Grid:
         """The time of an instant."""
         return tick_time(F.col(tick) if isinstance(tick, str) else tick, self.step)
 
-    def packs(self, samples: DataFrame, step: timedelta = MICROSECOND) -> DataFrame:
-        """Packs of all that the instants of each chunk see, from ``first_tick`` to ``last_tick``.
+    def horizon(self, samples: DataFrame, lateness: timedelta, done: int | None) -> int | None:
+        """The last instant that a stream has passed: one more than ``lateness`` before a sample, or else ``done``."""
+        passed = tick_before(shifted(F.max("ts"), -lateness), self.step)
+        return samples.agg(F.greatest(passed, F.lit(done).cast("long"))).first()[0]
 
-        A sample near the end of a chunk is in the next one too, so each pack stands on its own.
-        """
-        first, last = self.first_tick("ts"), self.last_tick("ts")
-        chunks = F.sequence(floor_div(first, self.chunk_ticks), floor_div(last, self.chunk_ticks))
-        seen = samples.where(in_range("ts", *self.sample_range) & (first <= last))
+    def seen(self, samples: DataFrame) -> DataFrame:
+        """The samples that any instant sees."""
+        return samples.where(in_range("ts", *self.sample_range) & (self.first_tick("ts") <= self.last_tick("ts")))
+
+    def in_chunks(self, rows: DataFrame, first_time: Column | str, last_time: Column | str) -> DataFrame:
+        """Each row once for every ``chunk`` that sees any of its times, so that each chunk stands on its own."""
+        first, last = (floor_div(tick, self.chunk_ticks) for tick in (self.first_tick(first_time), self.last_tick(last_time)))
+        return rows.withColumn("chunk", F.explode_outer(F.sequence(first, last)))
+
+    def with_ticks(self, chunks: DataFrame, first_time: Column, last_time: Column) -> DataFrame:
+        """Add the ``first_tick`` and ``last_tick`` of each row's chunk that see any of its times."""
         chunk_start = F.col("chunk") * self.chunk_ticks
-        firsts = [self.first_tick(F.element_at("times", 1)), chunk_start]
-        lasts = [self.last_tick(F.element_at("times", -1)), chunk_start + (self.chunk_ticks - 1)]
+        firsts = [self.first_tick(first_time), chunk_start]
+        lasts = [self.last_tick(last_time), chunk_start + (self.chunk_ticks - 1)]
         if self.start:
             firsts.append(ceil_tick(F.lit(self.start), self.step))
         if self.end:
             lasts.append(tick_before(F.lit(self.end), self.step))
-        packed = pack(seen.withColumn("chunk", F.explode_outer(chunks)), step)
-        return packed.withColumns({"first_tick": F.greatest(*firsts), "last_tick": F.least(*lasts)})
+        return chunks.withColumns({"first_tick": F.greatest(*firsts), "last_tick": F.least(*lasts)})
+
+    def packs(self, samples: DataFrame) -> DataFrame:
+        """For each series and chunk, a pack of the latest sample of each step that its instants see."""
+        packed = pack(self.in_chunks(self.seen(samples), "ts", "ts"), self.step)
+        return self.with_ticks(packed, F.element_at("times", 1), F.element_at("times", -1))
 
 
 GRID = Grid()
@@ -129,7 +141,7 @@ def with_labels(rows: DataFrame) -> DataFrame:
 
 def distinct_samples(samples: DataFrame) -> DataFrame:
     """One sample for each series and time. Each task drops the copies that it sees before the shuffle."""
-    packed = pack(samples.withColumn("chunk", floor_tick("ts", _DISTINCT_CHUNK)))
+    packed = pack(samples.withColumn("chunk", floor_tick("ts", DENSE_CHUNK)))
     return unpack(with_labels(packed)).select(*SERIES, "labels", "label_text", "ts", "val")
 
 
@@ -138,6 +150,11 @@ def as_samples(rows: DataFrame) -> DataFrame:
     return rows.select("metric", "job", "instance", "labels", "ts", "val")
 
 
+def sample_key() -> list[Column | str]:
+    """What names a stored sample: its whole series and its time."""
+    return ["metric", *TARGET_LABELS, label_set("labels").alias("label_set"), "ts"]
+
+
 def shown(samples: DataFrame) -> DataFrame:
     """Stored samples with ``label_text`` in place of their label map."""
     return samples.withColumn("labels", label_text(label_set("labels"))).withColumnRenamed("labels", "label_text")
@@ -157,7 +174,7 @@ def value_spans(samples: DataFrame, grid: Grid = GRID) -> DataFrame:
     of the packs, which Spark leaves out unless the column is used.
     """
     final_tick = F.max("last_tick").over(Window.partitionBy(*SERIES))
-    packed = with_labels(grid.packs(samples, grid.step).withColumn("final_tick", final_tick))
+    packed = with_labels(grid.packs(samples).withColumn("final_tick", final_tick))
     spans = unpack(packed).withColumns(
         {
             "first_tick": F.greatest("first_tick", grid.first_tick("ts")),

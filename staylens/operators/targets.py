@@ -19,7 +19,7 @@ def target_labels(targets: DataFrame) -> DataFrame:
         "target_id",
         "job",
         F.coalesce(F.nullif(label_value(static, "instance"), F.lit("")), "address").alias("instance"),
-        F.map_filter(static, lambda name, value: (name != "instance") & (value != "")).alias("static_labels"),
+        F.map_filter(static, lambda name, _: name != "instance").alias("static_labels"),
     )
 
 

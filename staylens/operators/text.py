@@ -7,8 +7,10 @@ what the model sees. Rows without a text are left out throughout.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.ml import Transformer
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import HashingTF, RegexTokenizer, StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ from staylens.sources.workspace import materialize
 PUNCTUATION = "[,!?\"'`:;.—-”]"
 SEPARATOR = rf"(?:['’]s)?{PUNCTUATION}*\s+{PUNCTUATION}*"
 MIN_TOKEN_LENGTH = 2
+LANGUAGE = "english"
 BUCKETS = 1 << 18
 
 FREQUENT_SHARE = 0.005
@@ -37,14 +40,30 @@ def tokenizer() -> Transformer:
     return RegexTokenizer(inputCol="review", outputCol="tokens", pattern=pattern, minTokenLength=MIN_TOKEN_LENGTH)
 
 
-def stop_word_remover() -> Transformer:
-    """``tokens`` to ``terms``, without Spark's English stop words. Tokens are in lower case already."""
-    return StopWordsRemover(inputCol="tokens", outputCol="terms", caseSensitive=True)
+def stop_word_remover(language: str = LANGUAGE) -> Transformer:
+    """``tokens`` to ``terms``, without Spark's stop words of a language. Tokens are in lower case already."""
+    stop_words = StopWordsRemover.loadDefaultStopWords(language)
+    return StopWordsRemover(inputCol="tokens", outputCol="terms", stopWords=stop_words, caseSensitive=True)
 
 
-def term_hasher() -> Transformer:
+def term_hasher(buckets: int = BUCKETS) -> Transformer:
     """``terms`` to ``term_counts``, a sparse vector over the buckets."""
-    return HashingTF(inputCol="terms", outputCol="term_counts", numFeatures=BUCKETS)
+    return HashingTF(inputCol="terms", outputCol="term_counts", numFeatures=buckets)
+
+
+@dataclass(frozen=True)
+class Features:
+    """How a text becomes term counts: the language of its stop words, and the number of hash buckets."""
+
+    language: str = LANGUAGE
+    buckets: int = BUCKETS
+
+    def stages(self) -> list[Transformer]:
+        """From ``review`` to ``term_counts``."""
+        return [tokenizer(), stop_word_remover(self.language), term_hasher(self.buckets)]
+
+
+FEATURES = Features()
 
 
 def with_tokens(reviews: DataFrame) -> DataFrame:
@@ -98,10 +117,12 @@ def tf_idf(reviews: DataFrame, training: DataFrame, key: str) -> DataFrame:
     return counts.join(frequencies, "bucket", "left").select(key, "bucket", "tf", (F.col("tf") * idf).alias("tf_idf"))
 
 
-def vocabulary(reviews: DataFrame) -> DataFrame:
-    """Every distinct ``term`` with its ``bucket`` and number of ``occurrences``."""
-    terms = term_occurrences(reviews).groupBy("term").agg(F.count("*").alias("occurrences"))
-    hashed = term_hasher().transform(terms.withColumn("terms", F.array("term")))
+def vocabulary(reviews: DataFrame, stages: Sequence[Transformer] | None = None) -> DataFrame:
+    """Every distinct ``term`` with its ``bucket`` and number of ``occurrences``, by these or the standard stages."""
+    *to_terms, hasher = stages or FEATURES.stages()
+    uses = _each(PipelineModel(to_terms).transform(reviews.where(F.col("review").isNotNull())), "terms", "term")
+    terms = uses.groupBy("term").agg(F.count("*").alias("occurrences"))
+    hashed = hasher.transform(terms.withColumn("terms", F.array("term")))
     return hashed.select("term", F.unwrap_udt("term_counts")["indices"][0].alias("bucket"), "occurrences")
 
 

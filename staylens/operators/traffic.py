@@ -77,6 +77,32 @@ def merge_first_deliveries(summaries: DataFrame) -> DataFrame:
     return reviews.select("review", "sensor_time", "first.*", "deliveries")
 
 
+def balance_entries(received: DataFrame, rated: DataFrame) -> DataFrame:
+    """One entry for each decoded review of the review topic and of the rating topic. Works on streams."""
+
+    def entries(reviews: DataFrame, side: str) -> DataFrame:
+        return reviews.select("review", F.lit(1).alias(side), F.col("sensor_time").alias(f"last_{side}"))
+
+    return entries(received, "received").unionByName(entries(rated, "rated"), allowMissingColumns=True)
+
+
+def merge_scoring_balance(summaries: DataFrame) -> DataFrame:
+    """Add up how often each text was ``received`` and ``rated``, and derive its ``status`` anew."""
+    received, rated = F.col("received"), F.col("rated")
+    status = (
+        F.when(rated == 0, "never_rated")
+        .when(received == 0, "never_received")
+        .when(rated < received, "under_rated")
+        .when(rated == received, "matched")
+        .otherwise("over_rated")
+    )
+    totals = summaries.groupBy("review").agg(
+        *(F.zeroifnull(F.sum(side)).alias(side) for side in ("received", "rated")),
+        *(F.max(time).alias(time) for time in ("last_received", "last_rated")),
+    )
+    return totals.withColumn("status", status)
+
+
 def served_accuracy(rated: DataFrame, truths: DataFrame, windows: SlidingWindows = WINDOWS) -> DataFrame:
     """By window, the ``records`` whose text is among ``truths``, the ``hits`` among them, and their ``accuracy``."""
     served = evaluation.served_ratings(rated, windows.pane("msg_time"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from staylens.concurrency import side_by_side
-from staylens.operators.classifier import TRAINING, RatingModel, TrainingSet, TrainingSettings
+from staylens.operators.classifier import TRAINING, RatingModel, TrainingSet, TrainingSettings, term_counts
 from staylens.operators.datasets import SEED, TEST_SHARE, is_usable, split_exact
 from staylens.operators.evaluation import confusion_table, weighted_scores
 
@@ -42,18 +42,19 @@ def tune_strength(
 ) -> Tuning:
     """Pick the strength with the best weighted F1 on one validation set; the strongest wins a tie.
 
-    The candidates share one set of features and are fitted side by side, so that the cluster works
+    Every review is tokenized once. The candidates are fitted side by side, so that the cluster works
     for one while the optimizer of another takes its step. ``key`` names a unique column, if any.
     """
-    sides = split_exact(reviews.where(is_usable()), validation_share, seed, key)
+    sides = term_counts(split_exact(reviews.where(is_usable()), validation_share, seed, key), kept=["split"])
     fit_set = TrainingSet(sides.where(F.col("split") == "train"))
     validation = sides.where(F.col("split") == "test")
 
     def validate(strength: float) -> float:
-        return score_model(fit_set.fit(replace(settings, reg_strength=strength)), validation).weighted_f1
+        model = fit_set.fit(replace(settings, reg_strength=strength))
+        return weighted_scores(confusion_table(model.rate_counts(validation))).first().weighted_f1
 
     scores = dict(zip(strengths, side_by_side(reviews.sparkSession, validate, strengths), strict=True))
     chosen = max(scores, key=lambda strength: (scores[strength], strength))
-    full_set = TrainingSet(reviews)
+    full_set = TrainingSet(sides)
     model = full_set.fit(replace(settings, reg_strength=chosen))
     return Tuning(fit_set.rows, full_set.rows - fit_set.rows, scores, chosen, model)

@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.jobs.monitoring import evaluate_alerts
-from staylens.operators import alerts
-from staylens.plans.support import new_progress
-from staylens.sources.dataset import load, stream_parquet
-from staylens.sources.schemas import SAMPLE
+from staylens.operators import alerts, notifications
+from staylens.operators.alerts import STANDARD_RULES
+from staylens.plans.support import new_topic, stream_in_time_order
+from staylens.sources.dataset import load
 from staylens.sources.tables import read_table
 from staylens.sources.workspace import new_workspace
-from staylens.streaming.alerting import start_alert_transitions
-from staylens.streaming.replay import replay, time_slice
+from staylens.streaming.alerting import start_alert_transitions, start_notifications
+
+
+def _watched_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load(spark, data_dir, "metric_samples").where(alerts.watched(STANDARD_RULES))
 
 
 def alert_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,9 +31,14 @@ def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_transitions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the watched samples in time order, with a stop half-way, and list the notifications."""
-    samples = load(spark, data_dir, "metric_samples").where(alerts.watched(alerts.STANDARD_RULES))
-    table, progress = new_workspace(spark, "table"), new_progress(spark)
-    halves = time_slice(samples, "ts", 2)
-    replay(samples, halves, lambda path: start_alert_transitions(stream_parquet(spark, path, SAMPLE), table, progress))
-    return read_table(spark, table)
+    """Stream the watched samples in time order, with a stop half-way, and list when alerts fired and were resolved."""
+    table = new_workspace(spark, "table")
+    stream_in_time_order(_watched_samples(spark, data_dir), start_alert_transitions, table)
+    return read_table(spark, table).drop(*alerts.note_names(STANDARD_RULES))
+
+
+def alert_notification_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send the stream's firing and newly resolved alerts every five minutes, and list those of every message."""
+    outbox = new_topic(spark, "notifications")
+    stream_in_time_order(_watched_samples(spark, data_dir), start_notifications, outbox)
+    return notifications.decode(outbox.read())

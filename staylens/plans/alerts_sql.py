@@ -14,13 +14,16 @@ episodes AS (
            max(ts) + INTERVAL 15 SECOND AS ended_at, max(val) AS peak_val
     FROM holding GROUP BY {_ALERT}, run)"""
 
+_NOTES = """'page' AS severity,
+       'Instance ' || instance || if(alertname = 'service_down', ' down', ' under high load') AS summary,
+       instance || ' of job ' || job || if(
+           alertname = 'service_down', ' has been down for more than 2 minutes.', ' is under high load.'
+       ) AS description"""
+
 ALERT_RULES_JOB = f"""
 WITH {_EPISODES}
 SELECT {_ALERT}, ts, min(ts) OVER (PARTITION BY {_ALERT}, run) AS active_at,
-       if(ts >= active_at + INTERVAL 2 MINUTE, 'firing', 'pending') AS state, 'page' AS severity,
-       'Instance ' || instance || if(metric = 'up', ' down', ' under high load') AS summary,
-       instance || ' of job ' || job
-           || if(metric = 'up', ' has been down for more than 2 minutes.', ' is under high load.') AS description
+       if(ts >= active_at + INTERVAL 2 MINUTE, 'firing', 'pending') AS state, {_NOTES}
 FROM holding
 """
 
@@ -33,3 +36,12 @@ SELECT * FROM (
     FROM episodes WHERE fired_at IS NOT NULL)
 WHERE ts < (SELECT max(ts) FROM samples)
 """
+
+ALERT_NOTIFICATION_JOB = f"""
+WITH {_EPISODES},
+sendings AS (
+    SELECT make_timestamptz(unnest(range(min(us) // 300000000 * 300000000, max(us), 300000000))) AS sent_at
+    FROM samples)
+SELECT sent_at, {_ALERT}, fired_at, if(sent_at < ended_at, 'firing', 'resolved') AS state, {_NOTES}
+FROM sendings JOIN episodes ON fired_at <= sent_at AND sent_at < ended_at + INTERVAL 5 MINUTE
+"""

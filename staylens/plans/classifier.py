@@ -12,10 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 from staylens.concurrency import side_by_side
 from staylens.jobs.end_to_end import run_reviews
 from staylens.jobs.latency import measure_scoring_latency
-from staylens.jobs.training import rescore_history, train_classifier, tune_classifier
+from staylens.jobs.training import TrainingReport, rescore_history, train_classifier, tune_classifier
 from staylens.operators import messages
-from staylens.operators.classifier import RatingModel, TrainingSet, TrainingSettings, train
-from staylens.operators.datasets import RATINGS, is_usable
+from staylens.operators.classifier import RatingModel, TrainingSet, term_counts
+from staylens.operators.datasets import RATINGS, Scale, is_usable
 from staylens.operators.messages import RATED_FIELDS
 from staylens.operators.tuning import score_model
 from staylens.plans.support import (
@@ -27,24 +27,36 @@ from staylens.plans.support import (
     trained_model,
     training_reviews,
 )
-from staylens.sources.dataset import load, load_spread
+from staylens.sources.dataset import load, load_spread, table_path
+from staylens.sources.files import FileSystem
 from staylens.sources.models import load_model, save_model
+from staylens.sources.schemas import ENVELOPE
 from staylens.sources.tables import read_table
 from staylens.sources.text_files import write_csv
 from staylens.sources.topics import RATING_TOPIC, FolderTopic
 from staylens.sources.workspace import new_workspace
-from staylens.streaming.replay import equal_slices, replay, time_slice
+from staylens.streaming.replay import equal_slices, replay, stage_slices, time_slice
 from staylens.streaming.scoring import PROVENANCE, start_scoring
 
-LATENCY_WAVES = 3
+FEWEST_WAVES = 3
+WAVE_BYTES_PER_CORE = 4 << 20
 
 
-def classifier_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save the classifier from CSV files; the full confusion matrix with the test figures."""
+def _train_from_files(spark: SparkSession, data_dir: str, scale: Scale) -> TrainingReport:
     folder = new_workspace(spark, "training")
     for name in ("train", "test"):
         write_csv(load(spark, data_dir, f"{name}_reviews").select("review", "rating"), f"{folder}/{name}")
-    report = train_classifier(spark, f"{folder}/train", f"{folder}/test", f"{folder}/model")
+    return train_classifier(spark, f"{folder}/train", f"{folder}/test", f"{folder}/model", scale=scale)
+
+
+def learned_scale_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the classifier on whatever ratings the labels use; how each rating was fitted and predicted."""
+    return _train_from_files(spark, data_dir, scale=None).by_rating
+
+
+def classifier_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the classifier from CSV files; the full confusion matrix with the test figures."""
+    report = _train_from_files(spark, data_dir, RATINGS)
     cells = (
         F.struct(
             F.lit(rating).alias("rating"),
@@ -90,13 +102,13 @@ def model_save_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classifier_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Intercept and sparse weights of each rating that occurs in training."""
-    training_set = TrainingSet(training_reviews(spark, data_dir))
+    training_set = TrainingSet.of(training_reviews(spark, data_dir))
     return training_set.fit().coefficients(spark).where(F.col("rating").isin(*training_set.rows_by_rating))
 
 
 def classifier_loss_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training objective after each iteration, with early stopping all but off, to see what more would gain."""
-    return train(training_reviews(spark, data_dir), TrainingSettings(tolerance=1e-6)).loss_history(spark)
+    """The training objective after each iteration of the standard fit, to see what more would gain."""
+    return trained_model(spark, data_dir).loss_history(spark)
 
 
 def classifier_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +132,7 @@ def classifier_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 def classifier_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty terms that push most towards each rating across the training reviews."""
     reviews = training_reviews(spark, data_dir).where(is_usable())
-    training_set = TrainingSet(reviews)
+    training_set = TrainingSet.of(reviews)
     return training_set.fit().top_terms(reviews).where(F.col("rating").isin(*training_set.rows_by_rating))
 
 
@@ -142,9 +154,9 @@ def review_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_swap_on_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate the review stream's first half, deploy a model trained on more reviews, and resume."""
-    training, test = training_reviews(spark, data_dir), held_out_reviews(spark, data_dir)
+    training, test = term_counts(training_reviews(spark, data_dir)), term_counts(held_out_reviews(spark, data_dir))
     model_path, ratings, progress = new_workspace(spark, "model"), new_topic(spark, RATING_TOPIC), new_progress(spark)
-    models = iter(side_by_side(spark, train, [training, training.unionByName(test)]))
+    models = iter(side_by_side(spark, lambda counts: TrainingSet(counts).fit(), [training, training.union(test)]))
 
     def deploy_next_model(reviews_path: str) -> StreamingQuery:
         save_model(spark, next(models), model_path, overwrite=True)
@@ -163,12 +175,14 @@ def model_swap_on_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_scoring_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send the stored reviews through the running streams in three waves, and time their scoring."""
+    """Send the stored reviews through the running streams in waves of a few megabytes per core, and time their scoring."""
     model_path = new_workspace(spark, "model")
     save_model(spark, trained_model(spark, data_dir), model_path)
     envelopes = load_spread(spark, data_dir, "review_topic")
-    wave = time_slice(envelopes, "msg_time", LATENCY_WAVES)
-    waves = (envelopes.where(wave == number) for number in range(LATENCY_WAVES))
+    source = table_path(data_dir, "review_topic")
+    wave_bytes = WAVE_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    wave = time_slice(envelopes, "msg_time", max(FEWEST_WAVES, FileSystem(spark, source).size(source) // wave_bytes))
+    waves = (spark.read.schema(ENVELOPE).parquet(path) for path in stage_slices(envelopes, wave))
     return measure_scoring_latency(spark, model_path, waves, new_workspace(spark, "latency"))
 
 

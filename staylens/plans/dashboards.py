@@ -1,11 +1,12 @@
-"""Queries that fill the dashboards, over the whole history of the scraped samples."""
+"""Queries that fill the dashboards from the scraped samples."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staylens.jobs.monitoring import view_dashboard
 from staylens.operators import dashboards
-from staylens.sources.dataset import load
+from staylens.sources.dataset import load, table_path
 
 
 def review_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +19,11 @@ def disk_usage_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboards.disk_usage(load(spark, data_dir, "metric_samples"))
 
 
+def dashboard_view_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole disk dashboard of the production environment for the last hour, with the legends' current values."""
+    return view_dashboard(spark, table_path(data_dir, "metric_samples"), "disk", environment="prod")
+
+
 def topic_size_without_replication(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic's size with every partition's log size divided by its replica count."""
     return dashboards.unreplicated_topic_sizes(load(spark, data_dir, "metric_samples"))

@@ -37,6 +37,21 @@ JOIN (FROM sums WHERE metric <> 'kafka_log_size') AS replicas USING (env, topic,
 GROUP BY env, topic, ts
 """
 
+DASHBOARD_VIEW_JOB = f"""
+WITH {grid(_named("kafka_log_size|kafka_cluster_partition_replicascount") + " AND labels['env'] = 'prod'")},
+shown AS (
+    SELECT *, {label("topic")} AS topic, {label("partition")} AS part, metric = 'kafka_log_size' AS is_size
+    FROM grid, (SELECT max(ts) AS newest FROM metric_samples) WHERE ts > newest - INTERVAL 1 HOUR AND ts <= newest),
+quotients AS (
+    SELECT topic, ts, sum(val) FILTER (is_size) / nullif(sum(val) FILTER (NOT is_size), 0) AS val
+    FROM shown GROUP BY topic, part, ts),
+sizes AS (
+    SELECT 'topic' AS panel, topic AS member, ts, sum(val) AS size_bytes FROM shown WHERE is_size GROUP BY ALL
+    UNION ALL SELECT 'broker', instance, ts, sum(val) FROM shown WHERE is_size GROUP BY ALL
+    UNION ALL SELECT 'unreplicated', topic, ts, sum(val) FROM quotients WHERE val IS NOT NULL GROUP BY ALL)
+SELECT *, arg_max(size_bytes, ts) OVER (PARTITION BY panel, member) AS current_bytes FROM sizes
+"""
+
 _TOPIC_TOTAL = _named("kafka_log_size|kafka_cluster_partition_under(minisr|replicated)")
 _TOPIC_TRAFFIC = _named("kafka_server_broker_topic_metrics_(messagesin|bytesin|bytesout)persec_rate")
 _TOPIC_SERIES = f"""

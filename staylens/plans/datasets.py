@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.jobs.splitting import split_dataset
+from staylens.jobs.splitting import split_by_header, split_dataset
 from staylens.operators.csv_profile import profile_columns
 from staylens.operators.datasets import class_balance, record_status, split_stable
 from staylens.plans.support import delivery_folder
@@ -24,6 +24,19 @@ def dataset_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return train.unionByName(test)
 
 
+def header_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the raw deliveries 80/20 by their headers, and list the non-empty fields of the records of both sides."""
+    folders = split_by_header(spark, delivery_folder(spark, data_dir), new_workspace(spark, "dataset"))
+
+    def listed(side: str, path: str) -> DataFrame:
+        fields = F.sort_array(F.filter(F.arrays_zip("header", "fields"), lambda field: field.fields != ""))
+        names = F.transform(fields.header, lambda name: F.coalesce(name, F.lit("")))
+        records = text_files.read_csv_records(spark, path).where(~F.col("is_header"))
+        return records.select(F.lit(side).alias("split"), names.alias("field_names"), fields.fields.alias("field_values"))
+
+    return listed("train", folders.train).unionByName(listed("test", folders.test))
+
+
 def read_labelled_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the raw deliveries, with whether training can use it."""
     records = text_files.read_deliveries(spark, delivery_folder(spark, data_dir))

@@ -48,7 +48,7 @@ def _filled(template: str) -> str:
 _EXPORTED = f"""{_VERDICTS}, {_MATCHES},
 rewritten AS (
     SELECT *, [{_CAPTURES}] AS captures,
-           coalesce([e FOR e IN map_entries(static_labels) IF e.key <> 'instance' AND e.value <> ''], []) AS fixed
+           coalesce([e FOR e IN map_entries(static_labels) IF e.key <> 'instance'], []) AS fixed
     FROM matches JOIN scrape_targets USING (target_id) JOIN verdicts USING (bean)
     WHERE wins AND verdict = 'allowed' AND isfinite(val)),
 labelled AS (
@@ -60,7 +60,8 @@ exported AS (
     SELECT regexp_replace(lower({_filled("name_template")}), '[^a-z0-9:]+', '_', 'g') AS metric, job,
            coalesce(nullif(static_labels['instance'], ''), address) AS instance,
            map_from_entries(list_sort(
-               fixed || [e FOR e IN templated IF e.value <> '' AND NOT list_contains(fixed_names, e.key)])) AS labels,
+               [e FOR e IN fixed IF e.value <> '']
+               || [e FOR e IN templated IF e.value <> '' AND NOT list_contains(fixed_names, e.key)])) AS labels,
            ts, val
     FROM labelled)"""
 

@@ -9,13 +9,13 @@ from staylens.jobs.publishing import publish_lines, republish_rated
 from staylens.operators import audits, messages
 from staylens.operators.messages import RATED_FIELDS, REVIEW_FIELDS
 from staylens.plans.support import fill_table, new_progress, new_topic, stored_topic
-from staylens.sources.dataset import load, load_stream, load_spread
+from staylens.sources.dataset import load, load_spread, load_stream
 from staylens.sources.tables import read_table
 from staylens.sources.text_files import write_json_lines
 from staylens.sources.topics import RATING_TOPIC, REVIEW_TOPIC
 from staylens.sources.workspace import new_workspace
-from staylens.streaming.ingest import start_chat_ingest, start_quarantine
-from staylens.streaming.rated_tables import read_archive, start_archive
+from staylens.streaming.ingest import start_chat_ingest, start_quarantine, start_recovery
+from staylens.streaming.rated_tables import read_archive, read_reconciliation, start_archive, start_reconciliation
 
 _POSITION = ("msg_partition", "msg_offset")
 
@@ -52,6 +52,28 @@ def rejected_review_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, quarantine).select(*_POSITION, "msg_time", "reason", "payload_bytes")
 
 
+def review_recovery_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the reviews that were pasted into JSON unescaped again, and list each invalid record's fate."""
+    target = new_topic(spark, REVIEW_TOPIC)
+    quarantine = fill_table(spark, start_recovery, stored_topic(spark, data_dir, "review_topic"), target)
+    recovered = messages.decode(target.read("source_partition int", "source_offset bigint"), REVIEW_FIELDS).select(
+        F.col("source_partition").alias("msg_partition"),
+        F.col("source_offset").alias("msg_offset"),
+        "msg_time",
+        F.lit("recovered").alias("status"),
+        "review",
+        F.col("msg_value").cast("string").alias("new_value"),
+    )
+    lost = read_table(spark, quarantine).select(*_POSITION, "msg_time", F.lit("lost").alias("status"))
+    return recovered.unionByName(lost, allowMissingColumns=True)
+
+
+def scoring_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream both topics into a balance that shows which reviews were rated too seldom or too often."""
+    reviews, ratings = (stored_topic(spark, data_dir, table) for table in ("review_topic", "rating_topic"))
+    return read_reconciliation(spark, fill_table(spark, start_reconciliation, reviews, ratings))
+
+
 def decode_rated_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rated record with its review's length and scoring latency."""
     rated = messages.decode_rated(load_spread(spark, data_dir, "rating_topic"))

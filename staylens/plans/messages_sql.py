@@ -31,6 +31,18 @@ FROM rated WHERE review IS NOT NULL AND rating IS NOT NULL AND sensor_time IS NO
 GROUP BY review, sensor_time
 """
 
+SCORING_RECONCILIATION_JOB = f"""
+WITH arrivals AS (WITH {REVIEWS} SELECT review, count(*) AS n, max(msg_time) AS last_received FROM reviews GROUP BY 1),
+ratings AS (
+    WITH {REVIEWS.replace("review_topic", "rating_topic")}
+    SELECT review, count(*) AS n, max(msg_time) AS last_rated FROM reviews GROUP BY 1)
+SELECT review, coalesce(arrivals.n, 0) AS received, coalesce(ratings.n, 0) AS rated, last_received, last_rated,
+       CASE WHEN rated = 0 THEN 'never_rated' WHEN received = 0 THEN 'never_received'
+            WHEN rated < received THEN 'under_rated' WHEN rated = received THEN 'matched'
+            ELSE 'over_rated' END AS status
+FROM arrivals FULL JOIN ratings USING (review)
+"""
+
 DECODE_STATISTICS_MESSAGES = f"WITH {STATISTICS} SELECT * FROM messages"
 
 LOST_OFFSET_RANGES = """

@@ -67,6 +67,8 @@ SELECT 'job_instance_mode:node_cpu_seconds:avg_rate5m' AS metric, job, instance,
 FROM rates GROUP BY job, instance, mode, ts
 """
 
+CPU_RECORDING_RULE_STREAM = f"{CPU_RECORDING_RULE_JOB} HAVING ts < (SELECT max(ts) FROM samples)"
+
 COUNTER_INCREASE_STREAM = f"""
 WITH {samples(_COUNTERS)},
 steps AS (SELECT *, lag(val, 1, val) OVER (PARTITION BY {_SERIES} ORDER BY ts) AS previous FROM samples)

@@ -44,7 +44,10 @@ def window_statistics_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def changed_window_statistics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the rated messages in time order with bounded state, and list the latest publication of each window."""
+    """Stream the rated messages in time order with bounded state, and list the latest publication of each window.
+
+    In this order no record is late. In the order of arrival, the same stream drops late records uncounted.
+    """
     envelopes = load_spread(spark, data_dir, "rating_topic")
     published, progress = new_topic(spark, STATISTICS_TOPIC), new_progress(spark)
     replay(
@@ -66,7 +69,8 @@ def closed_window_statistics_stream(spark: SparkSession, data_dir: str) -> DataF
 
 def late_dropping_statistics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Window statistics of the rated stream as it arrived, with the records that came too late for each window."""
-    ratings = stored_topic(spark, data_dir, "rating_topic")
+    # A stored table's files need not be in the order of their offsets, so they come as one batch.
+    ratings = stored_topic(spark, data_dir, "rating_topic", max_batch_bytes=None)
     return read_late_dropping(spark, fill_table(spark, start_late_dropping, ratings))
 
 

@@ -8,19 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from staylens.operators.classifier import RatingModel, train
-from staylens.sources.dataset import load_spread, table_path
+from staylens.sources.dataset import MAX_BATCH_BYTES, load_spread, stream_parquet, table_path
+from staylens.sources.schemas import SAMPLE
 from staylens.sources.text_files import unpack_deliveries
 from staylens.sources.topics import FolderTopic
 from staylens.sources.workspace import new_workspace
+from staylens.streaming.replay import replay, time_slice
 from staylens.streaming.runner import Progress
 
 # Creating a file costs more than filling it, so a few deliveries are already worth a task.
 _DELIVERY_BYTES_PER_TASK = 16 << 10
 
 
-def stored_topic(spark: SparkSession, data_dir: str, table: str) -> FolderTopic:
+def stored_topic(
+    spark: SparkSession, data_dir: str, table: str, max_batch_bytes: int | None = MAX_BATCH_BYTES
+) -> FolderTopic:
     """A table of envelopes as a topic to read from."""
-    return FolderTopic(spark, table_path(data_dir, table))
+    return FolderTopic(spark, table_path(data_dir, table), max_batch_bytes)
 
 
 def new_topic(spark: SparkSession, name: str) -> FolderTopic:
@@ -40,6 +44,13 @@ def fill_table(spark: SparkSession, start: Callable[..., StreamingQuery], *input
     return path
 
 
+def stream_in_time_order(samples: DataFrame, start: Callable[..., StreamingQuery], output: object) -> None:
+    """Run ``start(stream, output, progress)`` over the first half of the samples' time, stop, and resume."""
+    spark = samples.sparkSession
+    progress, halves = new_progress(spark), time_slice(samples, "ts", 2)
+    replay(samples, halves, lambda path: start(stream_parquet(spark, path, SAMPLE), output, progress))
+
+
 def delivery_folder(spark: SparkSession, data_dir: str) -> str:
     """The archived CSV deliveries as a folder of files."""
     path = new_workspace(spark, "deliveries")

@@ -9,6 +9,8 @@ from staylens.sources.schemas import TABLES
 
 # Parsing or tokenizing this much stored text is worth a task of its own.
 TEXT_BYTES_PER_TASK = 128 << 10
+# A backlog is worked off in batches of this much, so that a late failure repeats only one of them.
+MAX_BATCH_BYTES = 64 << 30
 _ROW_GROUP_BYTES = 128 << 20
 _FEW_FILES = 64
 
@@ -52,7 +54,7 @@ def spread(rows: DataFrame, path: str, splittable: bool = True, bytes_per_task:
 
 def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a dataset folder as a stream, read in place."""
-    return stream_parquet(spark, table_path(data_dir, name), TABLES[name])
+    return stream_parquet(spark, table_path(data_dir, name), TABLES[name], MAX_BATCH_BYTES)
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, max_batch_bytes: int | None = None) -> DataFrame:

@@ -33,6 +33,10 @@ class FileSystem:
             return None
         return [entry.getLen() for entry in entries if not entry.getPath().getName().startswith(("_", "."))]
 
+    def size(self, path: str) -> int:
+        """The bytes of all files at or below ``path``."""
+        return self._client.getContentSummary(self._path(path)).getLength()
+
     def make_folder(self, path: str) -> None:
         self._client.mkdirs(self._path(path))
 

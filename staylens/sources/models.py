@@ -16,7 +16,7 @@ def require_new_model_path(spark: SparkSession, path: str) -> None:
 
 
 def save_model(spark: SparkSession, model: RatingModel, path: str, overwrite: bool = False) -> int:
-    """Save text settings, term weights and regression together, and return the version number.
+    """Save text settings, term weights, regression and classes together, and return the version number.
 
     An existing path is refused unless ``overwrite`` is set. The new model then supersedes the old
     one atomically; the old version stays, so that a deployment can be rolled back.

@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections import deque
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date, datetime, time, timedelta
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,6 +17,15 @@ from staylens.sources.commits import Batch, Commit, CommitFolder, Notes
 # Superseded files outlive this many further commits, so that running readers can finish.
 READER_GRACE_COMMITS = 20
 
+Combine = Callable[[DataFrame], DataFrame]
+
+
+class Summary(NamedTuple):
+    """A kind of table whose batches are appended as they are; ``combine`` reduces their rows to one per key."""
+
+    name: str
+    combine: Combine
+
 
 def append_once(rows: DataFrame, path: str, batch: Batch) -> None:
     """Add ``rows`` to a plain Parquet table, partitioned by ``commit``, unless ``batch`` is in it."""
@@ -25,10 +35,11 @@ def append_once(rows: DataFrame, path: str, batch: Batch) -> None:
 class ResultTable:
     """A table that changes atomically and ignores a batch it has seen before.
 
-    Rows are laid out in periods of ``time_column``. A merge writes new copies of the periods it
-    touches and records which commit holds each period, so its cost follows the batch and not the
-    table's history. A table without a time column is a single period. The layout is fixed by the
-    first write; readers need only the path.
+    Rows are laid out in periods of ``time_column``; a table without one is a single period. The layout
+    is fixed by the first write. Appending adds a part to each period of the batch, and neither reads nor
+    rewrites anything. The parts of a ``summary`` table are combined as they are read, until
+    :meth:`compact` does so for good. The other writes make new copies of the periods that they touch,
+    which suits batch jobs and tables whose periods stay small.
 
     Every task writes a file for each period that it has rows of. A job that covers a long history
     should therefore ask to ``gather`` each period in as few tasks as its size calls for.
@@ -41,15 +52,18 @@ class ResultTable:
         time_column: str | None = None,
         period: timedelta = DAY,
         gather: bool = False,
+        summary: Summary | None = None,
     ) -> None:
         self.spark = spark
         self._gather = gather
+        self._summary = summary
         self._folder = CommitFolder(spark, path)
         self._own_commits: set[int] = set()
         self._superseded: deque[list[str]] = deque()
         latest = self._folder.latest()
         self.time_column = latest.notes["time_column"] if latest else time_column
         self.period = timedelta(microseconds=latest.notes["period_micros"]) if latest else period
+        self.kind: str | None = summary.name if summary else latest and latest.notes.get("kind")
 
     def exists(self) -> bool:
         """Whether anything has been written yet."""
@@ -68,112 +82,140 @@ class ResultTable:
     def read(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """The rows with ``start <= time_column < end``; other periods are not opened."""
         latest = self._require_latest()
-        periods = [int(period) for period in latest.notes["periods"]]
-        if start is not None:
-            periods = [period for period in periods if period >= (start - EPOCH) // self.period]
-        if end is not None:
-            periods = [period for period in periods if period * self.period < end - EPOCH]
-        return self._read(latest, periods).where(in_range(self.time_column, start, end))
+        return self._read(latest, self._between(latest, start, end)).where(in_range(self.time_column, start, end))
 
     def read_day(self, day: date) -> DataFrame:
         """The rows of one UTC day."""
         start = datetime.combine(day, time(), EPOCH.tzinfo)
         return self.read(start, start + DAY)
 
-    def read_periods(self, periods: Iterable[int]) -> DataFrame:
-        """The rows of the given periods, as numbered by :meth:`periods_of`."""
-        return self._read(self._require_latest(), periods)
+    def read_parts(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+        """Like :meth:`read`, but with the rows of every part as they were written."""
+        latest = self._require_latest()
+        return self._parts(latest, self._between(latest, start, end)).where(in_range(self.time_column, start, end))
+
+    def parts_around(self, rows: DataFrame) -> DataFrame:
+        """What was written for the stretch of each period that ``rows`` cover. Other files and row groups are skipped."""
+        bounds = (F.unix_micros(bound(self.time_column)) for bound in (F.min, F.max))
+        covered = self._with_period(rows).groupBy("period").agg(*bounds).collect()
+        start = EPOCH + timedelta(microseconds=min((first for _, first, _ in covered), default=0))
+        end = EPOCH + timedelta(microseconds=max((last + 1 for _, _, last in covered), default=0))
+        parts = self._parts(self._require_latest(), [str(row.period) for row in covered])
+        return parts.where(in_range(self.time_column, start, end))
 
-    def periods_of(self, rows: DataFrame) -> list[int]:
-        """The periods, counted from the epoch, that ``rows`` fall in."""
-        return sorted(row.period for row in self._with_period(rows).select("period").distinct().collect())
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Add ``rows``, which have one row per key if this is a summary table."""
+        self._commit(lambda _: (rows, ()), batch)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None, bookmark: int | None = None) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._commit(lambda _: rows, batch, bookmark, keep_other_periods=False)
+        self._commit(lambda previous: (rows, _holders(previous)), batch, bookmark)
 
-    def merge(
-        self,
-        rows: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        batch: Batch | None = None,
-        bookmark: int | None = None,
-    ) -> None:
+    def replace_range(self, rows: DataFrame, start: datetime | None, end: datetime | None) -> None:
+        """Put ``rows`` in place of all stored rows with ``start <= time_column < end``."""
+
+        def change(previous: Commit | None) -> tuple[DataFrame, Iterable[str]]:
+            if previous is None:
+                return rows, ()
+            periods = self._between(previous, start, end)
+            others = self._read(previous, periods).where(~in_range(self.time_column, start, end))
+            return rows.unionByName(others, allowMissingColumns=True), periods
+
+        self._commit(change)
+
+    def merge(self, rows: DataFrame, combine: Combine, batch: Batch | None = None) -> None:
         """Fold in ``rows``, which have one row per key, like the table.
 
         ``combine`` receives them together with the stored rows of their periods, and reduces the
         rows of each key to one again.
         """
-        self._rewrite(rows, lambda stored: combine(rows.unionByName(stored)), batch, bookmark)
+        self._rewrite(rows, lambda stored: combine(rows.unionByName(stored)), batch)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> None:
+    def upsert(self, rows: DataFrame, keys: Sequence[Column | str], batch: Batch | None = None) -> None:
         """Put ``rows`` in place of the stored rows with the same keys."""
+        key = F.struct(*keys).alias("_key")
 
         def with_rows(stored: DataFrame) -> DataFrame:
-            return rows.unionByName(stored.join(rows.select(*keys).distinct(), list(keys), "left_anti"))
+            others = stored.select("*", key).join(rows.select(key), "_key", "left_anti").drop("_key")
+            return rows.unionByName(others)
 
-        self._rewrite(rows, with_rows, batch, None)
+        self._rewrite(rows, with_rows, batch)
+
+    def compact(self, end: datetime | None = None) -> None:
+        """Rewrite as one part each period that has several and begins before ``end``.
+
+        This starts again if a batch is committed meanwhile, so run it between a stream's runs.
+        """
+
+        def change(previous: Commit) -> tuple[DataFrame, Iterable[str]]:
+            periods = [period for period in self._between(previous, None, end) if len(_holders(previous)[period]) > 1]
+            return self._read(previous, periods), periods
+
+        self._require_latest()
+        self._commit(change)
 
     def superseded_paths(self) -> list[str]:
-        """The old copies of periods that are still there. They may be removed once their readers have finished."""
+        """The old parts of periods that are still there. They may be removed once their readers have finished."""
         latest = self._require_latest()
         return [
             self._period_path(number, period)
             for number in range(1, latest.number)
             for period in self._periods_in(self._folder.path_of(number))
-            if latest.notes["periods"].get(period) != number
+            if number not in _holders(latest).get(period, ())
         ]
 
-    def _rewrite(
-        self, rows: DataFrame, change: Callable[[DataFrame], DataFrame], batch: Batch | None, bookmark: int | None
-    ) -> None:
-        def content(previous: Commit | None) -> DataFrame:
+    def _rewrite(self, rows: DataFrame, with_stored: Combine, batch: Batch | None) -> None:
+        def change(previous: Commit | None) -> tuple[DataFrame, Iterable[str]]:
             if previous is None:
-                return rows
-            periods = self.periods_of(rows.persist()) if self.time_column else [0]
-            return change(self._read(previous, periods)).select(*rows.columns)
+                return rows, ()
+            periods = ["0"]
+            if self.time_column:
+                periods = [str(row.period) for row in self._with_period(rows.persist()).select("period").distinct().collect()]
+            return with_stored(self._read(previous, periods)).select(*rows.columns), periods
 
         try:
-            self._commit(content, batch, bookmark, keep_other_periods=True)
+            self._commit(change, batch)
         finally:
             rows.unpersist()
 
     def _commit(
         self,
-        content: Callable[[Commit | None], DataFrame],
-        batch: Batch | None,
-        bookmark: int | None,
-        keep_other_periods: bool,
+        change: Callable[[Commit | None], tuple[DataFrame, Iterable[str]]],
+        batch: Batch | None = None,
+        bookmark: int | None = None,
     ) -> None:
-        before: dict[str, int] = {}
+        """``change`` gives the rows to write, and the periods whose stored parts they supersede."""
+        superseded: dict[str, list[int]] = {}
 
         def write(draft: str, previous: Commit | None) -> Notes:
-            nonlocal before
-            before = previous.notes["periods"] if previous else {}
-            rows = content(previous)
+            nonlocal superseded
+            rows, replaced = change(previous)
             dated = self._with_period(rows)
             if self._gather:
                 dated = dated.hint("rebalance", F.col("period"))
             dated.write.partitionBy("period").parquet(draft)
-            written = dict.fromkeys(self._periods_in(draft), previous.number + 1 if previous else 1)
+            holders = dict(_holders(previous))
+            superseded = {period: holders.pop(period, []) for period in replaced}
+            for period in self._periods_in(draft):
+                holders[period] = [*holders.get(period, ()), previous.number + 1 if previous else 1]
             return {
                 "schema": rows.schema.jsonValue(),
+                "kind": self.kind,
                 "time_column": self.time_column,
                 "period_micros": micros(self.period),
-                "periods": {**before, **written} if keep_other_periods else written,
+                "periods": holders,
                 "bookmark": bookmark,
             }
 
         commit = self._folder.commit(write, batch)
         if commit:
             self._own_commits.add(commit.number)
-            self._retire({key: number for key, number in before.items() if commit.notes["periods"].get(key) != number})
+            self._retire(superseded)
 
-    def _retire(self, superseded: dict[str, int]) -> None:
-        """Remove old copies of periods that this very object wrote; those of other runs stay."""
-        self._superseded.append(
-            [self._period_path(number, key) for key, number in superseded.items() if number in self._own_commits]
-        )
+    def _retire(self, superseded: dict[str, list[int]]) -> None:
+        """Remove old parts of periods that this very object wrote; those of other runs stay."""
+        own = ((number, period) for period, numbers in superseded.items() for number in self._own_commits & {*numbers})
+        self._superseded.append([self._period_path(*part) for part in own])
         if len(self._superseded) > READER_GRACE_COMMITS:
             for path in self._superseded.popleft():
                 self._folder.files.remove(path)
@@ -187,17 +229,39 @@ class ResultTable:
     def _with_period(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("period", floor_tick(self.time_column, self.period) if self.time_column else F.lit(0))
 
+    def _between(self, commit: Commit, start: datetime | None, end: datetime | None) -> list[str]:
+        return [
+            period
+            for period in _holders(commit)
+            if (start is None or int(period) >= (start - EPOCH) // self.period)
+            and (end is None or int(period) * self.period < end - EPOCH)
+        ]
+
     def _periods_in(self, folder: str) -> list[str]:
         return self._folder.files.partition_values(folder, "period")
 
-    def _period_path(self, commit_number: int, period: int | str) -> str:
+    def _period_path(self, commit_number: int, period: str) -> str:
         return f"{self._folder.path_of(commit_number)}/period={period}"
 
-    def _read(self, commit: Commit, periods: Iterable[int]) -> DataFrame:
-        holders = commit.notes["periods"]
-        paths = [self._period_path(holders[str(period)], period) for period in periods if str(period) in holders]
+    def _parts(self, commit: Commit, periods: Iterable[str]) -> DataFrame:
+        paths = [self._period_path(number, period) for period in periods for number in _holders(commit).get(period, ())]
         return self.spark.read.schema(StructType.fromJson(commit.notes["schema"])).parquet(*paths)
 
+    def _read(self, commit: Commit, periods: Sequence[str]) -> DataFrame:
+        """The rows of some periods. Only those that are in several parts need to be combined."""
+        in_parts = {period for period in periods if self.kind and len(_holders(commit).get(period, ())) > 1}
+        whole = self._parts(commit, [period for period in periods if period not in in_parts])
+        if not in_parts:
+            return whole
+        if self._summary is None:
+            raise ValueError(f"{self._folder.path} is in parts; open it as a summary table of the kind {self.kind}")
+        return whole.unionByName(self._summary.combine(self._parts(commit, sorted(in_parts))))
+
+
+def _holders(commit: Commit | None) -> dict[str, list[int]]:
+    """For each period, the commits that hold its parts."""
+    return commit.notes["periods"] if commit else {}
+
 
 def is_result_table(spark: SparkSession, path: str) -> bool:
     """Whether a :class:`ResultTable` has been written at ``path``."""

@@ -9,6 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylens.operators.columns import computed_once
+from staylens.operators.lookups import lookup_join
+from staylens.sources.workspace import stage_table
+
+# The most columns that Spark's parser takes.
+MAX_COLUMNS = 20_480
+_WIDTHS = (32, 1024, MAX_COLUMNS)
 _SHELVES = 64
 _CSV_DIALECT = {
     "header": True,
@@ -37,11 +44,14 @@ def read_labelled_csv(spark: SparkSession, path: str) -> DataFrame:
     )
     lone_unquoted_field = F.col("rating").isNull() & ~F.col("odd_record").rlike(r'\A[\r\n]*"')
     review = F.when(lone_unquoted_field, _without_cr("review")).otherwise(F.col("review"))
-    rating = F.regexp_extract(_without_cr("rating"), r"\A[+-]?[0-9]+\z", 0).try_cast("int")
-    return records.withColumns({"review": review, "rating": rating}).drop("odd_record")
+    return records.withColumns({"review": review, "rating": _plain_integer(_without_cr("rating"))}).drop("odd_record")
+
 
+def _plain_integer(field: Column) -> Column:
+    return F.regexp_extract(field, r"\A[+-]?[0-9]+\z", 0).try_cast("int")
 
-def _without_cr(field: str) -> Column:
+
+def _without_cr(field: Column | str) -> Column:
     return F.regexp_replace(field, r"\r\z", "")
 
 
@@ -50,20 +60,94 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**_CSV_DIALECT).csv(path, multiLine=True, inferSchema=True)
 
 
-def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row of ``file_name`` and ``csv_text`` for each file of a folder."""
-    files = spark.read.text(path, wholetext=True)
-    return files.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("csv_text"))
+def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """The ``fields`` of every record in files of any layouts, with the ``header`` and ``file_name`` of its file.
+
+    A header is listed too, with ``is_header``. Empty fields are null.
+    """
+    for width in _WIDTHS:
+        records = stage_table(_fields_by_position(spark, path, width), "records")
+        headers = records.groupBy("file").agg(F.min("number").alias("first"), F.min_by("fields", "number").alias("header"))
+        # A header that comes near the width may go on beyond it.
+        if headers.where(F.size("header") > width // 2).isEmpty():
+            break
+    is_header = (F.col("number") == F.col("first")).alias("is_header")
+    return lookup_join(records, headers, "file").select("file_name", "header", "fields", is_header)
+
+
+def _fields_by_position(spark: SparkSession, path: str, width: int) -> DataFrame:
+    """Each record's fields, at most ``width``. Lines end as in :func:`read_labelled_csv`."""
+    names = [f"field_{place}" for place in range(width)]
+    records = spark.read.options(**{**_CSV_DIALECT, "header": False}).csv(
+        path,
+        schema=", ".join(f"{name} string" for name in [*names, "record"]),
+        columnNameOfCorruptRecord="record",
+        multiLine=True,
+        lineSep="\n",
+        comment="\r",
+        recursiveFileLookup=True,
+    )
+    # Spark passes on the text of a record that is narrower than the schema, without its line end.
+    empty_at_end = F.zeroifnull(F.length("record") - F.length(F.rtrim("record", F.lit(","))))
+    ends_in_quoted_cr = F.rtrim("record", F.lit(",")).endswith('\r"')
+    last_filled = F.array_max(F.transform("fields", lambda field, place: F.when(field.isNotNull(), place).otherwise(0)))
+
+    def without_line_end(field: Column, place: Column) -> Column:
+        is_last = (place == F.col("last")) & ~ends_in_quoted_cr
+        return F.when(is_last, F.nullif(_without_cr(field), F.lit(""))).otherwise(field)
+
+    records = records.select(
+        F.col("_metadata.file_path").alias("file"),
+        "_metadata.file_name",
+        F.monotonically_increasing_id().alias("number"),
+        F.expr(f"array({', '.join(names)})").alias("fields"),
+        "record",
+    )
+    return (
+        computed_once(records, last=last_filled)
+        .withColumn("fields", F.transform("fields", without_line_end))
+        .withColumn("fields", F.slice("fields", 1, last_filled + 1 + empty_at_end))
+        .drop("record", "last")
+    )
+
+
+def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read files of any layouts into text columns, which are matched by their header names in lower case.
+
+    Of equal names in a header the first counts. Empty and missing fields are null.
+    """
+    records = read_csv_records(spark, path)
+    records = records.withColumn("header", F.transform("header", lambda name: F.lower(F.coalesce(name, F.lit("")))))
+    places = records.where("is_header").select(F.posexplode("header").alias("place", "name"))
+    names = places.groupBy("name").agg(F.min("place").alias("place")).orderBy("place", "name").take(MAX_COLUMNS + 1)
+    if len(names) > MAX_COLUMNS:
+        raise ValueError(f"the headers at {path} name more than {MAX_COLUMNS} columns")
+    values = (F.get("fields", F.array_position("header", name).cast("int") - 1).alias(name) for name, _ in names)
+    return records.where(~F.col("is_header")).select(*values)
+
+
+def read_named_columns(spark: SparkSession, path: str, text_column: str, label_column: str) -> DataFrame:
+    """Like :func:`read_labelled_csv`, with ``review`` and ``rating`` from the columns of these names."""
+    table, wanted = read_csv_as_text(spark, path), [text_column.lower(), label_column.lower()]
+    if missing := [name for name in wanted if name not in table.columns]:
+        raise ValueError(f"no header at {path} has the column {missing[0]}")
+    review, rating = (F.col(str(table.columns.index(name))) for name in wanted)
+    numbered = table.toDF(*map(str, range(len(table.columns))))
+    return numbered.select(review.alias("review"), _plain_integer(rating).alias("rating"))
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV files, each with a header, that read back unchanged."""
-    rows.write.options(**_CSV_DIALECT).csv(path, lineSep="\n")
+    # A lone null field would be a blank line, which is no record.
+    (rows.fillna("") if len(rows.columns) == 1 else rows).write.options(**_CSV_DIALECT).csv(path, lineSep="\n")
 
 
 def write_json_lines(rows: DataFrame, path: str) -> None:
     """Write a new folder of files with one JSON object per row, null fields included."""
-    rows.write.json(path, ignoreNullFields=False, lineSep="\n")
+    if rows.columns:
+        rows.write.json(path, ignoreNullFields=False, lineSep="\n")
+    else:
+        rows.select(F.lit("{}")).write.text(path)
 
 
 def unpack_deliveries(deliveries: DataFrame, path: str) -> None:

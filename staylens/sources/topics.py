@@ -31,6 +31,8 @@ class Topic(Protocol):
 
     spark: SparkSession
     name: str
+    # Whether a published ``msg_time`` becomes the time of the record.
+    keeps_record_time: bool
 
     def create(self) -> Self:
         """Prepare the topic, so that a consumer can start before anything is published."""
@@ -53,6 +55,8 @@ class FolderTopic:
     get the time at which they are written. Further columns are stored beside the envelope.
     """
 
+    keeps_record_time = True
+
     def __init__(self, spark: SparkSession, path: str, max_batch_bytes: int | None = None) -> None:
         self.spark = spark
         self._folder = CommitFolder(spark, path)
@@ -116,10 +120,13 @@ def _time_of_writing() -> Column:
 class KafkaTopic:
     """A Kafka topic; needs the ``spark-sql-kafka-0-10`` package.
 
-    Publishing is at least once, and the producer sets the time of each record. ``options`` go to
-    Spark's connector, for example ``minPartitions``, ``maxOffsetsPerTrigger`` or ``kafka.*``.
+    Publishing is at least once, and the producer sets the time of each record. Further columns,
+    ``msg_time`` included, are sent as headers. ``options`` go to Spark's connector, for example
+    ``minPartitions``, ``maxOffsetsPerTrigger`` or ``kafka.*``.
     """
 
+    keeps_record_time = False
+
     def __init__(self, spark: SparkSession, servers: str, name: str, options: Mapping[str, str] | None = None) -> None:
         self.spark = spark
         self.name = name
@@ -138,8 +145,22 @@ class KafkaTopic:
         return kafka_envelopes(self.spark.readStream.format("kafka").options(**self.read_options).load())
 
     def publish(self, messages: DataFrame, batch: Batch | None = None) -> None:
-        records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
-        records.write.format("kafka").options(**self.write_options).save()
+        kafka_records(messages).write.format("kafka").options(**self.write_options).save()
+
+
+def kafka_records(messages: DataFrame) -> DataFrame:
+    """Messages as rows for Spark's Kafka sink. Each further column is a header, with times in epoch milliseconds."""
+
+    def header(name: str, kind: str) -> Column:
+        value = F.unix_millis(name) if kind == "timestamp" else F.col(name)
+        return F.struct(F.lit(name).alias("key"), value.cast("string").cast("binary").alias("value"))
+
+    headers = F.array(*(header(*column) for column in messages.drop("msg_key", "msg_value").dtypes))
+    return messages.select(
+        F.col("msg_key").alias("key"),
+        F.col("msg_value").alias("value"),
+        headers.cast("array<struct<key: string, value: binary>>").alias("headers"),
+    )
 
 
 def kafka_envelopes(records: DataFrame) -> DataFrame:

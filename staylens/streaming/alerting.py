@@ -1,23 +1,33 @@
-"""Notifications from the live sample stream."""
+"""Alerts from the live sample stream.
+
+An instant is evaluated once, as soon as a watched sample more than ``lateness`` newer has come; a sample
+that comes later than that counts for the following instants only. Each batch runs through the same
+operators as stored history does. Carried between batches are the samples that coming instants may still
+use, and the runs of which there is more to tell.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from staylens.functions.clock import shifted, tick_before
-from staylens.operators import alerts, series
-from staylens.operators.alerts import SHOWN_ALERT, STANDARD_RULES, AlertRule
+from staylens.operators import alerts, notifications, series
+from staylens.operators.alerts import STANDARD_RULES, AlertRule
+from staylens.operators.notifications import SENDING_INTERVAL
 from staylens.operators.series import GRID, Grid
 from staylens.sources.commits import Batch
 from staylens.sources.tables import ResultTable, append_once
+from staylens.sources.topics import Topic
 from staylens.sources.workspace import materialize
 from staylens.streaming.runner import Progress, start_batches
 
+# Takes the runs so far, a selection of the values of ``tick`` that are new, and the batch.
+Report = Callable[[DataFrame, Column, Batch], None]
+
 
 def start_alert_transitions(
     samples: DataFrame,
@@ -27,13 +37,45 @@ def start_alert_transitions(
     grid: Grid = GRID,
     lateness: timedelta = timedelta(0),
 ) -> StreamingQuery:
-    """Append a row to a table whenever an alert starts firing or is resolved.
+    """Append a row with the rule's labels and texts to a table whenever an alert starts firing or is resolved."""
+
+    def append(runs: DataFrame, is_new: Column, batch: Batch) -> None:
+        append_once(alerts.transitions(runs, rules, grid).where(is_new).drop("tick"), table_path, batch)
+
+    return _start_evaluating(samples, append, 1, progress, rules, grid, lateness)
+
+
+def start_notifications(
+    samples: DataFrame,
+    outbox: Topic,
+    progress: Progress,
+    rules: Sequence[AlertRule] = STANDARD_RULES,
+    interval: timedelta = SENDING_INTERVAL,
+    grid: Grid = GRID,
+    lateness: timedelta = timedelta(0),
+) -> StreamingQuery:
+    """At every multiple of ``interval``, publish one message with all alerts that fire or were resolved since the last."""
+    if interval < grid.step or interval % grid.step:
+        raise ValueError("the sending interval must be a multiple of the step")
+    every = interval // grid.step
+
+    def send(runs: DataFrame, is_new: Column, batch: Batch) -> None:
+        due = notifications.due_alerts(runs, every, rules, grid).where(is_new).drop("tick")
+        outbox.publish(notifications.encode(due), batch)
+
+    outbox.create()
+    return _start_evaluating(samples, send, every, progress, rules, grid, lateness)
+
 
-    An instant is evaluated once, as soon as a watched sample more than ``lateness`` newer has come;
-    a sample that comes later than that counts for the following instants only. Each batch runs
-    through the same operators as stored history does. Carried between batches are the samples that
-    coming instants may still use and the runs that are still open.
-    """
+def _start_evaluating(
+    samples: DataFrame,
+    report: Report,
+    report_every: int,
+    progress: Progress,
+    rules: Sequence[AlertRule],
+    grid: Grid,
+    lateness: timedelta,
+) -> StreamingQuery:
     state = ResultTable(samples.sparkSession, f"{progress.path}/open")
 
     def with_carried(rows: DataFrame, kind: str) -> DataFrame:
@@ -45,9 +87,8 @@ def start_alert_transitions(
         if state.includes(batch):
             return
         seen = materialize(alerts.watched_spans(with_carried(rows, "sample"), rules, grid).drop("final_tick"))
-        done = F.lit(state.bookmark()).cast("long")
-        horizon_tick = seen.agg(F.greatest(tick_before(shifted(F.max("ts"), -lateness), grid.step), done)).first()[0]
-        horizon = F.lit(horizon_tick).cast("long")
+        horizon_tick = grid.horizon(seen, lateness, state.bookmark())
+        done, horizon = (F.lit(tick).cast("long") for tick in (state.bookmark(), horizon_tick))
 
         spans = (
             alerts.holding_spans(seen, rules)
@@ -55,22 +96,11 @@ def start_alert_transitions(
             .where(F.col("first_tick") <= F.col("last_tick"))
         )
         runs = materialize(alerts.alert_runs(with_carried(spans, "run"), rules, grid))
-        append_once(_transitions(runs, done, horizon, grid), table_path, batch)
+        report(runs, (done.isNull() | (F.col("tick") > done)) & (F.col("tick") <= horizon), batch)
 
+        last_report = horizon - F.pmod(horizon, F.lit(report_every))
         still_valid = seen.where(F.col("last_tick") > horizon).select(F.struct(*rows.columns).alias("sample"))
-        still_open = runs.where(F.col("last_tick") == horizon).select(F.struct(*spans.columns).alias("run"))
-        state.replace(still_valid.unionByName(still_open, allowMissingColumns=True), batch, bookmark=horizon_tick)
+        untold = runs.where(F.col("last_tick") >= last_report).select(F.struct(*spans.columns).alias("run"))
+        state.replace(still_valid.unionByName(untold, allowMissingColumns=True), batch, bookmark=horizon_tick)
 
     return start_batches(series.as_samples(samples.where(alerts.watched(rules))), evaluate, progress)
-
-
-def _transitions(runs: DataFrame, done: Column, horizon: Column, grid: Grid) -> DataFrame:
-    """The transitions of ``runs`` after tick ``done``, if there is one, and up to tick ``horizon``."""
-    moments = F.stack(F.lit(2), F.lit("firing"), "firing_tick", F.lit("resolved"), F.col("last_tick") + 1)
-    tick = F.col("tick")
-    return (
-        runs.where(F.col("firing_tick") <= F.col("last_tick"))
-        .select("*", moments.alias("state", "tick"))
-        .where((done.isNull() | (tick > done)) & (tick <= horizon))
-        .select(*SHOWN_ALERT, grid.time_of(tick).alias("ts"), "state", grid.time_of("first_tick").alias("active_at"))
-    )

@@ -5,13 +5,14 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from staylens.functions.clock import DAY
 from staylens.functions.payloads import json_payload
 from staylens.operators import messages
 from staylens.sources.commits import Batch
-from staylens.sources.tables import ResultTable
+from staylens.sources.tables import ResultTable, append_once
 from staylens.sources.topics import Topic
 from staylens.sources.workspace import materialize
 from staylens.streaming.runner import Progress, start_appending, start_batches
@@ -20,18 +21,17 @@ from staylens.streaming.runner import Progress, start_appending, start_batches
 def start_chat_ingest(chat: DataFrame, reviews: Topic, progress: Progress, period: timedelta = DAY) -> StreamingQuery:
     """Publish each chat text once as a keyless review message, however often it is delivered.
 
-    The ids published so far are kept in a table by ``period``. Copies of a message share its time,
-    so a batch is checked only against the periods that it covers.
+    The ids published so far are appended to a table by ``period``. Copies of a message share its time,
+    so a batch is checked only against the times that it covers.
     """
     published = ResultTable(chat.sparkSession, f"{progress.path}/published", "msg_time", period)
 
     def publish(texts: DataFrame, batch: Batch) -> None:
         fresh = materialize(texts.distinct())
         if published.exists():
-            known = published.read_periods(published.periods_of(fresh))
-            fresh = materialize(fresh.join(known, "update_id", "left_anti"))
+            fresh = materialize(fresh.join(published.parts_around(fresh), "update_id", "left_anti"))
         reviews.publish(messages.keyless_messages(fresh, json_payload("review"), "msg_time", "update_id"), batch)
-        published.merge(fresh.select("update_id", "msg_time"), lambda ids: ids, batch)
+        published.append(fresh.select("update_id", "msg_time"), batch)
 
     reviews.create()
     return start_batches(messages.chat_reviews(chat), publish, progress)
@@ -40,3 +40,21 @@ def start_chat_ingest(chat: DataFrame, reviews: Topic, progress: Progress, perio
 def start_quarantine(reviews: Topic, table_path: str, progress: Progress) -> StreamingQuery:
     """Append the records that scoring would drop to a table, untouched and with the reason."""
     return start_appending(messages.rejected_reviews(reviews.stream()), table_path, progress)
+
+
+def start_recovery(source: Topic, target: Topic, quarantine_path: str, progress: Progress) -> StreamingQuery:
+    """Publish the reviews that the chat client framed without escaping again, as valid keyless messages.
+
+    All other invalid records are lost, and go to the quarantine table untouched. Valid ones are passed
+    over, so the target may be the source itself.
+    """
+
+    def recover(rejected: DataFrame, batch: Batch) -> None:
+        rejected, is_lost = materialize(rejected), F.col("review").isNull()
+        kept = ("msg_time", *messages.source_position())
+        target.publish(messages.keyless_messages(rejected.where(~is_lost), json_payload("review"), *kept), batch)
+        append_once(rejected.where(is_lost).drop("review"), quarantine_path, batch)
+
+    target.create()
+    rejected = messages.rejected_reviews(source.stream()).withColumn("review", messages.pasted_review())
+    return start_batches(rejected, recover, progress)

@@ -14,26 +14,29 @@ from pyspark.sql.streaming import StreamingQuery
 
 from staylens.functions.clock import DAY
 from staylens.operators import traffic
-from staylens.operators.messages import RATED_FIELDS, decode_rated
+from staylens.operators.messages import RATED_FIELDS, decode_rated, decode_reviews
 from staylens.operators.windows import WINDOW_BOUNDS, WINDOWS, SlidingWindows
-from staylens.sources.tables import ResultTable
+from staylens.sources.tables import ResultTable, Summary
 from staylens.sources.topics import Topic
-from staylens.streaming.runner import Progress, start_merging
+from staylens.streaming.runner import Progress, start_merging, start_summarising
+
+RATING_MIX = Summary("rating mix", traffic.merge_rating_mix)
+ARCHIVE = Summary("review archive", traffic.merge_first_deliveries)
+BALANCE = Summary("scoring balance", traffic.merge_scoring_balance)
 
 
 def start_rating_mix(
     ratings: Topic, table_path: str, progress: Progress, windows: SlidingWindows = WINDOWS
 ) -> StreamingQuery:
-    """Keep the number, share and length of the reviews of each window and rating."""
-    table = ResultTable(ratings.spark, table_path, "window_start")
+    """Keep the number, share and length of the reviews of each window and rating. A batch writes only its own windows."""
+    table = ResultTable(ratings.spark, table_path, "window_start", summary=RATING_MIX)
     rated = decode_rated(ratings.stream()).select("msg_time", "rating", "review_length")
-    summarise = partial(traffic.rating_mix, windows=windows)
-    return start_merging(rated, summarise, traffic.merge_rating_mix, table, progress)
+    return start_summarising(rated, partial(traffic.rating_mix, windows=windows), table, progress)
 
 
 def read_rating_mix(spark: SparkSession, table_path: str) -> DataFrame:
     """What :func:`start_rating_mix` has kept."""
-    mix = ResultTable(spark, table_path).read()
+    mix = ResultTable(spark, table_path, summary=RATING_MIX).read()
     return mix.select(*WINDOW_BOUNDS, "rating", "reviews", "share", "avg_review_length")
 
 
@@ -55,14 +58,26 @@ def read_distinct_reviews(spark: SparkSession, table_path: str) -> DataFrame:
 def start_archive(ratings: Topic, table_path: str, progress: Progress, period: timedelta = DAY) -> StreamingQuery:
     """Archive each complete review once, as first rated, with the number of its ``deliveries``.
 
-    The table is laid out by ``period`` of arrival; a busy topic calls for a short one.
+    The table is laid out by ``period`` of arrival.
     """
-    table = ResultTable(ratings.spark, table_path, "sensor_time", period)
+    table = ResultTable(ratings.spark, table_path, "sensor_time", period, summary=ARCHIVE)
     rated = decode_rated(ratings.stream()).select("msg_time", "msg_partition", "msg_offset", *RATED_FIELDS)
-    return start_merging(rated, traffic.first_deliveries, traffic.merge_first_deliveries, table, progress)
+    return start_summarising(rated, traffic.first_deliveries, table, progress)
 
 
 def read_archive(spark: SparkSession, table_path: str) -> DataFrame:
     """What :func:`start_archive` has kept."""
-    archive = ResultTable(spark, table_path).read()
+    archive = ResultTable(spark, table_path, summary=ARCHIVE).read()
     return archive.select("review", "sensor_time", "rating", F.col("msg_time").alias("processing_time"), "deliveries")
+
+
+def start_reconciliation(reviews: Topic, ratings: Topic, table_path: str, progress: Progress) -> StreamingQuery:
+    """Keep for each review text how often it was received and how often rated, which should be the same."""
+    entries = traffic.balance_entries(decode_reviews(reviews.stream()), decode_reviews(ratings.stream()))
+    table = ResultTable(reviews.spark, table_path, summary=BALANCE)
+    return start_summarising(entries, traffic.merge_scoring_balance, table, progress)
+
+
+def read_reconciliation(spark: SparkSession, table_path: str) -> DataFrame:
+    """What :func:`start_reconciliation` has kept."""
+    return ResultTable(spark, table_path, summary=BALANCE).read()

@@ -74,12 +74,19 @@ def start_aggregation(
     return start_batches(aggregation, lambda rows, batch: handle(materialize(rows), batch), progress, mode)
 
 
+def start_summarising(stream: DataFrame, summarise: Step, table: ResultTable, progress: Progress) -> StreamingQuery:
+    """Reduce each batch with ``summarise`` and append it to a summary table.
+
+    No record is ever too late, and a batch costs the same however much the table holds.
+    """
+    return start_batches(stream, lambda rows, batch: table.append(summarise(rows), batch), progress)
+
+
 def start_merging(
     stream: DataFrame, summarise: Step, combine: Step, table: ResultTable, progress: Progress
 ) -> StreamingQuery:
     """Reduce each batch with ``summarise`` and merge it into ``table`` with ``combine``.
 
-    The table is the only state. No record is ever too late, yet nothing piles up in the executors'
-    memory, and a batch reads only the periods that it changes.
+    A batch rewrites the periods that it changes, so this is for tables with one row per window.
     """
     return start_batches(stream, lambda rows, batch: table.merge(summarise(rows), combine, batch), progress)

@@ -30,13 +30,11 @@ def start_scoring(
     start it again on the same progress folder. Keys derive from the review's position, unless
     ``random_keys`` is set. ``keep_record_time`` publishes under the review's own time, for replays.
     """
+    if keep_record_time and not ratings.keeps_record_time:
+        raise ValueError(f"the topic {ratings.name} sets the time of each record itself")
     model = load_model(reviews.spark, model_path, model_version)
     rated = model.rate(messages.decode_reviews(reviews.stream())).withColumnRenamed("prediction", "rating")
-    extras = [
-        F.col("msg_partition").alias("source_partition"),
-        F.col("msg_offset").alias("source_offset"),
-        F.lit(model.version).alias("model_version"),
-    ]
+    extras = [*messages.source_position(), F.lit(model.version).alias("model_version")]
     if keep_record_time:
         extras.append(F.col("sensor_time").alias("msg_time"))
     key = message_key(None if random_keys else record_address())

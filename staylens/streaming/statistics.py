@@ -39,7 +39,7 @@ def start_window_statistics(
     """
 
     def publish(rows: DataFrame, batch: Batch) -> None:
-        statistics.publish(messages.encode_statistics(rows, revision=f"{batch.writer}:{batch.number}"), batch)
+        statistics.publish(messages.encode_statistics(rows), batch)
 
     statistics.create()
     aggregation = window_statistics(_measured(ratings, lateness), windows)

@@ -47,6 +47,12 @@ def chat_reviews(data_dir):
     )
 
 
+def pasted_review(payload):
+    text = (payload or b"").decode(errors="ignore")
+    is_framed = text.encode() == payload and text.startswith('{"review": "') and text[12:].endswith(' "}')
+    return text[12:-2] if is_framed else None
+
+
 def check_distinct_estimate(estimate, truth, rows):
     assert abs(estimate - truth) <= max(2, 0.05 * truth)
     assert 1 <= estimate <= rows

@@ -1,12 +1,17 @@
 """The classifier on a toy corpus: what it learns, how it is saved, and how it is scored."""
 
+import json
+from pathlib import Path
+
 import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from staylens.jobs.training import train_classifier
 from staylens.operators import evaluation
-from staylens.operators.classifier import NARROWING_LIMIT, TrainingSet, TrainingSettings, train
+from staylens.operators.classifier import TrainingSet, TrainingSettings, term_counts, train
+from staylens.operators.text import Features
 from staylens.sources.models import load_model, save_model
 from tests.objective import fit_plain_stages
 from tests.support import assert_same_rows, frame, records, tuples
@@ -45,10 +50,12 @@ def test_rating_ignores_case_keeps_empty_texts_and_skips_missing_ones(spark, toy
     assert probabilities["Good Bed"] == probabilities["good BED"]
 
 
-@pytest.mark.parametrize("narrowing_limit", [0, NARROWING_LIMIT], ids=["all buckets", "used buckets"])
-def test_the_model_equals_that_of_the_plain_mllib_stages(toy, narrowing_limit):
+@pytest.mark.parametrize(("fewest_per_task", "tasks"), [(1000, 1), (1, 4)], ids=["one task", "several tasks"])
+def test_the_model_equals_that_of_the_plain_mllib_stages(toy, fewest_per_task, tasks):
     full_width = fit_plain_stages(toy, iterations=3)
-    model = TrainingSet(toy, narrowing_limit).fit(TrainingSettings(max_iterations=3))
+    training_set = TrainingSet(term_counts(toy.repartition(6)), fewest_per_task=fewest_per_task)
+    model = training_set.fit(TrainingSettings(max_iterations=3))
+    assert training_set.tasks == tasks
     assert_same_rows(
         model.rate(toy).select("review", F.posexplode("probabilities")),
         full_width.transform(toy).select("review", F.posexplode(vector_to_array(F.col("probability")))),
@@ -80,6 +87,40 @@ def test_saved_models_are_superseded_only_on_request(spark, toy, toy_model, tmp_
         load_model(spark, path, version=3)
 
 
+def test_a_saved_model_holds_built_in_stages_only(spark, toy_model, tmp_path):
+    save_model(spark, toy_model, str(tmp_path / "model"))
+    saved = [json.loads(file.read_text())["class"] for file in sorted(Path(tmp_path).glob("**/metadata/part-*"))]
+    assert [name.removeprefix("org.apache.spark.ml.") for name in saved] == [
+        "PipelineModel",
+        *("feature.RegexTokenizer", "feature.StopWordsRemover", "feature.HashingTF", "feature.IDFModel"),
+        *("classification.LogisticRegressionModel", "feature.IndexToString"),
+    ]
+
+
+def test_scale_columns_language_and_buckets_are_the_callers(spark, tmp_path):
+    lines = ["1,0,aber schlecht", "2,10,aber toll", "3,10,toll", "4,7,ganz gut", "5,-1,toll", "6,n/a,gut"]
+    for name, more in (("train", []), ("test", ["7,3,toll"])):
+        (tmp_path / f"{name}.csv").write_text("\n".join(["Nr,Punkte,Text", *lines, *more]))
+    paths = (f"{tmp_path}/{name}" for name in ("train.csv", "test.csv", "model"))
+    report = train_classifier(spark, *paths, features=Features("german", 64), scale=None, columns=["text", "Punkte"])
+    assert (report.train_rows, report.dropped_rows, report.weighted_recall) == (4, 2, 0.8)
+    by_rating = tuples(report.by_rating)
+    assert [row[:5] for row in by_rating] == [(0, 1, 1, 1, 1), (3, 0, 1, 0, 0), (7, 1, 1, 1, 1), (10, 2, 2, 3, 2)]
+    assert [row[5] for row in by_rating] == pytest.approx([0.25, 0, 0.25, 0.5], abs=0.01)
+
+    model = load_model(spark, f"{tmp_path}/model")
+    assert (model.classes, model.pipeline.stages[2].getNumFeatures()) == ([0, 7, 10], 64)
+    terms = model.top_terms(frame(spark, [("aber toll", 10)], LABELLED))
+    assert tuples(terms.where("weight > 0").select("rating", "term")) == [(10, "toll")]
+
+
+def test_a_learned_scale_may_have_one_class_but_not_hundreds(spark, toy):
+    model = TrainingSet.of(toy.withColumn("rating", F.lit(9)), scale=None).fit()
+    assert tuples(model.rate(toy).select("prediction", "probabilities").distinct()) == [(9, [1])]
+    with pytest.raises(ValueError, match="at most"):
+        TrainingSet.of(frame(spark, [("fine", rating) for rating in range(200)], LABELLED), scale=None)
+
+
 def test_weighted_scores_equal_those_of_mllib(spark):
     pairs = frame(spark, [(1, 1.0), (1, 2.0), (2, 2.0), (2, 2.0), (3, 2.0), (3, 4.0)], "rating int, prediction double")
     evaluator = MulticlassClassificationEvaluator(labelCol="rating")

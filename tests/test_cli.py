@@ -2,6 +2,7 @@
 
 import json
 import shlex
+from statistics import fmean
 
 import pytest
 
@@ -100,6 +101,11 @@ def test_a_dashboard_is_narrowed_by_time_and_label(spark, tmp_path, run):
         "latest-windows {data}/statistics_topic.parquet {out}/table --progress {out}/progress",
         "counter-increases {data}/metric_samples.parquet {out}/table --progress {out}/progress",
         "notify-alerts {data}/metric_samples.parquet {out}/table --progress {out}/progress",
+        "record-live {data}/metric_samples.parquet {out}/table --progress {out}/progress --by mode",
+        "send-alerts {data}/metric_samples.parquet {out}/table --progress {out}/progress --every 60",
+        "view disk {data}/metric_samples.parquet {out}/table --last 300",
+        "recover {data}/review_topic.parquet {out}/recovered {out}/table --progress {out}/progress",
+        "reconcile {data}/review_topic.parquet {data}/rating_topic.parquet {out}/table --progress {out}/progress",
         "record-rule {data}/metric_samples.parquet {out}/table --name cpu --by job",
         "dashboard consumer-lag {data}/metric_samples.parquet {out}/table",
         "profile {out}/raw --output {out}/table",
@@ -112,10 +118,24 @@ def test_a_command_fills_its_table(spark, tmp_path, run, line):
     assert not read_table(spark, f"{tmp_path}/table").isEmpty()
 
 
-def test_one_command_runs_each_half_of_the_system(spark, tmp_path, run):
+def test_one_command_runs_each_half_of_the_system(spark, small_data_dir, tmp_path, run):
     run("run-reviews {out}/raw {data}/review_topic.parquet {out}/reviews")
     run("run-monitoring {data}/bean_readings.parquet {data} {out}/monitoring --size-metric mq_shard_bytes")
-    assert read_table(spark, f"{tmp_path}/reviews/gauges").count() == 8
+    gauges = dict(tuples(read_table(spark, f"{tmp_path}/reviews/gauges")))
+    published = records(decode_statistics(FolderTopic(spark, f"{tmp_path}/reviews/statistics").read()))
+    last = max(published, key=lambda row: (row["msg_time"], row["msg_partition"], row["msg_offset"]))
+    arrived = decode_reviews(FolderTopic(spark, f"{small_data_dir}/review_topic.parquet").read())
+    rated = records(load_model(spark, f"{tmp_path}/reviews/model").rate(arrived))
+    rated = [row for row in rated if last["window_start"] <= row["sensor_time"] < last["window_end"]]
+    lengths = [len(row["review"]) for row in rated]
+    assert gauges == {
+        MESSAGE_COUNTER: len(published),
+        "hotel_review_min_review_length": min(lengths),
+        "hotel_review_max_review_length": max(lengths),
+        "hotel_review_avg_review_length": pytest.approx(fmean(lengths)),
+        "hotel_review_avg_review_rating": pytest.approx(fmean(row["prediction"] for row in rated)),
+        **{f"hotel_review_{figure}_processing_time_ms": 0 for figure in ("min", "max", "avg")},
+    }
     assert not read_table(spark, f"{tmp_path}/monitoring/topic_sizes").isEmpty()
 
 
@@ -126,6 +146,21 @@ def test_a_rerun_leaves_superseded_folders_to_be_listed(tmp_path, run, capsys):
     assert capsys.readouterr().out == f"{tmp_path}/table/commit=1/period=0\n"
 
 
+def test_a_table_in_parts_is_shown_combined_and_can_be_compacted(spark, tmp_path, run):
+    for attempt in ("first", "second"):
+        run(f"archive {{data}}/rating_topic.parquet {{out}}/table --progress {{out}}/{attempt}")
+    run("show {out}/table --output {out}/shown")
+    run("compact {out}/table")
+    assert tuples(read_table(spark, f"{tmp_path}/table")) == tuples(read_table(spark, f"{tmp_path}/shown"))
+    assert {row["deliveries"] % 2 for row in records(read_table(spark, f"{tmp_path}/table"))} == {0}
+
+
+def test_files_split_by_header_train_a_model_of_their_own_scale(spark, tmp_path, run):
+    run("split-by-header {out}/raw {out}/data")
+    run("train {out}/data/train {out}/data/test {out}/model --max-iterations 2 --columns review rating --scale")
+    assert set(load_model(spark, f"{tmp_path}/model").classes) >= {4, 5}
+
+
 def test_scoring_without_a_model_fails_clearly(run):
     with pytest.raises(SystemExit, match="there is no rating model at .*; train one first"):
         run("score {out}/model {data}/review_topic.parquet {out}/ratings --progress {out}/progress")

@@ -1,6 +1,7 @@
 """Reading, writing and splitting labelled reviews. The texts and malformed records are made up."""
 
 import csv
+import io
 import json
 import math
 from collections import Counter
@@ -12,8 +13,8 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from staylens.jobs.splitting import split_dataset
-from staylens.operators.csv_profile import profile_columns
+from staylens.jobs.splitting import split_by_header, split_dataset
+from staylens.operators.csv_profile import profile_columns, profile_records
 from staylens.operators.datasets import number_copies, split_exact, split_stable
 from staylens.plans import datasets, datasets_sql
 from staylens.sources import text_files
@@ -66,7 +67,8 @@ def test_raw_csv_gets_names_from_the_header_and_types_from_the_rows(spark, tmp_p
     assert tuples(raw) == [("two\nlines", 4)]
 
 
-def test_each_file_is_profiled_on_its_own(spark, tmp_path):
+@pytest.mark.parametrize("archived", [False, True], ids=["files", "archived texts"])
+def test_each_file_is_profiled_on_its_own(spark, tmp_path, archived):
     path = folder_with(
         tmp_path,
         numbers=f'a,"b,""c""",d,e\r\n+1,{2**63},.5, 1\r\n\r\n"-2",,1e-3\r\n',
@@ -74,7 +76,8 @@ def test_each_file_is_profiled_on_its_own(spark, tmp_path):
         header="a",
         nothing="\n",
     )
-    assert tuples(profile_columns(text_files.read_whole_files(spark, path))) == [
+    texts = frame(spark, [(f.name, f.read_bytes().decode()) for f in Path(path).iterdir()], "file_name string, csv_text string")
+    assert tuples(profile_columns(texts) if archived else profile_records(text_files.read_csv_records(spark, path))) == [
         ("header.csv", 1, "a", "string", 0, 0),
         ("long.csv", 1, "a", "string", 1, 0),
         ("numbers.csv", 1, "a", "bigint", 2, 0),
@@ -169,3 +172,41 @@ def test_a_named_label_keeps_all_columns_under_their_header_names(spark, tmp_pat
     folders = split_dataset(spark, raw, str(tmp_path / "out"), test_share=1, label="Rating")
     assert_same_rows(text_files.read_raw_csv(spark, folders.test), text_files.read_raw_csv(spark, raw))
     assert records(spark.read.json(folders.unlabelled)) == [{"review": "two\nlines", "hotel no.": 7}]
+
+
+def named_fields(csv_text):
+    """Each record's non-empty fields, sorted by their names in lower case."""
+    header, *rows = [row for row in csv.reader(io.StringIO(csv_text, newline="")) if row] or [[]]
+    places = {name.lower(): place for place, name in reversed(list(enumerate(header)))}
+    return [tuple((name, row[at]) for name, at in sorted(places.items()) if at < len(row) and row[at]) for row in rows]
+
+
+@pytest.mark.parametrize("dataset", ["data_dir", "awkward_dir", "empty_dir"])
+def test_the_split_by_headers_keeps_every_value(spark, request, dataset):
+    folder = request.getfixturevalue(dataset)
+    rows = tuples(datasets.header_split_job(spark, folder))
+    delivered = Counter(record for file in stored(folder, "review_files") for record in named_fields(file["csv_text"]))
+    assert Counter(tuple(zip(names, values, strict=True)) for _, names, values in rows) == delivered
+    assert sum(row[0] == "test" for row in rows) == -(-len(rows) // 5)
+
+
+def test_columns_are_matched_by_name_across_files(spark, tmp_path):
+    files = {
+        "first": 'Rating,Hotel No.,REVIEW,review\r\n4.5,007,"two\r\nlines",ignored,surplus\r\n\r\n 2,,"cr\r"\r\n,\r\n',
+        "second": 'review,Split\n"cr\r",\n""\nlast,n/a',
+        "wide": ",".join(f"c{place}" for place in range(40)) + "\n" + "," * 39 + "far\n",
+    }
+    raw = folder_with(tmp_path, **files)
+    folders = split_by_header(spark, raw, str(tmp_path / "out"), test_share=1)
+    written = [record for file in Path(folders.test).glob("*.csv") for record in named_fields(file.read_bytes().decode())]
+    assert Counter(written) == Counter(record for text in files.values() for record in named_fields(text))
+    assert {"review", "hotel no.", "split", "rating"} - set(spark.read.json(folders.unlabelled).columns) == {"rating"}
+
+
+def test_the_label_column_must_exist_and_may_be_the_only_one(spark, tmp_path):
+    raw = folder_with(tmp_path, raw='Rating\n4\n""\n')
+    with pytest.raises(ValueError, match="no label column stars"):
+        split_by_header(spark, raw, str(tmp_path / "out"), label="Stars")
+    folders = split_by_header(spark, raw, str(tmp_path / "out"), test_share=1)
+    assert tuples(text_files.read_csv_as_text(spark, folders.test)) == [(None,), ("4",)]
+    assert tuples(spark.read.text(folders.unlabelled)) == [("{}",)] * 2

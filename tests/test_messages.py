@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from staylens.functions.payloads import message_key
 from staylens.operators import messages
 from staylens.plans import messages as queries
+from staylens.plans import messages_sql
 from staylens.plans.common_sql import RATED
 from staylens.sources.dataset import load
 from tests import brute_force
@@ -35,6 +36,9 @@ REJECTED = {
     b'{"review":"ok"': "not_an_object",
     b'{"review":"ok"} and more': "not_an_object",
     b'{"review":"ok"},{"review":"two"}': "not_an_object",
+    b'{"review":"x"},{}] junk': "not_an_object",
+    b'{"review":"x"},null]': "not_an_object",
+    b'{"review":"x"},{"_seal":"0"}]': "not_an_object",
     b'{"review":"a "b" c"}': "not_an_object",
     b'{"review":"a\tb"}': "not_an_object",
     b'{"review":"\xff"}': "not_an_object",
@@ -108,6 +112,29 @@ def test_chat_texts_become_valid_json(spark, dataset):
     )
 
 
+def test_a_pasted_review_is_taken_literally(spark):
+    expected = {
+        b'{"review": "a "b" \\n\n\\ "}': 'a "b" \\n\n\\ ',
+        b'{"review": ""} "}': '"} ',
+        b'{"review": "no "space""}': None,
+        b'{"review":"a "b" "}': None,
+        b'{"review": "a "b" "}\n': None,
+        b'{"review": "\xff "}': None,
+        None: None,
+    }
+    found = envelopes(spark, expected).select("msg_offset", messages.pasted_review())
+    assert tuples(found) == list(enumerate(expected.values()))
+
+
+def test_every_invalid_record_is_recovered_or_lost(spark, dataset):
+    payloads = {(row["msg_partition"], row["msg_offset"]): row["msg_value"] for row in stored(dataset, "review_topic")}
+    rows = tuples(queries.review_recovery_job(spark, dataset))
+    assert [row[:3] for row in rows] == [row[:3] for row in tuples(run_sql(dataset, messages_sql.REJECTED_REVIEW_MESSAGES))]
+    for partition, offset, _, status, review, new_value in rows:
+        assert review == brute_force.pasted_review(payloads[partition, offset])
+        assert (status, json.loads(new_value or "null")) == (("recovered", {"review": review}) if review else ("lost", None))
+
+
 def test_republished_messages_hold_what_was_readable(spark, dataset):
     statement = f"""
         WITH {RATED} SELECT concat_ws(':', topic, msg_partition, msg_offset), review, rating, sensor_time FROM rated

@@ -7,9 +7,11 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
+from staylens.operators.classifier import train
 from staylens.plans import classifier as queries
 from staylens.plans import messages_sql
 from staylens.plans.common_sql import REVIEWS, instant, millis
+from staylens.plans.support import held_out_reviews, trained_model, training_reviews
 from tests import brute_force
 from tests.awkward import awkward_tables
 from tests.objective import Objective, fit_plain_stages
@@ -88,6 +90,17 @@ def two_reviews_dir(spark, tmp_path_factory):
     )
 
 
+@pytest.fixture(scope="module")
+def changed_mind_dir(spark, tmp_path_factory):
+    """Made-up reviews in which the later labels outvote the first about one word."""
+    return write_dataset(
+        tmp_path_factory.mktemp("changed-mind"),
+        train_reviews=[(1, "quiet", 5), (2, "loud", 1)],
+        test_reviews=[(number, "quiet", 2) for number in range(5)],
+        review_topic=[envelope(offset, {"review": text}) for offset, text in enumerate(["quiet", "loud"] * 2)],
+    )
+
+
 @runs(queries.classifier_training_job, "data_dir", "learnable_dir")
 def test_training_job_reports_what_its_matrix_shows(outcome, training_rows, held_out, accuracy_floor):
     rows = records(outcome.rows)
@@ -115,11 +128,28 @@ def test_batch_prediction_gives_the_likeliest_rating(outcome, held_out, check_ra
 
 
 @runs(queries.model_save_and_load, "data_dir", "learnable_dir")
-def test_a_restored_model_rates_exactly_alike(outcome, held_out):
+def test_a_restored_model_rates_exactly_alike(outcome, held_out, check_ratings):
     rows = tuples(outcome.rows)
     assert len(rows) == sum(row["review"] is not None for row in held_out)
     for _, fitted_rating, loaded_rating, fitted_confidence, loaded_confidence in rows:
         assert (fitted_rating, fitted_confidence) == (loaded_rating, loaded_confidence)
+    texts = {row["review_id"]: row["review"] for row in held_out}
+    check_ratings([(texts[review_id], loaded_rating) for review_id, _, loaded_rating, *_ in rows])
+
+
+@runs(queries.learned_scale_training_job, "data_dir", "learnable_dir")
+def test_a_learned_scale_has_every_rating_of_the_labels(outcome, held_out):
+    trained, tested = (
+        Counter(row["rating"] for row in rows if row["review"] and row["rating"] is not None and row["rating"] >= 0)
+        for rows in (stored(outcome.folder, "train_reviews"), held_out)
+    )
+    rows = tuples(outcome.rows)
+    assert [row[:3] for row in rows] == [(rating, trained[rating], tested[rating]) for rating in sorted(trained + tested)]
+    assert sum(row[3] for row in rows) == tested.total()
+    assert sum(row[4] for row in rows) >= max(tested.values()) + 0.1 * tested.total()
+    for _, train_rows, test_rows, predicted, hits, share in rows:
+        assert hits <= min(test_rows, predicted) and (share > 0) == (train_rows > 0)
+        assert share == pytest.approx(train_rows / trained.total(), abs=0.02)
 
 
 @runs(queries.classifier_coefficients, "data_dir", "learnable_dir")
@@ -197,13 +227,14 @@ def test_rescoring_flags_the_changed_ratings(outcome, check_ratings):
 
 
 @runs(queries.review_scoring_job, "data_dir", "learnable_dir")
-def test_the_stream_rates_every_valid_review(outcome, check_ratings):
+def test_the_stream_rates_every_valid_review_as_in_batch(spark, outcome, check_ratings):
     result = outcome.rows
     arrivals = f"WITH {REVIEWS} SELECT review, {instant(millis('msg_time'))} AS sensor_time FROM reviews"
     assert_same_rows(result.select(["review", "sensor_time"]), run_sql(outcome.folder, arrivals))
     keys = result["msg_key"].to_pylist()
     assert len(set(keys)) == len(keys) and all(map(UUID.fullmatch, keys))
     check_ratings(tuples(result.select(["review", "rating"])))
+    assert trained_model(spark, outcome.folder).rate(outcome.result).where("rating != prediction").isEmpty()
 
 
 @runs(queries.model_swap_on_restart, "data_dir", "learnable_dir")
@@ -233,6 +264,14 @@ def test_the_whole_system_windows_every_valid_review(outcome):
     assert all(1 <= row["min_rating"] <= row["avg_rating"] <= row["max_rating"] <= 5 for row in records(result))
 
 
+@runs(queries.model_swap_on_restart, "changed_mind_dir")
+def test_each_model_version_rates_as_it_does_in_batch(spark, outcome):
+    assert tuples(outcome.rows) == [(0, 0, "quiet", 1, 5), (0, 1, "loud", 1, 1), (0, 2, "quiet", 2, 2), (0, 3, "loud", 2, 1)]
+    first = training_reviews(spark, outcome.folder)
+    for version, reviews in enumerate([first, first.union(held_out_reviews(spark, outcome.folder))], 1):
+        assert train(reviews).rate(outcome.result).where(f"model_version = {version} AND rating != prediction").isEmpty()
+
+
 @runs(queries.model_swap_on_restart, "two_reviews_dir")
 def test_a_model_swap_falls_between_valid_reviews(outcome):
     assert tuples(outcome.rows) == [(0, 1, "good", 1, 5), (0, 2, "bad", 2, 1)]

@@ -6,10 +6,12 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from staylens.jobs.monitoring import export_metrics, record_rule
+from staylens.functions.labels import LABEL_MAP, overlay_labels
+from staylens.jobs.monitoring import evaluate_alerts, export_metrics, record_rule, view_dashboard
 from staylens.operators import alerts, counters, exporter, series
 from staylens.operators.alerts import AlertRule
 from staylens.operators.counters import RecordingRule
+from staylens.operators.dashboards import disk_panels
 from staylens.operators.series import SHOWN_SERIES, Grid
 from staylens.plans import alerts_sql, dashboards, exporter_sql, metrics, metrics_sql
 from staylens.sources.dataset import load
@@ -70,11 +72,43 @@ def test_a_time_range_gives_the_same_values_as_the_whole_history(spark, awkward_
     assert "GreaterThanOrEqual(ts," in physical_plan(ranged)
 
 
-@pytest.mark.parametrize("query", [metrics.resample_series, metrics.counter_rates, dashboards.review_dashboard])
+def test_alerts_over_a_range_equal_those_of_the_whole_history(spark, awkward_dir):
+    rows, start, end = load(spark, awkward_dir, "metric_samples"), at(START + 450), at(START + 901)
+    ranged = alerts.alert_states(rows, grid=Grid(start=start, end=end))
+    assert not ranged.where(F.col("active_at") < start).isEmpty()
+    assert_same_rows(ranged, alerts.alert_states(rows).where((F.col("ts") >= start) & (F.col("ts") < end)))
+
+
+def test_evaluating_a_range_again_replaces_only_its_own_alerts(spark, tmp_path):
+    def evaluate(is_up, **bounds):
+        evaluate_alerts(samples(spark, [sample(s, is_up, "up") for s in range(0, 1201, 60)]), table, grid=Grid(**bounds))
+        return tuples(read_table(spark, table).select("ts", "active_at", "state"))
+
+    table = str(tmp_path / "alerts")
+    history = evaluate(0)
+    assert len(history) == 100 and history[40] == (at(600), at(0), "firing")
+    assert evaluate(0, start=at(600), end=at(900)) == history
+    assert evaluate(1, start=at(600), end=at(900)) == history[:40] + history[60:]
+    assert evaluate(1) == []
+
+
+def test_a_view_shows_the_sizes_of_the_whole_history(spark, data_dir):
+    view = view_dashboard(spark, f"{data_dir}/metric_samples.parquet", "disk", "prod", timedelta(minutes=2), at(60))
+    whole = disk_panels(load(spark, data_dir, "metric_samples").where(series.matching(env="prod")))
+    assert view.select("panel", "ts").distinct().count() == 3 * 8
+    assert_same_rows(view.drop("current_bytes"), whole.drop("current_bytes").where(F.col("ts").between(at(-45), at(60))))
+
+
+@pytest.mark.parametrize("query", [metrics.resample_series, dashboards.review_dashboard])
 def test_series_are_evaluated_with_a_single_shuffle(spark, data_dir, query):
     assert physical_plan(query(spark, data_dir)).count("Exchange (") == 1
 
 
+def test_rates_shuffle_the_samples_once_and_then_only_their_stretches(spark, data_dir):
+    exchanges = physical_plan(metrics.counter_rates(spark, data_dir)).split(") Exchange\n")[1:]
+    assert ["vals#" in exchange.splitlines()[0] for exchange in exchanges] == [True, False]
+
+
 def test_a_rate_allows_for_a_reset(spark):
     rows = samples(spark, [sample(60, 10), sample(120, 20), sample(180, 5), sample(240, 15)])
     assert dict(tuples(counters.counter_rates(rows).select("ts", "val")))[at(300)] == pytest.approx(25 / 180)
@@ -114,6 +148,20 @@ def test_recording_again_replaces_the_rules_own_samples(spark, tmp_path):
     assert tuples(recorded) == [("first", "node", "", [], at(300), 3), ("second", "node", "", [], at(300), 2)]
 
 
+def test_recording_other_series_keeps_those_recorded_before(spark, tmp_path):
+    table = str(tmp_path / "recorded")
+    for instance, mode, slope in [("a", "idle", 1), ("b", "idle", 2), ("a", "user", 3), ("a", "idle", 4)]:
+        rows = [sample(s, 1000 + slope * s, "node_cpu_seconds_total", instance, [("mode", mode)]) for s in range(0, 301, 30)]
+        record_rule(samples(spark, rows), table)
+    recorded = series.shown(read_table(spark, table)).where(F.col("ts") == at(300)).select("instance", "label_text", "val")
+    assert tuples(recorded) == [("a", "mode=idle", 4), ("a", "mode=user", 3), ("b", "mode=idle", 2)]
+
+
+def test_an_empty_static_label_wins_its_clash_and_is_left_out(spark):
+    maps = frame(spark, [([("a", "1"), ("b", "2")], [("a", ""), ("c", "3")])], f"ruled {LABEL_MAP}, static {LABEL_MAP}")
+    assert maps.select(overlay_labels(maps.ruled, maps.static)).first()[0] == {"b": "2", "c": "3"}
+
+
 def test_alert_rules_are_configuration(spark):
     rules = [
         AlertRule.from_config(

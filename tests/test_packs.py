@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from staylens.functions.clock import EPOCH, HOUR, MICROSECOND, floor_tick
-from staylens.operators import packs, series
+from staylens.operators import counters, packs, series
+from staylens.operators.stretches import to_stretches
 from tests.support import assert_same_rows, at, physical_plan, sample, samples, tuples
 
 
@@ -50,7 +51,7 @@ def test_a_series_with_most_of_the_rows_is_thinned_to_its_instants(spark):
         F.timestamp_millis(F.col("id") % 60_000 + 1).alias("ts"),
         F.col("id").cast("double").alias("val"),
     )
-    packed = series.GRID.packs(flood, series.GRID.step)
+    packed = series.GRID.packs(flood)
     assert tuples(packed.select("vals")) == [([554_999, 569_999, 584_999, 599_999],)]
 
 
@@ -76,3 +77,34 @@ def test_merging_packs_equals_packing_all_their_samples(spark):
 
     merged = packs.merge(packed((0, 1), (10, 7)).unionByName(packed((5, 2), (10, 3))))
     assert tuples(merged.select("times", "vals")) == [([at(0), at(5), at(10)], [1, 2, 7])]
+
+
+@pytest.fixture
+def dense_counter(spark):
+    """One series sampled every millisecond for 150 seconds, twice and in any order. It restarts after 100."""
+    millis = F.col("id") * 7919 % 150_000 + 1
+    return spark.range(300_000, numPartitions=5).select(
+        *(F.lit(name).alias(name) for name in ("metric", "job", "instance")),
+        F.create_map(F.lit("cpu"), F.lit("0")).alias("labels"),
+        F.timestamp_millis(millis).alias("ts"),
+        (2.0 * ((millis - 1) % 100_000 + 1)).alias("val"),
+        F.lit(0).alias("chunk"),
+    )
+
+
+@pytest.mark.parametrize("buffer_bytes", [200_000, packs.BUFFER_BYTES])
+def test_a_dense_series_fills_bounded_packs_without_repeats(dense_counter, buffer_bytes, small_batches):
+    sample_of_it = dense_counter.where(F.unix_millis("ts") <= 20_000)
+    times = [row[0] for row in tuples(packs.pack(sample_of_it, buffer_bytes=buffer_bytes).select("times"))]
+    assert max(map(len, times)) <= packs.MAX_PACK
+    assert sum(times, []) == [EPOCH + timedelta(milliseconds=millis) for millis in range(1, 20_001)]
+
+    reduced = packs.pack(sample_of_it, buffer_bytes=buffer_bytes, reduction=to_stretches())
+    assert tuples(reduced.select(F.inline("stretches"))) == [(20_000, 1000, 2, 20_000_000, 40_000, 39_998, 0)]
+
+
+def test_a_dense_counter_is_reduced_to_one_stretch_for_each_step(dense_counter):
+    assert tuples(counters.chunk_stretches(dense_counter).select("stretches.samples")) == [([15_000] * 10,)]
+    rates = dict(tuples(counters.counter_rates(dense_counter).select("ts", "val")))
+    assert rates[EPOCH + timedelta(seconds=150)] == pytest.approx(300_000 / 300)
+    assert series.distinct_samples(dense_counter).count() == 150_000

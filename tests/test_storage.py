@@ -14,10 +14,12 @@ from staylens.sources import tables
 from staylens.sources.commits import Batch, CommitFolder
 from staylens.sources.dataset import spread
 from staylens.sources.schemas import ENVELOPE
-from staylens.sources.tables import ResultTable, append_once, read_table
-from staylens.sources.topics import FolderTopic, KafkaTopic, kafka_envelopes, open_topic
+from staylens.sources.tables import ResultTable, Summary, append_once, read_table
+from staylens.sources.topics import FolderTopic, KafkaTopic, kafka_envelopes, kafka_records, open_topic
 from staylens.sources.workspace import new_workspace, shared_folder
-from tests.support import assert_same_rows, at, frame, tuples
+from staylens.streaming.runner import Progress
+from staylens.streaming.scoring import start_scoring
+from tests.support import assert_same_rows, at, frame, physical_plan, tuples
 
 COUNTS = "ts timestamp, n bigint"
 
@@ -84,6 +86,24 @@ def test_a_merge_rewrites_only_the_periods_that_it_touches(spark, path):
     assert len({Path(file).parent for file in day.inputFiles()}) == 2
 
 
+def test_appended_parts_are_combined_on_reading_until_they_are_compacted(spark, path):
+    table = ResultTable(spark, path, "ts", HOUR, summary=Summary("counts", add_counts))
+    for number, hours in [(0, (0, 1, 2)), (1, (1, 2)), (1, (1, 2)), (2, (2,))]:
+        table.append(counts(spark, *hours), Batch("job", number))
+    expected = [(at(0), 1), (at(3600), 2), (at(7200), 3)]
+    assert tuples(table.read()) == expected
+    assert "Exchange" not in physical_plan(table.read(end=at(3600)))
+    assert tuples(table.parts_around(counts(spark, 1))) == [(at(3600), 1)] * 2
+
+    table.compact(end=at(7200))
+    with pytest.raises(ValueError, match="of the kind counts"):
+        read_table(spark, path)
+    table.compact()
+    table.append(counts(spark, 2), Batch("job", 2))
+    assert tuples(read_table(spark, path)) == expected
+    assert len(table.superseded_paths()) == 5
+
+
 def test_upsert_replaces_matching_rows_and_replace_all_rows(spark, path):
     table = ResultTable(spark, path, "ts")
     table.upsert(counts(spark, 0, 1), ["ts"])
@@ -151,6 +171,19 @@ def test_kafka_rows_become_envelopes(spark):
     assert_same_rows(kafka_envelopes(rows), frame(spark, [(7, 1, "statistics", b"k", b"v", at(0), 0)], ENVELOPE))
 
 
+def test_further_columns_reach_kafka_as_headers(spark):
+    plain = messages(spark, 1, tasks=1)
+    assert tuples(kafka_records(plain)) == [(b"k", b"v", [])]
+    headers = kafka_records(plain.withColumns({"model_version": F.lit(3), "msg_time": F.lit(at(0))})).first().headers
+    assert dict(headers) == {"model_version": b"3", "msg_time": b"1718409600000"}
+
+
+def test_kafka_cannot_be_asked_to_keep_record_times(spark, path):
+    ratings = open_topic(spark, "kafka://a.invalid:9092/ratings")
+    with pytest.raises(ValueError, match="sets the time of each record itself"):
+        start_scoring(path, FolderTopic(spark, path), ratings, Progress(path), keep_record_time=True)
+
+
 def test_workspaces_lie_in_the_folder_that_the_session_names(spark):
     assert new_workspace(spark, "job").startswith(spark.conf.get("spark.checkpoint.dir"))
 

@@ -8,16 +8,22 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from staylens.operators import audits, messages
+from staylens.jobs.monitoring import record_rule
+from staylens.operators import alerts, audits, messages, notifications, series
+from staylens.operators.classifier import TrainingSettings, train
+from staylens.operators.counters import CPU_RULE, RecordingRule
 from staylens.plans import alerts_sql, gauges_sql, messages_sql, metrics_sql, served_sql, statistics_sql, text_sql
 from staylens.sources.commits import CommitFolder
 from staylens.sources.dataset import load, load_stream, stream_parquet
+from staylens.sources.models import save_model
 from staylens.sources.schemas import CHAT_MESSAGE, ENVELOPE, SAMPLE
 from staylens.sources.tables import read_table
 from staylens.sources.topics import FolderTopic
 from staylens.streaming import alerting, dispatch, ingest, metric_store, model_watch, rated_tables, statistics
 from staylens.streaming.replay import replay, time_slice
 from staylens.streaming.runner import Progress
+from staylens.streaming.scoring import PROVENANCE, start_scoring
+from staylens.streaming.summaries import open_table
 from tests import brute_force
 from tests.support import UUID, assert_same_rows, at, frame, rated, records, run_sql, sample, stored, tuples
 
@@ -67,6 +73,12 @@ def at_random(slices=3):
     return (F.rand(7) * slices).cast("int")
 
 
+def early_cuts(samples):
+    """Four slices in time order, cut while alerts are pending and firing."""
+    first = samples.agg(F.unix_seconds(F.min("ts"))).first()[0]
+    return sum((F.unix_seconds("ts") >= first + cut).cast("int") for cut in (60, 200, 700))
+
+
 @pytest.mark.parametrize(
     ("source", "start", "read", "statement"),
     [
@@ -96,6 +108,42 @@ def test_table_kept_from_a_topic(spark, awkward_dir, crashing_replay, table, pro
     assert_same_rows(read(spark, table).select(*expected.column_names), expected)
 
 
+def test_every_review_is_rated_once_and_as_in_batch(spark, awkward_dir, crashing_replay, table, progress, tmp_path):
+    model, ratings = train(load(spark, awkward_dir, "train_reviews"), TrainingSettings(max_iterations=5)), FolderTopic(spark, table)
+    save_model(spark, model, f"{tmp_path}/model")
+    envelopes = load(spark, awkward_dir, "review_topic")
+    crashing_replay(
+        envelopes, at_random(), lambda path: start_scoring(f"{tmp_path}/model", FolderTopic(spark, path), ratings, progress)
+    )
+    streamed = messages.decode_rated(ratings.read(*PROVENANCE)).select("source_partition", "source_offset", "rating")
+    in_batch = model.rate(messages.decode_reviews(envelopes)).select("msg_partition", "msg_offset", "prediction")
+    assert tuples(streamed) == tuples(in_batch)
+
+
+def test_the_scoring_balance_counts_nothing_twice(spark, awkward_dir, crashing_replay, table, progress):
+    ratings = FolderTopic(spark, f"{awkward_dir}/rating_topic.parquet")
+    crashing_replay(
+        load(spark, awkward_dir, "review_topic"),
+        at_random(),
+        lambda path: rated_tables.start_reconciliation(FolderTopic(spark, path), ratings, table, progress),
+    )
+    expected = run_sql(awkward_dir, messages_sql.SCORING_RECONCILIATION_JOB)
+    assert_same_rows(rated_tables.read_reconciliation(spark, table), expected)
+    open_table(spark, table).compact()
+    assert_same_rows(read_table(spark, table), expected)
+
+
+def test_each_invalid_record_is_recovered_or_quarantined_once(spark, data_dir, crashing_replay, table, progress, tmp_path):
+    envelopes, target = load(spark, data_dir, "review_topic"), FolderTopic(spark, f"{tmp_path}/recovered")
+    crashing_replay(
+        envelopes, at_random(), lambda path: ingest.start_recovery(FolderTopic(spark, path), target, table, progress)
+    )
+    invalid = [(row[0], brute_force.pasted_review(row[0])) for row in tuples(messages.rejected_reviews(envelopes)[["msg_value"]])]
+    recovered = tuples(messages.decode_reviews(target.read().where("msg_key IS NULL")).select("review"))
+    assert recovered == sorted((review,) for _, review in invalid if review) != []
+    assert tuples(read_table(spark, table).select("msg_value")) == [(payload,) for payload, review in invalid if not review]
+
+
 def test_quarantine_keeps_payloads_untouched(spark, awkward_dir, table, progress):
     ingest.start_quarantine(
         FolderTopic(spark, f"{awkward_dir}/review_topic.parquet"), table, progress
@@ -167,6 +215,7 @@ def test_window_statistics_count_nothing_twice(spark, awkward_dir, crashing_repl
 
     published = records(topic.read("commit int"))
     assert {record["commit"] for record in published} == {1, 2, 3}
+    assert len({record["msg_key"] for record in published}) == last.count()
     assert all(
         UUID.fullmatch(record["msg_key"].decode()) and b"null" not in record["msg_value"] for record in published
     )
@@ -220,7 +269,27 @@ def test_metric_store(spark, awkward_dir, crashing_replay, table, progress):
         at_random(),
         lambda path: metric_store.start_ingest(stream_parquet(spark, path, SAMPLE), table, progress),
     )
-    assert_same_rows(read_table(spark, table).drop("labels"), run_sql(awkward_dir, metrics_sql.METRIC_STORE_INGEST))
+    store = series.shown(metric_store.read_store(spark, table))
+    assert_same_rows(store, run_sql(awkward_dir, metrics_sql.METRIC_STORE_INGEST))
+    day = at(0).date()
+    assert_same_rows(series.shown(metric_store.read_store(spark, table, day)), store.where(F.col("sample_date") == day))
+
+
+def test_a_live_rule_records_each_instant_once_beside_other_series(spark, awkward_dir, crashing_replay, table, progress):
+    samples = load(spark, awkward_dir, "metric_samples").where(series.matching(CPU_RULE.counter))
+    record_rule(samples, table, RecordingRule("other", CPU_RULE.counter, ["job"]))
+    before = tuples(read_table(spark, table))
+    crashing_replay(
+        samples,
+        early_cuts(samples),
+        lambda path: metric_store.start_recording(stream_parquet(spark, path, SAMPLE), table, progress),
+    )
+    expected, recorded = run_sql(awkward_dir, metrics_sql.CPU_RECORDING_RULE_STREAM), read_table(spark, table)
+    by_mode = recorded.where(series.matching(CPU_RULE.name)).withColumn("mode", series.label("mode"))
+    assert_same_rows(by_mode.select(*expected.column_names), expected)
+    assert tuples(recorded.where(series.matching("other"))) == before
+    carried = [row["ts"] for row in records(read_table(spark, f"{progress.path}/recent"))]
+    assert max(carried) - min(carried) < timedelta(minutes=5)
 
 
 @pytest.mark.parametrize("order", ["random", "forwards", "backwards", "hours at random"])
@@ -244,14 +313,29 @@ def test_counter_increases_are_corrected_for_late_samples(spark, awkward_dir, cr
 
 def test_pending_and_firing_alerts_survive_restarts(spark, awkward_dir, crashing_replay, table, progress):
     samples = load(spark, awkward_dir, "metric_samples")
-    first = samples.agg(F.unix_seconds(F.min("ts"))).first()[0]
-    slices = sum((F.unix_seconds("ts") >= first + cut).cast("int") for cut in (60, 200, 700))
     crashing_replay(
         samples,
-        slices,
+        early_cuts(samples),
         lambda path: alerting.start_alert_transitions(stream_parquet(spark, path, SAMPLE), table, progress),
     )
-    assert_same_rows(read_table(spark, table), run_sql(awkward_dir, alerts_sql.ALERT_TRANSITIONS_STREAM))
+    transitions, expected = read_table(spark, table), run_sql(awkward_dir, alerts_sql.ALERT_TRANSITIONS_STREAM)
+    assert_same_rows(transitions.select(*expected.column_names), expected)
+    watched = series.distinct_samples(samples.where(alerts.watched(alerts.STANDARD_RULES)))
+    history = alerts.alert_states(samples).where(F.col("ts") < watched.agg(F.max("ts")).scalar())
+    just_fired = history.where(F.unix_seconds("ts") - F.unix_seconds("active_at") == 120)
+    assert_same_rows(transitions.where("state = 'firing'").select(*history.columns), just_fired)
+
+
+def test_each_notification_is_sent_once_with_all_its_alerts(spark, awkward_dir, crashing_replay, table, progress):
+    samples, outbox = load(spark, awkward_dir, "metric_samples"), FolderTopic(spark, table)
+    crashing_replay(
+        samples,
+        early_cuts(samples),
+        lambda path: alerting.start_notifications(stream_parquet(spark, path, SAMPLE), outbox, progress),
+    )
+    expected = run_sql(awkward_dir, alerts_sql.ALERT_NOTIFICATION_JOB)
+    assert_same_rows(notifications.decode(outbox.read()), expected)
+    assert outbox.read().count() == len(expected["sent_at"].unique()) > 1
 
 
 def test_alerts_wait_for_samples_within_the_lateness(spark, table, progress):
