@@ -5,32 +5,20 @@ from __future__ import annotations
 import argparse
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
-
 from staylens.cli import browsing, monitoring, reviews, training
-from staylens.session import build_session, local_settings
+from staylens.cli.arguments import parser_of, run_command
 
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands. It leaves the chosen command's function in ``run``."""
-    parser = argparse.ArgumentParser(
+    return parser_of(
+        [module.command for module in (training, reviews, monitoring, browsing)],
         prog="staylens",
         description="Rate streams of hotel reviews and monitor the system that carries them.",
         epilog="A topic is a folder, or an address such as kafka://broker:9092/hotel-reviews.",
     )
-    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine with so many cores")
-    subparsers = parser.add_subparsers(dest="command", metavar="command", required=True)
-    for module in (training, reviews, monitoring, browsing):
-        module.command.add_to(subparsers.add_parser)
-    return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and wait for the stream if it starts one."""
-    args = build_parser().parse_args(argv)
-    spark = build_session(f"staylens {args.command}", local_settings(args.local) if args.local else None)
-    try:
-        if stream := args.run(spark, args):
-            stream.awaitTermination()
-    except (AnalysisException, FileExistsError, FileNotFoundError, ValueError) as error:
-        raise SystemExit(f"staylens {args.command}: {error}") from error
+    run_command(build_parser(), argv)

@@ -8,9 +8,11 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from staylens.session import build_session, local_settings
 from staylens.sources.dataset import MAX_BATCH_BYTES
 from staylens.sources.topics import Topic, open_topic
 from staylens.streaming.runner import Progress
@@ -42,6 +44,28 @@ class CommandGroup:
                 parser.add_argument(name, **settings)
 
 
+def parser_of(groups: Sequence[CommandGroup], **texts: str) -> ArgumentParser:
+    """A parser of the groups' commands, with ``argparse``'s descriptive ``texts``."""
+    parser = ArgumentParser(**texts)
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine with so many cores")
+    subparsers = parser.add_subparsers(dest="command", metavar="command", required=True)
+    for group in groups:
+        group.add_to(subparsers.add_parser)
+    return parser
+
+
+def run_command(parser: ArgumentParser, argv: Sequence[str] | None) -> None:
+    """Start a session and run the command that ``argv`` names. Faults in its input end it with a short message."""
+    args = parser.parse_args(argv)
+    name = f"{parser.prog} {args.command}"
+    spark = build_session(name, local_settings(args.local) if args.local else None)
+    try:
+        if stream := args.run(spark, args):
+            stream.awaitTermination()
+    except (AnalysisException, FileExistsError, FileNotFoundError, ValueError) as error:
+        raise SystemExit(f"{name}: {error}") from error
+
+
 def argument(name: str, description: str, **settings: Any) -> Argument:
     """An argument with ``argparse`` settings; its help shows the default, if there is one."""
     return name, {"help": description + (" (default: %(default)s)" if "default" in settings else ""), **settings}

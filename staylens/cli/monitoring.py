@@ -128,7 +128,8 @@ def dashboard(spark: SparkSession, args: Namespace) -> None:
 )
 def view(spark: SparkSession, args: Namespace) -> None:
     """Write a dashboard as a viewer opens it: one environment, up to now."""
-    monitoring.view_dashboard(spark, args.samples, args.name, args.env, args.last, args.until).write.parquet(args.output)
+    panels = monitoring.view_dashboard(spark, args.samples, args.name, args.env, args.last, args.until)
+    panels.write.parquet(args.output)
 
 
 @command(SAMPLES, TABLE, *STREAM, *RECORDING, WAITING)

@@ -38,7 +38,7 @@ SPLIT = (
 )
 
 
-@command(RAW, OUTPUT, *SPLIT, argument("--label", "keep all columns under their header names, this one being the label"))
+@command(RAW, OUTPUT, *SPLIT, argument("--label", "keep all columns by their header names; this one is the label"))
 def split(spark: SparkSession, args: Namespace) -> None:
     """Split raw CSV files into training and test files, and export the test reviews without labels."""
     splitting.split_dataset(spark, args.raw, args.output, args.test_share, args.seed, args.label)

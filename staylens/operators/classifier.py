@@ -209,7 +209,8 @@ class TrainingSet:
             tol=settings.tolerance,
             aggregationDepth=max(2, math.ceil(math.log(self.tasks, _FAN_IN))),
         ).fit(self._examples())
-        names = IndexToString(inputCol="predicted_class", outputCol="predicted_rating", labels=[*map(str, self._classes)])
+        labels = [str(rating) for rating in self._classes]
+        names = IndexToString(inputCol="predicted_class", outputCol="predicted_rating", labels=labels)
         pipeline = PipelineModel([*self._stages, self._over_all_buckets(fitted), names])
         return RatingModel(pipeline, objectives=tuple(fitted.summary.objectiveHistory))
 
@@ -245,8 +246,8 @@ class TrainingSet:
             "org.apache.spark.ml.classification.LogisticRegressionModel",
             *(fitted.uid, matrix, fitted.interceptVector, len(weights), True),
         )
-        model = LogisticRegressionModel._from_java(in_jvm)
-        return model.setRawPredictionCol("").setProbabilityCol("class_probabilities").setPredictionCol("predicted_class")
+        model = LogisticRegressionModel._from_java(in_jvm).setRawPredictionCol("")
+        return model.setProbabilityCol("class_probabilities").setPredictionCol("predicted_class")
 
 
 def train(reviews: DataFrame, settings: TrainingSettings = TRAINING) -> RatingModel:

@@ -57,7 +57,8 @@ def class_report(fitted: DataFrame, classes: Sequence[int], confusion: DataFrame
     ``fitted`` holds the training rows with the ``probabilities`` of the classes. ``fitted_share`` is a
     rating's mean probability there, which a sound fit brings close to its share of the rows.
     """
-    chances = fitted.select(F.col("rating").alias("label"), F.posexplode_outer("probabilities").alias("place", "chance"))
+    labelled = fitted.withColumnRenamed("rating", "label")
+    chances = labelled.select("label", F.posexplode_outer("probabilities").alias("place", "chance"))
     rating = F.lit(list(classes))[F.col("place")]
     trained = chances.groupBy(rating.alias("rating")).agg(
         F.count_if(F.col("label") == rating).alias("train_rows"), F.avg("chance").alias("fitted_share")

@@ -38,11 +38,8 @@ def due_alerts(runs: DataFrame, every: int, rules: Sequence[AlertRule], grid: Gr
 def encode(due: DataFrame) -> DataFrame:
     """One message for each ``sent_at``, which lists its ``alerts`` and is keyed by that time."""
     listed = F.sort_array(F.collect_list(F.struct(*due.drop("sent_at").columns))).alias("alerts")
-    return (
-        due.groupBy("sent_at")
-        .agg(listed)
-        .select(message_key(F.unix_micros("sent_at")).alias("msg_key"), json_payload("sent_at", "alerts").alias("msg_value"))
-    )
+    key, value = message_key(F.unix_micros("sent_at")), json_payload("sent_at", "alerts")
+    return due.groupBy("sent_at").agg(listed).select(key.alias("msg_key"), value.alias("msg_value"))
 
 
 def decode(envelopes: DataFrame, rules: Sequence[AlertRule] = STANDARD_RULES) -> DataFrame:

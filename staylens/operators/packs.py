@@ -124,7 +124,9 @@ def _key(label_names: Column, label_values: Column) -> Column:
     return F.call_function("concat_ws", separator, *names, label_names, values).cast("binary").alias("key")
 
 
-def _condensed(keyed: DataFrame, step: timedelta, buffer_bytes: int, is_sorted: bool, reduction: Reduction) -> DataFrame:
+def _condensed(
+    keyed: DataFrame, step: timedelta, buffer_bytes: int, is_sorted: bool, reduction: Reduction
+) -> DataFrame:
     """Condense the rows of each task, and turn their keys back into columns."""
     step_micros, reduce = micros(step), reduction.apply
     packs = keyed.mapInArrow(

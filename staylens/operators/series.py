@@ -93,7 +93,8 @@ class Grid:
 
     def in_chunks(self, rows: DataFrame, first_time: Column | str, last_time: Column | str) -> DataFrame:
         """Each row once for every ``chunk`` that sees any of its times, so that each chunk stands on its own."""
-        first, last = (floor_div(tick, self.chunk_ticks) for tick in (self.first_tick(first_time), self.last_tick(last_time)))
+        first = floor_div(self.first_tick(first_time), self.chunk_ticks)
+        last = floor_div(self.last_tick(last_time), self.chunk_ticks)
         return rows.withColumn("chunk", F.explode_outer(F.sequence(first, last)))
 
     def with_ticks(self, chunks: DataFrame, first_time: Column, last_time: Column) -> DataFrame:

@@ -175,7 +175,7 @@ def model_swap_on_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_scoring_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send the stored reviews through the running streams in waves of a few megabytes per core, and time their scoring."""
+    """Send the stored reviews through the running streams in waves sized to the cluster, and time them."""
     model_path = new_workspace(spark, "model")
     save_model(spark, trained_model(spark, data_dir), model_path)
     envelopes = load_spread(spark, data_dir, "review_topic")

@@ -30,9 +30,9 @@ def header_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def listed(side: str, path: str) -> DataFrame:
         fields = F.sort_array(F.filter(F.arrays_zip("header", "fields"), lambda field: field.fields != ""))
-        names = F.transform(fields.header, lambda name: F.coalesce(name, F.lit("")))
+        names = F.transform(fields.header, lambda name: F.coalesce(name, F.lit(""))).alias("field_names")
         records = text_files.read_csv_records(spark, path).where(~F.col("is_header"))
-        return records.select(F.lit(side).alias("split"), names.alias("field_names"), fields.fields.alias("field_values"))
+        return records.select(F.lit(side).alias("split"), names, fields.fields.alias("field_values"))
 
     return listed("train", folders.train).unionByName(listed("test", folders.test))
 

@@ -95,7 +95,7 @@ class ResultTable:
         return self._parts(latest, self._between(latest, start, end)).where(in_range(self.time_column, start, end))
 
     def parts_around(self, rows: DataFrame) -> DataFrame:
-        """What was written for the stretch of each period that ``rows`` cover. Other files and row groups are skipped."""
+        """What was written for the times that ``rows`` cover. Other files and row groups are skipped."""
         bounds = (F.unix_micros(bound(self.time_column)) for bound in (F.min, F.max))
         covered = self._with_period(rows).groupBy("period").agg(*bounds).collect()
         start = EPOCH + timedelta(microseconds=min((first for _, first, _ in covered), default=0))
@@ -170,7 +170,8 @@ class ResultTable:
                 return rows, ()
             periods = ["0"]
             if self.time_column:
-                periods = [str(row.period) for row in self._with_period(rows.persist()).select("period").distinct().collect()]
+                touched = self._with_period(rows.persist()).select("period").distinct()
+                periods = [str(row.period) for row in touched.collect()]
             return with_stored(self._read(previous, periods)).select(*rows.columns), periods
 
         try:

@@ -67,7 +67,8 @@ def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
     """
     for width in _WIDTHS:
         records = stage_table(_fields_by_position(spark, path, width), "records")
-        headers = records.groupBy("file").agg(F.min("number").alias("first"), F.min_by("fields", "number").alias("header"))
+        header = F.min_by("fields", "number").alias("header")
+        headers = records.groupBy("file").agg(F.min("number").alias("first"), header)
         # A header that comes near the width may go on beyond it.
         if headers.where(F.size("header") > width // 2).isEmpty():
             break

@@ -54,7 +54,7 @@ def start_notifications(
     grid: Grid = GRID,
     lateness: timedelta = timedelta(0),
 ) -> StreamingQuery:
-    """At every multiple of ``interval``, publish one message with all alerts that fire or were resolved since the last."""
+    """At every multiple of ``interval``, publish one message with all firing and newly resolved alerts."""
     if interval < grid.step or interval % grid.step:
         raise ValueError("the sending interval must be a multiple of the step")
     every = interval // grid.step

@@ -19,7 +19,7 @@ from tests.support import at, records, stored, tuples
 @pytest.fixture
 def run(spark, small_data_dir, tmp_path, monkeypatch):
     """Runs a command line in which ``{data}`` is the dataset and ``{out}`` a scratch folder."""
-    monkeypatch.setattr("staylens.cli.build_session", lambda *_: spark)
+    monkeypatch.setattr("staylens.cli.arguments.build_session", lambda *_: spark)
     (tmp_path / "raw").mkdir()
     for file in stored(small_data_dir, "review_files"):
         (tmp_path / "raw" / file["file_name"]).write_bytes(file["csv_text"].encode())

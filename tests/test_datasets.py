@@ -76,8 +76,10 @@ def test_each_file_is_profiled_on_its_own(spark, tmp_path, archived):
         header="a",
         nothing="\n",
     )
-    texts = frame(spark, [(f.name, f.read_bytes().decode()) for f in Path(path).iterdir()], "file_name string, csv_text string")
-    assert tuples(profile_columns(texts) if archived else profile_records(text_files.read_csv_records(spark, path))) == [
+    files = [(file.name, file.read_bytes().decode()) for file in Path(path).iterdir()]
+    texts = frame(spark, files, "file_name string, csv_text string")
+    profile = profile_columns(texts) if archived else profile_records(text_files.read_csv_records(spark, path))
+    assert tuples(profile) == [
         ("header.csv", 1, "a", "string", 0, 0),
         ("long.csv", 1, "a", "string", 1, 0),
         ("numbers.csv", 1, "a", "bigint", 2, 0),
@@ -198,7 +200,7 @@ def test_columns_are_matched_by_name_across_files(spark, tmp_path):
     }
     raw = folder_with(tmp_path, **files)
     folders = split_by_header(spark, raw, str(tmp_path / "out"), test_share=1)
-    written = [record for file in Path(folders.test).glob("*.csv") for record in named_fields(file.read_bytes().decode())]
+    written = [row for file in Path(folders.test).glob("*.csv") for row in named_fields(file.read_bytes().decode())]
     assert Counter(written) == Counter(record for text in files.values() for record in named_fields(text))
     assert {"review", "hotel no.", "split", "rating"} - set(spark.read.json(folders.unlabelled).columns) == {"rating"}
 

@@ -129,10 +129,12 @@ def test_a_pasted_review_is_taken_literally(spark):
 def test_every_invalid_record_is_recovered_or_lost(spark, dataset):
     payloads = {(row["msg_partition"], row["msg_offset"]): row["msg_value"] for row in stored(dataset, "review_topic")}
     rows = tuples(queries.review_recovery_job(spark, dataset))
-    assert [row[:3] for row in rows] == [row[:3] for row in tuples(run_sql(dataset, messages_sql.REJECTED_REVIEW_MESSAGES))]
+    invalid = tuples(run_sql(dataset, messages_sql.REJECTED_REVIEW_MESSAGES))
+    assert [row[:3] for row in rows] == [row[:3] for row in invalid]
     for partition, offset, _, status, review, new_value in rows:
         assert review == brute_force.pasted_review(payloads[partition, offset])
-        assert (status, json.loads(new_value or "null")) == (("recovered", {"review": review}) if review else ("lost", None))
+        assert status == ("recovered" if review else "lost")
+        assert json.loads(new_value or "null") == (review and {"review": review})
 
 
 def test_republished_messages_hold_what_was_readable(spark, dataset):

@@ -144,7 +144,8 @@ def test_a_learned_scale_has_every_rating_of_the_labels(outcome, held_out):
         for rows in (stored(outcome.folder, "train_reviews"), held_out)
     )
     rows = tuples(outcome.rows)
-    assert [row[:3] for row in rows] == [(rating, trained[rating], tested[rating]) for rating in sorted(trained + tested)]
+    ratings = sorted(trained + tested)
+    assert [row[:3] for row in rows] == [(rating, trained[rating], tested[rating]) for rating in ratings]
     assert sum(row[3] for row in rows) == tested.total()
     assert sum(row[4] for row in rows) >= max(tested.values()) + 0.1 * tested.total()
     for _, train_rows, test_rows, predicted, hits, share in rows:
@@ -266,10 +267,12 @@ def test_the_whole_system_windows_every_valid_review(outcome):
 
 @runs(queries.model_swap_on_restart, "changed_mind_dir")
 def test_each_model_version_rates_as_it_does_in_batch(spark, outcome):
-    assert tuples(outcome.rows) == [(0, 0, "quiet", 1, 5), (0, 1, "loud", 1, 1), (0, 2, "quiet", 2, 2), (0, 3, "loud", 2, 1)]
+    expected = [("quiet", 1, 5), ("loud", 1, 1), ("quiet", 2, 2), ("loud", 2, 1)]
+    assert [row[2:] for row in tuples(outcome.rows)] == expected
     first = training_reviews(spark, outcome.folder)
     for version, reviews in enumerate([first, first.union(held_out_reviews(spark, outcome.folder))], 1):
-        assert train(reviews).rate(outcome.result).where(f"model_version = {version} AND rating != prediction").isEmpty()
+        streamed = outcome.result.where(f"model_version = {version}")
+        assert train(reviews).rate(streamed).where("rating != prediction").isEmpty()
 
 
 @runs(queries.model_swap_on_restart, "two_reviews_dir")

@@ -81,7 +81,8 @@ def test_alerts_over_a_range_equal_those_of_the_whole_history(spark, awkward_dir
 
 def test_evaluating_a_range_again_replaces_only_its_own_alerts(spark, tmp_path):
     def evaluate(is_up, **bounds):
-        evaluate_alerts(samples(spark, [sample(s, is_up, "up") for s in range(0, 1201, 60)]), table, grid=Grid(**bounds))
+        scrapes = samples(spark, [sample(seconds, is_up, "up") for seconds in range(0, 1201, 60)])
+        evaluate_alerts(scrapes, table, grid=Grid(**bounds))
         return tuples(read_table(spark, table).select("ts", "active_at", "state"))
 
     table = str(tmp_path / "alerts")
@@ -96,7 +97,8 @@ def test_a_view_shows_the_sizes_of_the_whole_history(spark, data_dir):
     view = view_dashboard(spark, f"{data_dir}/metric_samples.parquet", "disk", "prod", timedelta(minutes=2), at(60))
     whole = disk_panels(load(spark, data_dir, "metric_samples").where(series.matching(env="prod")))
     assert view.select("panel", "ts").distinct().count() == 3 * 8
-    assert_same_rows(view.drop("current_bytes"), whole.drop("current_bytes").where(F.col("ts").between(at(-45), at(60))))
+    same_instants = whole.where(F.col("ts").between(at(-45), at(60)))
+    assert_same_rows(view.drop("current_bytes"), same_instants.drop("current_bytes"))
 
 
 @pytest.mark.parametrize("query", [metrics.resample_series, dashboards.review_dashboard])
@@ -151,10 +153,11 @@ def test_recording_again_replaces_the_rules_own_samples(spark, tmp_path):
 def test_recording_other_series_keeps_those_recorded_before(spark, tmp_path):
     table = str(tmp_path / "recorded")
     for instance, mode, slope in [("a", "idle", 1), ("b", "idle", 2), ("a", "user", 3), ("a", "idle", 4)]:
-        rows = [sample(s, 1000 + slope * s, "node_cpu_seconds_total", instance, [("mode", mode)]) for s in range(0, 301, 30)]
-        record_rule(samples(spark, rows), table)
-    recorded = series.shown(read_table(spark, table)).where(F.col("ts") == at(300)).select("instance", "label_text", "val")
-    assert tuples(recorded) == [("a", "mode=idle", 4), ("a", "mode=user", 3), ("b", "mode=idle", 2)]
+        names = ("node_cpu_seconds_total", instance, [("mode", mode)])
+        record_rule(samples(spark, [sample(s, 1000 + slope * s, *names) for s in range(0, 301, 30)]), table)
+    recorded = series.shown(read_table(spark, table)).where(F.col("ts") == at(300))
+    expected = [("a", "mode=idle", 4), ("a", "mode=user", 3), ("b", "mode=idle", 2)]
+    assert tuples(recorded.select("instance", "label_text", "val")) == expected
 
 
 def test_an_empty_static_label_wins_its_clash_and_is_left_out(spark):

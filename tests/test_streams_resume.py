@@ -109,11 +109,11 @@ def test_table_kept_from_a_topic(spark, awkward_dir, crashing_replay, table, pro
 
 
 def test_every_review_is_rated_once_and_as_in_batch(spark, awkward_dir, crashing_replay, table, progress, tmp_path):
-    model, ratings = train(load(spark, awkward_dir, "train_reviews"), TrainingSettings(max_iterations=5)), FolderTopic(spark, table)
-    save_model(spark, model, f"{tmp_path}/model")
-    envelopes = load(spark, awkward_dir, "review_topic")
+    model = train(load(spark, awkward_dir, "train_reviews"), TrainingSettings(max_iterations=5))
+    envelopes, ratings, saved = load(spark, awkward_dir, "review_topic"), FolderTopic(spark, table), f"{tmp_path}/model"
+    save_model(spark, model, saved)
     crashing_replay(
-        envelopes, at_random(), lambda path: start_scoring(f"{tmp_path}/model", FolderTopic(spark, path), ratings, progress)
+        envelopes, at_random(), lambda path: start_scoring(saved, FolderTopic(spark, path), ratings, progress)
     )
     streamed = messages.decode_rated(ratings.read(*PROVENANCE)).select("source_partition", "source_offset", "rating")
     in_batch = model.rate(messages.decode_reviews(envelopes)).select("msg_partition", "msg_offset", "prediction")
@@ -133,15 +133,17 @@ def test_the_scoring_balance_counts_nothing_twice(spark, awkward_dir, crashing_r
     assert_same_rows(read_table(spark, table), expected)
 
 
-def test_each_invalid_record_is_recovered_or_quarantined_once(spark, data_dir, crashing_replay, table, progress, tmp_path):
+def test_a_record_is_recovered_or_quarantined_once(spark, data_dir, crashing_replay, table, progress, tmp_path):
     envelopes, target = load(spark, data_dir, "review_topic"), FolderTopic(spark, f"{tmp_path}/recovered")
     crashing_replay(
         envelopes, at_random(), lambda path: ingest.start_recovery(FolderTopic(spark, path), target, table, progress)
     )
-    invalid = [(row[0], brute_force.pasted_review(row[0])) for row in tuples(messages.rejected_reviews(envelopes)[["msg_value"]])]
+    payloads = tuples(messages.rejected_reviews(envelopes).select("msg_value"))
+    invalid = [(payload, brute_force.pasted_review(payload)) for (payload,) in payloads]
     recovered = tuples(messages.decode_reviews(target.read().where("msg_key IS NULL")).select("review"))
     assert recovered == sorted((review,) for _, review in invalid if review) != []
-    assert tuples(read_table(spark, table).select("msg_value")) == [(payload,) for payload, review in invalid if not review]
+    lost = tuples(read_table(spark, table).select("msg_value"))
+    assert lost == [(payload,) for payload, review in invalid if not review]
 
 
 def test_quarantine_keeps_payloads_untouched(spark, awkward_dir, table, progress):
@@ -275,7 +277,7 @@ def test_metric_store(spark, awkward_dir, crashing_replay, table, progress):
     assert_same_rows(series.shown(metric_store.read_store(spark, table, day)), store.where(F.col("sample_date") == day))
 
 
-def test_a_live_rule_records_each_instant_once_beside_other_series(spark, awkward_dir, crashing_replay, table, progress):
+def test_each_instant_is_recorded_once_beside_other_series(spark, awkward_dir, crashing_replay, table, progress):
     samples = load(spark, awkward_dir, "metric_samples").where(series.matching(CPU_RULE.counter))
     record_rule(samples, table, RecordingRule("other", CPU_RULE.counter, ["job"]))
     before = tuples(read_table(spark, table))

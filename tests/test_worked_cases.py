@@ -80,14 +80,21 @@ def at_midnight(outcome):
 
 @runs(dashboards.review_dashboard, "worked_dir")
 def test_processing_time_is_charted_in_seconds(outcome):
-    assert at_midnight(outcome) == {("processing_seconds", "reviews", "app", "", 1.5), ("rating", "reviews", "app", "", 4.25)}
+    assert at_midnight(outcome) == {
+        ("processing_seconds", "reviews", "app", "", 1.5),
+        ("rating", "reviews", "app", "", 4.25),
+    }
 
 
 @runs(dashboards.disk_usage_dashboard, "worked_dir")
 def test_disk_usage_is_ranked_within_each_environment(outcome):
     assert at_midnight(outcome) == {
-        *[("topic", "prod", "reviews", 210, 1), ("topic", "prod", "ratings", 10, 2), ("topic", "test", "reviews", 7, 1)],
-        *[("broker", "prod", "b1", 110, 1), ("broker", "prod", "b2", 110, 2), ("broker", "test", "b9", 7, 1)],
+        ("topic", "prod", "reviews", 210, 1),
+        ("topic", "prod", "ratings", 10, 2),
+        ("topic", "test", "reviews", 7, 1),
+        ("broker", "prod", "b1", 110, 1),
+        ("broker", "prod", "b2", 110, 2),
+        ("broker", "test", "b9", 7, 1),
     }
 
 
@@ -139,7 +146,8 @@ def test_only_used_memory_is_charted(outcome):
 
 @runs(dashboards.compute_cluster_dashboard, "worked_dir")
 def test_a_series_is_current_at_its_last_instant(outcome):
-    assert {row[2:] for row in at_midnight(outcome)} == {("w1", "group=spark", 6, False), ("w2", "group=spark", 2, True)}
+    charted = {row[2:] for row in at_midnight(outcome)}
+    assert charted == {("w1", "group=spark", 6, False), ("w2", "group=spark", 2, True)}
 
 
 @runs(metrics.target_availability, "worked_dir")
