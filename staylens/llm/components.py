@@ -41,7 +41,7 @@ def connected_components(links: DataFrame, links_at_once: int = _LINKS_AT_ONCE)
     """
     while True:
         dealt = links.repartition("node").sortWithinPartitions("node")
-        links = materialize(dealt.mapInArrow(lambda batches: _contract(batches, links_at_once), LINK))
+        links = materialize(dealt.mapInArrow(lambda batches: _small_stars(batches, links_at_once), LINK))
         if _are_stars(links):
             return links
         parents = links.groupBy("node").agg(F.min("root")).toDF("root", "parent")
@@ -49,7 +49,7 @@ def connected_components(links: DataFrame, links_at_once: int = _LINKS_AT_ONCE)
         links = links.select("node", F.coalesce("parent", "root").alias("root"))
 
 
-def _contract(batches: Iterable[pa.RecordBatch], links_at_once: int) -> Iterator[pa.RecordBatch]:
+def _small_stars(batches: Iterable[pa.RecordBatch], links_at_once: int) -> Iterator[pa.RecordBatch]:
     held = []
     for batch in rebatched(batches, links_at_once):
         links = pa.concat_batches([*held, batch])

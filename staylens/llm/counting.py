@@ -33,7 +33,8 @@ def count_keys(texts: DataFrame, keys_of: Callable[[pa.Array], np.ndarray], purp
 
     partial = texts.mapInArrow(count, "key bigint, occurrences bigint")
     # Tasks have added up their keys already, so Spark need not try again before the shuffle.
-    return stage_table(partial.repartition("key").groupBy("key").agg(F.sum("occurrences").alias("occurrences")), purpose)
+    totals = partial.repartition("key").groupBy("key").agg(F.sum("occurrences").alias("occurrences"))
+    return stage_table(totals, purpose)
 
 
 def _added(

@@ -34,7 +34,7 @@ class Block:
         """No value is further than this from the nearest anchor."""
         return min(self.threshold, 1)
 
-    def parity_checks(self) -> list[int]:
+    def parity_masks(self) -> list[int]:
         """Masks in each of which an anchor has an even number of ones."""
         count = (self.width + 1).bit_length() - 1 if self.radius else 0
         return [
@@ -43,7 +43,7 @@ class Block:
 
     def flips(self) -> list[list[int]]:
         """For each syndrome, all ways to an anchor within the radius plus the threshold; the way home is first."""
-        checks = self.parity_checks()
+        checks = self.parity_masks()
         ways = [[] for _ in range(1 << len(checks))]
         for distance in range(self.radius + self.threshold + 1):
             for bits in combinations(range(self.width), distance):
@@ -58,7 +58,7 @@ class Block:
     def flips_of(self, value: Column) -> Column:
         """The array of :meth:`flips` for a value's syndrome."""
         syndrome = F.lit(0)
-        for check, mask in enumerate(self.parity_checks()):
+        for check, mask in enumerate(self.parity_masks()):
             syndrome += F.shiftleft(F.bit_count(value.bitwiseAND(_signed(mask))) % 2, check)
         ways = ", ".join(f"array({', '.join(f'{_signed(flip)}L' for flip in flips)})" for flips in self.flips())
         return F.expr(f"array({ways})")[syndrome]

@@ -83,12 +83,16 @@ class Sampler:
             spans = spans[sizes[spans] >= reached]
             nodes = first_nodes[spans] + reached
             pieces = longest[nodes]
-            forward[nodes] = forward[nodes - self._sizes[pieces]] + self._scores[pieces]
+            forward[nodes] = self._weight_through(forward, nodes, pieces)
             while len(more := np.flatnonzero(self._lexicon.shorter[pieces] >= 0)):
                 nodes, pieces = nodes[more], self._lexicon.shorter[pieces[more]]
-                forward[nodes] = np.logaddexp(forward[nodes], forward[nodes - self._sizes[pieces]] + self._scores[pieces])
+                forward[nodes] = np.logaddexp(forward[nodes], self._weight_through(forward, nodes, pieces))
         return longest, forward, first_nodes + sizes
 
+    def _weight_through(self, forward: np.ndarray, nodes: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+        """The log weight of the paths that reach each node by the given piece."""
+        return forward[nodes - self._sizes[pieces]] + self._scores[pieces]
+
     def _longest_pieces(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The longest piece that ends with each byte of the spans; the byte's own piece where there is none."""
         longest = self._lexicon.byte_pieces[data]
@@ -110,7 +114,7 @@ class Sampler:
         chosen = longest[nodes]
         drawing, pieces = np.arange(len(nodes)), chosen.copy()
         while len(drawing):
-            draws = draws - np.exp(forward[nodes - self._sizes[pieces]] + self._scores[pieces] - forward[nodes])
+            draws = draws - np.exp(self._weight_through(forward, nodes, pieces) - forward[nodes])
             pieces = self._lexicon.shorter[pieces]
             passed = np.flatnonzero((draws >= 0) & (pieces >= 0))
             drawing, nodes, draws, pieces = drawing[passed], nodes[passed], draws[passed], pieces[passed]

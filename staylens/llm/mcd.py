@@ -36,7 +36,7 @@ def with_robust_distance(
     tolerance: float = 0.01,
     broadcast_numbers: int = BROADCAST_NUMBERS,
 ) -> DataFrame:
-    """Add ``distance``, the Mahalanobis distance of the array ``vector`` from the estimate of its ``group``.
+    """Add ``distance``, the Mahalanobis distance of the finite ``vector`` from the estimate of its ``group``.
 
     ``points`` is read once for each step, so it should be stored. Each estimate rests on ``support`` of its
     group, and is final once a step lowers the log of its determinant by less than ``tolerance``. The
@@ -56,7 +56,7 @@ def with_robust_distance(
             joined = salted_lookup(points, against, "group", F.struct(*points.columns)).dropna(subset="centre")
         return joined.withColumn("distance", _distance(size))
 
-    improving = F.col("gain") >= tolerance
+    improving = F.nanvl("gain", F.lit(0.0)) >= tolerance
     while not estimates.where(improving).isEmpty():
         concentrated = _concentrate(measured(estimates.where(improving)), least_spreads, support)
         estimates = materialize(concentrated.unionByName(estimates.where(~improving)))
@@ -109,7 +109,10 @@ def _concentrate(points: DataFrame, least_spreads: Sequence[float], support: flo
         bands.withColumn("part", F.least((wanted - nearer) / F.col("count"), F.lit(1.0)))
         .where(F.col("part") > 0)
         .groupBy("group")
-        .agg(F.min("before").alias("before"), *(F.expr(f"sum(part * {m}) / sum(part * count)").alias(m) for m in moments))
+        .agg(
+            F.min("before").alias("before"),
+            *(F.expr(f"sum(part * {name}) / sum(part * count)").alias(name) for name in moments),
+        )
     )
 
     def covariance(i: int, j: int) -> str:

@@ -11,12 +11,13 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from staylens.llm.buffers import list_array, offsets_of, ragged, run_starts
 from staylens.llm.hnsw import Graph
 
+_INDEX = "dimension int, shard int, degree int, node int, ids array<bigint>, vector {vector}, neighbours array<int>"
 _QUERIES_AT_ONCE = 512
 
 
@@ -39,10 +40,9 @@ def build_index(
         raise ValueError("need degree >= 2, beam_width >= degree and shard_size >= 1")
     rows = _usable(vectors, id_col, vector_col)
     shards = max(1, math.ceil(vectors.count() / shard_size))
-    vector_type = rows.schema["vector"].dataType.simpleString()
-    schema = f"dimension int, shard int, degree int, node int, ids array<bigint>, vector {vector_type}, neighbours array<int>"
+    schema = _INDEX.format(vector=rows.schema["vector"].dataType.simpleString())
     return (
-        rows.withColumn("shard", F.pmod(F.xxhash64("id", "vector"), F.lit(shards)).cast("int"))
+        rows.withColumn("shard", _lot(shards))
         .repartitionById(shards, "shard")
         .groupBy("dimension", "shard")
         .applyInArrow(lambda shard: _index_shard(shard, degree, beam_width), schema)
@@ -67,17 +67,15 @@ def search(
     asked = _usable(queries, id_col, vector_col)
     shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
     blocks = max(1, math.ceil(queries.count() / block_size))
-    block = F.pmod(F.xxhash64("id", "vector"), F.lit(blocks))
+    tasks = min(shards * blocks, 8 * index.sparkSession.sparkContext.defaultParallelism)
 
-    def dealt(rows: DataFrame) -> DataFrame:
-        tasks = min(shards * blocks, 8 * index.sparkSession.sparkContext.defaultParallelism)
+    def copied(rows: DataFrame, to_each: str, count: int) -> GroupedData:
         task = F.pmod(F.col("block").cast("bigint") * shards + F.col("shard"), F.lit(tasks)).cast("int")
-        return rows.withColumn("task", task).repartitionById(tasks, "task")
+        copies = rows.withColumn(to_each, F.explode(F.sequence(F.lit(0), F.lit(count - 1)))).withColumn("task", task)
+        return copies.repartitionById(tasks, "task").groupBy("task", "dimension", "shard", "block")
 
-    keys = ("task", "dimension", "shard", "block")
-    nodes = dealt(index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
-    visits = dealt(asked.select("*", block.cast("int").alias("block"), F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard")))
-    found = nodes.groupBy(*keys).cogroup(visits.groupBy(*keys)).applyInArrow(
+    nodes, visits = copied(index, "block", blocks), copied(asked.withColumn("block", _lot(blocks)), "shard", shards)
+    found = nodes.cogroup(visits).applyInArrow(
         lambda shard, visitors: _search_shard(shard, visitors, k, max(beam_width, k + 1)),
         "query_id bigint, id bigint, score double",
     )
@@ -98,6 +96,10 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return rows.where(F.col("id").isNotNull() & finite & has_direction).withColumn("dimension", F.size("vector"))
 
 
+def _lot(lots: int) -> Column:
+    return F.pmod(F.xxhash64("id", "vector"), F.lit(lots)).cast("int")
+
+
 def _matrix(rows: pa.Table) -> np.ndarray:
     return pc.list_flatten(rows["vector"]).to_numpy().reshape(rows.num_rows, -1)
 

@@ -142,7 +142,7 @@ def _words_in_equal_windows(ordered: Column) -> Column:
         return (item.window == F.get(ordered, place - 1).window) | (item.window == F.get(ordered, place + 1).window)
 
     def covered(starts: Column) -> Column:
-        added = F.transform(starts, lambda start, place: F.least(F.get(starts, place + 1) - start, F.lit(REPEAT_WINDOW)))
-        return F.aggregate(added, F.lit(0), lambda total, words: total + words)
+        gaps = F.transform(starts, lambda start, place: F.get(starts, place + 1) - start)
+        return F.aggregate(gaps, F.lit(0), lambda total, gap: total + F.least(gap, F.lit(REPEAT_WINDOW)))
 
     return _let(F.sort_array(F.filter(ordered, has_twin).start), covered)

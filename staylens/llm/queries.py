@@ -85,7 +85,8 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash, and the first document that it reaches by steps of at most four bits."""
-    groups = simhash.near_duplicate_groups(documents(spark, data_dir), simhash.Nearness(shingle_words=4, max_distance=4))
+    nearness = simhash.Nearness(shingle_words=4, max_distance=4)
+    groups = simhash.near_duplicate_groups(documents(spark, data_dir), nearness)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 

@@ -81,7 +81,8 @@ def assign_shards(
 
     def edit(_draft: str, previous: Commit | None) -> Notes:
         shard_of = np.array(_slot_map(previous).shard_of) if previous else np.full(virtual_slots, shard_count)
-        return {"shard_count": shard_count, "shard_of": rebalance(shard_of, loads[:, 0], shard_count, tolerance).tolist()}
+        edited = rebalance(shard_of, loads[:, 0], shard_count, tolerance)
+        return {"shard_count": shard_count, "shard_of": edited.tolist()}
 
     slot_map = _slot_map(folder.commit(edit))
     places = F.broadcast(docs.sparkSession.createDataFrame(_first_positions(slot_map, loads[:, 1])))

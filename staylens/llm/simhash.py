@@ -38,7 +38,7 @@ class Nearness:
 
     The other two only shape the work. A tile holds about ``tile_size`` fingerprints. At distance 4, a
     ``block_threshold`` of 1 sends each fingerprint to 39 anchors, where one pair in 20,000 meets. With 2,
-    which pays from some hundred million texts, it is 276 anchors and one pair in 350,000.
+    which pays from some hundred million texts, it is 269 anchors and one pair in 600,000.
     """
 
     shingle_words: int = 4
@@ -113,7 +113,8 @@ def links(rows: DataFrame, nearness: Nearness = NEAR) -> DataFrame:
 
     # Residents fill a row of the anchor's tiles and visitors a column, so any two meet in one tile.
     own = F.pmod(F.xxhash64("fingerprint"), "parts")
-    row, column = F.when(F.col("visits"), F.col("other")).otherwise(own), F.when(F.col("visits"), own).otherwise(F.col("other"))
+    row = F.when(F.col("visits"), F.col("other")).otherwise(own)
+    column = F.when(F.col("visits"), own).otherwise(F.col("other"))
     max_distance = nearness.max_distance
     return (
         with_parts(replicas, sizes, "anchor", nearness.tile_size)

@@ -52,7 +52,7 @@ def remove_repeats(
         raise ValueError("window and anchor_words must be positive")
     anchor_words = min(anchor_words, window)
     unnamed = F.shiftrightunsigned(F.xxhash64(text_col), 2) + (1 << 62)
-    # Both joins below read this one shuffle of the texts.
+    # Both joins below are on this table as it is, so Spark shuffles it once.
     texts = docs.select(
         F.col(id_col).alias("id"),
         F.coalesce(F.col(id_col).cast("bigint"), unnamed).alias("doc"),
@@ -141,7 +141,8 @@ def _shared_passages(batches: Iterable[pa.RecordBatch], window: int, anchor_word
 
         text, start, size = cuts.text[shared], cuts.start[shared], cuts.size[shared]
         doc, digest = rows["doc"].to_numpy()[text], rows["digest"].to_numpy()[text]
-        yield passage_rows(cuts.anchor[shared], doc, digest, start, size, words.phrases(words.firsts[text] + start, size))
+        phrases = words.phrases(words.firsts[text] + start, size)
+        yield passage_rows(cuts.anchor[shared], doc, digest, start, size, phrases)
 
 
 def _remainders(texts: pa.Array, digests: pa.Array, repeats: pa.Array) -> pa.Array:
@@ -164,9 +165,10 @@ def _remainder(texts: pa.Array, digests: pa.Array, repeats: pa.Array) -> pa.Arra
     runs = run_starts(text, removed)
     starts, stops = runs[removed[runs]], np.append(runs, len(text))[1:][removed[runs]]
     first = words.firsts[text[starts]]
+    spans = struct_array(start=starts - first, stop=stops - first)
     return struct_array(
         text=pc.ascii_rtrim(kept, " "),
         n_words=words.counts(),
         n_removed=words.counts() - np.diff(kept_before),
-        removed=list_array(struct_array(start=starts - first, stop=stops - first), np.searchsorted(starts, words.firsts)),
+        removed=list_array(spans, np.searchsorted(starts, words.firsts)),
     )

@@ -100,8 +100,8 @@ def _fits(rule: Rule) -> Column:
 
 def _with_grams(rows: DataFrame) -> DataFrame:
     """Add ``host``, ``path`` and their ``grams``, which are marked by the part that they come from."""
-    url = F.coalesce("url", F.lit(""))
-    parts = {"host": ascii_lower(F.regexp_extract(url, _HOST_AND_PATH, 1)), "path": F.regexp_extract(url, _HOST_AND_PATH, 2)}
+    host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, group) for group in (1, 2))
+    parts = {"host": ascii_lower(host), "path": path}
 
     def grams(part: str) -> Column:
         framed = F.concat(F.lit("^"), part, F.lit("$"))

@@ -52,7 +52,8 @@ def test_blocks_fall_between_release_and_deadline_until_a_source_runs_out(docs):
 
 def test_the_order_follows_the_seed_and_not_the_layout(docs):
     order = [row["doc_id"] for row in records(mixing.mix(docs.repartition(5), WEIGHTS))]
-    assert order == [row[1] for row in tuples(mixing.interleave(docs, WEIGHTS).where("on_target")["position", "doc_id"])]
+    placed = mixing.interleave(docs, WEIGHTS).where("on_target")
+    assert order == [doc_id for _, doc_id in tuples(placed.select("position", "doc_id"))]
     assert order != [row["doc_id"] for row in records(mixing.mix(docs, WEIGHTS, seed=1))]
 
 

@@ -1,5 +1,6 @@
 """The corpus pipeline: each stage's decisions take effect, and odd rows get through."""
 
+import math
 import re
 from collections import Counter
 
@@ -29,8 +30,9 @@ def test_each_stage_does_its_work_on_what_the_one_before_kept(spark, data_dir):
     assert with_secrets and with_secrets <= {doc_id for doc_id, row in masked.items() if "SECRET>" in row["text"]}
     assert all(row == unique[doc_id] for doc_id, row in masked.items() if "SECRET>" not in row["text"])
     assert all(row["n_chars"] == len(row["text"]) for row in masked.values())
-    sizes = Counter(row["source"] for row in mixed.values())
-    assert max(sizes.values()) < 3.5 * len(masked) / len(sizes)
+    before, after = (Counter(row["source"] for row in rows.values()) for rows in (masked, mixed))
+    most_blocks = math.ceil(3 * sum(math.ceil(size / 8) for size in before.values()) / len(before))
+    assert after == {**before, "crawl": 8 * most_blocks}
     decoded = pieces.decode(tables[-1], pieces.load_lexicon())
     assert dict(tuples(decoded.select("doc_id", "text"))) == {doc_id: row["text"] for doc_id, row in mixed.items()}
     in_order = [row["doc_id"] for row in records(corpus_pipeline.mix_sources(spark, tables[3], data_dir))]

@@ -25,7 +25,8 @@ def plain_groups(points, max_distance=4):
         frontier = [] if first in group else [first]
         while frontier:
             group[reached := frontier.pop()] = first
-            near = (other for other, point in enumerate(points) if (point ^ points[reached]).bit_count() <= max_distance)
+            distances = ((point ^ points[reached]).bit_count() for point in points)
+            near = (other for other, distance in enumerate(distances) if distance <= max_distance)
             frontier = list({*frontier, *near} - group.keys())
     return [group[number] for number in range(len(points))]
 

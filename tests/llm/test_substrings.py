@@ -45,11 +45,11 @@ def test_matching_statistics_are_the_longest_earlier_suffixes(passages):
     stamps, sizes = np.arange(len(symbols)), np.array([len(passage) for passage in passages])
     starts = np.repeat(np.cumsum(sizes) - sizes, sizes)
     found = FmIndex(symbols, stamps, sizes).matching_statistics(symbols, stamps, starts, stamps + 1)
-    expected = [
-        max(size for size in range(stop + 1) if own[stop - size : stop] in "|".join([*passages[:number], own[: stop - 1]]))
-        for number, own in enumerate(passages)
-        for stop in range(1, len(own) + 1)
-    ]
+    expected = []
+    for number, own in enumerate(passages):
+        for stop in range(1, len(own) + 1):
+            earlier = "|".join([*passages[:number], own[: stop - 1]])
+            expected.append(max(size for size in range(stop + 1) if own[stop - size : stop] in earlier))
     assert found.tolist() == expected
 
 
