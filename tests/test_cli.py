@@ -8,7 +8,7 @@ import pytest
 
 from staylens.cli import build_parser, main
 from staylens.operators.gauges import MESSAGE_COUNTER
-from staylens.operators.messages import decode_rated, decode_statistics
+from staylens.operators.messages import decode_rated, decode_reviews, decode_statistics
 from staylens.sources.models import load_model
 from staylens.sources.tables import read_table
 from staylens.sources.topics import FolderTopic
