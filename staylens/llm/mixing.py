@@ -27,7 +27,7 @@ BLOCK_SIZE = 8
 # The longest period, which bounds both the number of sources and what is broadcast.
 MAX_PERIOD = 1 << 16
 # Each source is sorted in 2 ** this many ranges of its shuffled order.
-_RANGE_BITS = 14
+_RANGE_BITS = 16
 
 Weights = Mapping[str | None, float]
 
@@ -102,17 +102,15 @@ def interleave(
     lacking = sizes.groupBy("source").agg(_block_count(block_size).alias("block"))
     horizon = with_slot(lacking).agg(F.min("slot")).first()[0] or 0
 
-    draw = F.shiftrightunsigned("draw", 1)
-    laid_out = running(rows, draw, {"end": total("size")}, ["source"], block_size=1 << 63 - _RANGE_BITS)
     results = {
         "target_share": F.col("weight") / period,
         "release": F.expr(f"block * {period} div weight"),
         "deadline": F.expr(f"((block + 1) * {period} + weight - 1) div weight"),
-        "position": F.expr(f"slot * {block_size} + (end - size) % {block_size}"),
+        "position": F.expr(f"slot * {block_size} + offset % {block_size}"),
         "on_target": F.coalesce(F.col("slot") < horizon, F.lit(False)),
         "block": F.when(F.col("weight").isNotNull(), F.col("block")),
     }
-    placed = with_slot(laid_out.withColumn("block", F.expr(f"(end - size) div {block_size}"))).withColumns(results)
+    placed = with_slot(_with_offsets(rows).withColumn("block", F.expr(f"offset div {block_size}"))).withColumns(results)
     return unpacked(placed, "target_share", "block", "release", "deadline", "slot", "position", "on_target")
 
 
@@ -162,6 +160,16 @@ def period_order(turns: Sequence[int]) -> list[int]:
     return order
 
 
+def _with_offsets(rows: DataFrame) -> DataFrame:
+    """Add ``offset``, the size of all rows of the same source that were drawn before. No task sorts a whole source."""
+    rows, keys = rows.withColumn("range", F.shiftright("draw", 64 - _RANGE_BITS)), ["source", "range"]
+    sizes = rows.groupBy(*keys).agg(F.sum("size").alias("size"))
+    ranges = running(sizes, F.col("range"), {"end": total("size")}, ["source"], block_size=1 << _RANGE_BITS // 2)
+    starts = ranges.select(*keys, (F.col("end") - F.col("size")).alias("start"))
+    earlier = Window.partitionBy(*keys).orderBy("draw").rowsBetween(Window.unboundedPreceding, -1)
+    return rows.join(starts, keys).withColumn("offset", F.col("start") + F.zeroifnull(F.sum("size").over(earlier)))
+
+
 def _timetable(turns: Sequence[int]) -> pa.Table:
     order = period_order(turns)
     slots = sorted(range(len(order)), key=order.__getitem__)
