@@ -39,7 +39,7 @@ def header_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_labelled_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the raw deliveries, with whether training can use it."""
-    records = text_files.read_deliveries(spark, delivery_folder(spark, data_dir))
+    records = text_files.read_deliveries(spark, delivery_folder(spark, data_dir, keep_names=True))
     return records.withColumn("status", record_status())
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from staylens.operators.classifier import RatingModel, train
 from staylens.sources.dataset import MAX_BATCH_BYTES, load_spread, stream_parquet, table_path
 from staylens.sources.schemas import SAMPLE
-from staylens.sources.text_files import unpack_deliveries
+from staylens.sources.text_files import unpack_deliveries, unpack_unnamed
 from staylens.sources.topics import FolderTopic
 from staylens.sources.workspace import new_workspace
 from staylens.streaming.replay import replay, time_slice
@@ -51,10 +51,10 @@ def stream_in_time_order(samples: DataFrame, start: Callable[..., StreamingQuery
     replay(samples, halves, lambda path: start(stream_parquet(spark, path, SAMPLE), output, progress))
 
 
-def delivery_folder(spark: SparkSession, data_dir: str) -> str:
+def delivery_folder(spark: SparkSession, data_dir: str, keep_names: bool = False) -> str:
     """The archived CSV deliveries as a folder of files."""
-    path = new_workspace(spark, "deliveries")
-    unpack_deliveries(load_spread(spark, data_dir, "review_files", _DELIVERY_BYTES_PER_TASK), path)
+    path, unpack = new_workspace(spark, "deliveries"), unpack_deliveries if keep_names else unpack_unnamed
+    unpack(load_spread(spark, data_dir, "review_files", _DELIVERY_BYTES_PER_TASK), path)
     return path
 
 

@@ -151,6 +151,11 @@ def write_json_lines(rows: DataFrame, path: str) -> None:
         rows.select(F.lit("{}")).write.text(path)
 
 
+def unpack_unnamed(deliveries: DataFrame, path: str) -> None:
+    """Write each archived ``csv_text`` back out as a file of one flat folder, under a name that Spark picks."""
+    deliveries.select("csv_text").write.option("maxRecordsPerFile", 1).text(path)
+
+
 def unpack_deliveries(deliveries: DataFrame, path: str) -> None:
     """Write archived files (``file_id``, ``file_name``, ``csv_text``) back out as a folder of files.
 
