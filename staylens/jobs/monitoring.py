@@ -20,6 +20,7 @@ from staylens.sources.dataset import load_config
 from staylens.sources.files import FileSystem
 from staylens.sources.tables import ResultTable, is_result_table, read_table
 from staylens.sources.topics import Topic
+from staylens.streaming.summaries import open_table
 
 EXPORT_CONFIG = ("bean_filters", "relabel_rules", "scrape_targets")
 
@@ -37,7 +38,7 @@ def scrape_gauges(
     statistics: Topic, table_path: str, interval: timedelta = SCRAPE_INTERVAL, instance: str = SCRAPE_INSTANCE
 ) -> None:
     """Store the history of the review gauges as samples, beside any other series. A rerun replaces them."""
-    table = ResultTable(statistics.spark, table_path, "ts", gather=True)
+    table = open_table(statistics.spark, table_path, "ts")
     table.upsert(scraped_samples(statistics.read(), interval, instance), sample_key())
 
 
@@ -73,7 +74,7 @@ def view_dashboard(
 
 def record_rule(samples: DataFrame, table_path: str, rule: RecordingRule = CPU_RULE, grid: Grid = GRID) -> None:
     """Store the rule's series as samples, in place of what it recorded before for those series and instants."""
-    table = ResultTable(samples.sparkSession, table_path, "ts", HOUR, gather=True)
+    table = open_table(samples.sparkSession, table_path, "ts", HOUR)
     table.upsert(rule.evaluate(samples, grid), sample_key())
 
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import SparkSession
 
+from staylens.functions.clock import DAY
 from staylens.sources.tables import ResultTable
 from staylens.streaming.metric_store import INCREASES, STORE
 from staylens.streaming.rated_tables import ARCHIVE, BALANCE, RATING_MIX
@@ -11,6 +14,7 @@ from staylens.streaming.rated_tables import ARCHIVE, BALANCE, RATING_MIX
 _KINDS = {summary.name: summary for summary in (ARCHIVE, BALANCE, INCREASES, RATING_MIX, STORE)}
 
 
-def open_table(spark: SparkSession, path: str) -> ResultTable:
-    """The result table at ``path``, able to combine its parts for reading or compaction."""
-    return ResultTable(spark, path, gather=True, summary=_KINDS.get(ResultTable(spark, path).kind))
+def open_table(spark: SparkSession, path: str, time_column: str | None = None, period: timedelta = DAY) -> ResultTable:
+    """The result table at ``path`` for a batch job, able to combine any parts that a stream has appended."""
+    summary = _KINDS.get(ResultTable(spark, path).kind)
+    return ResultTable(spark, path, time_column, period, gather=True, summary=summary)

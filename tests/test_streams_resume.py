@@ -276,6 +276,9 @@ def test_metric_store(spark, awkward_dir, crashing_replay, table, progress):
     day = at(0).date()
     assert_same_rows(series.shown(metric_store.read_store(spark, table, day)), store.where(F.col("sample_date") == day))
 
+    record_rule(metric_store.read_store(spark, table), table)
+    assert_same_rows(series.shown(metric_store.read_store(spark, table)).where(~series.matching(CPU_RULE.name)), store)
+
 
 def test_each_instant_is_recorded_once_beside_other_series(spark, awkward_dir, crashing_replay, table, progress):
     samples = load(spark, awkward_dir, "metric_samples").where(series.matching(CPU_RULE.counter))
