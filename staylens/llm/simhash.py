@@ -85,9 +85,10 @@ def drop_near_duplicates(
     """Exactly one row of each of the :func:`near_duplicate_groups`, with all its columns: that of the least id."""
     _, points = _grouped(docs, nearness, id_col, text_col)
     chosen = points.groupBy("root").agg(F.min("first")["key"].alias("key"))
-    kept = packed(docs, key=row_key(id_col, text_col)).join(chosen, "key", "left_semi")
+    # With keys of the very same type, dropping repeated rows and the join share one shuffle of the texts.
+    rows = packed(docs, key=row_key(id_col, text_col).cast(chosen.schema["key"].dataType))
     copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    return unpacked(kept.withColumn("copy", copy).where(F.col("copy") == 1))
+    return unpacked(rows.withColumn("copy", copy).where(F.col("copy") == 1).join(chosen, "key", "left_semi"))
 
 
 def _grouped(docs: DataFrame, nearness: Nearness, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
