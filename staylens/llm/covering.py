@@ -11,7 +11,8 @@ which exceed all of them are too far apart.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import accumulate, combinations, pairwise
+from itertools import accumulate, combinations
+from math import comb
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,6 +35,10 @@ class Block:
         """No value is further than this from the nearest anchor."""
         return min(self.threshold, 1)
 
+    def meeting_chance(self) -> float:
+        """The chance that one random fingerprint visits the home of another."""
+        return sum(comb(self.width, bits) for bits in range(self.radius + self.threshold + 1)) / 2**self.width
+
     def parity_masks(self) -> list[int]:
         """Masks in each of which an anchor has an even number of ones."""
         count = (self.width + 1).bit_length() - 1 if self.radius else 0
@@ -70,10 +75,12 @@ def blocks(max_distance: int, block_threshold: int = 1) -> list[Block]:
         raise ValueError("max_distance must be 0 to 16, and block_threshold 0 to 2")
     full, rest = divmod(max_distance + 1, block_threshold + 1)
     thresholds = [block_threshold] * full + ([rest - 1] if rest else [])
-    # A block with a higher threshold needs more bits to be as selective.
-    shares = [0, *accumulate(threshold + 2 for threshold in thresholds)]
-    edges = pairwise(64 * share // shares[-1] for share in shares)
-    return [Block(low, high - low, threshold) for (low, high), threshold in zip(edges, thresholds, strict=True)]
+    # Each bit goes to the block in which most strangers would still meet.
+    widths = [1] * len(thresholds)
+    while sum(widths) < 64:
+        chances = [Block(0, *shape).meeting_chance() for shape in zip(widths, thresholds, strict=True)]
+        widths[chances.index(max(chances))] += 1
+    return [Block(*shape) for shape in zip(accumulate(widths, initial=0), widths, thresholds, strict=False)]
 
 
 def _signed(bits: int) -> int:

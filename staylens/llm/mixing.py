@@ -140,7 +140,7 @@ def with_stored_position(rows: DataFrame) -> DataFrame:
     except AnalysisException:
         return rows.withColumn("position", F.lit(None).cast("bigint"))
     # One row for each file, which is less than Spark holds to plan the scan.
-    earlier = F.sum("count").over(Window.orderBy("file")) - F.col("count")
+    earlier = F.sum("count").over(Window.orderBy(F.length("file"), "file")) - F.col("count")
     starts = F.broadcast(located.groupBy("file").count().select("file", earlier.alias("start")))
     return unpacked(located.join(starts, "file").withColumn("position", F.col("start") + F.col("place")), "position")
 

@@ -38,7 +38,7 @@ class Nearness:
 
     The other two only shape the work. A tile holds about ``tile_size`` fingerprints. At distance 4, a
     ``block_threshold`` of 1 sends each fingerprint to 39 anchors, where one pair in 20,000 meets. With 2,
-    which pays from some hundred million texts, it is 269 anchors and one pair in 600,000.
+    which pays from some hundred million texts, it is 235 anchors and one pair in 1.2 million.
     """
 
     shingle_words: int = 4

@@ -1,4 +1,8 @@
-"""The corpus tables of a dataset folder."""
+"""The corpus tables of a dataset folder.
+
+``documents`` has ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``; ``embeddings`` has ``vec_id`` and
+``embedding``; ``pages`` has ``page_id`` and ``url``.
+"""
 
 from __future__ import annotations
 
@@ -6,15 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staylens.sources.dataset import spread, table_path
 
-TABLES = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "embeddings": "vec_id bigint, embedding array<float>, label int",
-    "pages": "page_id bigint, url string, html string",
-}
-
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table as it is stored. It has at least the columns that ``TABLES`` lists."""
+    """One table, with all the columns that it is stored with."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
