@@ -1,5 +1,7 @@
 """Every corpus command runs, and the output of one serves as the input of the next."""
 
+import math
+
 import pytest
 
 from staylens.llm.commands import main
@@ -29,7 +31,8 @@ def test_documents_go_from_raw_text_to_shards_of_tokens_and_back(run, written):
     run("encode {out}/shards {out}/encoded --alpha 0.2")
     run("decode {out}/encoded {out}/decoded")
     sources = written("mixed", "source")
-    assert sources.count(("src1",)) == pytest.approx(len(sources) / 10, abs=2)
+    own, others = (math.ceil(rows / 2) for rows in (sources.count(("src1",)), len(sources) - sources.count(("src1",))))
+    assert abs(own - (own + others) / 10) < 1
     assert written("decoded", "doc_id", "text") == written("novel", "doc_id", "text") != []
     assert set(written("decoded", "shard")) == {(0,), (1,), (2,)}
 
