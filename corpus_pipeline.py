@@ -30,7 +30,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources, cutting any down to three times the mean source. Null counts as one more source."""
+    """Interleave the sources, each weighted by its size up to three times the mean. Null is one more source."""
     return mixing.mix(docs, mixing.capped_weights(docs, max_times_mean=3))
 
 
