@@ -1,13 +1,14 @@
-"""An FM-index of one shard's words, searched for many positions in step."""
+"""A compressed FM-index of one shard's words, searched for many positions in step."""
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 
 from staylens.llm.buffers import offsets_of
 
 _BITS_BELOW = (np.uint64(1) << np.arange(64, dtype=np.uint64)) - np.uint64(1)
-_NEVER = np.iinfo(np.int64).max
 
 
 def sorted_suffixes(symbols: np.ndarray, depth: int) -> np.ndarray:
@@ -29,29 +30,73 @@ def sorted_suffixes(symbols: np.ndarray, depth: int) -> np.ndarray:
         ranks[order] = offsets_of(keys[1:] != keys[:-1])
 
 
+def huffman_lengths(counts: np.ndarray) -> np.ndarray:
+    """The descending lengths of a shortest prefix code for ascending positive counts.
+
+    All nodes that weigh no more than the two lightest together can be paired off in the same step.
+    """
+    weights, nodes, made, steps = counts, np.arange(len(counts)), len(counts), []
+    while len(nodes) > 1:
+        pairs = np.searchsorted(weights, weights[0] + weights[1], "right") // 2
+        parents, made = made + np.arange(pairs), made + pairs
+        steps.append((nodes[: 2 * pairs], parents))
+        weights = np.concatenate([weights[2 * pairs :], weights[: 2 * pairs].reshape(-1, 2).sum(axis=1)])
+        order = np.argsort(weights, kind="stable")
+        weights, nodes = weights[order], np.concatenate([nodes[2 * pairs :], parents])[order]
+    depths = np.zeros(made, np.uint8)
+    for children, parents in reversed(steps):
+        depths[children] = np.repeat(depths[parents] + 1, 2)
+    return np.sort(depths[: len(counts)])[::-1].copy()
+
+
 class WaveletTree:
-    """A sequence as one bit vector per bit of its symbols, with the nodes of each level side by side.
+    """A sequence in a Huffman-shaped wavelet tree, whose bits exceed its entropy by at most one for each symbol.
 
-    The levels run from the lowest bit to the highest, so the leaves are in the order of their symbols.
+    Each level is one bit vector with its nodes side by side. Codes are dealt so that the leaves of a level
+    come last in it, and so drop off its end. Symbols must be numbered from the rarest to the commonest;
+    the leaves are then in the order of their symbols, and need no table of where they start.
     """
 
     def __init__(self, symbols: np.ndarray) -> None:
-        self._levels = []
-        for level in range(int(symbols.max()).bit_length()):
-            is_set = (symbols >> level & 1).astype(bool)
+        counts = np.bincount(symbols)
+        self._lengths, self._codes, self._levels = huffman_lengths(counts), np.zeros(len(counts), np.int64), []
+        # How many symbols reach each level.
+        reaching = [np.count_nonzero(self._lengths > level) for level in range(self._lengths[0] + 1)]
+        inner = np.zeros(1, np.int64)
+        for level, (here, deeper) in enumerate(pairwise(reaching)):
+            nodes = np.concatenate([inner, inner | 1 << level])
+            inner, self._codes[deeper:here] = np.split(nodes, [len(nodes) - (here - deeper)])
+        self._codes = _narrow(self._codes)
+
+        codes, leaf_starts = self._codes[symbols], offsets_of(counts)
+        for level, deeper in enumerate(reaching[1:]):
+            is_set = (codes >> level & 1).astype(bool)
             bits = np.packbits(np.pad(is_set, (0, 64 - len(is_set) % 64)), bitorder="little").view("<u8")
             ones_before = offsets_of(np.bitwise_count(bits))
-            self._levels.append((bits, ones_before, len(symbols) - ones_before[-1]))
-            symbols = np.concatenate([symbols.compress(~is_set), symbols.compress(is_set)])
+            self._levels.append((bits, _narrow(ones_before), len(codes) - ones_before[-1]))
+            codes = np.concatenate([codes.compress(~is_set), codes.compress(is_set)])[: leaf_starts[deeper]]
+
+    @property
+    def bit_count(self) -> int:
+        """The size of all bit vectors."""
+        return 64 * sum(len(bits) for bits, _, _ in self._levels)
 
     def last_to_first(self, symbols: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """The number of smaller symbols anywhere, plus that of equal ones before the row."""
-        for level, (bits, ones_before, zeros) in enumerate(self._levels):
-            block = rows >> 6
-            ones = ones_before.take(block) + np.bitwise_count(bits.take(block) & _BITS_BELOW.take(rows & 63))
-            rows = rows - ones
-            rows += (zeros + ones - rows) * (symbols >> level & 1)
-        return rows
+        lengths = self._lengths[symbols]
+        order = np.argsort(lengths, kind="stable")
+        codes, places = self._codes[symbols[order]].astype(np.int64), rows.take(order, axis=-1)
+        arrived = np.cumsum(np.bincount(lengths))[:-1].tolist()
+        for level, (done, (bits, ones_before, zeros)) in enumerate(zip(arrived, self._levels, strict=False)):
+            below = places[..., done:]
+            block = below >> 6
+            ones = ones_before.take(block) + np.bitwise_count(bits.take(block) & _BITS_BELOW.take(below & 63))
+            ones = ones.astype(np.int64)
+            below -= ones
+            below += (zeros + ones - below) * (codes[done:] >> level & 1)
+        back = np.empty_like(order)
+        back[order] = np.arange(len(order))
+        return places.take(back, axis=-1)
 
 
 class RangeMinimum:
@@ -81,16 +126,22 @@ class FmIndex:
     """The Burrows-Wheeler transform of some passages, in a wavelet tree.
 
     ``symbols`` are the positive codes of the passages' words, and ``sizes`` their numbers of words.
-    ``stamps`` give each word's place in the corpus, so that a search can ask for earlier matches only.
+    ``stamps`` order the words as the corpus does, so that a search can ask for earlier matches only.
+    The text is not kept, and the stamps stand in for the suffix array.
     """
 
     def __init__(self, symbols: np.ndarray, stamps: np.ndarray, sizes: np.ndarray) -> None:
         ends = np.cumsum(sizes)
         text = np.insert(symbols, ends, 0)
+        counts = np.bincount(text)
+        rarest_first = np.argsort(counts, kind="stable")[np.count_nonzero(counts == 0) :]
+        self._numbers = np.zeros(len(counts), np.min_scalar_type(len(rarest_first)))
+        self._numbers[rarest_first] = np.arange(len(rarest_first))
+        text = self._numbers[text]
         suffixes = sorted_suffixes(text, int(sizes.max()))
         self._rows = len(text)
         self._transform = WaveletTree(text[suffixes - 1])
-        self._stamps = RangeMinimum(np.insert(stamps, ends, _NEVER)[suffixes])
+        self._stamps = RangeMinimum(_narrow(np.insert(stamps, ends, 0))[suffixes])
 
     def matching_statistics(
         self, symbols: np.ndarray, stamps: np.ndarray, starts: np.ndarray, stops: np.ndarray
@@ -103,9 +154,14 @@ class FmIndex:
         lengths, searching = np.zeros(len(stops), np.int64), np.arange(len(stops))
         rows, at = np.repeat([[0], [self._rows]], len(stops), axis=1), stops - 1
         while len(searching):
-            rows = self._transform.last_to_first(symbols[at].astype(np.int64), rows)
+            rows = self._transform.last_to_first(self._numbers[symbols[at]], rows)
             matched = self._stamps.any_below(rows[0], rows[1], stamps[at])
             lengths[searching] += matched
             goes_on = matched & (at > starts[searching])
             searching, rows, at = searching[goes_on], rows.compress(goes_on, axis=1), at[goes_on] - 1
         return lengths
+
+
+def _narrow(values: np.ndarray) -> np.ndarray:
+    """Values that are not negative, in the smallest type that holds them."""
+    return values.astype(np.min_scalar_type(values.max()))

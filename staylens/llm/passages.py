@@ -76,10 +76,13 @@ class Shard:
         symbols = words.array().dictionary_encode().indices.to_numpy() + 1
         sizes, firsts = words.counts(), words.firsts[:-1]
 
+        # Stamps skip what lies between the passages, so that they stay small.
         order = np.lexsort((self._start, self._digest, self._doc))
-        rank = np.empty(len(order), np.int64)
-        rank[order] = offsets_of((np.diff(self._doc[order]) != 0) | (np.diff(self._digest[order]) != 0))
-        stamps = np.repeat((rank << 32) + self._start - firsts, sizes) + np.arange(len(symbols))
+        same_text = (np.diff(self._doc[order]) == 0) & (np.diff(self._digest[order]) == 0)
+        gaps = np.where(same_text, np.minimum(np.diff(self._start[order]), sizes.max()), sizes.max())
+        first_stamps = np.empty(len(order), np.int64)
+        first_stamps[order] = offsets_of(gaps)
+        stamps = np.repeat(first_stamps - firsts, sizes) + np.arange(len(symbols))
 
         # Of equal passages, the index needs only the earliest.
         contents = passages["words"].dictionary_encode().indices.to_numpy()

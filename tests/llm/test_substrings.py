@@ -1,5 +1,6 @@
 """Substring deduplication against a set of all windows."""
 
+import heapq
 import random
 
 import numpy as np
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 
 from staylens.llm import queries, queries_sql
 from staylens.llm.buffers import Words
-from staylens.llm.fm_index import FmIndex
+from staylens.llm.fm_index import FmIndex, WaveletTree, huffman_lengths
 from staylens.llm.substrings import remove_repeats
 from tests.llm.corpus import ODD_ROWS, documents, prose, words
 from tests.support import assert_same_rows, records, run_sql, tuples
@@ -38,6 +39,33 @@ def test_words_are_split_and_hashed_whole(texts):
     assert len(set(zip(split.hashes(), expected, strict=True))) == len(set(split.hashes())) == len(set(expected))
 
 
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.lists(st.integers(1, 5) | st.integers(1, 10**6), min_size=1, max_size=60).map(sorted))
+def test_code_lengths_cost_what_merging_one_pair_at_a_time_does(counts):
+    lengths, heap, cost = huffman_lengths(np.array(counts)), list(counts), 0
+    while len(heap) > 1:
+        merged = heapq.heappop(heap) + heapq.heappop(heap)
+        heapq.heappush(heap, merged)
+        cost += merged
+    assert (np.dot(lengths, counts), (0.5**lengths).sum()) == (cost, 1)
+
+
+@settings(max_examples=100, deadline=None, database=None)
+@given(st.lists(st.integers(1, 200), min_size=1, max_size=20).map(sorted))
+def test_the_wavelet_tree_ranks_every_symbol_at_every_row(counts):
+    sequence = np.random.default_rng(0).permutation(np.repeat(np.arange(len(counts)), counts))
+    symbols, rows = np.indices((len(counts), len(sequence) + 1)).reshape(2, -1)
+    expected = [sum(counts[:symbol]) + np.cumsum([0, *(sequence == symbol)]) for symbol in range(len(counts))]
+    assert (WaveletTree(sequence).last_to_first(symbols, rows) == np.concatenate(expected)).all()
+
+
+def test_the_wavelet_tree_is_about_as_small_as_the_entropy():
+    counts = 50_000 // np.arange(5000, 0, -1)
+    tree = WaveletTree(np.random.default_rng(0).permutation(np.repeat(np.arange(len(counts)), counts)))
+    entropy = counts @ np.log2(counts.sum() / counts)
+    assert entropy <= tree.bit_count < 1.01 * entropy < 0.7 * len(counts).bit_length() * counts.sum()
+
+
 @settings(max_examples=200, deadline=None, database=None)
 @given(st.lists(st.text("abc", min_size=1, max_size=30), min_size=1, max_size=8))
 def test_matching_statistics_are_the_longest_earlier_suffixes(passages):
