@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -22,32 +24,52 @@ from pyspark.sql import functions as F
 from staylens.llm.buffers import struct_array, text_parts
 from staylens.llm.counting import count_keys
 from staylens.llm.frames import packed, unpacked
-from staylens.llm.mixers import Weights, byte_grams, code_lengths, count_bits, learn_weights
+from staylens.llm.mixers import (
+    BLOCK_BITS,
+    Weights,
+    byte_grams,
+    code_lengths,
+    compact_counts,
+    count_bits,
+    learn_weights,
+    sightings,
+)
 
 # Larger parts share more of their grams, each of which is predicted once.
 _SCORING_PART_BYTES = 4 << 20
-_TABLE_BLOCKS = 128
+_SLOTS_PER_GRAM = 64
+# The table is broadcast, so it grows by itself only up to 128 MiB.
+_LARGEST_DEFAULT_TABLE_BITS = 25
 
 
 class MixingModel(NamedTuple):
-    """The predictors' table of counts, whose size is fixed by ``table_bits``, and the weights that mix them."""
+    """The predictors' table of counts, and the weights that mix them."""
 
     counts: Broadcast
     weights: Weights
 
 
 def train(
-    docs: DataFrame, order: int = 4, table_bits: int = 22, grams_per_lane: int = 1 << 17, text_col: str = "text"
+    docs: DataFrame,
+    order: int = 4,
+    table_bits: int | None = None,
+    grams_per_lane: int = 1 << 17,
+    text_col: str = "text",
 ) -> MixingModel:
-    """Learn from all texts, with contexts of 0 to ``order`` bytes hashed into ``2 ** table_bits`` slots of 8 bytes.
+    """Learn from all texts, with contexts of 0 to ``order`` bytes hashed into ``2 ** table_bits`` slots of 4 bytes.
+
+    By default the table grows with the corpus's distinct grams, up to 25 bits. In a full table contexts
+    share slots; none is left out.
 
     A null text counts as empty, and a repeated one as often as it occurs. Without any text, the model
     charges eight bits for every byte.
     """
-    if not 1 <= order <= 7 or not 8 <= table_bits <= 26:
-        raise ValueError("order must be 1 to 7, and table_bits 8 to 26")
+    if not 1 <= order <= 7 or not (table_bits is None or 8 <= table_bits <= 28):
+        raise ValueError("order must be 1 to 7, and table_bits 8 to 28")
     grams = count_keys(docs.select(text_col), lambda texts: byte_grams(texts, order)[0], "grams")
-    lane_count = max(1, math.ceil(grams.count() / grams_per_lane))
+    distinct = max(grams.count(), 8)
+    table_bits = table_bits or min((distinct * _SLOTS_PER_GRAM).bit_length() - 1, _LARGEST_DEFAULT_TABLE_BITS)
+    lane_count = math.ceil(distinct / grams_per_lane)
     lanes = grams.withColumn("lane", F.pmod(F.xxhash64("key"), F.lit(lane_count)).cast("int"))
     lanes = lanes.repartitionById(lane_count, "lane").groupBy("lane")
     counts = docs.sparkSession.sparkContext.broadcast(_count_table(lanes, order, table_bits))
@@ -74,24 +96,26 @@ def with_scores(docs: DataFrame, model: MixingModel, text_col: str = "text") ->
 
 
 def _count_table(lanes: GroupedData, order: int, table_bits: int) -> np.ndarray:
-    """The sum of the lanes' tables, added up block by block on the executors."""
+    """What all lanes saw, added up block by block on the executors."""
+    block_shape = (1 << (table_bits - BLOCK_BITS), 2)
 
-    def count_lane(lane: pa.Table) -> pa.Table:
-        blocks = count_bits(*_grams_of(lane), order, table_bits).reshape(_TABLE_BLOCKS, -1)
-        return pa.table({"block": np.arange(_TABLE_BLOCKS), "counts": [block.tobytes() for block in blocks]})
+    def deal_lane(lane: pa.Table) -> pa.Table:
+        blocks = sightings(*_grams_of(lane), order)
+        return pa.table({"block": np.arange(len(blocks)), "counts": [seen.tobytes() for seen in blocks]})
 
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = {}
-        for batch in batches:
-            for block, counts in zip(batch["block"].to_pylist(), batch["counts"], strict=True):
-                sums[block] = sums.get(block, 0) + np.frombuffer(counts.as_buffer(), np.int64)
-        for block, counts in sums.items():
-            yield pa.record_batch({"block": [block], "counts": [counts.astype(np.float32).tobytes()]})
+        rows = (row for batch in batches for row in zip(batch["block"].to_pylist(), batch["counts"], strict=True))
+        for number, dealt in groupby(rows, itemgetter(0)):
+            block = np.zeros(block_shape, np.uint64)
+            for _, seen in dealt:
+                count_bits(block, np.frombuffer(seen.as_py(), np.uint64).reshape(-1, 2))
+            yield pa.record_batch({"block": [number], "counts": [compact_counts(block).tobytes()]})
 
     schema = "block bigint, counts binary"
-    table = np.zeros((_TABLE_BLOCKS, (2 << table_bits) // _TABLE_BLOCKS), np.float32)
-    for row in lanes.applyInArrow(count_lane, schema).repartition("block").mapInArrow(add_up, schema).collect():
-        table[row.block] = np.frombuffer(row.counts, np.float32)
+    dealt = lanes.applyInArrow(deal_lane, schema).repartition("block").sortWithinPartitions("block")
+    table = np.zeros((1 << BLOCK_BITS, *block_shape), np.uint16)
+    for row in dealt.mapInArrow(add_up, schema).collect():
+        table[row.block] = np.frombuffer(row.counts, np.uint16).reshape(block_shape)
     return table.reshape(-1, 2)
 
 

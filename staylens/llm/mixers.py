@@ -18,12 +18,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from staylens.llm.buffers import Words, offsets_of, scramble
+from staylens.llm.buffers import Words, offsets_of, run_starts, scramble
 
 # Words never hold a line feed, so it stands for the end of a text.
 END = 0x0A
 # Predictions stay within these log odds, so that no bit costs more than 16 bits.
 MAX_LOGIT = 11.0
+# The table has 2 ** this many blocks. All slots of a context lie in one, so that one task can add them up.
+BLOCK_BITS = 7
+_MAX_COUNT = np.iinfo(np.uint16).max
 _PRIOR = np.float32(0.2)
 _CONFIDENCE_LEVELS = 8
 _MAP_KNOTS = 23
@@ -55,14 +58,27 @@ def byte_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     return grams, offsets
 
 
-def count_bits(grams: np.ndarray, occurrences: np.ndarray, order: int, table_bits: int) -> np.ndarray:
-    """How many zeros and ones the grams put into each slot."""
-    counts = np.zeros(2 << table_bits, np.int64)
-    for start in range(0, len(grams), _GRAMS_AT_ONCE):
-        some = slice(start, start + _GRAMS_AT_ONCE)
-        cells = 2 * _slots(grams[some], order, 1 << table_bits) + _BITS[grams[some] & 255]
-        np.add.at(counts, cells.ravel(), np.broadcast_to(occurrences[some, None], cells.shape).ravel())
-    return counts.reshape(-1, 2)
+def sightings(grams: np.ndarray, occurrences: np.ndarray, order: int) -> list[np.ndarray]:
+    """For each block of the table, rows of a hashed context with the byte that followed it, and how often it did."""
+    keys = _contexts(grams, order).ravel()
+    ascending = np.argsort(keys)
+    firsts = run_starts(keys[ascending])
+    keys, totals = keys[ascending[firsts]], np.add.reduceat(occurrences[ascending % len(grams)], firsts)
+    bounds = np.searchsorted(keys >> (64 - BLOCK_BITS), np.arange(1, 1 << BLOCK_BITS, dtype=np.uint64))
+    return np.split(np.column_stack([keys, totals.view(np.uint64)]), bounds)
+
+
+def count_bits(block: np.ndarray, seen: np.ndarray) -> None:
+    """Add a block's :func:`sightings` to the zeros and ones of its slots."""
+    keys, occurrences = seen.T
+    cells = 2 * _places(keys, len(block)) + _BITS[keys & 255]
+    np.add.at(block.reshape(-1), cells.ravel(), np.repeat(occurrences, 8))
+
+
+def compact_counts(block: np.ndarray) -> np.ndarray:
+    """Counts in 16 bits each. A slot that has seen more is scaled down, and keeps its odds."""
+    larger = np.maximum(block.max(axis=1, keepdims=True), _MAX_COUNT)
+    return np.minimum(np.ceil(block * (_MAX_COUNT / larger)), _MAX_COUNT).astype(np.uint16)
 
 
 class Weights(NamedTuple):
@@ -91,6 +107,11 @@ class Weights(NamedTuple):
         parts = np.split(values.astype(np.float32), np.cumsum([part.size for part in blank[:-1]]))
         return cls(*(part.reshape(like.shape) for part, like in zip(parts, blank, strict=True)))
 
+    @property
+    def order(self) -> int:
+        """The bytes in the longest context."""
+        return len(self.by_bits) - 1
+
     def flat(self) -> np.ndarray:
         """All weights as one vector."""
         return np.concatenate([part.ravel() for part in self])
@@ -102,8 +123,8 @@ class Prediction:
     def __init__(self, grams: np.ndarray, counts: np.ndarray, weights: Weights, counted: bool = False) -> None:
         byte = (grams & 255).view(np.int64)
         self.signs, self.bits_gate = _SIGNS[byte], _BYTE_SO_FAR[byte]
-        seen = counts.take(_slots(grams, len(weights.by_bits) - 1, len(counts)), axis=0)
-        zeros, ones = seen[..., 0], seen[..., 1]
+        seen = counts.take(_slots(grams, weights.order, len(counts)), axis=0)
+        zeros, ones = seen[..., 0].astype(np.float32), seen[..., 1].astype(np.float32)
         if counted:
             # A bit must not predict itself, or the mixers would trust rare contexts blindly.
             zeros, ones = zeros - (self.signs < 0), ones - (self.signs > 0)
@@ -158,7 +179,7 @@ def learn_weights(grams: np.ndarray, occurrences: np.ndarray, counts: np.ndarray
 
 def code_lengths(texts: pa.Array, counts: np.ndarray, weights: Weights) -> tuple[np.ndarray, np.ndarray]:
     """The bits that each text costs, and its number of bytes. No text affects another."""
-    grams, offsets = byte_grams(texts, len(weights.by_bits) - 1)
+    grams, offsets = byte_grams(texts, weights.order)
     grams = pa.array(grams).dictionary_encode()
     distinct, sizes = grams.dictionary.to_numpy(), np.diff(offsets)
 
@@ -189,12 +210,22 @@ def _mix_online(opinions: np.ndarray, steps: np.ndarray, step_counts: np.ndarray
     return bits[np.argsort(longest_first)]
 
 
-def _slots(grams: np.ndarray, order: int, table_size: int) -> np.ndarray:
-    """The slot of each order, gram and bit. The four slots of half a byte lie close together."""
+def _contexts(grams: np.ndarray, order: int) -> np.ndarray:
+    """For each order and gram, a hash of the context above the gram's own byte."""
     orders = np.arange(order + 1, dtype=np.uint64)[:, None]
-    contexts = scramble((grams >> 8) & ((1 << 8 * orders) - 1) | (orders + 1) << 56)
-    halves = np.stack([contexts, scramble(contexts + (grams >> 4 & 15))], axis=-1).view(np.int64)
-    return (np.repeat(halves, 4, axis=-1) + _HALF_SO_FAR[grams & 255]) & (table_size - 1)
+    return scramble((grams >> 8) & ((1 << 8 * orders) - 1) | (orders + 1) << 56) << 8 | grams & 255
+
+
+def _places(keys: np.ndarray, block_size: int) -> np.ndarray:
+    """Where in its block each bit of some :func:`_contexts` is counted. The four of half a byte lie close together."""
+    halves = np.stack([keys >> 8, scramble(keys >> 4)], axis=-1).view(np.int64)
+    return (np.repeat(halves, 4, axis=-1) + _HALF_SO_FAR.take(keys.view(np.int64) & 255, axis=0)) & (block_size - 1)
+
+
+def _slots(grams: np.ndarray, order: int, table_size: int) -> np.ndarray:
+    """The slot of each order, gram and bit."""
+    keys, block_size = _contexts(grams, order), table_size >> BLOCK_BITS
+    return (keys >> (64 - BLOCK_BITS)).view(np.int64)[..., None] * block_size + _places(keys, block_size)
 
 
 def _mixed(weight_sets: np.ndarray, gate: np.ndarray, inputs: np.ndarray) -> np.ndarray:
