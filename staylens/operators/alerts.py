@@ -18,9 +18,13 @@ from staylens.operators import series
 from staylens.operators.packs import SERIES
 from staylens.operators.runs import join_spans
 from staylens.operators.series import COMPARISONS, GRID, Grid
+from staylens.sources.workspace import materialize
 
 ALERT = (*SERIES, "alertname")
 SHOWN_ALERT = ("alertname", "job", "instance", "label_text")
+# How far before a range the beginnings of its runs are sought at first, and how much further each time after.
+FIRST_REACH = timedelta(hours=1)
+_REACH_FACTOR = 8
 
 
 @dataclass(frozen=True)
@@ -127,6 +131,7 @@ def alert_states(samples: DataFrame, rules: Sequence[AlertRule] = STANDARD_RULES
     """One row for each rule, series and instant at which the rule holds: pending at first, then firing.
 
     A run may have begun at any time before the grid's start, so ``samples`` must reach back that far.
+    How much of that history is read follows the age of the oldest run that is still going at the start.
     """
     runs = _history(samples, rules, grid).select("*", grid.time_of("first_tick").alias("active_at"), *notes(rules))
     if grid.start:
@@ -162,8 +167,20 @@ def alert_episodes(samples: DataFrame, rules: Sequence[AlertRule] = STANDARD_RUL
 
 def _history(samples: DataFrame, rules: Sequence[AlertRule], grid: Grid) -> DataFrame:
     """The runs that reach into the grid's range, each from its true beginning."""
-    runs = alert_runs(holding_spans(watched_spans(samples, rules, replace(grid, start=None)), rules), rules, grid)
-    return runs.where(F.col("last_tick") >= grid.first_tick(F.lit(grid.start))) if grid.start else runs
+
+    def runs_on(instants: Grid) -> DataFrame:
+        return alert_runs(holding_spans(watched_spans(samples, rules, instants), rules), rules, grid)
+
+    if grid.start is None:
+        return runs_on(grid)
+    reach = max(FIRST_REACH, grid.step)
+    while True:
+        wider = replace(grid, start=grid.start - reach)
+        runs = materialize(runs_on(wider).where(F.col("last_tick") >= grid.first_tick(F.lit(grid.start))))
+        # A run that holds at the very first instant looked at may be older still.
+        if runs.where(F.col("first_tick") <= grid.first_tick(F.lit(wider.start))).isEmpty():
+            return runs
+        reach *= _REACH_FACTOR
 
 
 def _by_rule(rules: Sequence[AlertRule], value: Callable[[AlertRule], Column]) -> Column:

@@ -79,6 +79,17 @@ def test_alerts_over_a_range_equal_those_of_the_whole_history(spark, awkward_dir
     assert_same_rows(ranged, alerts.alert_states(rows).where((F.col("ts") >= start) & (F.col("ts") < end)))
 
 
+@pytest.mark.parametrize("began", [0, -3600, -3615, -10 * 3600])
+def test_a_range_finds_the_beginning_of_a_run_without_reading_far_older_samples(spark, tmp_path, began):
+    long_ago = -100 * 3600
+    scrapes = [sample(seconds, 0, "up") for seconds in [long_ago, *range(began, 61, 60)]]
+    samples(spark, scrapes).write.parquet(str(tmp_path / "samples"))
+    unreadable = F.when(F.col("ts") == at(long_ago), F.raise_error("read too far back")).otherwise(F.col("val"))
+    rows = spark.read.parquet(str(tmp_path / "samples")).withColumn("val", unreadable)
+    states = alerts.alert_states(rows, grid=Grid(start=at(0), end=at(15)))
+    assert tuples(states.select("ts", "active_at", "state")) == [(at(0), at(began), "firing" if began else "pending")]
+
+
 def test_evaluating_a_range_again_replaces_only_its_own_alerts(spark, tmp_path):
     def evaluate(is_up, **bounds):
         scrapes = samples(spark, [sample(seconds, is_up, "up") for seconds in range(0, 1201, 60)])
