@@ -37,7 +37,7 @@ from staylens.llm.mixers import (
 
 # Larger parts share more of their grams, each of which is predicted once.
 _SCORING_PART_BYTES = 4 << 20
-_SLOTS_PER_GRAM = 64
+_SLOTS_PER_GRAM = 32
 # The table is broadcast, so it grows by itself only up to 128 MiB.
 _LARGEST_DEFAULT_TABLE_BITS = 25
 
