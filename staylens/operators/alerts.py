@@ -25,6 +25,8 @@ SHOWN_ALERT = ("alertname", "job", "instance", "label_text")
 # How far before a range the beginnings of its runs are sought at first, and how much further each time after.
 FIRST_REACH = timedelta(hours=1)
 _REACH_FACTOR = 8
+# Targets are followed further back in so many lots, which bounds the filter that names them.
+_TARGET_LOTS = 4096
 
 
 @dataclass(frozen=True)
@@ -131,7 +133,8 @@ def alert_states(samples: DataFrame, rules: Sequence[AlertRule] = STANDARD_RULES
     """One row for each rule, series and instant at which the rule holds: pending at first, then firing.
 
     A run may have begun at any time before the grid's start, so ``samples`` must reach back that far.
-    How much of that history is read follows the age of the oldest run that is still going at the start.
+    History is followed back only for the metrics and targets of runs that are still going at the start,
+    and only about as far as those are old.
     """
     runs = _history(samples, rules, grid).select("*", grid.time_of("first_tick").alias("active_at"), *notes(rules))
     if grid.start:
@@ -168,19 +171,24 @@ def alert_episodes(samples: DataFrame, rules: Sequence[AlertRule] = STANDARD_RUL
 def _history(samples: DataFrame, rules: Sequence[AlertRule], grid: Grid) -> DataFrame:
     """The runs that reach into the grid's range, each from its true beginning."""
 
-    def runs_on(instants: Grid) -> DataFrame:
-        return alert_runs(holding_spans(watched_spans(samples, rules, instants), rules), rules, grid)
+    def runs_of(rows: DataFrame, instants: Grid) -> DataFrame:
+        return alert_runs(holding_spans(watched_spans(rows, rules, instants), rules), rules, grid)
 
     if grid.start is None:
-        return runs_on(grid)
-    reach = max(FIRST_REACH, grid.step)
+        return runs_of(samples, grid)
+    lot = F.pmod(F.xxhash64(*series.TARGET_LABELS), F.lit(_TARGET_LOTS))
+    reach, settled = max(FIRST_REACH, grid.step), []
     while True:
         wider = replace(grid, start=grid.start - reach)
-        runs = materialize(runs_on(wider).where(F.col("last_tick") >= grid.first_tick(F.lit(grid.start))))
+        runs = materialize(runs_of(samples, wider).where(F.col("last_tick") >= grid.first_tick(F.lit(grid.start))))
         # A run that holds at the very first instant looked at may be older still.
-        if runs.where(F.col("first_tick") <= grid.first_tick(F.lit(wider.start))).isEmpty():
-            return runs
-        reach *= _REACH_FACTOR
+        older = runs.where(F.col("first_tick") <= grid.first_tick(F.lit(wider.start)))
+        metrics, lots = older.agg(F.collect_set("metric"), F.collect_set(lot)).first()
+        if not metrics:
+            return reduce(DataFrame.union, settled, runs)
+        followed = F.col("metric").isin(metrics) & lot.isin(lots)
+        settled.append(runs.where(~followed))
+        samples, reach = samples.where(followed), reach * _REACH_FACTOR
 
 
 def _by_rule(rules: Sequence[AlertRule], value: Callable[[AlertRule], Column]) -> Column:

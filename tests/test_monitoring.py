@@ -90,6 +90,25 @@ def test_a_range_finds_the_beginning_of_a_run_without_reading_far_older_samples(
     assert tuples(states.select("ts", "active_at", "state")) == [(at(0), at(began), "firing" if began else "pending")]
 
 
+def test_one_old_alert_does_not_make_a_range_read_the_history_of_other_series(spark, tmp_path):
+    began = {("up", "a"): -10 * 3600, ("up", "b"): -600, ("node_load1", "a"): -300}
+    scrapes = [
+        sample(seconds, (seconds >= start) != (metric == "up"), metric, instance)
+        for (metric, instance), start in began.items()
+        for seconds in range(-11 * 3600, 61, 60)
+    ]
+    samples(spark, scrapes).write.parquet(str(tmp_path / "samples"))
+    needed = series.matching("up", instance="a") | (F.col("ts") > at(-2 * 3600))
+    unreadable = F.when(needed, F.col("val")).otherwise(F.raise_error("read too far back"))
+    rows = spark.read.parquet(str(tmp_path / "samples")).withColumn("val", unreadable)
+    states = alerts.alert_states(rows, grid=Grid(start=at(0), end=at(15)))
+    assert tuples(states.select("alertname", "instance", "active_at")) == [
+        ("high_load", "a", at(-300)),
+        ("service_down", "a", at(-10 * 3600)),
+        ("service_down", "b", at(-600)),
+    ]
+
+
 def test_evaluating_a_range_again_replaces_only_its_own_alerts(spark, tmp_path):
     def evaluate(is_up, **bounds):
         scrapes = samples(spark, [sample(seconds, is_up, "up") for seconds in range(0, 1201, 60)])
