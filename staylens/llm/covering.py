@@ -17,6 +17,9 @@ from math import comb
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Shuffling and sorting one copy of a fingerprint is taken to cost as much as this many comparisons.
+_COMPARISONS_PER_VISIT = 40
+
 
 @dataclass(frozen=True)
 class Block:
@@ -35,9 +38,18 @@ class Block:
         """No value is further than this from the nearest anchor."""
         return min(self.threshold, 1)
 
+    @property
+    def reach(self) -> int:
+        """The number of values within the radius plus the threshold of any one."""
+        return sum(comb(self.width, bits) for bits in range(self.radius + self.threshold + 1))
+
+    def visits(self) -> float:
+        """The mean number of anchors that a fingerprint is sent to."""
+        return self.reach / 2 ** len(self.parity_masks())
+
     def meeting_chance(self) -> float:
         """The chance that one random fingerprint visits the home of another."""
-        return sum(comb(self.width, bits) for bits in range(self.radius + self.threshold + 1)) / 2**self.width
+        return self.reach / 2**self.width
 
     def parity_masks(self) -> list[int]:
         """Masks in each of which an anchor has an even number of ones."""
@@ -83,5 +95,18 @@ def blocks(max_distance: int, block_threshold: int = 1) -> list[Block]:
     return [Block(*shape) for shape in zip(accumulate(widths, initial=0), widths, thresholds, strict=False)]
 
 
+def cheapest_threshold(max_distance: int, fingerprints: int) -> int:
+    """The ``block_threshold`` that is least work for so many fingerprints. Each finds the same pairs.
+
+    Visits grow with the fingerprints and comparisons with their square, so a large corpus gains by more anchors.
+    """
+
+    def work(block_threshold: int) -> float:
+        layout = blocks(max_distance, block_threshold)
+        return sum(_COMPARISONS_PER_VISIT * block.visits() + fingerprints * block.meeting_chance() for block in layout)
+
+    return min((1, 2), key=work)
+
+
 def _signed(bits: int) -> int:
     return bits - (bits >> 63 << 64)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from staylens.llm.buffers import Words, bounded_slices, ragged, rebatched, text_parts
 from staylens.llm.components import LINK, connected_components, stars
-from staylens.llm.covering import Block, blocks
+from staylens.llm.covering import Block, blocks, cheapest_threshold
 from staylens.llm.frames import packed, row_key, salted_lookup, unpacked, with_parts
 from staylens.sources.workspace import stage_table
 
@@ -38,12 +38,13 @@ class Nearness:
 
     The other two only shape the work. A tile holds about ``tile_size`` fingerprints. At distance 4, a
     ``block_threshold`` of 1 sends each fingerprint to 39 anchors, where one pair in 20,000 meets. With 2,
-    which pays from some hundred million texts, it is 235 anchors and one pair in 1.2 million.
+    which pays from some hundred million texts, it is 235 anchors and one pair in 1.2 million. By default
+    it is the one that is cheaper for the number of rows. The links are the same with any.
     """
 
     shingle_words: int = 4
     max_distance: int = 4
-    block_threshold: int = 1
+    block_threshold: int | None = None
     tile_size: int = 1024
 
 
@@ -108,7 +109,10 @@ def _grouped(docs: DataFrame, nearness: Nearness, id_col: str, text_col: str) ->
 def links(rows: DataFrame, nearness: Nearness = NEAR) -> DataFrame:
     """Links between values of ``fingerprint``, from ``node`` to ``root``, that connect just what near pairs do."""
     points = rows.select("fingerprint").distinct()
-    layout = blocks(nearness.max_distance, nearness.block_threshold)
+    threshold = nearness.block_threshold
+    if threshold is None:
+        threshold = cheapest_threshold(nearness.max_distance, rows.count())
+    layout = blocks(nearness.max_distance, threshold)
     replicas = reduce(DataFrame.union, (_replicas(points, block) for block in layout))
     sizes = reduce(DataFrame.union, (_anchor_sizes(points, block) for block in layout))
 

@@ -44,6 +44,12 @@ def test_the_blocks_cover_all_bits_and_their_codes_all_values(max_distance, bloc
     assert all(flips[0].bit_count() <= block.radius for block in blocks for flips in block.flips())
 
 
+def test_a_larger_corpus_is_given_more_anchors_and_fewer_comparisons():
+    assert [covering.cheapest_threshold(4, rows) for rows in (0, 10**7, 10**9, 10**11)] == [1, 1, 2, 2]
+    for block in covering.blocks(4, 1) + covering.blocks(4, 2):
+        assert block.visits() == sum(map(len, block.flips())) / len(block.flips())
+
+
 @pytest.mark.parametrize(
     "nearness",
     [simhash.Nearness(), simhash.Nearness(tile_size=8), simhash.Nearness(block_threshold=2), simhash.Nearness(4, 1)],
