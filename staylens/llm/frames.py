@@ -31,6 +31,14 @@ def row_key(id_col: str, *content_cols: str) -> Column:
     return F.struct(F.col(id_col).alias("id"), F.xxhash64(*content).alias("digest"))
 
 
+def row_digest(rows: DataFrame) -> Column:
+    """A hash of all the caller's columns of a :func:`packed` table, whatever their types."""
+    types = rows.schema["row"].dataType.simpleString()
+    # Spark refuses to hash maps and variants.
+    is_hashable = "map<" not in types and "variant" not in types
+    return F.xxhash64("row" if is_hashable else F.to_json("row", {"timeZone": "UTC"}))
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and nothing else."""
     return F.translate(text, ascii_uppercase, ascii_lowercase)

@@ -20,7 +20,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylens.llm.frames import packed, unpacked
+from staylens.llm.frames import packed, row_digest, unpacked
 from staylens.operators.scans import running, total
 
 BLOCK_SIZE = 8
@@ -72,8 +72,9 @@ def interleave(
 
     The weight of ``None`` is shared by rows without a source and all sources that are not listed. Rows
     without a positive weight get nulls and are not on target. The order within a source depends on the seed
-    and the ids alone. Every row is kept once: those with a missing or repeated id lie next to each other.
-    Columns with the results' names are replaced.
+    and the ids. Every row is kept once: one without an id is shuffled by its content, and those with a
+    repeated id lie next to each other, in an order that their content decides. So neither the layout of the
+    input nor a retried task changes a position. Columns with the results' names are replaced.
     """
     if block_size < 1:
         raise ValueError("block_size must be positive")
@@ -94,7 +95,7 @@ def interleave(
         )
 
     rows = (
-        packed(docs, name=F.col(source_col).cast("string"), size=_size(size_col), draw=F.xxhash64(F.lit(seed), id_col))
+        packed(docs, name=F.col(source_col).cast("string"), size=_size(size_col), id=F.col(id_col))
         .join(F.broadcast(spark.createDataFrame(numbers)), "name", "left")
         .fillna({"source": 0})
     )
@@ -110,7 +111,8 @@ def interleave(
         "on_target": F.coalesce(F.col("slot") < horizon, F.lit(False)),
         "block": F.when(F.col("weight").isNotNull(), F.col("block")),
     }
-    placed = with_slot(_with_offsets(rows).withColumn("block", F.expr(f"offset div {block_size}"))).withColumns(results)
+    blocks = _with_offsets(_with_draws(rows, seed)).withColumn("block", F.expr(f"offset div {block_size}"))
+    placed = with_slot(blocks).withColumns(results)
     return unpacked(placed, "target_share", "block", "release", "deadline", "slot", "position", "on_target")
 
 
@@ -160,13 +162,21 @@ def period_order(turns: Sequence[int]) -> list[int]:
     return order
 
 
+def _with_draws(rows: DataFrame, seed: int) -> DataFrame:
+    """Add ``draw``, by which a source is shuffled. Rows without an id draw by content, or they would fill one range."""
+    # As a branch of their own, they let a pass that needs only draws skip the texts of files without such rows.
+    named = rows.where(F.col("id").isNotNull()).withColumn("draw", F.xxhash64(F.lit(seed), "id"))
+    unnamed = rows.where(F.col("id").isNull()).withColumn("draw", F.xxhash64(F.lit(seed), row_digest(rows)))
+    return named.union(unnamed)
+
+
 def _with_offsets(rows: DataFrame) -> DataFrame:
     """Add ``offset``, the size of all rows of the same source that were drawn before. No task sorts a whole source."""
     rows, keys = rows.withColumn("range", F.shiftright("draw", 64 - _RANGE_BITS)), ["source", "range"]
     sizes = rows.groupBy(*keys).agg(F.sum("size").alias("size"))
     ranges = running(sizes, F.col("range"), {"end": total("size")}, ["source"], block_size=1 << _RANGE_BITS // 2)
     starts = ranges.select(*keys, (F.col("end") - F.col("size")).alias("start"))
-    earlier = Window.partitionBy(*keys).orderBy("draw").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*keys).orderBy("draw", row_digest(rows)).rowsBetween(Window.unboundedPreceding, -1)
     return rows.join(starts, keys).withColumn("offset", F.col("start") + F.zeroifnull(F.sum("size").over(earlier)))
 
 

@@ -57,6 +57,22 @@ def test_the_order_follows_the_seed_and_not_the_layout(docs):
     assert order != [row["doc_id"] for row in records(mixing.mix(docs, WEIGHTS, seed=1))]
 
 
+@pytest.mark.parametrize("extra", ["text", "map('copy', text)"])
+def test_rows_with_a_missing_or_repeated_id_keep_their_places_in_any_layout(spark, extra):
+    rows = spark.range(300).selectExpr("nullif(id % 3, 0) as doc_id", "string(id) as text", "'a' as source")
+    rows = rows.withColumn("extra", F.expr(extra))
+    layouts = rows, rows.repartition(1).sortWithinPartitions(F.desc("text"))
+    first, second = (records(mixing.mix(layout, {"a": 1})) for layout in layouts)
+    assert first == second and len({row["text"] for row in first}) == 300
+
+
+def test_rows_without_an_id_are_spread_over_the_whole_mix(spark):
+    rows = spark.range(900).selectExpr("if(id % 3 = 0, null, id) as doc_id", "string(id) as text", "'a' as source")
+    order = records(mixing.mix(rows, {"a": 1}))
+    unnamed = Counter(place // 100 for place, row in enumerate(order) if row["doc_id"] is None)
+    assert all(15 < unnamed[hundred] < 50 for hundred in range(9))
+
+
 def test_blocks_may_be_measured_in_tokens(docs):
     sized = docs.withColumn("tokens", F.when(F.col("source") == "a", 50).otherwise(5))
     tokens = dict(tuples(mixing.mix(sized, {"a": 1, "c": 1}, 100, size_col="tokens").groupBy("source").sum("tokens")))
