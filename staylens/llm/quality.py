@@ -16,8 +16,9 @@ from staylens.llm.mcd import with_robust_distance
 from staylens.operators.columns import computed_once
 from staylens.sources.workspace import stage_table
 
-WORD = r"[^\x20\x09-\x0D]+"
-SYMBOL = r"[#*$%&|<>]"
+# In Java's patterns, white space is just the space and the controls from tab to carriage return.
+WORD = r"\S++"
+SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 8
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -94,7 +95,12 @@ def _judged(docs: DataFrame, rules: Rules, id_col: str, text_col: str) -> DataFr
 def _statistics(texts: DataFrame) -> DataFrame:
     """The counts of each ``text`` in its place."""
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
-    rows = computed_once(texts, words=F.regexp_extract_all("text", F.lit(WORD), 0), lines=lines)
+    # Most of a text is of no class that is counted, and is taken out once for all of them.
+    marks = F.regexp_replace("text", "[a-z ]+", "")
+    rows = computed_once(texts, words=F.regexp_extract_all("text", F.lit(WORD), 0), lines=lines, marks=marks)
+
+    def marks_other_than(characters: str) -> Column:
+        return F.length(F.regexp_replace("marks", f"{characters}+", ""))
 
     # Most texts have no two windows with one hash. Only the others need their windows spelled out and sorted.
     hashes = _windows("words", F.xxhash64)
@@ -104,16 +110,16 @@ def _statistics(texts: DataFrame) -> DataFrame:
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.concat_ws("", "words")),
-        "n_symbols": F.regexp_count("text", F.lit(SYMBOL)),
+        "n_symbols": marks_other_than(f"[^{SYMBOLS}]"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": F.when(may_repeat, _let(F.sort_array(placed), _words_in_equal_windows)).otherwise(0),
         "n_lines": F.size("lines"),
         "n_distinct_words": F.size(F.array_distinct("words")),
-        "n_capitals": F.regexp_count("text", F.lit(r"\p{Lu}")),
-        "n_non_letters": F.regexp_count("text", F.lit(r"[^\p{L}\p{M}\x20\x09-\x0D]")),
+        "n_capitals": marks_other_than(r"\P{Lu}"),
+        "n_non_letters": marks_other_than(r"[\p{L}\p{M}\s]"),
     }
     counted = computed_once(rows, **{name: count.cast("bigint") for name, count in counts.items()})
-    return counted.drop("text", "words", "lines")
+    return counted.drop("text", "words", "lines", "marks")
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -31,6 +31,8 @@ def test_statistics_equal_plain_counting(spark):
     texts = [
         *("".join(rng.choices(["a ", "b\t", "#\n", "\n \n", "😍\r\n"], [20, 3, 2, 1, 1], k=size)) for size in range(60)),
         *("same " * count for count in (8, 9)),
+        "one\x0btwo\x0cno\xa0break\x85or\u2003wide\u2028space\x1cparts\x1fa\u3000word\n\xa0\n\xa0",
+        "#" * 200_000 + "Ä" * 200_000 + "😍" * 200_000,
         f"{prose(1, 9)} {prose(2, 42)} {prose(1, 9)}",
         f"{prose(1, 9)} {prose(2, 41)} {prose(1, 9)}",
     ]
