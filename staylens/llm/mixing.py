@@ -5,12 +5,11 @@ Each source is shuffled and cut into blocks, and the mix is a row of slots that
 ``ceil((j + 1) / w)``. Giving each slot to the released block with the earliest deadline meets all
 deadlines, so after any number of slots every source is less than one block from its share.
 
-With whole weights that order repeats, so one period is worked out and Spark places every block from it.
+With whole weights that order repeats, so Spark works out one period, however long, and places every block from it.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
@@ -20,14 +19,17 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staylens.llm import pfair
 from staylens.llm.frames import packed, row_digest, unpacked
 from staylens.operators.scans import running, total
 
 BLOCK_SIZE = 8
-# The longest period, which bounds both the number of sources and what is broadcast.
+# The longest period for weights that are not whole numbers.
 MAX_PERIOD = 1 << 16
 # Each source is sorted in 2 ** this many ranges of its shuffled order.
 _RANGE_BITS = 16
+# The timetable is copied for every so many periods, or a source with few turns would be joined in few tasks.
+_PERIODS_PER_COPY = 256
 
 Weights = Mapping[str | None, float]
 
@@ -41,16 +43,13 @@ def capped_weights(
 ) -> dict[str | None, int]:
     """Weights that follow the sources' numbers of blocks, but give none more than so many times the mean.
 
-    Rows without a source and sources too small for a slot of their own in a period are pooled under ``None``.
+    A mix by these weights keeps every row of the sources under that cap. Rows without a source count as ``None``.
     """
     rows = docs.select(F.col(source_col).cast("string").alias("source"), _size(size_col).alias("size"))
     sizes = rows.groupBy("source").agg(_block_count(block_size).alias("size"))
     mean = sizes.agg(F.avg("size")).scalar()
     capped = sizes.withColumn("size", F.least("size", F.ceil(mean * max_times_mean)))
-    whole = capped.agg(F.sum("size")).first()[0] or 0
-    unit = max(1, math.ceil(whole / MAX_PERIOD))
-    large = dict(capped.where(F.col("source").isNotNull() & (F.col("size") >= unit)).collect())
-    return {source: size // unit for source, size in {**large, None: whole - sum(large.values())}.items()}
+    return {None: 0, **dict(capped.collect())}
 
 
 def interleave(
@@ -65,8 +64,8 @@ def interleave(
     """Add each row's ``block`` in its source, that block's ``release``, ``deadline`` and ``slot``.
 
     Further, ``target_share`` is the source's part of the weights, and ``position`` orders the rows of the mix.
-    ``on_target`` is true until the first slot for which a source has no block left; from there on such
-    slots stay empty, and the other sources keep their proportions.
+    ``on_target`` is true until the first slot for which a source has no block left; from there on its
+    share of the slots stays empty, and the other sources keep their proportions.
     A block is ``block_size`` rows, or that much of ``size_col``, in which a row counts at least 1 and
     belongs to the block where it starts.
 
@@ -81,35 +80,42 @@ def interleave(
     spark = docs.sparkSession
     named = sorted(source for source in weights if source is not None)
     turns = _whole_numbers([weights.get(source, 0) for source in [None, *named]])
-    period = sum(turns)
     numbers = pa.table({"name": pa.array(named, pa.string()), "source": pa.array(range(1, len(turns)), pa.int64())})
-    timetable = F.broadcast(spark.createDataFrame(_timetable(turns)))
-
-    def with_slot(blocks: DataFrame) -> DataFrame:
-        weight = F.nullif(F.expr(f"array({', '.join(map(str, turns))})")[F.col("source").cast("int")], F.lit(0))
-        return (
-            blocks.withColumn("weight", weight)
-            .withColumn("turn", F.col("block") % F.col("weight"))
-            .join(timetable, ["source", "turn"], "left")
-            .withColumn("slot", F.expr(f"block div weight * {period} + first_slot"))
-        )
-
     rows = (
         packed(docs, name=F.col(source_col).cast("string"), size=_size(size_col), id=F.col(id_col))
         .join(F.broadcast(spark.createDataFrame(numbers)), "name", "left")
         .fillna({"source": 0})
     )
-    sizes = rows.select("source", "size").union(spark.range(len(turns)).select("id", F.lit(0)))
-    lacking = sizes.groupBy("source").agg(_block_count(block_size).alias("block"))
+    counted = dict(rows.groupBy("source").agg(_block_count(block_size)).collect())
+    counts = [counted.get(source, 0) for source in range(len(turns))]
+    # The first block that a source lacks gets a slot too, since the earliest of those ends the mix.
+    period = pfair.Period(turns, [count + 1 for count in counts])
+    sources = spark.createDataFrame(_sources(period, counts))
+    copies = F.explode(F.sequence(F.lit(0), F.expr(f"blocks div turns div {_PERIODS_PER_COPY}")))
+    timetable = (
+        pfair.timetable(spark, period)
+        .join(F.broadcast(sources), "source")
+        .select("source", "turn", copies.alias("copy"), "release", "deadline", "slot")
+    )
+
+    def with_slot(blocks: DataFrame) -> DataFrame:
+        earlier = F.expr(f"block div turns * {period.length}")
+        return (
+            blocks.join(F.broadcast(sources.drop("blocks")), "source")
+            # Blocks without a weight match nothing, but a null key would send them all to one task.
+            .withColumn("turn", F.expr("coalesce(block % turns, block)"))
+            .withColumn("copy", F.expr(f"block div turns div {_PERIODS_PER_COPY}"))
+            .join(timetable, ["source", "turn", "copy"], "left")
+            .withColumns({name: earlier + F.col(name) for name in ("release", "deadline", "slot")})
+        )
+
+    lacking = sources.select("source", F.col("blocks").alias("block"))
     horizon = with_slot(lacking).agg(F.min("slot")).first()[0] or 0
 
     results = {
-        "target_share": F.col("weight") / period,
-        "release": F.expr(f"block * {period} div weight"),
-        "deadline": F.expr(f"((block + 1) * {period} + weight - 1) div weight"),
         "position": F.expr(f"slot * {block_size} + offset % {block_size}"),
         "on_target": F.coalesce(F.col("slot") < horizon, F.lit(False)),
-        "block": F.when(F.col("weight").isNotNull(), F.col("block")),
+        "block": F.when(F.col("turns").isNotNull(), F.col("block")),
     }
     blocks = _with_offsets(_with_draws(rows, seed)).withColumn("block", F.expr(f"offset div {block_size}"))
     placed = with_slot(blocks).withColumns(results)
@@ -149,17 +155,7 @@ def with_stored_position(rows: DataFrame) -> DataFrame:
 
 def period_order(turns: Sequence[int]) -> list[int]:
     """The source of each slot of one period, in which source ``s`` has ``turns[s]`` slots."""
-    period, placed, order = sum(turns), [0] * len(turns), []
-    unreleased, released = [(0, source) for source, count in enumerate(turns) if count], []
-    for slot in range(period):
-        while unreleased and unreleased[0][0] <= slot:
-            _, source = heapq.heappop(unreleased)
-            heapq.heappush(released, (math.ceil((placed[source] + 1) * period / turns[source]), source))
-        _, source = heapq.heappop(released)
-        order.append(source)
-        placed[source] += 1
-        heapq.heappush(unreleased, (placed[source] * period // turns[source], source))
-    return order
+    return [source for source, *_ in pfair.Period(turns, turns).place(0, sum(turns))]
 
 
 def _with_draws(rows: DataFrame, seed: int) -> DataFrame:
@@ -180,21 +176,26 @@ def _with_offsets(rows: DataFrame) -> DataFrame:
     return rows.join(starts, keys).withColumn("offset", F.col("start") + F.zeroifnull(F.sum("size").over(earlier)))
 
 
-def _timetable(turns: Sequence[int]) -> pa.Table:
-    order = period_order(turns)
-    slots = sorted(range(len(order)), key=order.__getitem__)
-    columns = {"source": sorted(order), "turn": [turn for count in turns for turn in range(count)], "first_slot": slots}
-    return pa.table({name: pa.array(values, pa.int64()) for name, values in columns.items()})
+def _sources(period: pfair.Period, counts: Sequence[int]) -> pa.Table:
+    """Each source's ``blocks`` and, if it has a weight, its ``turns`` in the timetable and its ``target_share``."""
+    return pa.table(
+        {
+            "source": pa.array(range(len(counts)), pa.int64()),
+            "blocks": pa.array(counts, pa.int64()),
+            "turns": pa.array([count or None for count in period.blocks], pa.int64()),
+            "target_share": pa.array([turns / period.length or None for turns in period.turns], pa.float64()),
+        }
+    )
 
 
 def _whole_numbers(weights: Sequence[float]) -> list[int]:
-    """The smallest whole numbers in the proportions of the weights, rounded if they would exceed ``MAX_PERIOD``."""
+    """The smallest whole numbers in the proportions of the weights; fractions are rounded to fit ``MAX_PERIOD``."""
     shares = [Fraction(str(weight)) for weight in weights]
     if min(shares) < 0:
         raise ValueError("weights must not be negative")
     scale = math.lcm(*(share.denominator for share in shares))
     scale = Fraction(scale, math.gcd(*(int(share * scale) for share in shares)) or 1)
-    if sum(shares) * scale > MAX_PERIOD:
+    if sum(shares) * scale > MAX_PERIOD and any(share.denominator > 1 for share in shares):
         scale = MAX_PERIOD / sum(shares)
     if any(0 < share * scale < 1 for share in shares):
         raise ValueError(f"a weight must be 0 or at least 1/{MAX_PERIOD} of all")

@@ -79,10 +79,18 @@ def test_blocks_may_be_measured_in_tokens(docs):
     assert tokens == {"a": 3100, "c": 3000}
 
 
-def test_a_large_source_is_capped_and_small_ones_are_pooled(docs, monkeypatch):
+def test_a_large_source_is_capped(docs):
     assert mixing.capped_weights(docs, 1.2, block_size=1) == {"a": 200, "b": 100, "c": 300, "d": 100, None: 0}
-    monkeypatch.setattr(mixing, "MAX_PERIOD", 5)
-    assert mixing.capped_weights(docs, 1.2, block_size=1) == {"a": 1, "c": 2, None: 1}
+
+
+def test_a_long_mix_keeps_every_row_of_the_sources_under_the_cap(spark):
+    source = "case when id = 0 then 'one' when id < 4 then 'three' when id > 4 then string(id % 2) end"
+    rows = spark.range(140_004).selectExpr("id as doc_id", f"{source} as source")
+    sizes = {"0": 69_999, "1": 70_000, "one": 1, "three": 3, None: 1}
+    weights = mixing.capped_weights(rows, block_size=1)
+    order = mixing.mix(rows, weights, block_size=1).toArrow()["source"].to_pylist()
+    assert dict(Counter(order)) == sizes == weights
+    assert_within_one_block(order, sizes)
 
 
 @pytest.mark.parametrize("weights", [{"a": -1}, {"a": 1, "b": 1e-9}])
