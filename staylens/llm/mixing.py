@@ -24,12 +24,11 @@ from staylens.llm.frames import packed, row_digest, unpacked
 from staylens.operators.scans import running, total
 
 BLOCK_SIZE = 8
-# The longest period for weights that are not whole numbers.
-MAX_PERIOD = 1 << 16
 # Each source is sorted in 2 ** this many ranges of its shuffled order.
 _RANGE_BITS = 16
 # The timetable is copied for every so many periods, or a source with few turns would be joined in few tasks.
 _PERIODS_PER_COPY = 256
+_MAX_BIGINT = (1 << 63) - 1
 
 Weights = Mapping[str | None, float]
 
@@ -67,7 +66,7 @@ def interleave(
     ``on_target`` is true until the first slot for which a source has no block left; from there on its
     share of the slots stays empty, and the other sources keep their proportions.
     A block is ``block_size`` rows, or that much of ``size_col``, in which a row counts at least 1 and
-    belongs to the block where it starts.
+    belongs to the block where it starts. Weights are never rounded.
 
     The weight of ``None`` is shared by rows without a source and all sources that are not listed. Rows
     without a positive weight get nulls and are not on target. The order within a source depends on the seed
@@ -90,6 +89,9 @@ def interleave(
     counts = [counted.get(source, 0) for source in range(len(turns))]
     # The first block that a source lacks gets a slot too, since the earliest of those ends the mix.
     period = pfair.Period(turns, [count + 1 for count in counts])
+    end = max((period.deadline(source, count) for source, count in enumerate(counts) if turns[source]), default=0)
+    if end * block_size > _MAX_BIGINT:
+        raise ValueError("a weight is so small that the positions of its source do not fit 64 bits")
     sources = spark.createDataFrame(_sources(period, counts))
     copies = F.explode(F.sequence(F.lit(0), F.expr(f"blocks div turns div {_PERIODS_PER_COPY}")))
     timetable = (
@@ -99,7 +101,8 @@ def interleave(
     )
 
     def with_slot(blocks: DataFrame) -> DataFrame:
-        earlier = F.expr(f"block div turns * {period.length}")
+        # No block lies beyond a period that is too long for 64 bits.
+        earlier = F.expr(f"block div turns * {min(period.length, _MAX_BIGINT)}")
         return (
             blocks.join(F.broadcast(sources.drop("blocks")), "source")
             # Blocks without a weight match nothing, but a null key would send them all to one task.
@@ -189,16 +192,12 @@ def _sources(period: pfair.Period, counts: Sequence[int]) -> pa.Table:
 
 
 def _whole_numbers(weights: Sequence[float]) -> list[int]:
-    """The smallest whole numbers in the proportions of the weights; fractions are rounded to fit ``MAX_PERIOD``."""
+    """The smallest whole numbers in the proportions of the weights, each taken exactly as it is written."""
     shares = [Fraction(str(weight)) for weight in weights]
     if min(shares) < 0:
         raise ValueError("weights must not be negative")
     scale = math.lcm(*(share.denominator for share in shares))
     scale = Fraction(scale, math.gcd(*(int(share * scale) for share in shares)) or 1)
-    if sum(shares) * scale > MAX_PERIOD and any(share.denominator > 1 for share in shares):
-        scale = MAX_PERIOD / sum(shares)
-    if any(0 < share * scale < 1 for share in shares):
-        raise ValueError(f"a weight must be 0 or at least 1/{MAX_PERIOD} of all")
     return [int(share * scale) for share in shares]
 
 

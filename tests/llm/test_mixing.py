@@ -93,7 +93,30 @@ def test_a_long_mix_keeps_every_row_of_the_sources_under_the_cap(spark):
     assert_within_one_block(order, sizes)
 
 
-@pytest.mark.parametrize("weights", [{"a": -1}, {"a": 1, "b": 1e-9}])
+def test_a_long_mix_stays_within_one_block_of_the_asked_weights(spark):
+    weights = {"large": 0.99997, "small": 0.00003}
+    rows = spark.range(210_020).selectExpr("id as doc_id", "if(id < 20, 'small', 'large') as source")
+    placed = mixing.interleave(rows, weights, block_size=1).toArrow().to_pylist()
+    order = sources_by_slot(placed)
+    assert len(order) > 2 * 100_000
+    assert_within_one_block(order, weights)
+    assert {(row["source"], row["target_share"]) for row in placed} == set(weights.items())
+
+
+@pytest.mark.parametrize("weights", [{"a": 1, "b": 1e-9}, {"a": 1 / 3, "b": 1e-7 / 7, "c": 0.5}, {"a": 1, "c": 2}])
+def test_releases_and_deadlines_follow_the_exact_weights(docs, weights):
+    rows = records(mixing.interleave(docs, weights, block_size=1).where(F.col("source").isin(*weights)))
+    assert_within_one_block(sources_by_slot(rows), weights)
+    assert sum(row["on_target"] for row in rows if row["source"] == "a") == 200
+    assert len({row["slot"] for row in rows}) == len(rows)
+    shares = {source: Fraction(str(weight)) for source, weight in weights.items()}
+    for row in rows:
+        share = shares[row["source"]] / sum(shares.values())
+        assert row["block"] // share == row["release"] <= row["slot"]
+        assert row["slot"] < row["deadline"] == -(-(row["block"] + 1) // share)
+
+
+@pytest.mark.parametrize("weights", [{"a": -1}, {"a": 1, "b": 1e-30}])
 def test_impossible_weights_are_refused(docs, weights):
     with pytest.raises(ValueError, match="weight"):
         mixing.interleave(docs, weights)
