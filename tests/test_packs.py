@@ -108,3 +108,27 @@ def test_a_dense_counter_is_reduced_to_one_stretch_for_each_step(dense_counter):
     rates = dict(tuples(counters.counter_rates(dense_counter).select("ts", "val")))
     assert rates[EPOCH + timedelta(seconds=150)] == pytest.approx(300_000 / 300)
     assert series.distinct_samples(dense_counter).count() == 150_000
+
+
+def test_a_task_reduces_its_packs_a_few_at_a_time(spark):
+    places = F.sequence(F.lit(1), F.lit(500))
+    packed = spark.range(8000, numPartitions=4).select(
+        *(F.lit(name).alias(name) for name in ("metric", "job")),
+        (F.col("id") % 4000).cast("string").alias("instance"),
+        F.map_entries(F.create_map(F.lit("cpu"), F.lit("0"))).alias("label_set"),
+        F.lit(0).alias("chunk"),
+        F.transform(places, lambda place: 2.0 * place - F.floor(F.col("id") / 4000)).alias("vals"),
+    )
+    packed = packed.withColumn("times", F.transform("vals", lambda val: F.timestamp_seconds(val)))
+    reduce, schema = to_stretches()
+
+    def reduce_small(batches):
+        def checked(batch):
+            if batch.nbytes > 4 << 20:
+                raise MemoryError(f"{batch.nbytes} bytes of packs at once")
+            return batch
+
+        return reduce(map(checked, batches))
+
+    reduced = packs.merge(packed, reduction=packs.Reduction(reduce_small, schema))
+    assert tuples(reduced.select(F.inline("stretches"))) == [(1000, 1_000_000, 1, 1_000_000_000, 1000, 999, 0)] * 4000
