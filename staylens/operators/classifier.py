@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import IDF, IDFModel, IndexToString
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import SparseMatrix
+from pyspark.ml.linalg import SparseMatrix, Vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +29,10 @@ _FEWEST_PER_TASK = 1_000_000
 _MOST_PER_TASK = 100_000_000
 # No task, nor the coordinator, adds up more gradients than about this many.
 _FAN_IN = 16
+# The optimizer gets the buckets whose slope reaches this share of the L1 penalty, and at least this many.
+_NEAR_PENALTY = 0.9
+_FEWEST_BUCKETS = 1 << 14
+_ITERATIONS_PER_CHOICE = 25
 
 
 @dataclass(frozen=True)
@@ -169,6 +173,7 @@ class TrainingSet:
         features: Features = FEATURES,
         scale: Scale = RATINGS,
         fewest_per_task: int = _FEWEST_PER_TASK,
+        fewest_buckets: int = _FEWEST_BUCKETS,
     ) -> None:
         non_zeros = F.size(F.unwrap_udt("term_counts")["indices"])
         by_rating = counts.groupBy("rating").agg(F.count("*").alias("rows"), F.sum(non_zeros).alias("size"))
@@ -192,6 +197,7 @@ class TrainingSet:
         self._stages = [*features.stages(), term_weights]
         self._idf = term_weights.idf.toArray()
         self._used = np.flatnonzero(term_weights.docFreq) if self._has_terms else np.zeros(1, int)
+        self._fewest_buckets = fewest_buckets
 
     @classmethod
     def of(cls, reviews: DataFrame, features: Features = FEATURES, scale: Scale = RATINGS) -> TrainingSet:
@@ -199,34 +205,102 @@ class TrainingSet:
         return cls(term_counts(reviews, features, scale), features, scale)
 
     def fit(self, settings: TrainingSettings = TRAINING) -> RatingModel:
-        """Fit the regression, and return it behind the stages that made its features."""
-        fitted = LogisticRegression(
+        """Fit the regression, and return it behind the stages that made its features.
+
+        In every iteration the optimizer fetches a gradient for each bucket that it is given. But the L1
+        penalty holds a bucket's weights at 0 unless the slope of the loss exceeds it, and in a large corpus
+        that is so for few. The optimizer then gets only the steepest buckets. Every so often all are examined
+        again, and it goes on with those that now matter, until it has converged and none is missing.
+        """
+        left = settings.max_iterations if self._has_terms else 0
+        penalty = settings.reg_strength * settings.l1_share
+        buckets, model = self._first_buckets(penalty), None
+        while True:
+            is_complete = len(buckets) == len(self._used)
+            allowed = left if is_complete else min(left, _ITERATIONS_PER_CHOICE)
+            model, taken = self._optimize(buckets, replace(settings, max_iterations=allowed), model)
+            left -= max(taken, 1)
+            if is_complete or left <= 0:
+                return model
+            slopes = self._slopes(model.rate_counts(self.counts))
+            if taken < allowed and np.delete(slopes, buckets).max() <= penalty:
+                return model
+            buckets = np.union1d(self._steepest(slopes, penalty), np.flatnonzero(model._weights().any(axis=0)))
+
+    def _first_buckets(self, penalty: float) -> np.ndarray:
+        """The steepest buckets while all weights are 0, or all used ones unless that saves more than half."""
+        if len(self._used) <= 2 * self._fewest_buckets:
+            return self._used
+        shares = [self.rows_by_rating.get(rating, 0) / self.rows for rating in self._classes]
+        steepest = self._steepest(self._slopes(self.counts.withColumn("probabilities", F.lit(shares))), penalty)
+        return steepest if 2 * len(steepest) < len(self._used) else self._used
+
+    def _steepest(self, slopes: np.ndarray, penalty: float) -> np.ndarray:
+        """The used buckets whose slope comes near the ``penalty``, or else the steepest so many; ascending."""
+        count = max(self._fewest_buckets, np.count_nonzero(slopes[self._used] >= _NEAR_PENALTY * penalty))
+        return np.sort(self._used[np.argsort(-slopes[self._used], kind="stable")[:count]])
+
+    def _slopes(self, rated: DataFrame) -> np.ndarray:
+        """For each bucket, the steepest slope of the mean log loss along any of its standardised weights.
+
+        ``rated`` has the counts with their ``probabilities``. Standardising cancels the term weights.
+        """
+        errors = [
+            F.col("probabilities")[place] - (F.col("rating") == rating).cast("double")
+            for place, rating in enumerate(self._classes)
+        ]
+        vector, count = F.unwrap_udt("term_counts"), F.col("count")
+        entry = F.inline(F.arrays_zip(vector["indices"], vector["values"])).alias("bucket", "count")
+        gradient = F.array_max(F.array(*(F.abs(F.sum(count * error)) for error in errors))) / self.rows
+        scatter = F.sum(count * count) - F.sum(count) ** 2 / self.rows
+        slope = F.when(scatter > 0, gradient * F.sqrt((self.rows - 1) / scatter)).otherwise(0.0)
+        # One number for each bucket, however many reviews there are.
+        found = rated.select("rating", "probabilities", entry).groupBy("bucket").agg(slope.alias("slope")).toArrow()
+        slopes = np.zeros(len(self._idf))
+        slopes[found["bucket"].to_numpy()] = found["slope"].to_numpy()
+        return slopes
+
+    def _optimize(
+        self, buckets: np.ndarray, settings: TrainingSettings, start: RatingModel | None
+    ) -> tuple[RatingModel, int]:
+        """Fit the weights of some buckets, going on from ``start`` if given; the model and the iterations taken."""
+        regression = LogisticRegression(
             family="multinomial",
             fitIntercept=True,
             regParam=settings.reg_strength,
             elasticNetParam=settings.l1_share,
-            maxIter=settings.max_iterations if self._has_terms else 0,
+            maxIter=settings.max_iterations,
             tol=settings.tolerance,
             aggregationDepth=max(2, math.ceil(math.log(self.tasks, _FAN_IN))),
-        ).fit(self._examples())
+        )
+        if start:
+            initial = _regression_of(regression.uid, start._weights()[:, buckets], start._regression.interceptVector)
+            # PySpark does not expose this setter.
+            regression._java_obj.setInitialModel(initial._java_obj)
+        fitted = regression.fit(self._examples(buckets))
         labels = [str(rating) for rating in self._classes]
         names = IndexToString(inputCol="predicted_class", outputCol="predicted_rating", labels=labels)
-        pipeline = PipelineModel([*self._stages, self._over_all_buckets(fitted), names])
-        return RatingModel(pipeline, objectives=tuple(fitted.summary.objectiveHistory))
+        pipeline = PipelineModel([*self._stages, self._over_all_buckets(fitted, buckets), names])
+        first, *later = fitted.summary.objectiveHistory
+        return RatingModel(pipeline, objectives=(*(start.objectives if start else [first]), *later)), len(later)
 
-    def _examples(self) -> DataFrame:
-        """Each row's class as ``label``, and its weighted counts as ``features`` over the used buckets."""
-        used, idf = self._used, self._idf[self._used]
+    def _examples(self, chosen: np.ndarray) -> DataFrame:
+        """Each row's class as ``label``, and its weighted counts as ``features`` over the ``chosen`` buckets."""
+        idf, width = self._idf[chosen], len(self._idf)
 
         def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            place_of = np.full(width, -1, np.int32)
+            place_of[chosen] = np.arange(len(chosen))
             for batch in batches:
                 kind, _, buckets, counts = batch["features"].flatten()
-                places = np.searchsorted(used, buckets.values.to_numpy()).astype(np.int32)
+                places = place_of[buckets.values.to_numpy()]
+                kept = np.flatnonzero(places >= 0)
+                places, offsets = places[kept], np.searchsorted(kept, buckets.offsets.to_numpy()).astype(np.int32)
                 fields = [
                     kind,
-                    pa.array(np.full(len(batch), len(used), np.int32)),
-                    pa.ListArray.from_arrays(buckets.offsets, places),
-                    pa.ListArray.from_arrays(buckets.offsets, counts.values.to_numpy() * idf[places]),
+                    pa.array(np.full(len(batch), len(chosen), np.int32)),
+                    pa.ListArray.from_arrays(offsets, places),
+                    pa.ListArray.from_arrays(offsets, counts.values.to_numpy()[kept] * idf[places]),
                 ]
                 yield batch.set_column(1, "features", pa.StructArray.from_arrays(fields, batch["features"].type.names))
 
@@ -235,21 +309,26 @@ class TrainingSet:
         class_count = {"ml_attr": {"type": "nominal", "num_vals": len(self._classes)}}
         return rows.mapInArrow(weigh, rows.schema).withMetadata("label", class_count).withMetadata("features", {})
 
-    def _over_all_buckets(self, fitted: LogisticRegressionModel) -> LogisticRegressionModel:
+    def _over_all_buckets(self, fitted: LogisticRegressionModel, buckets: np.ndarray) -> LogisticRegressionModel:
         """The same regression with each weight at its own bucket, so that scoring needs no renumbering."""
-        weights = fitted.coefficientMatrix.toArray()
-        places, classes = np.nonzero(weights.T)
-        column_starts = np.searchsorted(self._used[places], np.arange(len(self._idf) + 1))
-        matrix = SparseMatrix(len(weights), len(self._idf), column_starts, classes, weights[classes, places])
-        # PySpark has no other way to make this model from given weights.
-        in_jvm = LogisticRegressionModel._new_java_obj(
-            "org.apache.spark.ml.classification.LogisticRegressionModel",
-            *(fitted.uid, matrix, fitted.interceptVector, len(weights), True),
-        )
-        model = LogisticRegressionModel._from_java(in_jvm).setRawPredictionCol("")
+        weights = np.zeros((len(self._classes), len(self._idf)))
+        weights[:, buckets] = fitted.coefficientMatrix.toArray()
+        model = _regression_of(fitted.uid, weights, fitted.interceptVector).setRawPredictionCol("")
         return model.setProbabilityCol("class_probabilities").setPredictionCol("predicted_class")
 
 
+def _regression_of(uid: str, weights: np.ndarray, intercepts: Vector) -> LogisticRegressionModel:
+    """The regression that has a row of ``weights`` and an intercept for each class."""
+    columns, classes = np.nonzero(weights.T)
+    column_starts = np.searchsorted(columns, np.arange(weights.shape[1] + 1))
+    matrix = SparseMatrix(*weights.shape, column_starts, classes, weights[classes, columns])
+    # PySpark has no other way to make this model from given weights.
+    in_jvm = LogisticRegressionModel._new_java_obj(
+        "org.apache.spark.ml.classification.LogisticRegressionModel", uid, matrix, intercepts, len(weights), True
+    )
+    return LogisticRegressionModel._from_java(in_jvm)
+
+
 def train(reviews: DataFrame, settings: TrainingSettings = TRAINING) -> RatingModel:
     """Fit the classifier on the usable rows of ``reviews``."""
     return TrainingSet.of(reviews).fit(settings)

@@ -4,6 +4,7 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
@@ -126,3 +127,42 @@ def test_weighted_scores_equal_those_of_mllib(spark):
     evaluator = MulticlassClassificationEvaluator(labelCol="rating")
     expected = [evaluator.setMetricName(name).evaluate(pairs) for name in ("weightedPrecision", "weightedRecall", "f1")]
     assert tuple(evaluation.weighted_scores(evaluation.confusion_table(pairs)).first()) == pytest.approx((6, *expected))
+
+
+@pytest.fixture(scope="module")
+def wordy_counts(spark):
+    """Made-up reviews with 40,000 rare words. By itself 'hardly' says nothing, but it takes back 'good'."""
+    kinds = [*[("good", 5)] * 3, ("hardly good", 5), ("hardly good", 1), *[("", 1)] * 3] * 250
+    rows = [
+        (" ".join([words, *(f"w{number}x{place}" for place in range(20))]), rating)
+        for number, (words, rating) in enumerate(kinds)
+    ]
+    return term_counts(frame(spark, rows, LABELLED))
+
+
+@pytest.fixture
+def regressions(monkeypatch):
+    """Every regression that MLlib fits during the test."""
+    fitted, fit = [], LogisticRegression.fit
+
+    def record(regression, examples):
+        fitted.append(fit(regression, examples))
+        return fitted[-1]
+
+    monkeypatch.setattr(LogisticRegression, "fit", record)
+    return fitted
+
+
+def test_the_optimizer_is_spared_idle_buckets_and_finds_the_same_optimum(spark, wordy_counts, regressions):
+    settings = TrainingSettings(reg_strength=0.05)
+    model = TrainingSet(wordy_counts, scale=None).fit(settings)
+    assert max(regression.numFeatures for regression in regressions) < 17_000
+
+    complete = TrainingSet(wordy_counts, scale=None, fewest_buckets=Features().buckets).fit(settings)
+    assert regressions[-1].numFeatures > 35_000
+    for found, wanted in zip(records(model.coefficients(spark)), records(complete.coefficients(spark)), strict=True):
+        assert found["buckets"] == wanted["buckets"] and len(found["buckets"]) == 2
+        assert found["weights"] == pytest.approx(wanted["weights"], rel=1e-3)
+    assert model.objectives[0] == pytest.approx(complete.objectives[0])
+    assert model.objectives[-1] == pytest.approx(complete.objectives[-1])
+    assert list(model.objectives) == sorted(model.objectives, reverse=True)
