@@ -319,9 +319,10 @@ class TrainingSet:
 
 def _regression_of(uid: str, weights: np.ndarray, intercepts: Vector) -> LogisticRegressionModel:
     """The regression that has a row of ``weights`` and an intercept for each class."""
-    columns, classes = np.nonzero(weights.T)
-    column_starts = np.searchsorted(columns, np.arange(weights.shape[1] + 1))
-    matrix = SparseMatrix(*weights.shape, column_starts, classes, weights[classes, columns])
+    classes, columns = np.nonzero(weights)
+    # Stored column by column, the matrix would have MLlib step through every bucket for every review.
+    row_starts = np.searchsorted(classes, np.arange(len(weights) + 1))
+    matrix = SparseMatrix(*weights.shape, row_starts, columns, weights[classes, columns], isTransposed=True)
     # PySpark has no other way to make this model from given weights.
     in_jvm = LogisticRegressionModel._new_java_obj(
         "org.apache.spark.ml.classification.LogisticRegressionModel", uid, matrix, intercepts, len(weights), True

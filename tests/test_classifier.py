@@ -166,3 +166,9 @@ def test_the_optimizer_is_spared_idle_buckets_and_finds_the_same_optimum(spark,
     assert model.objectives[0] == pytest.approx(complete.objectives[0])
     assert model.objectives[-1] == pytest.approx(complete.objectives[-1])
     assert list(model.objectives) == sorted(model.objectives, reverse=True)
+
+
+def test_a_saved_model_is_stored_by_class_so_that_scoring_skips_empty_buckets(spark, toy_model, tmp_path):
+    save_model(spark, toy_model, str(tmp_path / "model"))
+    weights = load_model(spark, str(tmp_path / "model")).pipeline.stages[-2].coefficientMatrix
+    assert weights.isTransposed and len(weights.colPtrs) == len(toy_model.classes) + 1
