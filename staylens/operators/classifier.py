@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -12,14 +13,15 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import IDF, IDFModel, IndexToString
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import SparseMatrix, Vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.linalg import DenseVector, SparseMatrix, Vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.operators import text
 from staylens.operators.datasets import RATINGS, Scale, is_usable
 from staylens.operators.ranking import top_within
 from staylens.operators.text import FEATURES, Features
+from staylens.operators.wide_regression import Penalty, WideRegression
 from staylens.sources.workspace import materialize
 
 # Each class adds a weight for every bucket to the gradient that each task returns.
@@ -29,7 +31,7 @@ _FEWEST_PER_TASK = 1_000_000
 _MOST_PER_TASK = 100_000_000
 # No task, nor the coordinator, adds up more gradients than about this many.
 _FAN_IN = 16
-# The optimizer gets the buckets whose slope reaches this share of the L1 penalty, and at least this many.
+# MLlib gets the buckets whose slope reaches this share of the L1 penalty: at least this many, at most twice as many.
 _NEAR_PENALTY = 0.9
 _FEWEST_BUCKETS = 1 << 14
 _ITERATIONS_PER_CHOICE = 25
@@ -197,7 +199,9 @@ class TrainingSet:
         self._stages = [*features.stages(), term_weights]
         self._idf = term_weights.idf.toArray()
         self._used = np.flatnonzero(term_weights.docFreq) if self._has_terms else np.zeros(1, int)
-        self._fewest_buckets = fewest_buckets
+        self._fewest_buckets, self._most_buckets = fewest_buckets, 2 * fewest_buckets
+        self._wide: WideRegression | None = None
+        self._packing = Lock()
 
     @classmethod
     def of(cls, reviews: DataFrame, features: Features = FEATURES, scale: Scale = RATINGS) -> TrainingSet:
@@ -207,10 +211,11 @@ class TrainingSet:
     def fit(self, settings: TrainingSettings = TRAINING) -> RatingModel:
         """Fit the regression, and return it behind the stages that made its features.
 
-        In every iteration the optimizer fetches a gradient for each bucket that it is given. But the L1
-        penalty holds a bucket's weights at 0 unless the slope of the loss exceeds it, and in a large corpus
-        that is so for few. The optimizer then gets only the steepest buckets. Every so often all are examined
-        again, and it goes on with those that now matter, until it has converged and none is missing.
+        In every iteration MLlib fetches a gradient for each bucket that it is given, so it is never given many.
+        The L1 penalty holds a bucket's weights at 0 unless the slope of the loss exceeds it. If that is so for
+        few, in a small corpus, MLlib gets only the steepest buckets. Every so often all are examined again, and
+        it goes on with those that now matter, until it has converged and none is missing. Otherwise
+        :class:`WideRegression` minimises the same objective over all used buckets.
         """
         left = settings.max_iterations if self._has_terms else 0
         penalty = settings.reg_strength * settings.l1_share
@@ -226,14 +231,17 @@ class TrainingSet:
             if taken < allowed and np.delete(slopes, buckets).max() <= penalty:
                 return model
             buckets = np.union1d(self._steepest(slopes, penalty), np.flatnonzero(model._weights().any(axis=0)))
+            if len(buckets) > self._most_buckets:
+                buckets = self._used
 
     def _first_buckets(self, penalty: float) -> np.ndarray:
-        """The steepest buckets while all weights are 0, or all used ones unless that saves more than half."""
-        if len(self._used) <= 2 * self._fewest_buckets:
+        """The steepest buckets while all weights are 0, or all used ones where choosing does not pay."""
+        # Each choice takes three more passes over the counts, which in a large corpus cost more than they save.
+        if len(self._used) <= self._most_buckets or self.tasks > 1:
             return self._used
         shares = [self.rows_by_rating.get(rating, 0) / self.rows for rating in self._classes]
         steepest = self._steepest(self._slopes(self.counts.withColumn("probabilities", F.lit(shares))), penalty)
-        return steepest if 2 * len(steepest) < len(self._used) else self._used
+        return steepest if len(steepest) <= self._most_buckets and 2 * len(steepest) < len(self._used) else self._used
 
     def _steepest(self, slopes: np.ndarray, penalty: float) -> np.ndarray:
         """The used buckets whose slope comes near the ``penalty``, or else the steepest so many; ascending."""
@@ -264,6 +272,17 @@ class TrainingSet:
         self, buckets: np.ndarray, settings: TrainingSettings, start: RatingModel | None
     ) -> tuple[RatingModel, int]:
         """Fit the weights of some buckets, going on from ``start`` if given; the model and the iterations taken."""
+        regress = self._regress_narrow if len(buckets) <= self._most_buckets else self._regress_wide
+        weights, intercepts, (first, *later) = regress(buckets, settings, start)
+        labels = [str(rating) for rating in self._classes]
+        names = IndexToString(inputCol="predicted_class", outputCol="predicted_rating", labels=labels)
+        pipeline = PipelineModel([*self._stages, self._over_all_buckets(weights, intercepts, buckets), names])
+        return RatingModel(pipeline, objectives=(*(start.objectives if start else [first]), *later)), len(later)
+
+    def _regress_narrow(
+        self, buckets: np.ndarray, settings: TrainingSettings, start: RatingModel | None
+    ) -> tuple[np.ndarray, Vector, list[float]]:
+        """The weights of a few buckets, the intercepts and the objectives, by MLlib."""
         regression = LogisticRegression(
             family="multinomial",
             fitIntercept=True,
@@ -278,11 +297,28 @@ class TrainingSet:
             # PySpark does not expose this setter.
             regression._java_obj.setInitialModel(initial._java_obj)
         fitted = regression.fit(self._examples(buckets))
-        labels = [str(rating) for rating in self._classes]
-        names = IndexToString(inputCol="predicted_class", outputCol="predicted_rating", labels=labels)
-        pipeline = PipelineModel([*self._stages, self._over_all_buckets(fitted, buckets), names])
-        first, *later = fitted.summary.objectiveHistory
-        return RatingModel(pipeline, objectives=(*(start.objectives if start else [first]), *later)), len(later)
+        return fitted.coefficientMatrix.toArray(), fitted.interceptVector, fitted.summary.objectiveHistory
+
+    def _regress_wide(
+        self, buckets: np.ndarray, settings: TrainingSettings, start: RatingModel | None
+    ) -> tuple[np.ndarray, Vector, list[float]]:
+        """Like :meth:`_regress_narrow`, and from the same starting point, for all used buckets."""
+        if start:
+            initial = np.column_stack([start._weights()[:, buckets], start._regression.interceptVector.toArray()])
+        else:
+            initial = np.zeros((len(self._classes), len(buckets) + 1))
+            initial[:, -1] = np.log1p([self.rows_by_rating.get(rating, 0) for rating in self._classes])
+        penalty = Penalty(settings.reg_strength * settings.l1_share, settings.reg_strength * (1 - settings.l1_share))
+        with self._packing:
+            if self._wide is None:
+                examples = self.counts.select(self._label(), F.col("term_counts").alias("counts"))
+                self._wide = WideRegression(examples, buckets, self._idf[buckets], self.tasks)
+        coefficients, objectives = self._wide.fit(initial, penalty, settings.max_iterations, settings.tolerance)
+        return coefficients[:, :-1], DenseVector(coefficients[:, -1].tolist()), objectives
+
+    def _label(self) -> Column:
+        """The number of a row's class, from 0."""
+        return (F.array_position(F.lit(self._classes), F.col("rating")) - 1.0).alias("label")
 
     def _examples(self, chosen: np.ndarray) -> DataFrame:
         """Each row's class as ``label``, and its weighted counts as ``features`` over the ``chosen`` buckets."""
@@ -304,16 +340,15 @@ class TrainingSet:
                 ]
                 yield batch.set_column(1, "features", pa.StructArray.from_arrays(fields, batch["features"].type.names))
 
-        label = F.array_position(F.lit(self._classes), F.col("rating")) - 1.0
-        rows = self.counts.coalesce(self.tasks).select(label.alias("label"), F.col("term_counts").alias("features"))
+        rows = self.counts.coalesce(self.tasks).select(self._label(), F.col("term_counts").alias("features"))
         class_count = {"ml_attr": {"type": "nominal", "num_vals": len(self._classes)}}
         return rows.mapInArrow(weigh, rows.schema).withMetadata("label", class_count).withMetadata("features", {})
 
-    def _over_all_buckets(self, fitted: LogisticRegressionModel, buckets: np.ndarray) -> LogisticRegressionModel:
-        """The same regression with each weight at its own bucket, so that scoring needs no renumbering."""
+    def _over_all_buckets(self, fitted: np.ndarray, intercepts: Vector, buckets: np.ndarray) -> LogisticRegressionModel:
+        """The regression with each ``fitted`` weight at its own bucket, so that scoring needs no renumbering."""
         weights = np.zeros((len(self._classes), len(self._idf)))
-        weights[:, buckets] = fitted.coefficientMatrix.toArray()
-        model = _regression_of(fitted.uid, weights, fitted.interceptVector).setRawPredictionCol("")
+        weights[:, buckets] = fitted
+        model = _regression_of(LogisticRegression().uid, weights, intercepts).setRawPredictionCol("")
         return model.setProbabilityCol("class_probabilities").setPredictionCol("predicted_class")
 
 

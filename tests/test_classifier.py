@@ -172,3 +172,14 @@ def test_a_saved_model_is_stored_by_class_so_that_scoring_skips_empty_buckets(sp
     save_model(spark, toy_model, str(tmp_path / "model"))
     weights = load_model(spark, str(tmp_path / "model")).pipeline.stages[-2].coefficientMatrix
     assert weights.isTransposed and len(weights.colPtrs) == len(toy_model.classes) + 1
+
+
+def test_a_weak_penalty_reaches_the_optimum_without_wide_gradients_from_mllib(wordy_counts, regressions):
+    settings = TrainingSettings(reg_strength=0.0001)
+    model = TrainingSet(wordy_counts, scale=None).fit(settings)
+    assert not regressions
+
+    complete = TrainingSet(wordy_counts, scale=None, fewest_buckets=Features().buckets).fit(settings)
+    assert regressions[-1].numFeatures > 35_000
+    assert model.objectives[0] == pytest.approx(complete.objectives[0])
+    assert model.objectives[-1] == pytest.approx(complete.objectives[-1], abs=1e-5)
