@@ -48,3 +48,10 @@ def test_a_learned_scale_is_fitted_in_its_shares(spark, wordy_dir):
     rows = tuples(queries.learned_scale_training_job(spark, wordy_dir))
     assert [row[:5] for row in rows] == [*((rating, 1000, 1, 1, 1) for rating in CLUES), (10, 1000, 0, 0, 0)]
     assert [row[5] for row in rows] == pytest.approx([1 / 6] * 6, abs=1e-3)
+
+
+def test_the_loss_falls_from_that_of_guessing(spark, wordy_dir):
+    objectives = [row[1] for row in tuples(queries.classifier_loss_history(spark, wordy_dir))]
+    assert objectives[0] == pytest.approx(math.log(len(CLUES)))
+    assert objectives == sorted(objectives, reverse=True)
+    assert objectives[-1] < 0.05 and len(objectives) <= 101
