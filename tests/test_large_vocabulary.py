@@ -55,3 +55,9 @@ def test_the_loss_falls_from_that_of_guessing(spark, wordy_dir):
     assert objectives[0] == pytest.approx(math.log(len(CLUES)))
     assert objectives == sorted(objectives, reverse=True)
     assert objectives[-1] < 0.05 and len(objectives) <= 101
+
+
+def test_both_deployed_models_rate_rightly(spark, wordy_dir):
+    result = queries.model_swap_on_restart(spark, wordy_dir)
+    assert tuples(result.select("rating", "review")) == list(CLUES.items())
+    assert tuples(result.select("model_version").distinct()) == [(1,), (2,)]
