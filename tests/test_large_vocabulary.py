@@ -61,3 +61,7 @@ def test_both_deployed_models_rate_rightly(spark, wordy_dir):
     result = queries.model_swap_on_restart(spark, wordy_dir)
     assert tuples(result.select("rating", "review")) == list(CLUES.items())
     assert tuples(result.select("model_version").distinct()) == [(1,), (2,)]
+
+
+def test_the_stream_is_rated_rightly(spark, wordy_dir):
+    assert tuples(queries.review_scoring_job(spark, wordy_dir).select("rating", "review")) == list(CLUES.items())
