@@ -50,6 +50,16 @@ def test_a_learned_scale_is_fitted_in_its_shares(spark, wordy_dir):
     assert [row[5] for row in rows] == pytest.approx([1 / 6] * 6, abs=1e-3)
 
 
+def test_the_coefficients_are_those_that_mllib_finds(spark, wordy_dir, monkeypatch):
+    def dense(coefficients):
+        return np.array([np.bincount(row["buckets"], row["weights"], BUCKETS) for row in records(coefficients)])
+
+    found = dense(queries.classifier_coefficients(spark, wordy_dir))
+    monkeypatch.undo()
+    wanted = TrainingSet(term_counts(training_reviews(spark, wordy_dir)), fewest_buckets=BUCKETS).fit()
+    assert np.abs(found - dense(wanted.coefficients(spark))).max() < 0.001 * found.max()
+
+
 def test_the_loss_falls_from_that_of_guessing(spark, wordy_dir):
     objectives = [row[1] for row in tuples(queries.classifier_loss_history(spark, wordy_dir))]
     assert objectives[0] == pytest.approx(math.log(len(CLUES)))
