@@ -75,3 +75,8 @@ def test_both_deployed_models_rate_rightly(spark, wordy_dir):
 
 def test_the_stream_is_rated_rightly(spark, wordy_dir):
     assert tuples(queries.review_scoring_job(spark, wordy_dir).select("rating", "review")) == list(CLUES.items())
+
+
+def test_training_from_files_counts_every_row(spark, wordy_dir):
+    result = queries.classifier_training_job(spark, wordy_dir)
+    assert tuples(result.select("train_rows", "dropped_rows", "weighted_f1")) == [(5000, 1000, 1)] * 25
