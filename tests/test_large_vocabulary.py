@@ -80,3 +80,8 @@ def test_the_stream_is_rated_rightly(spark, wordy_dir):
 def test_training_from_files_counts_every_row(spark, wordy_dir):
     result = queries.classifier_training_job(spark, wordy_dir)
     assert tuples(result.select("train_rows", "dropped_rows", "weighted_f1")) == [(5000, 1000, 1)] * 25
+
+
+def test_the_history_is_rated_rightly(spark, wordy_dir):
+    result = queries.rescore_rated_history(spark, wordy_dir)
+    assert tuples(result.select("msg_offset", "new_rating")) == [(rating, rating) for rating in CLUES]
