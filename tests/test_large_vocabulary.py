@@ -85,3 +85,9 @@ def test_training_from_files_counts_every_row(spark, wordy_dir):
 def test_the_history_is_rated_rightly(spark, wordy_dir):
     result = queries.rescore_rated_history(spark, wordy_dir)
     assert tuples(result.select("msg_offset", "new_rating")) == [(rating, rating) for rating in CLUES]
+
+
+def test_the_loaded_model_rates_like_the_fitted_one(spark, wordy_dir):
+    rows = tuples(queries.model_save_and_load(spark, wordy_dir))
+    assert [row[:3] for row in rows] == [(rating, rating, rating) for rating in CLUES]
+    assert [row[3] for row in rows] == [row[4] for row in rows]
