@@ -91,3 +91,8 @@ def test_the_loaded_model_rates_like_the_fitted_one(spark, wordy_dir):
     rows = tuples(queries.model_save_and_load(spark, wordy_dir))
     assert [row[:3] for row in rows] == [(rating, rating, rating) for rating in CLUES]
     assert [row[3] for row in rows] == [row[4] for row in rows]
+
+
+def test_the_clues_are_the_top_terms(spark, wordy_dir):
+    top = queries.classifier_top_terms(spark, wordy_dir).where("term_rank = 1")
+    assert tuples(top.select("rating", "term")) == list(CLUES.items())
