@@ -67,6 +67,11 @@ def test_the_loss_falls_from_that_of_guessing(spark, wordy_dir):
     assert objectives[-1] < 0.05 and len(objectives) <= 101
 
 
+def test_the_whole_system_publishes_the_right_ratings(spark, wordy_dir):
+    windows = queries.reviews_end_to_end_job(spark, wordy_dir)
+    assert tuples(windows.select("count", "min_rating", "max_rating", "avg_rating")) == [(5, 1, 5, 3)] * 10
+
+
 def test_both_deployed_models_rate_rightly(spark, wordy_dir):
     result = queries.model_swap_on_restart(spark, wordy_dir)
     assert tuples(result.select("rating", "review")) == list(CLUES.items())
