@@ -3,7 +3,8 @@
 MLlib fetches eight bytes for every class and feature in every iteration. Here the executors add the penalty
 to the gradient themselves. The slope that remains is 0 for every weight that the L1 penalty holds at 0, and
 tends to 0 for the others, so that two bytes of it lead to the same optimum. Weights and objective keep
-double precision, and every iteration examines every row and feature.
+double precision, and every iteration examines every row and feature. Neither weights nor slopes travel
+if they are 0.
 """
 
 from __future__ import annotations
@@ -114,11 +115,12 @@ class _Objective:
         """The objective and its slopes. At a weight of 0 that is the slope of the side that falls, if any."""
         rows, penalty, scaling, width = self._regression.rows, self._penalty, self._scaling, self._width
         bounds = np.linspace(0, len(point), self._regression.stripes + 1).astype(int)
-        shared = self._context.broadcast(point)
+        shared = self._context.broadcast(_without_zeros(point))
 
         def differentiate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             means, factors = scaling.value
-            loss, gradient = _log_loss(batches, _per_count(shared.value, means, factors))
+            weights = _with_zeros(shared.value, np.float64, bounds[-1])
+            loss, gradient = _log_loss(batches, _per_count(weights, means, factors))
             gradient = ((gradient - gradient[:, -1:] * means) * (factors / rows)).astype(np.float32).ravel()
             for stripe, part in enumerate(np.split(gradient, bounds[1:-1])):
                 yield pa.record_batch({"stripe": [stripe], "loss": [loss / rows], "gradient": [part.tobytes()]})
@@ -126,29 +128,43 @@ class _Objective:
         def add_up(parts: pa.Table) -> pa.Table:
             stripe = parts["stripe"][0].as_py()
             places = np.arange(bounds[stripe], bounds[stripe + 1])
-            weights, is_weight = shared.value[places], _is_weight(places, width)
+            weights, is_weight = _with_zeros(shared.value, np.float64, bounds[-1])[places], _is_weight(places, width)
             gradient, l1 = penalty.l2 * is_weight * weights, penalty.l1 * is_weight
             for part in parts["gradient"]:
                 gradient += np.frombuffer(part.as_buffer(), np.float32)
             slopes = gradient + np.where(weights == 0, -np.clip(gradient, -l1, l1), l1 * np.sign(weights))
             unit = np.abs(slopes).max(initial=0) / float(np.finfo(np.float16).max) or 1.0
-            packed = zlib.compress((slopes / unit).astype(np.float16).tobytes(), 1)
+            packed = _without_zeros((slopes / unit).astype(np.float16))
             loss = math.fsum(parts["loss"].to_pylist())
             return pa.table({"stripe": [stripe], "loss": [loss], "unit": [unit], "slopes": [packed]})
 
         parts = self._regression.packs.mapInArrow(differentiate, "stripe long, loss double, gradient binary")
         sums = parts.groupBy("stripe").applyInArrow(add_up, "stripe long, loss double, unit double, slopes binary")
         try:
-            # At most two bytes for each class and feature, however many rows and tasks there are.
+            # At most two bytes and a bit for each class and feature, however many rows and tasks there are.
             stripes = sorted(sums.collect())
         finally:
             shared.destroy()
-        slopes = [np.frombuffer(zlib.decompress(row.slopes), np.float16).astype(float) * row.unit for row in stripes]
+        slopes = [_with_zeros(row.slopes, np.float16, np.diff(bounds)[row.stripe]) * row.unit for row in stripes]
         weights = point[self._is_weight & (point != 0)]
         value = stripes[0].loss + penalty.l1 * np.abs(weights).sum() + penalty.l2 / 2 * _dot(weights, weights)
         return float(value), np.concatenate(slopes)
 
 
+def _without_zeros(values: np.ndarray) -> bytes:
+    """A compressed bitmap of the values that are not 0, followed by those values."""
+    filled, compressor = values != 0, zlib.compressobj(strategy=zlib.Z_RLE)
+    return compressor.compress(np.packbits(filled)) + compressor.flush() + values[filled].tobytes()
+
+
+def _with_zeros(packed: bytes, kind: type, size: int) -> np.ndarray:
+    """The ``size`` values of one ``kind`` that :func:`_without_zeros` was given, in double precision."""
+    values, decompressor = np.zeros(size), zlib.decompressobj()
+    bitmap = np.frombuffer(decompressor.decompress(packed), np.uint8)
+    values[np.unpackbits(bitmap, count=size).view(bool)] = np.frombuffer(decompressor.unused_data, kind)
+    return values
+
+
 def _is_weight(places: np.ndarray, width: int) -> np.ndarray:
     return places % width < width - 1
 

@@ -1,5 +1,7 @@
 """The fit over very many buckets, held against MLlib's."""
 
+import pickle
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
@@ -35,3 +37,23 @@ def test_the_coefficients_equal_those_of_mllib_and_a_fit_can_go_on_from_them(exa
     assert coefficients[:, -1] == pytest.approx(wanted.interceptVector.toArray(), abs=1e-4)
     assert objectives[-1] == pytest.approx(wanted.summary.objectiveHistory[-1], abs=1e-9)
     assert regression.fit(coefficients, penalty, 0, 1e-6)[1] == pytest.approx(objectives[-1:])
+
+
+def test_idle_columns_add_next_to_nothing_to_what_an_iteration_sends_and_fetches(spark, monkeypatch):
+    width = 200_000
+    rows = [(float(number % 3), Vectors.sparse(width, [number % 3 * 1000], [1])) for number in range(30)]
+    examples = spark.createDataFrame(rows, ["label", "counts"])
+    regression = WideRegression(examples, np.arange(width), np.ones(width), 1)
+    sent, fetched = [], []
+    broadcast, collect = spark.sparkContext.broadcast, type(examples).collect
+
+    def measured(sizes, value):
+        sizes.append(len(pickle.dumps(value)))
+        return value
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: broadcast(measured(sent, value)))
+    monkeypatch.setattr(type(examples), "collect", lambda rows: measured(fetched, collect(rows)))
+    coefficients, _ = regression.fit(np.zeros((3, width + 1)), Penalty(0.01, 0.01), 3, 1e-6)
+    assert coefficients[:, :-1].argmax(axis=1).tolist() == [0, 1000, 2000]
+    # The first broadcast holds the means and deviations, once for the whole fit.
+    assert max(sent[1:]) < 1000 and max(fetched) < 1000
