@@ -199,7 +199,9 @@ class TrainingSet:
         self._stages = [*features.stages(), term_weights]
         self._idf = term_weights.idf.toArray()
         self._used = np.flatnonzero(term_weights.docFreq) if self._has_terms else np.zeros(1, int)
-        self._fewest_buckets, self._most_buckets = fewest_buckets, 2 * fewest_buckets
+        # MLlib's gradients grow with the classes too, so on a longer scale it gets fewer buckets in proportion.
+        self._fewest_buckets = min(fewest_buckets, math.ceil(fewest_buckets * len(RATINGS) / len(self._classes)))
+        self._most_buckets = 2 * self._fewest_buckets
         self._wide: WideRegression | None = None
         self._packing = Lock()
 

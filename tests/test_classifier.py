@@ -183,3 +183,16 @@ def test_a_weak_penalty_reaches_the_optimum_without_wide_gradients_from_mllib(wo
     assert regressions[-1].numFeatures > 35_000
     assert model.objectives[0] == pytest.approx(complete.objectives[0])
     assert model.objectives[-1] == pytest.approx(complete.objectives[-1], abs=1e-5)
+
+
+def test_a_long_scale_reaches_the_optimum_without_large_gradients_from_mllib(spark, regressions):
+    # Made-up reviews on a scale from 0 to 20, with 210 rare words.
+    counts = term_counts(frame(spark, [(f"clue{n % 21} w{n}", n % 21) for n in range(210)], LABELLED), scale=None)
+    settings = TrainingSettings(reg_strength=0.05)
+    model = TrainingSet(counts, scale=None, fewest_buckets=128).fit(settings)
+    assert all(regression.numClasses * regression.numFeatures <= 5 * 256 for regression in regressions)
+
+    complete = TrainingSet(counts, scale=None).fit(settings)
+    assert regressions[-1].numClasses * regressions[-1].numFeatures > 4000
+    assert model.classes == list(range(21))
+    assert model.objectives[-1] == pytest.approx(complete.objectives[-1], abs=1e-5)
