@@ -5,11 +5,13 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 from threading import Lock
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import PipelineModel
+from py4j.java_gateway import JavaObject
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import IDF, IDFModel, IndexToString
 from pyspark.ml.functions import vector_to_array
@@ -35,6 +37,9 @@ _FAN_IN = 16
 _NEAR_PENALTY = 0.9
 _FEWEST_BUCKETS = 1 << 14
 _ITERATIONS_PER_CHOICE = 25
+# Scoring takes a dense matrix if more weights than the first number are not 0, unless it would exceed the second.
+_MOST_SPARSE_WEIGHTS = 1 << 11
+_MOST_DENSE_WEIGHTS = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -71,11 +76,12 @@ class RatingModel:
 
         This is a map without a shuffle, and works on streams.
         """
-        return _verdicts(self.pipeline.transform(reviews.where(F.col("review").isNotNull())), reviews.columns)
+        scored = PipelineModel(self._scoring_stages).transform(reviews.where(F.col("review").isNotNull()))
+        return _verdicts(scored, reviews.columns)
 
     def rate_counts(self, counts: DataFrame) -> DataFrame:
         """Like :meth:`rate`, for rows that have their :func:`term_counts` already."""
-        return _verdicts(PipelineModel(self.pipeline.stages[-3:]).transform(counts), counts.columns)
+        return _verdicts(PipelineModel(self._scoring_stages[-3:]).transform(counts), counts.columns)
 
     def coefficients(self, spark: SparkSession) -> DataFrame:
         """For each rating its ``intercept``, the ``buckets`` whose weight is not 0, and those ``weights``."""
@@ -137,6 +143,20 @@ class RatingModel:
     def _regression(self) -> LogisticRegressionModel:
         return self.pipeline.stages[-2]
 
+    @cached_property
+    def _scoring_stages(self) -> list[Transformer]:
+        """The pipeline's stages, with the regression's weights in the layout that scores fastest.
+
+        For every review MLlib steps through all weights of a sparse matrix, but in a dense one it looks up
+        only those of the review's terms. The scores are the same. Every task gets a copy of the matrix.
+        """
+        *features, regression, names = self.pipeline.stages
+        sparse, classes = regression._java_obj.coefficientMatrix(), regression.numClasses
+        if sparse.numActives() > _MOST_SPARSE_WEIGHTS and classes * regression.numFeatures <= _MOST_DENSE_WEIGHTS:
+            dense = _regression_with(regression.uid, sparse.toDenseRowMajor(), regression.interceptVector)
+            regression = regression._copyValues(dense)
+        return [*features, regression, names]
+
     def _weights(self) -> np.ndarray:
         """A row of weights for each class, with a column for each bucket."""
         return self._regression.coefficientMatrix.toArray()
@@ -360,9 +380,13 @@ def _regression_of(uid: str, weights: np.ndarray, intercepts: Vector) -> Logisti
     # Stored column by column, the matrix would have MLlib step through every bucket for every review.
     row_starts = np.searchsorted(classes, np.arange(len(weights) + 1))
     matrix = SparseMatrix(*weights.shape, row_starts, columns, weights[classes, columns], isTransposed=True)
+    return _regression_with(uid, matrix, intercepts)
+
+
+def _regression_with(uid: str, matrix: SparseMatrix | JavaObject, intercepts: Vector) -> LogisticRegressionModel:
     # PySpark has no other way to make this model from given weights.
     in_jvm = LogisticRegressionModel._new_java_obj(
-        "org.apache.spark.ml.classification.LogisticRegressionModel", uid, matrix, intercepts, len(weights), True
+        "org.apache.spark.ml.classification.LogisticRegressionModel", uid, matrix, intercepts, len(intercepts), True
     )
     return LogisticRegressionModel._from_java(in_jvm)
 

@@ -4,9 +4,10 @@ import json
 from pathlib import Path
 
 import pytest
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import DenseMatrix, SparseMatrix
 from pyspark.sql import functions as F
 
 from staylens.jobs.training import train_classifier
@@ -196,3 +197,22 @@ def test_a_long_scale_reaches_the_optimum_without_large_gradients_from_mllib(spa
     assert regressions[-1].numClasses * regressions[-1].numFeatures > 4000
     assert model.classes == list(range(21))
     assert model.objectives[-1] == pytest.approx(complete.objectives[-1], abs=1e-5)
+
+
+def test_many_weights_are_looked_up_in_a_dense_matrix_with_equal_scores(spark, wordy_counts, tmp_path, monkeypatch):
+    fitted = TrainingSet(wordy_counts, scale=None).fit(TrainingSettings(reg_strength=0.0001, max_iterations=2))
+    save_model(spark, fitted, str(tmp_path / "model"))
+    # Made-up reviews with some of the model's rare words.
+    reviews = frame(spark, [("",), *((f"good w{n}x1 w{n}x1 w{2 * n}x3",) for n in range(30))], "review string")
+    matrices, transform = [], LogisticRegressionModel.transform
+
+    def record(regression, rows):
+        matrices.append(type(regression.coefficientMatrix))
+        return transform(regression, rows)
+
+    monkeypatch.setattr(LogisticRegressionModel, "transform", record)
+    verdict = F.col("predicted_rating").cast("double"), vector_to_array(F.col("class_probabilities"))
+    wanted = tuples(fitted.pipeline.transform(reviews).select("review", *verdict))
+    for model in (fitted, load_model(spark, str(tmp_path / "model"))):
+        assert tuples(model.rate(reviews)) == wanted
+    assert matrices == [SparseMatrix, DenseMatrix, DenseMatrix]
